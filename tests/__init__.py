@@ -1,0 +1,5 @@
+"""Tests of the viewledger package."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

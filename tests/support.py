@@ -8,8 +8,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from viewledger.sources.files import Location
 from viewledger.sources.inputs import SCHEMAS, input_path
 
 _ARROW_TYPES = {
@@ -57,6 +59,13 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_records(sql: str, data_dir: str) -> list[dict]:
+    """Run a DuckDB statement over the input tables and return its rows as dictionaries."""
+    with duck(data_dir) as connection:
+        result = connection.sql(sql)
+        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
 def records(frame: DataFrame) -> list[dict]:
     """Collect a result as dictionaries."""
     return [row.asDict() for row in frame.collect()]
@@ -76,14 +85,16 @@ def assert_same_records(frame: DataFrame, expected: Iterable[Mapping]) -> None:
     assert_same_rows(frame.collect(), ([row[name] for name in columns] for row in expected))
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Compare a result with that of a DuckDB statement: column names, types and rows."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """Compare a result with a DuckDB statement's in names, types and rows; return its size."""
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
         assert frame.columns == expected.columns
         for (name, kind), sql_type in zip(frame.dtypes, expected.types):
             assert kind.startswith("array") or _SQL_TYPES[kind] == str(sql_type), name
-        assert_same_rows(frame.collect(), expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(frame.collect(), rows)
+    return len(rows)
 
 
 @contextmanager
@@ -99,6 +110,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for whatever ends a job halfway."""
+
+
+@contextmanager
+def stop_before_publishing(table: str, version: int | None = None) -> Iterator[None]:
+    """Stop a job when it has written a table's rows but not yet the version that names them."""
+    publish = Location.publish_text
+
+    def publish_or_stop(folder: Location, name: str, text: str) -> None:
+        if Path(folder.path).parent.name == table and version in (None, int(Path(name).stem)):
+            raise Stopped
+        publish(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "publish_text", publish_or_stop)
+        yield
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -78,20 +78,31 @@ def item_faults(parsed: DataFrame, feed: Feed) -> DataFrame:
     return explode_items(usable(parsed)).select("*", F.lit(feed.name).alias("feed"), reason)
 
 
-def screen_feed(
-    warehouse: Warehouse, data_dir: str, feed: Feed, run_day: date | None = None
+def parse_landed(
+    spark: SparkSession, data_dir: str, feed: Feed, run_day: date | None = None
 ) -> DataFrame:
-    """Parse a feed's responses of one day or of all, store their faults and return them parsed.
+    """Parse a feed's responses of one day or of all, and keep the result for several uses.
 
     The bodies are read once; everything after that works on the much smaller parsed rows.
     """
-    landed = read_input(warehouse.spark, data_dir, feed.table, run_day)
-    parsed = checkpoint(parse_responses(landed, feed))
+    return checkpoint(parse_responses(read_input(spark, data_dir, feed.table, run_day), feed))
+
+
+def quarantine_feed(
+    warehouse: Warehouse, parsed: DataFrame, feed: Feed, run_day: date | None = None
+) -> None:
+    """Store the faults of a feed's parsed responses, which are those of one day or of all."""
     faults = {rejected_responses_table(feed): response_faults(parsed, feed)}
     if feed in _ITEM_CHECKS:
         faults[rejected_items_table(feed)] = item_faults(parsed, feed)
     writes = (partial(_store, warehouse, spec, rows, run_day) for spec, rows in faults.items())
     together(warehouse.spark, *writes)
+
+
+def screen_feed(warehouse: Warehouse, data_dir: str, feed: Feed) -> DataFrame:
+    """Parse all of a feed's responses, quarantine their faults and return them parsed."""
+    parsed = parse_landed(warehouse.spark, data_dir, feed)
+    quarantine_feed(warehouse, parsed, feed)
     return parsed
 
 

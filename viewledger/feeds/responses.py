@@ -1,9 +1,9 @@
 """Turn the bodies of landed responses into typed items, or name what is wrong with them.
 
-A body is read in two steps, each with a declared schema: first the envelope, which yields the
-text of every item, then each item alone. An item of an unexpected shape therefore loses only its
-own odd fields. Objects in which an absent key means something else than JSON null are declared as
-maps, because a struct cannot tell the two apart.
+A body is read with its feed's declared schema. The few that do not fit it are read again item by
+item, so that an item of an unexpected shape loses only its own odd fields. Objects in which an
+absent key means something else than JSON null are declared as maps, because a struct cannot tell
+the two apart.
 """
 
 from collections.abc import Callable, Sequence
@@ -35,16 +35,21 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
-_ENVELOPE = "documents array<struct<items: array<string>>>, closed boolean, unreadable string"
-_ANY_OBJECT = "documents array<map<string, string>>, closed boolean, unreadable string"
 
-# A key followed by a bare JSON number. Spark would rewrite 12.50 as 12.5; quoted, it is kept.
-_BARE_NUMBER = r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+# Spark would read the bare number 12.50 as the text 12.5, so such numbers are quoted first. The
+# cheap first pattern spares most bodies the second, which matches a key and its bare number.
+_MAY_BE_REWRITTEN = r":\s*(?:-0|-?[0-9]+[.eE])"
+_BARE_NUMBER = (
+    r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+)
 
 
 @dataclass(frozen=True)
 class Feed:
-    """One kind of API response: the declared schema of an item and the fields kept from it."""
+    """One kind of API response: the declared schema of an item and the fields kept from it.
+
+    ``fields`` gets the typed item and, if the body did not fit the schema, the item's text.
+    """
 
     name: str
     item_schema: str
@@ -99,17 +104,17 @@ def _statistics_fields(item: Column, text: Column) -> dict[str, Column]:
 
 CHANNEL = Feed(
     "channel",
-    "id string, snippet struct<title: string>, statistics map<string, string>",
+    "struct<id: string, snippet: struct<title: string>, statistics: map<string, string>>",
     _channel_fields,
 )
 LISTING = Feed(
     "listing",
-    "video_id string, id struct<videoId: string>, snippet map<string, string>",
+    "struct<video_id: string, id: struct<videoId: string>, snippet: map<string, string>>",
     _listing_fields,
 )
 STATISTICS = Feed(
     "statistics",
-    "id string, contentDetails struct<duration: string>, statistics map<string, string>",
+    "struct<id: string, contentDetails: struct<duration: string>, statistics: map<string, string>>",
     _statistics_fields,
 )
 FEEDS = (CHANNEL, LISTING, STATISTICS)
@@ -147,22 +152,28 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     empty_body, malformed, no_items and, in the channel feed, no_channel. items holds the feed's
     fields for each item with its position from 0. Only faulty responses keep their body.
     """
-    body, envelope = F.col("body"), F.col("_envelope")
-    answered = F.when(~is_failure(), F.regexp_replace(body, _BARE_NUMBER, '$1"$2"'))
-    texts = F.when(_is_one_document(envelope), F.get(envelope["documents"], 0)["items"])
-    parsed = _computed_once(responses, "_envelope", _read_framed(answered, _ENVELOPE))
-    parsed = _computed_once(parsed, "items", _typed_items(texts, feed))
+    body = F.col("body")
+    quoted = F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
+    text = F.when(~is_failure(), F.when(body.rlike(_MAY_BE_REWRITTEN), quoted).otherwise(body))
+    whole = _read_object(text, f"struct<items: array<{feed.item_schema}>>")
+    split = F.when(F.col("_whole").isNull(), _read_object(text, "struct<items: array<string>>"))
+    parsed = (
+        responses.transform(_computed_once, "_whole", whole)
+        .transform(_computed_once, "_split", split)
+        .transform(_computed_once, "items", _kept_fields(feed, "_whole.items", "_split.items"))
+        .drop("_whole", "_split")
+    )
 
     without_items = F.col("items").isNull()
     fault = (
         F.when(is_failure(), "http_error")
         .when(body.isNull() | (body == ""), "empty_body")
-        .when(without_items & _is_one_document(_read_framed(body, _ANY_OBJECT)), "no_items")
-        .when(without_items, "malformed")
+        .when(without_items & _read_object(body, "map<string, string>").isNull(), "malformed")
+        .when(without_items, "no_items")
     )
     if feed is CHANNEL:
         fault = fault.when(~F.get("items", 0)["is_complete"].eqNullSafe(True), "no_channel")
-    judged = _computed_once(parsed, "fault", fault).drop("_envelope")
+    judged = _computed_once(parsed, "fault", fault)
     return judged.withColumn("body", F.when(F.col("fault").isNotNull(), body))
 
 
@@ -176,31 +187,30 @@ def explode_items(responses: DataFrame) -> DataFrame:
     return responses.select("*", F.inline("items")).drop("items")
 
 
-def _read_framed(body: Column, schema: str) -> Column:
-    """Parse a body inside a frame, which exposes trailing text that Spark's parser would ignore."""
-    framed = F.concat(F.lit('{"documents":['), body, F.lit('],"closed":true}'))
-    return F.from_json(framed, schema, _STRICT_JSON)
+def _read_object(text: Column, schema: str) -> Column:
+    """Parse text that is exactly one JSON object and fits the schema; anything else gives null.
 
+    The text is put in a frame, which exposes trailing junk that Spark's parser would ignore.
+    """
+    framed = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
+    frame_schema = f"objects array<{schema}>, closed boolean, unreadable string"
 
-def _is_one_document(frame: Column) -> Column:
-    return F.exists(
-        F.array(frame),
-        lambda read: read["unreadable"].isNull()
-        & read["closed"]
-        & (F.size(read["documents"]) == 1)
-        & F.get(read["documents"], 0).isNotNull(),
-    )
+    def content(frame: Column) -> Column:
+        intact = frame["unreadable"].isNull() & frame["closed"] & (F.size(frame["objects"]) == 1)
+        return F.when(intact, F.get(frame["objects"], 0))
+
+    return F.get(F.transform(F.array(F.from_json(framed, frame_schema, _STRICT_JSON)), content), 0)
 
 
-def _typed_items(texts: Column, feed: Feed) -> Column:
-    def read(text: Column) -> Column:
-        return F.struct(F.from_json(text, feed.item_schema).alias("item"), text.alias("text"))
+def _kept_fields(feed: Feed, typed: str, texts: str) -> Column:
+    """Reduce the items, given either already typed or as texts, to the feed's fields."""
 
-    def keep_fields(entry: Column, position: Column) -> Column:
-        fields = {"position": position, **feed.fields(entry["item"], entry["text"])}
+    def keep(item: Column, position: Column) -> Column:
+        fields = {"position": position, **feed.fields(item, F.get(texts, position))}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    return F.transform(F.transform(texts, read), keep_fields)
+    one_by_one = F.transform(texts, lambda text: F.from_json(text, feed.item_schema))
+    return F.transform(F.coalesce(typed, one_by_one), keep)
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -1,11 +1,17 @@
 """Expressions on arrays."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def number_array(numbers: Sequence[int] | Sequence[float]) -> Column:
+    """Return a constant array of bigints or doubles that is one expression however long it is."""
+    element = "double" if isinstance(numbers[0], float) else "bigint"
+    return F.split(F.lit(",".join(map(repr, numbers))), ",").cast(f"array<{element}>")
+
+
 def count_at_most(ascending: Column, value: Column, max_size: int) -> Column:
     """Count by binary search the elements of a sorted array that do not exceed ``value``."""
     steps = F.lit([1 << bit for bit in reversed(range(max(max_size, 1).bit_length()))])

@@ -1,6 +1,6 @@
 """Calendar arithmetic on dates and zoneless UTC timestamps, whatever the session's time zone."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from viewledger.settings import WINDOW_DAYS
 
 
-def window_start(run_day: Column | date) -> Column:
+def first_day(run_day: date) -> date:
     """Return the first publication day that a run still lists, refreshes and ranks."""
+    return run_day - timedelta(days=WINDOW_DAYS)
+
+
+def window_start(run_day: Column | date) -> Column:
+    """Return ``first_day`` as a column."""
     return F.date_sub(F.lit(run_day), WINDOW_DAYS)
 
 

@@ -21,6 +21,8 @@ OUTLIER_FACTOR = 5
 # A channel needs this many videos before one of them can be called unusual.
 MIN_CHANNEL_VIDEOS = 5
 
+_NUMBERS = ("views", "interactions")
+
 
 def suspicious_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the videos whose views surged without matching likes and comments.
@@ -32,36 +34,64 @@ def suspicious_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each flagged video has one row, for its largest surge. unexplained_views are those of the
     surge's views that its interactions do not account for. Readings with hidden or unknown likes
-    say nothing either way and are left out.
+    say nothing either way and are never flagged.
+    """
+    flagged = _judged_videos(spark, data_dir).where(F.col("surge").isNotNull())
+    return flagged.select("channel_id", "video_id", "surge.*")
+
+
+def inflated_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the channels that have suspicious videos, with the share of their views to discount.
+
+    total_views sums the greatest reading of each video that has views.
     """
+    unexplained = F.sum("surge.unexplained_views")
+    return (
+        _judged_videos(spark, data_dir)
+        .groupBy("channel_id")
+        .agg(
+            F.count("*").alias("videos"),
+            F.count("surge").alias("suspicious_videos"),
+            F.sum("peak_views").alias("total_views"),
+            unexplained.alias("unexplained_views"),
+            (unexplained / F.sum("peak_views")).alias("unexplained_share"),
+        )
+        .where(F.col("suspicious_videos") > 0)
+    )
+
+
+def _judged_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return each video's greatest views and its largest suspicious surge, if it has one."""
     stored = _readings(read_input(spark, data_dir, "video_stats"), "updated_on")
     staged = _readings(read_input(spark, data_dir, "staged_videos"), "run_date")
-    by_day = Window.partitionBy("video_id").orderBy("read_on")
-    readings = greatest_row(
-        stored.union(staged), ["video_id", "read_on"], ["views", "interactions", "channel_id"]
-    ).withColumn("previous", F.lag(F.struct("views", "interactions")).over(by_day))
+    earlier = (
+        Window.partitionBy("video_id").orderBy("read_on").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    judgeable = F.col("interactions").isNotNull()
+    previous = F.last(F.when(judgeable, F.struct(*_NUMBERS)), ignorenulls=True).over(earlier)
+    readings = greatest_row(stored.union(staged), ["video_id", "read_on"], [*_NUMBERS, "channel_id"])
 
     # Geometric means, which a few inflated videos barely move.
-    usual = F.struct(*(F.exp(F.avg(F.log(name))).alias(name) for name in ("views", "interactions")))
+    usual = F.struct(*(F.exp(F.avg(F.log(name))).alias(name) for name in _NUMBERS))
     channels = (
-        stored.groupBy("channel_id")
+        stored.where(judgeable)
+        .groupBy("channel_id")
         .agg(usual.alias("usual"), F.count("*").alias("videos"))
         .where(F.col("videos") >= MIN_CHANNEL_VIDEOS)
     )
     jump = F.max(_surge("jump", F.col("previous"), JUMP_FACTOR))
     outlier = F.max(_surge("outlier", F.col("usual"), OUTLIER_FACTOR))
     return (
-        lookup(readings, channels, ["channel_id"])
+        lookup(readings.withColumn("previous", previous), channels, ["channel_id"])
         .groupBy("channel_id", "video_id")
-        .agg(F.coalesce(jump, outlier).alias("surge"))
-        .where(F.col("surge").isNotNull())
-        .select("channel_id", "video_id", "surge.*")
+        .agg(F.max("views").alias("peak_views"), F.coalesce(jump, outlier).alias("surge"))
     )
 
 
 def _readings(videos: DataFrame, day: str) -> DataFrame:
-    interactions = F.col("like_count").cast("double") + F.greatest("comment_count", F.lit(0))
-    return videos.where((F.col("view_count") > 0) & (F.col("like_count") > 0)).select(
+    likes = F.col("like_count").cast("double")
+    interactions = F.when(likes > 0, likes + F.greatest("comment_count", F.lit(0)))
+    return videos.where(F.col("view_count") > 0).select(
         "channel_id",
         "video_id",
         F.col(day).alias("read_on"),
@@ -77,7 +107,8 @@ def _surge(evidence: str, baseline: Column, factor: int) -> Column:
     observed = F.greatest(F.col("interactions") - baseline["interactions"], F.lit(0.0))
     expected = views * rate
     suspicious = (
-        (F.col("views") >= factor * baseline["views"])
+        F.col("interactions").isNotNull()
+        & (F.col("views") >= factor * baseline["views"])
         & (views >= MIN_SURGE_VIEWS)
         & (expected >= MIN_EXPECTED_INTERACTIONS)
         & (observed < SUSPICIOUS_SHARE * expected)

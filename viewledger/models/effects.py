@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewledger.functions.arrays import number_array
 from viewledger.functions.dates import day_of
 from viewledger.operators.effects import fit_crossed_effects
 from viewledger.sources.inputs import read_input
@@ -27,8 +28,8 @@ def channel_and_slot_effects(spark: SparkSession, data_dir: str, penalty: float
     slots = spark.range(HOURS_PER_WEEK).select(
         F.lit("slot"),
         number.cast("string"),
-        F.lit(model.level_rows)[number],
-        F.exp(F.lit(model.level_effects)[number]),
+        number_array(model.level_rows)[number],
+        F.exp(number_array(model.level_effects)[number]),
     )
     effects = channels.union(slots).toDF("effect_kind", "effect_id", "videos", "view_factor")
     return effects.where(F.col("videos") > 0)

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.functions.arrays import number_array
 from viewledger.scratch import checkpoint
 
 
@@ -29,7 +30,7 @@ class CrossedEffects:
     def predict(self, level: Column) -> Column:
         """Return the fitted value of rows joined to ``keys``. An unseen key has no effect."""
         key_effect = F.coalesce("key_effect", F.lit(0.0))
-        return self.mean + key_effect + F.lit(self.level_effects)[level]
+        return self.mean + key_effect + number_array(self.level_effects)[level]
 
 
 def fit_crossed_effects(
@@ -53,7 +54,7 @@ def fit_crossed_effects(
     right = (totals - absorbed_totals) - mean * (sizes - absorbed.sum(axis=1))
     level_effects = np.linalg.solve(left, right).tolist()
 
-    effects = F.lit(level_effects)
+    effects = number_array(level_effects)
     explained = F.aggregate(
         "cells", F.lit(0.0), lambda total, cell: total + cell["size"] * (mean + effects[cell["level"]])
     )

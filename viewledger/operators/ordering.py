@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from viewledger.functions.arrays import count_at_most
+from viewledger.functions.arrays import count_at_most, number_array
 from viewledger.scratch import checkpoint
 
 # Several slices for each shuffle partition even out the luck of hashing.
@@ -42,22 +42,25 @@ def with_ranks(
     have one numeric type; they are ranked in the same shuffle. ``size`` names a further column
     for the number of ranked rows in the group.
     """
-    groups = [*by, "_measure"]
-    values = _numbered(rows).select(
-        "*", F.posexplode(F.array(*measures.values())).alias("_measure", "_value")
-    )
-    takes_place = F.lit(rank_nulls) | F.col("_value").isNotNull()
-    placed = _with_offsets(_sliced(values, "_value"), groups, takes_place.cast("int"), descending)
-    rank = F.col("_before") + F.rank().over(_within_slice(groups, "_value", descending))
-    ranked = placed.withColumn("_rank", F.when(takes_place, rank))
+    numbered, groups = _numbered(rows), [*by, "_measure"]
+    # A single measure takes its rows along. Several travel alone and are joined back once.
+    carried = numbered.columns if len(measures) == 1 else ["_row", *by]
+    measured = F.posexplode(F.array(*measures.values())).alias("_measure", "_value")
+    sliced = _sliced(numbered.select(*carried, measured), "_value")
 
-    added = {name: F.when(F.col("_measure") == n, F.col("_rank")) for n, name in enumerate(measures)}
+    takes_place = F.lit(rank_nulls) | F.col("_value").isNotNull()
+    inside = F.rank().over(_within_slice(groups, "_value", descending))
+    placed = _placed(sliced, groups, inside, takes_place.cast("int"), descending)
+    added = {
+        name: F.when(takes_place & (F.col("_measure") == n), F.col("_before") + F.col("_inside"))
+        for n, name in enumerate(measures)
+    }
     if size:
         added[size] = F.col("_group_weight")
     if len(measures) == 1:
-        return ranked.withColumns(added).select(*rows.columns, *added)
-    gathered = (F.max(column).alias(name) for name, column in added.items())
-    return ranked.groupBy("_row", *rows.columns).agg(*gathered).drop("_row")
+        return placed.select(*rows.columns, *(value.alias(name) for name, value in added.items()))
+    ranks = placed.groupBy("_row").agg(*(F.max(value).alias(name) for name, value in added.items()))
+    return numbered.join(ranks, "_row").drop("_row")
 
 
 def with_running_total(
@@ -67,13 +70,12 @@ def with_running_total(
 
     Rows are ordered by ``value``, and a running total includes the row itself and all its ties.
     """
-    placed = _with_offsets(_sliced(_numbered(rows), value), by, F.col(weight), descending)
-    inside = F.when(F.col("_tied"), F.col("_slice_weight")).otherwise(
-        F.sum(weight).over(_within_slice(by, value, descending))
-    )
+    inside = F.sum(weight).over(_within_slice(by, value, descending))
+    placed = _placed(_sliced(_numbered(rows), value), by, inside, F.col(weight), descending)
+    own = F.when(F.col("_slice") % 2 == 1, F.col("_slice_weight")).otherwise(F.col("_inside"))
     return placed.select(
         *rows.columns,
-        (F.col("_before") + inside).alias("running_total"),
+        (F.col("_before") + own).alias("running_total"),
         F.col("_group_weight").alias("group_total"),
     )
 
@@ -121,56 +123,48 @@ def _numbered(rows: DataFrame) -> DataFrame:
 
 
 def _sliced(rows: DataFrame, value: str) -> DataFrame:
-    """Add _slice, which grows with the value, _tied and _lane.
+    """Add _slice, which grows with the value, and _lane.
 
     Slice 2n holds the values between the n-th cut and the next one, slice 2n - 1 those equal to
-    the n-th cut, and the last slice the nulls. So the odd slices are the tied ones.
+    the n-th cut, and the last slice the nulls. So the rows of an odd slice are all tied.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
-    fractions = [step / slices for step in range(1, slices)]
+    fractions = number_array([step / slices for step in range(1, slices)])
     accuracy = _QUANTILE_ACCURACY_PER_SLICE * slices
     ((quantiles,),) = rows.agg(F.percentile_approx(value, fractions, accuracy)).collect()
     spans = Counter(quantiles or [0])
-    cuts, lanes = F.lit(list(spans)), F.lit(list(spans.values()))
+    cuts, lanes = number_array(list(spans)), number_array(list(spans.values()))
 
     passed, missing = F.col("_passed"), F.col(value).isNull()
     on_cut = F.get(cuts, passed - 1) == F.col(value)
     number = F.when(missing, 2 * len(spans) + 1).when(on_cut, 2 * passed - 1).otherwise(2 * passed)
     lane_count = F.when(missing, slices).when(on_cut, F.get(lanes, passed - 1)).otherwise(1)
-    return (
-        rows.withColumn("_passed", count_at_most(cuts, F.col(value), len(spans)))
-        .withColumns({"_slice": number, "_lane": F.pmod(F.hash("_row"), lane_count)})
-        .withColumn("_tied", F.col("_slice") % 2 == 1)
-    )
+    searched = rows.withColumn("_passed", count_at_most(cuts, F.col(value), len(spans)))
+    return searched.withColumns({"_slice": number, "_lane": F.pmod(F.hash("_row"), lane_count)})
 
 
-def _with_offsets(
-    sliced: DataFrame, by: Sequence[str], weight: Column, descending: bool
+def _placed(
+    sliced: DataFrame, by: Sequence[str], inside: Column, weight: Column, descending: bool
 ) -> DataFrame:
-    """Add the weight in the slices before each row's, in its own slice and in its whole group.
+    """Add _inside, a window value within the slice, and the weights that put the slice in place.
 
-    The window here sees at most three rows for each quantile of a group, whatever its size.
+    These are _before for the slices ahead of it, _slice_weight and _group_weight. The window that
+    adds them up sees at most three rows for each quantile, however large the group.
     """
     keys = [*by, "_slice", "_lane"]
     slices = Window.partitionBy(*by).orderBy(F.desc("_slice") if descending else F.asc("_slice"))
-
-    def weight_between(first: int, last: int) -> Column:
-        return F.coalesce(F.sum("_weight").over(slices.rangeBetween(first, last)), F.lit(0))
-
-    offsets = (
-        sliced.groupBy(*keys)
-        .agg(F.sum(weight).alias("_weight"))
-        .select(
-            *keys,
-            weight_between(Window.unboundedPreceding, -1).alias("_before"),
-            weight_between(Window.currentRow, Window.currentRow).alias("_slice_weight"),
-            weight_between(Window.unboundedPreceding, Window.unboundedFollowing).alias(
-                "_group_weight"
-            ),
-        )
+    frames = {
+        "_before": slices.rangeBetween(Window.unboundedPreceding, -1),
+        "_slice_weight": slices.rangeBetween(Window.currentRow, Window.currentRow),
+        "_group_weight": slices.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    sums = (
+        F.coalesce(F.sum("_weight").over(frame), F.lit(0)).alias(name)
+        for name, frame in frames.items()
     )
-    return sliced.join(offsets, keys, "left")
+    offsets = sliced.groupBy(*keys).agg(F.sum(weight).alias("_weight")).select(*keys, *sums)
+    return sliced.withColumn("_inside", inside).join(offsets, keys, "left")
 
 
 def _within_slice(by: Sequence[str], value: str, descending: bool) -> WindowSpec:

@@ -49,7 +49,7 @@ def run_stages(
         return warehouse.table(spec).read().withColumn("run_date", F.lit(run_day))
 
     stages = {
-        Stage.STAGING: lambda: stage_day(warehouse, data_dir, run_day, marks),
+        Stage.STAGING: lambda: stage_day(warehouse, data_dir, run_day, f"{run_day} {digest}"),
         Stage.VIDEOS: lambda: merge_readings(videos, valid_readings(batch(VIDEOS_STG)), marks),
         Stage.SUBSCRIBERS: lambda: append_snapshots(
             warehouse, log, batch(SUBSCRIBERS_STG), [run_day], marks

@@ -6,13 +6,13 @@ others. And a channel has a row for each of its names and each of the day's snap
 ``ranking_best_first`` is the reading without them.
 """
 
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.functions.dates import day_of, in_window
+from viewledger.functions.dates import day_of, first_day, in_window
 from viewledger.functions.engagement import TOTALS
 from viewledger.operators.joins import absent_from, lookup_all
 from viewledger.operators.ordering import with_ranks
@@ -79,23 +79,21 @@ def rank_channels(videos: DataFrame, log: DataFrame, run_day: date) -> DataFrame
     return rank_totals(channel_totals(videos, run_day), log.where(F.col("snapshot_date") == run_day))
 
 
-def store_ranking(
-    warehouse: Warehouse, ranked: DataFrame, run_day: date, marks: Marks | None = None
-) -> None:
-    """Replace the ranking staging table, then append the channels not yet ranked on that day."""
-    staging, table = warehouse.table(RANKING_STG), warehouse.table(CHANNEL_RANKING)
-    staging.replace(ranked)
-    stored = table.read([CHANNEL_RANKING.period_of(run_day)])
-    table.append(_with_audit(absent_from(staging.read(), stored, _RANKING_KEY)), marks)
-
-
 def rank_stored(
     warehouse: Warehouse, videos: Table, log: Table, run_day: date, marks: Marks | None = None
 ) -> None:
-    """Rank one day from the recent periods of the stored tables, unless the marks say it is done."""
-    if not warehouse.table(CHANNEL_RANKING).has(marks):
-        recent = videos.read_from(run_day - timedelta(days=WINDOW_DAYS))
-        store_ranking(warehouse, rank_channels(recent, log.read_from(run_day), run_day), run_day, marks)
+    """Rank one day from the recent periods of two tables, unless the ranking has the marks.
+
+    The result replaces the ranking staging table. From there, the channels not yet ranked on that
+    day are appended to the ranking table; stored rows are never rewritten.
+    """
+    staging, table = warehouse.table(RANKING_STG), warehouse.table(CHANNEL_RANKING)
+    if table.has(marks):
+        return
+    recent = videos.read_from(first_day(run_day))
+    staging.replace(rank_channels(recent, log.read_from(run_day), run_day))
+    new = absent_from(staging.read(), stored_ranking(warehouse, run_day), _RANKING_KEY)
+    table.append(_with_audit(new), marks)
 
 
 def stored_ranking(warehouse: Warehouse, run_day: date) -> DataFrame:
@@ -111,9 +109,8 @@ def daily_channel_ranking(
 ) -> DataFrame:
     """Rank the channels that published in the last seven days, store the day's ranking, return it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    videos = read_input(spark, data_dir, "video_stats")
-    log = read_input(spark, data_dir, "subscriber_log")
-    store_ranking(warehouse, rank_channels(videos, log, run_day), run_day)
+    videos, log = open_video_table(warehouse, data_dir), open_subscriber_log(warehouse, data_dir)
+    rank_stored(warehouse, videos, log, run_day)
     return stored_ranking(warehouse, run_day)
 
 

@@ -1,14 +1,16 @@
 """From one day's landed responses to the two staging tables."""
 
+import uuid
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.feeds.quarantine import screen_feed
+from viewledger.feeds.quarantine import parse_landed, quarantine_feed
 from viewledger.feeds.records import channel_records, listing_records, statistics_records
-from viewledger.feeds.responses import CHANNEL, FEEDS, PAGE_KEY
+from viewledger.feeds.responses import CHANNEL, FEEDS, LISTING, PAGE_KEY, STATISTICS, Feed, read_parsed, usable
 from viewledger.functions.dates import in_window
 from viewledger.functions.engagement import COUNTS, engagement_ratios
 from viewledger.functions.parsing import parse_instant
@@ -31,12 +33,6 @@ SUBSCRIBERS_STG = TableSpec(
 UNFETCHED_CHANNELS = TableSpec("unfetched_channels", "run_date date, channel_id string", "run_date")
 
 
-def tracked_records(parsed_channels: DataFrame, tracked: DataFrame) -> DataFrame:
-    """Return the channel records of the channels on the tracked list."""
-    requested = tracked.select(F.col("channel_id").alias("requested_id"))
-    return present_in(channel_records(parsed_channels), requested, ["requested_id"])
-
-
 def assemble_videos(channels: DataFrame, listed: DataFrame, measured: DataFrame) -> DataFrame:
     """Give each recently published listed video its channel, its own numbers and its ratios.
 
@@ -46,28 +42,70 @@ def assemble_videos(channels: DataFrame, listed: DataFrame, measured: DataFrame)
     """
     key = [*PAGE_KEY, "video_id"]
     numbers = (*COUNTS, "duration_seconds", "is_short")
-    first_measured = measured.groupBy(*key).agg(*(F.min_by(n, "position").alias(n) for n in numbers))
-    videos = (
+    first = measured.groupBy(*key).agg(*(F.min_by(n, "position").alias(n) for n in numbers))
+    return (
         listed.where(in_window(parse_instant(F.col("published_at")), F.col("run_date")))
-        .transform(lookup, first_measured, key, "inner")
+        .join(first, key)
         .withColumnRenamed("channel_id", "requested_id")
-    )
-    return lookup(videos, channels, ["run_date", "requested_id"], "inner").withColumns(
-        engagement_ratios()
+        .transform(lookup, channels, ["run_date", "requested_id"], "inner")
+        .withColumns(engagement_ratios())
     )
 
 
-def stage_day(warehouse: Warehouse, data_dir: str, run_day: date, marks: Marks | None = None) -> None:
-    """Screen a day's three feeds and replace both staging tables, unless they have the marks."""
+class LandedDay:
+    """One day's responses, parsed once, and the tables that are written from them."""
+
+    def __init__(
+        self, warehouse: Warehouse, data_dir: str, run_day: date, feeds: Sequence[Feed] = FEEDS
+    ):
+        spark = warehouse.spark
+        parsers = (partial(parse_landed, spark, data_dir, feed, run_day) for feed in feeds)
+        self._warehouse = warehouse
+        self._run_day = run_day
+        self._parsed = dict(zip(feeds, together(spark, *parsers)))
+        self._tracked = read_input(spark, data_dir, "tracked_channels").toDF("requested_id")
+        described = channel_records(self._parsed[CHANNEL])
+        self._channels = present_in(described, self._tracked, ["requested_id"])
+
+    def quarantine(self) -> None:
+        """Replace the day's unusable responses and faulty items in the quarantine tables."""
+        writes = (
+            partial(quarantine_feed, self._warehouse, parsed, feed, self._run_day)
+            for feed, parsed in self._parsed.items()
+        )
+        together(self._warehouse.spark, *writes)
+
+    def report_unfetched(self) -> None:
+        """Replace the day's list of tracked channels that have no usable channel response."""
+        answered = usable(self._parsed[CHANNEL])
+        unfetched = absent_from(self._tracked.toDF("channel_id"), answered, ["channel_id"])
+        self._warehouse.table(UNFETCHED_CHANNELS).replace(
+            unfetched.distinct().withColumn("run_date", F.lit(self._run_day)),
+            [UNFETCHED_CHANNELS.period_of(self._run_day)],
+        )
+
+    def store_videos(self, marks: Marks) -> None:
+        """Replace the video staging table."""
+        listed = listing_records(self._parsed[LISTING])
+        measured = statistics_records(self._parsed[STATISTICS])
+        videos = assemble_videos(self._channels, listed, measured)
+        self._warehouse.table(VIDEOS_STG).replace(videos, marks=marks)
+
+    def store_subscribers(self, marks: Marks) -> None:
+        """Replace the subscriber staging table."""
+        snapshots = self._channels.withColumn("snapshot_day", F.lit(self._run_day.isoformat()))
+        self._warehouse.table(SUBSCRIBERS_STG).replace(snapshots, marks=marks)
+
+
+def stage_day(warehouse: Warehouse, data_dir: str, run_day: date, batch: str) -> None:
+    """Screen a day's feeds and replace both staging tables, unless they already hold ``batch``."""
+    marks = _holding(batch)
     if all(warehouse.table(spec).has(marks) for spec in (VIDEOS_STG, SUBSCRIBERS_STG)):
         return
-    tracked = read_input(warehouse.spark, data_dir, "tracked_channels")
-    channels, videos = _screen_and_assemble(warehouse, data_dir, run_day, tracked)
-    together(
-        warehouse.spark,
-        partial(warehouse.table(VIDEOS_STG).replace, videos, marks=marks),
-        partial(_store_subscribers, warehouse, channels, tracked, run_day, marks),
-    )
+    day = LandedDay(warehouse, data_dir, run_day)
+    together(warehouse.spark, partial(day.store_videos, marks), day.quarantine, day.report_unfetched)
+    # Written last, so that its mark vouches for the reports above as well.
+    day.store_subscribers(marks)
 
 
 def stage_videos(
@@ -81,11 +119,9 @@ def stage_videos(
     Unusable responses and faulty items are quarantined. If nothing landed, the table is empty.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    tracked = read_input(spark, data_dir, "tracked_channels")
-    _, videos = _screen_and_assemble(warehouse, data_dir, run_day, tracked)
-    table = warehouse.table(VIDEOS_STG)
-    table.replace(videos, marks=None)
-    return table.read()
+    day = LandedDay(warehouse, data_dir, run_day)
+    together(spark, partial(day.store_videos, _holding()), day.quarantine)
+    return warehouse.table(VIDEOS_STG).read()
 
 
 def stage_subscribers(
@@ -100,28 +136,50 @@ def stage_subscribers(
     text. Tracked channels without a usable response are reported in unfetched_channels.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    tracked = read_input(spark, data_dir, "tracked_channels")
-    channels = tracked_records(screen_feed(warehouse, data_dir, CHANNEL, run_day), tracked)
-    _store_subscribers(warehouse, channels, tracked, run_day, marks=None)
+    day = LandedDay(warehouse, data_dir, run_day, [CHANNEL])
+    together(spark, partial(day.store_subscribers, _holding()), day.quarantine, day.report_unfetched)
     return warehouse.table(SUBSCRIBERS_STG).read()
 
 
-def _screen_and_assemble(
-    warehouse: Warehouse, data_dir: str, run_day: date, tracked: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    screens = (partial(screen_feed, warehouse, data_dir, feed, run_day) for feed in FEEDS)
-    described, listed, measured = together(warehouse.spark, *screens)
-    channels = tracked_records(described, tracked)
-    return channels, assemble_videos(channels, listing_records(listed), statistics_records(measured))
+def staging_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every listed video of every run: staged, or why staging leaves it out.
 
+    The outcome is the first that applies of untracked_channel, no_channel_response,
+    bad_published_at, too_old, no_statistics and staged. A day that ranks oddly can be traced to
+    the step at which its videos were lost.
+    """
 
-def _store_subscribers(
-    warehouse: Warehouse, channels: DataFrame, tracked: DataFrame, run_day: date, marks: Marks | None
-) -> None:
-    answered = channels.select(F.col("requested_id").alias("channel_id"))
-    unfetched = absent_from(tracked.distinct(), answered, ["channel_id"])
-    warehouse.table(UNFETCHED_CHANNELS).replace(
-        unfetched.withColumn("run_date", F.lit(run_day)), [UNFETCHED_CHANNELS.period_of(run_day)]
+    def marker(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+        return rows.select(*key).distinct().withColumn(name, F.lit(True))
+
+    video, call, channel = [*PAGE_KEY, "video_id"], ["run_date", "channel_id"], ["channel_id"]
+    measured = marker(statistics_records(read_parsed(spark, data_dir, STATISTICS)), video, "measured")
+    described = marker(usable(read_parsed(spark, data_dir, CHANNEL)), call, "described")
+    tracked = marker(read_input(spark, data_dir, "tracked_channels"), channel, "tracked")
+    published_at = parse_instant(F.col("published_at"))
+    own_outcome = (
+        F.when(published_at.isNull(), "bad_published_at")
+        .when(~in_window(published_at, F.col("run_date")), "too_old")
+        .when(F.col("measured").isNull(), "no_statistics")
+        .otherwise("staged")
     )
-    snapshots = channels.withColumn("snapshot_day", F.lit(run_day.isoformat()))
-    warehouse.table(SUBSCRIBERS_STG).replace(snapshots, marks=marks)
+    outcome = (
+        F.when(F.col("tracked").isNull(), "untracked_channel")
+        .when(F.col("described").isNull(), "no_channel_response")
+        .otherwise(F.col("own_outcome"))
+    )
+    return (
+        listing_records(read_parsed(spark, data_dir, LISTING))
+        .join(measured, video, "left")
+        .groupBy(*call, own_outcome.alias("own_outcome"))
+        .agg(F.count("*").alias("videos"))
+        .join(described, call, "left")
+        .join(tracked, channel, "left")
+        .groupBy("run_date", outcome.alias("outcome"))
+        .agg(F.sum("videos").alias("videos"), F.count_distinct("channel_id").alias("channels"))
+    )
+
+
+def _holding(batch: str | None = None) -> Marks:
+    """Return the mark of a staging table, which holds one batch at a time: this or an unnamed one."""
+    return {"batch": batch or uuid.uuid4().hex}

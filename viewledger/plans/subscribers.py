@@ -15,10 +15,10 @@ from viewledger.operators.joins import absent_from, present_in
 from viewledger.plans.batches import pending_batches
 from viewledger.session import together
 from viewledger.settings import WRITER
-from viewledger.sources.inputs import SCHEMAS, read_input
-from viewledger.sources.warehouse import BY_MONTH, Marks, Table, TableSpec, Warehouse
+from viewledger.sources.inputs import MAINTAINED_TABLES, read_input
+from viewledger.sources.warehouse import Marks, Table, TableSpec, Warehouse
 
-SUBSCRIBER_LOG = TableSpec("subscriber_log", SCHEMAS["subscriber_log"], "snapshot_date", BY_MONTH)
+SUBSCRIBER_LOG = MAINTAINED_TABLES["subscriber_log"]
 REJECTED_SNAPSHOTS = TableSpec(
     "rejected_snapshots",
     "run_date date, channel_id string, channel_name string, snapshot_day string, "

@@ -5,6 +5,7 @@ publication is at most seven days old, later batches refresh its counts; after t
 Name, title, type, publication and duration stay as first stored.
 """
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -14,31 +15,35 @@ from pyspark.sql import functions as F
 from viewledger.functions.dates import in_window
 from viewledger.functions.engagement import COUNTS, engagement_ratios, is_short
 from viewledger.functions.parsing import parse_instant
-from viewledger.operators.joins import lookup
+from viewledger.operators.joins import lookup, present_in
 from viewledger.plans.batches import pending_batches
 from viewledger.scratch import checkpoint
 from viewledger.session import together
 from viewledger.settings import DEFAULT_RUN_DAY, WRITER
-from viewledger.sources.inputs import SCHEMAS, read_input
-from viewledger.sources.warehouse import BY_MONTH, Marks, Table, TableSpec, Warehouse
+from viewledger.sources.inputs import MAINTAINED_TABLES, SCHEMAS, read_input
+from viewledger.sources.warehouse import Marks, Table, TableSpec, Warehouse
 
-VIDEO_STATS = TableSpec(
-    "video_stats",
-    "video_id string, channel_id string, channel_name string, title string, "
+# The stored table also has the short flag and the two ratios.
+VIDEO_STATS = replace(
+    MAINTAINED_TABLES["video_stats"],
+    schema="video_id string, channel_id string, channel_name string, title string, "
     "published_at timestamp_ntz, video_type string, view_count bigint, like_count bigint, "
     "comment_count bigint, duration_seconds bigint, is_short boolean, likes_per_view double, "
     "comments_per_view double, updated_on date, inserted_on date, writer string",
-    dated_by="published_at",
-    grain=BY_MONTH,
 )
 REJECTED_VIDEOS = TableSpec(
     "rejected_videos", f"{SCHEMAS['staged_videos']}, reason string", dated_by="run_date"
 )
 
 
+def with_derived(videos: DataFrame) -> DataFrame:
+    """Set is_short, likes_per_view and comments_per_view from a video's other columns."""
+    return videos.withColumns({"is_short": is_short(), **engagement_ratios()})
+
+
 def open_video_table(warehouse: Warehouse, data_dir: str) -> Table:
     """Open the video table, which starts as a copy of the input table video_stats."""
-    initial = _with_derived(read_input(warehouse.spark, data_dir, "video_stats"))
+    initial = with_derived(read_input(warehouse.spark, data_dir, "video_stats"))
     return warehouse.table(VIDEO_STATS, initial)
 
 
@@ -63,20 +68,16 @@ def plan_merge(stored: DataFrame, readings: DataFrame) -> DataFrame:
     the periods that hold the video; finding them reads two columns of the table.
     """
     fresh = in_window(F.col("published_at"), F.col("run_date"))
-    sightings = readings.select(
-        "video_id", "run_date", F.when(fresh, F.struct("run_date", *COUNTS)).alias("reading")
-    ).unionByName(
-        stored.select("video_id", VIDEO_STATS.period().alias("period")), allowMissingColumns=True
+    staged = readings.groupBy("video_id").agg(
+        F.min("run_date").alias("first_run"),
+        F.max(F.when(fresh, F.struct("run_date", *COUNTS))).alias("latest"),
     )
-    return (
-        sightings.groupBy("video_id")
-        .agg(
-            F.min("run_date").alias("first_run"),
-            F.max("reading").alias("latest"),
-            F.collect_set("period").alias("stored_in"),
-        )
-        .where(F.col("first_run").isNotNull())
+    homes = (
+        present_in(stored, readings, ["video_id"])
+        .groupBy("video_id")
+        .agg(F.collect_set(VIDEO_STATS.period()).alias("stored_in"))
     )
+    return staged.join(homes, "video_id", "left")
 
 
 def apply_merge(table: Table, readings: DataFrame, plan: DataFrame, marks: Marks) -> None:
@@ -88,7 +89,7 @@ def apply_merge(table: Table, readings: DataFrame, plan: DataFrame, marks: Marks
         {"updated_on": F.col("run_date"), "inserted_on": F.col("run_date"), "writer": F.lit(WRITER)}
     )
     was_stored = F.col("run_date").isNull()
-    is_inserted = (F.size("stored_in") == 0) & (F.col("run_date") == F.col("first_run"))
+    is_inserted = F.col("stored_in").isNull() & (F.col("run_date") == F.col("first_run"))
     is_refreshed = F.col("latest").isNotNull() & (
         was_stored | (F.col("latest.run_date") > F.col("first_run"))
     )
@@ -103,7 +104,7 @@ def apply_merge(table: Table, readings: DataFrame, plan: DataFrame, marks: Marks
             {name: F.when(is_refreshed, new).otherwise(F.col(name)) for name, new in refreshed.items()}
         )
     )
-    table.replace(_with_derived(merged), periods, marks)
+    table.replace(with_derived(merged), periods, marks)
 
 
 def merge_readings(table: Table, readings: DataFrame, marks: Marks) -> None:
@@ -186,7 +187,3 @@ def upsert_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
             view_change.alias("view_change"),
         )
     )
-
-
-def _with_derived(videos: DataFrame) -> DataFrame:
-    return videos.withColumns({"is_short": is_short(), **engagement_ratios()})

@@ -17,7 +17,7 @@ WITH videos AS (
            count(*) FILTER (channel_id NOT IN (FROM tracked_channels)) AS untracked_channel
     FROM subscriber_log
 )
-SELECT * FROM (
+SELECT table_name, check_name, checked_rows, failed_rows FROM (
     UNPIVOT (FROM videos UNION ALL BY NAME FROM snapshots)
     ON COLUMNS(* EXCLUDE (table_name, checked_rows)) INTO NAME check_name VALUE failed_rows
 )

@@ -1,21 +1,22 @@
 """What the merge rules leave behind in the video table: copies, stale values, early freezes."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import day_of, window_start
-from viewledger.functions.engagement import COUNTS
+from viewledger.functions.engagement import COUNTS, RATIOS
 from viewledger.operators.joins import lookup
 from viewledger.operators.picks import greatest_row
+from viewledger.plans.videos import VIDEO_STATS, open_video_table, with_derived
 from viewledger.settings import DEFAULT_RUN_DAY, WINDOW_DAYS
-from viewledger.sources.inputs import SCHEMAS, read_input
-from viewledger.sources.warehouse import BY_MONTH, TableSpec, Warehouse
+from viewledger.sources.inputs import read_input
+from viewledger.sources.warehouse import Warehouse
 
-COMPACTED_VIDEOS = TableSpec(
-    "compacted_video_stats", f"{SCHEMAS['video_stats']}, copies bigint", "published_at", BY_MONTH
-)
+# The video table as compaction writes it. Other readers do not ask for the extra column.
+COMPACTED_VIDEOS = replace(VIDEO_STATS, schema=f"{VIDEO_STATS.schema}, copies bigint")
 
 # What a video keeps from its first sighting although it can change afterwards.
 UNREFRESHED_ATTRIBUTES = ("channel_name", "title", "video_type", "duration_seconds")
@@ -35,10 +36,15 @@ def one_row_per_video(videos: DataFrame) -> DataFrame:
 def compact_video_stats(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the video table with one row for each video and return it."""
-    table = Warehouse(spark, warehouse_dir).table(COMPACTED_VIDEOS)
-    table.replace(one_row_per_video(read_input(spark, data_dir, "video_stats")))
-    return table.read()
+    """Rewrite the warehouse's video table with one row for each video and return it.
+
+    Readers see the previous table until the new one is complete.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    table, derived = warehouse.table(COMPACTED_VIDEOS), ("is_short", *RATIOS)
+    videos = open_video_table(warehouse, data_dir).read().drop(*derived)
+    table.replace(with_derived(one_row_per_video(videos)))
+    return table.read().drop(*derived)
 
 
 def stale_video_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

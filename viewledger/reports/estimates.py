@@ -6,7 +6,7 @@ Each task summarises its own rows, so only sketches of bounded size cross the ne
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.functions.arrays import count_at_most
+from viewledger.functions.arrays import count_at_most, number_array
 from viewledger.functions.engagement import RATIOS
 from viewledger.operators.joins import lookup
 from viewledger.sources.inputs import read_input
@@ -78,7 +78,7 @@ def approx_view_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fractions = [step / _PERCENTILE_STEPS for step in range(1, _PERCENTILE_STEPS + 1)]
     ladders = videos.groupBy("run_date").agg(
-        F.percentile_approx("view_count", fractions, _QUANTILE_ACCURACY).alias("ladder")
+        F.percentile_approx("view_count", number_array(fractions), _QUANTILE_ACCURACY).alias("ladder")
     )
     rungs = count_at_most(F.col("ladder"), F.col("view_count"), _PERCENTILE_STEPS)
     return lookup(videos, ladders, ["run_date"]).select(

@@ -5,25 +5,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewledger.functions.dates import day_of, in_window
+from viewledger.functions.dates import day_of, days_back, first_day
 from viewledger.functions.engagement import COUNTS, RATIOS, sum_or_zero, totals_or_zero
 from viewledger.operators.ordering import with_ranks, with_running_total
 from viewledger.operators.pareto import pareto_tiers
 from viewledger.plans.ranking import RANKS, mean_of
 from viewledger.settings import DEFAULT_RUN_DAY
-from viewledger.sources.inputs import read_input
+from viewledger.sources.inputs import read_input, read_since
 
 
 def channel_standings(spark: SparkSession, data_dir: str, run_day: date) -> DataFrame:
     """Return one row for each recently active channel with the four ranking measures, none null."""
     totals = (
-        read_input(spark, data_dir, "video_stats")
-        .where(in_window(F.col("published_at"), run_day))
+        read_since(spark, data_dir, "video_stats", first_day(run_day))
         .groupBy("channel_id")
         .agg(*totals_or_zero())
     )
     audiences = (
-        read_input(spark, data_dir, "subscriber_log")
+        read_since(spark, data_dir, "subscriber_log", run_day)
         .where(F.col("snapshot_date") == run_day)
         .groupBy("channel_id")
         .agg(F.max("subscriber_count").cast("long").alias("subscriber_count"))
@@ -63,7 +62,7 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("run_date", "channel_id")
         .agg(sum_or_zero("view_count").alias("total_views"))
     )
-    day_before = Window.partitionBy("channel_id").orderBy(F.unix_date("run_date")).rangeBetween(-1, -1)
+    day_before = days_back("channel_id", "run_date", 1)
     return (
         with_ranks(totals, {"rank_by_views": "total_views"}, by=["run_date"])
         .withColumn("previous_rank", F.max("rank_by_views").over(day_before))

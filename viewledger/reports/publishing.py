@@ -10,12 +10,9 @@ from viewledger.functions.engagement import RATIOS, is_short, sum_or_zero
 from viewledger.operators.joins import lookup
 from viewledger.operators.ordering import successive_gaps, summarize
 from viewledger.session import together
-from viewledger.settings import DEFAULT_RUN_DAY
+from viewledger.settings import DEFAULT_RUN_DAY, VIDEO_TYPES
 from viewledger.sources.inputs import read_input
 
-# The broadcast states that the API reports.
-VIDEO_TYPES = ("none", "live", "upcoming")
-
 # A '#' at the start or after white space, then letters, digits and underscores of any script.
 _HASHTAG = r"(?:\A|[ \t\r\n])#([\p{L}\p{Nd}_]+)"
 

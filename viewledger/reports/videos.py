@@ -9,7 +9,7 @@ from viewledger.operators.joins import lookup
 from viewledger.operators.ordering import summarize, with_ranks
 from viewledger.operators.picks import greatest_row, top_per_group
 from viewledger.plans.videos import valid_readings
-from viewledger.settings import WINDOW_DAYS
+from viewledger.settings import VIDEO_TYPES, WINDOW_DAYS
 from viewledger.sources.inputs import read_input
 
 # A video's age, in days since its publication day, at the last reading of its first week.
@@ -142,3 +142,28 @@ def breakout_videos(
         .withColumn("lift", F.col("view_count") / F.col("baseline_views"))
         .drop("baseline_total")
     )
+
+
+def broadcast_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each broadcast through the runs that saw it announced, live and ended.
+
+    The video table keeps the type and duration of the first sighting, so there a stream of
+    several hours stays an 'upcoming' short of 0 seconds for good. This gives its real state,
+    length and views, from the latest reading that has a type.
+    """
+    state, day = F.col("video_type"), F.col("run_date")
+    latest = F.max(F.struct("run_date", "row_id", "video_type", "duration_seconds", "view_count"))
+    return (
+        read_input(spark, data_dir, "staged_videos")
+        .where(state.isin(*VIDEO_TYPES))
+        .groupBy("channel_id", "video_id")
+        .agg(
+            F.min(F.when(state == "upcoming", day)).alias("announced_on"),
+            F.min(F.when(state == "live", day)).alias("live_on"),
+            F.min(F.when(state == "none", day)).alias("ended_on"),
+            latest["video_type"].alias("latest_type"),
+            latest["duration_seconds"].alias("duration_seconds"),
+            latest["view_count"].alias("view_count"),
+        )
+        .where(F.coalesce("announced_on", "live_on").isNotNull())
+    )

@@ -8,6 +8,9 @@ WINDOW_DAYS = 7
 # A video strictly shorter than this is a short.
 SHORT_SECONDS = 60
 
+# The broadcast states that the API reports. An upload or a finished broadcast is "none".
+VIDEO_TYPES = ("none", "live", "upcoming")
+
 # A call to the video API is tried this many times.
 MAX_ATTEMPTS = 3
 

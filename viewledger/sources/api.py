@@ -10,13 +10,14 @@ the API again, but only the rows of its last attempt are kept.
 
 import http.client
 import json
+import os
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 from functools import partial
 from itertools import batched, count
 from typing import NamedTuple
@@ -35,15 +36,18 @@ from viewledger.feeds.responses import (
     Feed,
     parse_responses,
 )
+from viewledger.functions.dates import first_day
 from viewledger.scratch import checkpoint
 from viewledger.session import together
-from viewledger.settings import MAX_ATTEMPTS, WINDOW_DAYS
+from viewledger.settings import MAX_ATTEMPTS
 from viewledger.sources.files import Location
 from viewledger.sources.inputs import SCHEMAS, input_path, read_input
 
 # Sends one request, given endpoint and parameters. Returns status and body, or nulls on a timeout.
 Transport = Callable[[str, Mapping[str, str]], tuple[int | None, str | None]]
 
+KEY_VARIABLE = "VIDEO_API_KEY"
+
 # Each feed's endpoint and the parameters that all its calls share.
 ENDPOINTS = {
     "channel": ("channels", {"part": "snippet,statistics"}),
@@ -136,7 +140,7 @@ def fetch_responses(
     channels: DataFrame, run_day: date, transport: Transport, limits: RateLimits, first_id: int = 1
 ) -> DataFrame:
     """Fetch all three feeds for the distinct channel_id values and return one row for each attempt."""
-    published_after = f"{run_day - timedelta(days=WINDOW_DAYS)}T00:00:00Z"
+    published_after = f"{first_day(run_day)}T00:00:00Z"
 
     def wave(requests: DataFrame, perform: Callable[..., Iterator[Attempt]]) -> DataFrame:
         work = partial(_work_off, perform, Connection(transport, limits))
@@ -180,6 +184,18 @@ def fetch_tracked_channels(
     return attempts.drop("body")
 
 
+def fetch_over_http(
+    spark: SparkSession,
+    data_dir: str,
+    run_day: date,
+    base_url: str,
+    limits: RateLimits = RateLimits(),
+) -> DataFrame:
+    """Fetch and land a day's responses from a live API, with the key in VIDEO_API_KEY."""
+    transport = HttpTransport(base_url, os.environ[KEY_VARIABLE])
+    return fetch_tracked_channels(spark, data_dir, run_day, transport, limits)
+
+
 def _last_response_id(spark: SparkSession, data_dir: str, feed: Feed) -> int:
     if not Location(spark, input_path(data_dir, feed.table)).exists():
         return 0

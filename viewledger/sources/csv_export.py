@@ -27,6 +27,8 @@ _DIALECT = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    # By default this is the NUL character, which the reader would then swallow beside quotes.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

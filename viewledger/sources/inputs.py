@@ -2,6 +2,9 @@
 
 Schemas are declared, so nothing is inferred and an empty folder is an empty table. Timestamps
 have no zone and mean UTC.
+
+The daily job never changes these files; it keeps its own video_stats and subscriber_log in its
+warehouse. If that warehouse is the data folder itself, every job reads those current tables.
 """
 
 from datetime import date
@@ -10,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.sources.files import Location
+from viewledger.sources.warehouse import BY_MONTH, Table, TableSpec, Warehouse
 
 _CALL = "response_id bigint, run_date date, channel_id string"
 _ANSWER = "fetched_at timestamp_ntz, attempt int, http_status int, body string"
@@ -41,6 +45,12 @@ SCHEMAS = {
 
 STAGED_TABLES = ("staged_videos", "staged_subscribers")
 
+# The input tables that the daily job takes over.
+MAINTAINED_TABLES = {
+    table: TableSpec(table, SCHEMAS[table], dated_by, BY_MONTH)
+    for table, dated_by in (("video_stats", "published_at"), ("subscriber_log", "snapshot_date"))
+}
+
 
 def input_path(data_dir: str, table: str) -> str:
     """Return where an input table lies."""
@@ -51,10 +61,17 @@ def read_input(
     spark: SparkSession, data_dir: str, table: str, run_day: date | None = None
 ) -> DataFrame:
     """Read an input table, or only the rows of one run if ``run_day`` is given."""
-    rows = spark.read.schema(SCHEMAS[table]).parquet(input_path(data_dir, table))
+    if table in MAINTAINED_TABLES:
+        return _maintained(spark, data_dir, table).read()
+    rows = _files(spark, data_dir, table)
     return rows if run_day is None else rows.where(F.col("run_date") == run_day)
 
 
+def read_since(spark: SparkSession, data_dir: str, table: str, day: date) -> DataFrame:
+    """Read the videos published, or the snapshots dated, from ``day`` on."""
+    return _maintained(spark, data_dir, table).read_from(day)
+
+
 def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """Read an input table as a stream of the files that land in it."""
     path = input_path(data_dir, table)
@@ -63,3 +80,12 @@ def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch
         path = input_path(data_dir, f"{{{table}}}")
     reader = spark.readStream.schema(SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def _files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).parquet(input_path(data_dir, table))
+
+
+def _maintained(spark: SparkSession, data_dir: str, table: str) -> Table:
+    initial = _files(spark, data_dir, table)
+    return Warehouse(spark, data_dir).table(MAINTAINED_TABLES[table], initial)

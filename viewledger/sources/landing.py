@@ -26,7 +26,6 @@ from viewledger.session import together
 from viewledger.sources.files import Location
 from viewledger.sources.warehouse import TableSpec, Warehouse
 
-_LINES = "value string, run_date date"
 _ITEM_COLUMNS = {
     CHANNEL: "channel_id string, channel_name string, subscriber_count bigint",
     LISTING: "video_id string, title string, published_at timestamp_ntz, video_type string",
@@ -49,13 +48,16 @@ def corrupt_lines_table(feed: Feed) -> TableSpec:
 
 
 def read_lines(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame:
-    """Read a feed's lines as responses, with the run day of their folder. A feed may be missing."""
+    """Read a feed's lines as responses, dated by their folder. A feed may have no files."""
     folder = Location(spark, landing_dir) / feed.name
-    if folder.exists():
-        lines = spark.read.schema(_LINES).text(folder.path)
-    else:
-        lines = spark.createDataFrame([], _LINES)
-    return lines.select("run_date", F.col("value").alias("body"), F.lit(HTTP_OK).alias("http_status"))
+    lines = spark.read.text(folder.path) if folder.exists() else None
+    if lines is None or ("run_date" not in lines.columns and lines.isEmpty()):
+        lines = spark.createDataFrame([], "value string, run_date date")
+    return lines.select(
+        F.col("run_date").cast("date"),
+        F.col("value").alias("body"),
+        F.lit(HTTP_OK).alias("http_status"),
+    )
 
 
 def load_landing_folder(

@@ -85,6 +85,11 @@ class Table:
         """The marks of all writes so far; of two with one name, the later."""
         return self._state["marks"]
 
+    @property
+    def periods(self) -> set[str]:
+        """The periods that have been written and hold rows."""
+        return {_period(name) for name in self._state["folders"]}
+
     def has(self, marks: Marks | None) -> bool:
         """Tell whether a write with these marks has already taken effect."""
         return bool(marks) and marks.items() <= self.marks.items()
@@ -100,7 +105,7 @@ class Table:
     def read_from(self, day: date) -> DataFrame:
         """Return the rows dated ``day`` or later, without opening the folders of earlier periods."""
         first = self.spec.period_of(day)
-        later = {period for period in map(_period, self._state["folders"]) if period >= first}
+        later = {period for period in self.periods if period >= first}
         rows = self.read(later if self._initial is None else None)
         start = F.lit(day).cast(self._schema[self.spec.dated_by].dataType)
         return rows.where(F.col(self.spec.dated_by) >= start)
@@ -143,11 +148,10 @@ class Table:
         return spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        # Rebalancing splits a large period over many tasks and merges small ones, so that files
-        # have a sensible size however many tasks produced the rows.
-        if self.spec.dated_by is None:
-            writer = rows.hint("rebalance").write
-        else:
+        writer = rows.write
+        if self.spec.dated_by:
+            # Rebalancing splits a large period over many tasks and merges small ones, so that
+            # the number of files follows the data and not the number of tasks times periods.
             dated = rows.withColumn(_PERIOD, self.spec.period())
             writer = dated.hint("rebalance", _PERIOD).write.partitionBy(_PERIOD)
         write = f"data/{uuid.uuid4().hex}"

@@ -79,5 +79,7 @@ def fold_into(
     if dated_by not in keys:
         dates = dates.union(present_in(table.read(), arrived, keys).select(dated_by))
     periods = table.spec.periods_of(dates)
-    table.replace(combine(table.read(periods).unionByName(arrived)), periods, marks)
+    if not table.periods.isdisjoint(periods):
+        arrived = combine(table.read(periods).unionByName(arrived))
+    table.replace(arrived, periods, marks)
     return periods

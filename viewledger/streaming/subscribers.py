@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.operators.joins import absent_from
-from viewledger.plans.subscribers import (
-    SNAPSHOT_KEY,
-    rejected_snapshots,
-    valid_snapshots,
-)
+from viewledger.plans.subscribers import SNAPSHOT_KEY, rejected_snapshots, valid_snapshots
 from viewledger.session import together
 from viewledger.sources.inputs import SCHEMAS, read_input
-from viewledger.sources.warehouse import Marks, TableSpec, Warehouse
+from viewledger.sources.warehouse import BY_MONTH, Marks, TableSpec, Warehouse
 from viewledger.streaming.runner import Pace, StreamJob, fold_into
 
 NEW_SNAPSHOTS = TableSpec(
@@ -23,7 +19,7 @@ NEW_SNAPSHOTS = TableSpec(
     dated_by="snapshot_date",
 )
 REJECTED_NEW_SNAPSHOTS = TableSpec(
-    "new_snapshots_rejects", f"{SCHEMAS['staged_subscribers']}, reason string"
+    "new_snapshots_rejects", f"{SCHEMAS['staged_subscribers']}, reason string", "run_date", BY_MONTH
 )
 
 

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewledger.functions.arrays import number_array
 from viewledger.functions.dates import day_of, in_window
 from viewledger.functions.engagement import COUNTS, TOTALS, totals_or_zero
 from viewledger.operators.joins import absent_from, present_in
@@ -29,7 +30,9 @@ CURRENT_VIDEOS = TableSpec(
     "updated_on date, inserted_on date, first_row bigint, is_fresh boolean",
     dated_by="inserted_on",
 )
-REJECTED_READINGS = TableSpec("current_videos_rejects", f"{SCHEMAS['staged_videos']}, reason string")
+REJECTED_READINGS = TableSpec(
+    "current_videos_rejects", f"{SCHEMAS['staged_videos']}, reason string", "run_date", BY_MONTH
+)
 
 _DAILY_COUNTS = TableSpec(
     "daily_leaderboard_counts",
@@ -176,7 +179,7 @@ def stream_view_milestones(
     passes = (
         job.read("staged_videos")
         .select("video_id", F.col("run_date").alias("reached_on"), "view_count")
-        .withColumn("milestone", F.explode(F.lit(list(MILESTONES)).cast("array<bigint>")))
+        .withColumn("milestone", F.explode(number_array(MILESTONES)))
         .where(F.col("view_count") >= F.col("milestone"))
     )
     job.run(passes, record)
