@@ -138,7 +138,9 @@ class _Maker(random.Random):
     def response(self, response_id: int, items) -> dict:
         channel_id, run_date = self.choice(_CHANNELS), self.day(0, 1)
         minutes = self.choice([0, 0, 5, 10, 10.001, 20])
-        body = json.dumps({"items": items(channel_id), "kind": "page"}, indent=self.usually(None, 2))
+        body = json.dumps(
+            {"items": items(channel_id), "kind": "page"}, indent=self.usually(None, 2)
+        )
         return {
             "response_id": response_id,
             "run_date": run_date,
@@ -164,7 +166,9 @@ class _Maker(random.Random):
     def listing_items(self, channel_id: str) -> list:
         def item(video_id: str) -> dict:
             return _without_absent(
-                id=self.usually({"videoId": video_id}, video_id, {"videoId": ""}, {"playlistId": "p"}),
+                id=self.usually(
+                    {"videoId": video_id}, video_id, {"videoId": ""}, {"playlistId": "p"}
+                ),
                 video_id=self.usually(_ABSENT, video_id, "", None),
                 snippet=self.part(
                     title=self.choice([*_TITLES, 2025, _ABSENT]),

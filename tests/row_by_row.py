@@ -74,7 +74,9 @@ def rank(videos: list[dict], log: list[dict], run_day: date) -> list[dict]:
         row["rank_sum"] = sum(row[name] for name in MEASURES)
     for row in rows:
         row["rank_of_day"] = 1 + sum(other["rank_sum"] > row["rank_sum"] for other in rows)
-        row.update(ranking_date=run_day, inserted_on=run_day, updated_on=run_day, writer="daily_etl")
+        row.update(
+            ranking_date=run_day, inserted_on=run_day, updated_on=run_day, writer="daily_etl"
+        )
     return rows
 
 

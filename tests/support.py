@@ -35,7 +35,9 @@ _SQL_TYPES = {
 def arrow_table(table: str, rows: Sequence[Mapping]) -> pa.Table:
     """Build an input table from dictionaries; a column that a row leaves out is null."""
     columns = (column.split() for column in SCHEMAS[table].split(","))
-    return pa.Table.from_pylist(rows, pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns))
+    return pa.Table.from_pylist(
+        rows, pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns)
+    )
 
 
 def write_inputs(folder: Path, **tables: Sequence[Mapping]) -> str:

@@ -6,7 +6,13 @@ import pytest
 
 from tests import row_by_row
 from tests.messy_data import messy_tables
-from tests.support import Stopped, assert_same_records, records, stop_before_publishing, write_inputs
+from tests.support import (
+    Stopped,
+    assert_same_records,
+    records,
+    stop_before_publishing,
+    write_inputs,
+)
 from viewledger.plans.ranking import daily_channel_ranking, ranking_backfill
 from viewledger.plans.subscribers import REJECTED_SNAPSHOTS, append_subscriber_log
 from viewledger.plans.videos import (
@@ -93,7 +99,9 @@ def test_replay_equals_merging_batch_by_batch_even_across_a_stop(spark, tmp_path
         replay_video_batches(spark, data_dir, data_dir)
     assert_same_records(Warehouse(spark, data_dir).table(VIDEO_STATS).read(), first_day)
     for _ in range(2):
-        assert_same_records(replay_video_batches(spark, data_dir, data_dir).drop(*DERIVED), expected)
+        assert_same_records(
+            replay_video_batches(spark, data_dir, data_dir).drop(*DERIVED), expected
+        )
 
 
 def test_a_late_row_of_an_old_batch_does_not_undo_newer_counts(spark, tmp_path):
@@ -138,4 +146,6 @@ def test_compaction_rewrites_the_merged_table_and_is_stable(spark, messy_dir, tm
     assert sum(row["copies"] for row in compacted) == merged.count()
     again = compact_video_stats(spark, messy_dir, warehouse_dir)
     assert_same_records(again, [row | {"copies": 1} for row in compacted])
-    assert_same_records(upsert_video_stats(spark, messy_dir, warehouse_dir).drop(*DERIVED), compacted)
+    assert_same_records(
+        upsert_video_stats(spark, messy_dir, warehouse_dir).drop(*DERIVED), compacted
+    )

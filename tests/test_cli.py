@@ -29,7 +29,15 @@ def test_options_are_typed_and_the_run_day_defaults_to_today():
     parser = cli.build_parser()
     assert parser.parse_args(["daily_run", "--data-dir", "d"]).run_day >= started_on
     options = parser.parse_args(
-        ["daily_run_restart", "--data-dir", "d", "--run-day", "2025-03-02", "--stop-after", "staging"]
+        [
+            "daily_run_restart",
+            "--data-dir",
+            "d",
+            "--run-day",
+            "2025-03-02",
+            "--stop-after",
+            "staging",
+        ]
     )
     assert (options.run_day, options.stop_after) == (date(2025, 3, 2), Stage.STAGING)
 

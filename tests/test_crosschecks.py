@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns exactly what DuckDB computes."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -9,9 +11,25 @@ from viewledger.jobs import JOBS
 STATED_JOBS = [name for name in JOBS if name in statement_files()]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Run the selected comparisons a few at a time; one tiny job cannot keep the cores busy."""
+
+    def compare(name, data_dir):
+        return assert_matches_sql(JOBS[name](spark, data_dir), statement(name), data_dir)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    rows = assert_matches_sql(JOBS[name](spark, data_dir), statement(name), data_dir)
+def test_job_matches_its_statement(comparisons, name, tables):
+    rows = comparisons[name, tables].result()
     assert rows > 0 or tables == "empty_dir"

@@ -23,7 +23,9 @@ def crowded_dir(tmp_path_factory):
         for n, count in enumerate(views)
     ]
     staged = [video | {"row_id": n, "run_date": date(2025, 3, 1)} for n, video in enumerate(videos)]
-    return write_inputs(tmp_path_factory.mktemp("crowded"), video_stats=videos, staged_videos=staged)
+    return write_inputs(
+        tmp_path_factory.mktemp("crowded"), video_stats=videos, staged_videos=staged
+    )
 
 
 @pytest.fixture(params=["sample_dir", "messy_dir", "crowded_dir", "empty_dir"])
@@ -66,7 +68,8 @@ def test_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
     sql = """
         SELECT channel_id, metric, count(*) AS value_count, list(value ORDER BY value) AS ascending
         FROM (SELECT channel_id, unnest(['views', 'likes_per_view', 'comments_per_view']) AS metric,
-                     unnest([view_count, like_count / view_count, comment_count / view_count]) AS value
+                     unnest([view_count, like_count / view_count, comment_count / view_count])
+                         AS value
               FROM video_stats WHERE view_count > 0)
         WHERE value >= 0 GROUP BY ALL
     """

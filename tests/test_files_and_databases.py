@@ -1,4 +1,4 @@
-"""CSV export, landed JSON files and the JDBC load. Odd and corrupt texts are made up for the tests."""
+"""CSV export, landed JSON files and JDBC. Odd and corrupt texts are made up for the tests."""
 
 import itertools
 from datetime import date
@@ -20,7 +20,9 @@ FIRST_DAY, SECOND_DAY = date(2025, 3, 1), date(2025, 3, 2)
 def test_csv_keeps_every_awkward_text(spark, tmp_path):
     pieces = ["", '"', ",", "\\", "\n", "\r", "\t", " ", "#", "\0", "\ufeff", "\u2028", "🔥", "NULL"]
     texts = [None, "\\N", "x" * 50_000, *map("".join, itertools.product(pieces, repeat=3))]
-    rows = [{"row_id": n, "run_date": FIRST_DAY, "channel_id": text} for n, text in enumerate(texts)]
+    rows = [
+        {"row_id": n, "run_date": FIRST_DAY, "channel_id": text} for n, text in enumerate(texts)
+    ]
     videos = [row | {"title": row["channel_id"], "view_count": -(2**63)} for row in rows]
     snapshots = [row | {"subscriber_count": row["channel_id"]} for row in rows]
     data_dir = write_inputs(tmp_path / "data", staged_videos=videos, staged_subscribers=snapshots)
@@ -53,7 +55,9 @@ def test_every_landed_line_is_loaded_or_quarantined(spark, tmp_path):
     files = {
         "listing/run_date=2025-03-01/one.json": [*corrupt[:2], f'{{"items": [{video}, 7]}}'],
         "listing/run_date=2025-03-01/two.json": ["{}", *corrupt[2:], '{"items": []}'],
-        "statistics/run_date=2025-03-02/one.json": ['{"items": [{"statistics": {"viewCount": 5}}]}'],
+        "statistics/run_date=2025-03-02/one.json": [
+            '{"items": [{"statistics": {"viewCount": 5}}]}'
+        ],
     }
     for name, lines in files.items():
         path = tmp_path / "landing" / name

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import session_settings
-from viewledger.functions.arrays import count_at_most, number_array
 from viewledger.functions.dates import epoch_micros, in_window
 from viewledger.functions.engagement import is_short, per_view
 from viewledger.functions.parsing import (
@@ -40,7 +39,8 @@ COUNTS = {
     "9223372036854775807": 2**63 - 1,
     "-9223372036854775808.9": -(2**63),
     **dict.fromkeys(["9223372036854775808", "1e19", "1e30", "1e99999999999999999999"]),
-    **dict.fromkeys([None, "", " ", ".", "e3", "12d", "1,204", "1_000", "0x1F", "NaN", "12\n", "٣"]),
+    **dict.fromkeys([None, "", " ", ".", "e3", "12d", "1,204", "1_000"]),
+    **dict.fromkeys(["0x1F", "NaN", "12\n", "٣"]),
 }
 DURATIONS = {
     "PT3M": 180,
@@ -103,7 +103,8 @@ def test_ratio_over_zero_views_is_infinite_or_unknown(spark):
         **dict.fromkeys([(0, 0), (None, 4), (None, 0), (4, None)]),
     }
     kind = "struct<count: bigint, views: bigint>"
-    assert evaluate(spark, kind, cases, lambda pair: per_view(pair["count"], pair["views"])) == cases
+    ratios = evaluate(spark, kind, cases, lambda pair: per_view(pair["count"], pair["views"]))
+    assert ratios == cases
 
 
 def test_a_short_is_strictly_under_a_minute(spark):
@@ -117,17 +118,10 @@ def test_window_opens_at_midnight_seven_days_back_and_never_closes(spark):
         datetime(2025, 2, 22): True,
         datetime(2030, 1, 1): True,
     }
-    assert evaluate(spark, "timestamp_ntz", cases, lambda t: in_window(t, date(2025, 3, 1))) == cases
+    run_day = date(2025, 3, 1)
+    assert evaluate(spark, "timestamp_ntz", cases, lambda at: in_window(at, run_day)) == cases
 
 
 def test_epoch_micros_ignores_the_session_zone(spark):
     cases = {datetime(1969, 12, 31, 23, 59, 59, 999_999): -1, datetime(1970, 1, 2): 86_400_000_000}
     assert evaluate(spark, "timestamp_ntz", cases, epoch_micros) == cases
-
-
-@pytest.mark.parametrize("size", [1, 2, 3, 4, 7, 8])
-def test_binary_search_counts_like_a_scan(spark, size):
-    ascending = [0, 2, 2, 3, 5, 5, 5, 8][:size]
-    expected = {value: sum(element <= value for element in ascending) for value in range(-1, 10)}
-    array = number_array(ascending)
-    assert evaluate(spark, "bigint", expected, lambda v: count_at_most(array, v, size)) == expected

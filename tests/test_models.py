@@ -106,7 +106,9 @@ def test_channel_and_slot_effects_solve_the_full_ridge_problem(spark, data_dir):
     videos = pd.DataFrame(query(data_dir, sql), columns=["channel", "slot", "y"])
     dummies = pd.get_dummies(videos[["channel", "slot"]], prefix_sep=":", dtype=float)
     design, y = dummies.to_numpy(), (videos.y - videos.y.mean()).to_numpy()
-    factors = np.exp(np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ y))
+    factors = np.exp(
+        np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ y)
+    )
     expected = [
         (*name.split(":", 1), int(dummies[name].sum()), factor)
         for name, factor in zip(dummies, factors.tolist())
@@ -129,7 +131,9 @@ def test_forecasts_cover_exactly_their_subjects_with_sane_values(spark, data_dir
 def test_week_views_beat_the_early_reading_on_held_out_videos(spark, sample_dir):
     predicted = {row[0]: row[-1] for row in forecast_week_views(spark, sample_dir).collect()}
     outcomes = query(sample_dir, FIRST_WEEKS)
-    known = [(predicted[video], early, week) for video, _, early, week in outcomes if week is not None]
+    known = [
+        (predicted[video], early, week) for video, _, early, week in outcomes if week is not None
+    ]
     forecast, early, target = np.log1p(known).T
     assert len(known) >= 100
     assert np.median(abs(forecast - target)) <= 0.3 * np.median(abs(early - target))
@@ -167,10 +171,15 @@ def test_forecasts_cannot_see_what_they_predict(spark, tiny_dir, tmp_path):
             lambda row: row["run_date"] > first_read.get(row["video_id"], date.max),
         ),
         video_stats=tripled(
-            "video_stats", "like_count", lambda row: (row["channel_id"], row["video_id"]) in predicted
+            "video_stats", "like_count", lambda row: (
+                row["channel_id"],
+                row["video_id"],
+            ) in predicted
         ),
         subscriber_log=tripled(
-            "subscriber_log", "subscriber_count", lambda row: row["snapshot_date"] > date(2025, 2, 21)
+            "subscriber_log", "subscriber_count", lambda row: row["snapshot_date"] > date(
+                2025, 2, 21
+            )
         ),
     )
     for job in (forecast_week_views, predict_high_engagement, forecast_subscribers):

@@ -19,7 +19,9 @@ def rows():
 
     def value():
         huge = 2**60 + chance.randint(0, 9)
-        return chance.choice([None, 0, 0, 0, chance.randint(-50, 50), chance.randint(0, 10**6), huge])
+        return chance.choice(
+            [None, 0, 0, 0, chance.randint(-50, 50), chance.randint(0, 10**6), huge]
+        )
 
     teams = ["hot"] * 500 + ["small"] * 30 + ["pair"] * 2 + ["single"]
     return [(team, value(), value()) for team in teams] + [("unknown", None, None)] * 3

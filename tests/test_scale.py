@@ -45,8 +45,8 @@ def lopsided(spark):
 
 
 def largest_task_share(frame):
-    sizes = frame.select(F.spark_partition_id().alias("task"), "payload").toPandas().task.value_counts()
-    return sizes.max() / sizes.sum()
+    rows = frame.select(F.spark_partition_id().alias("task"), "payload").toPandas()
+    return rows.task.value_counts(normalize=True).max()
 
 
 def plan_of(frame, capsys):

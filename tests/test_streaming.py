@@ -44,7 +44,8 @@ STOPS = {
 QUARANTINES = {
     "stream_listing_ingest": (
         REJECTED_LISTINGS,
-        f"""SELECT (SELECT count(reason) FROM ({statement("judged_responses")}) WHERE feed = 'listing')
+        f"""SELECT (SELECT count(reason) FROM ({statement("judged_responses")})
+                    WHERE feed = 'listing')
                    + count(*) - count(video_id) AS n FROM ({statement("listing_items")})""",
     ),
     "stream_subscriber_log": (

@@ -21,16 +21,27 @@ def _stage(name: str) -> Stage:
     return Stage[name.upper()]
 
 
-_CONVERTERS = {str: str, str | None: str, int: int, float: float, date: date.fromisoformat, Stage: _stage}
+_CONVERTERS = {
+    str: str,
+    str | None: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    Stage: _stage,
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
     """Return the parser, with one subcommand for each job."""
-    parser = argparse.ArgumentParser(prog="viewledger", description="Follow video channels on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="viewledger", description="Follow video channels on Spark."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.add_argument("--output", help="write the result as Parquet to this new folder")
         for parameter in _options(job):
             default = datetime.now(UTC).date() if parameter.name == "run_day" else parameter.default

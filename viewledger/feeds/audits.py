@@ -64,7 +64,8 @@ def fetch_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         expected.join(_coverage(spark, data_dir), ["run_date", "channel_id"], "left")
-        .fillna({"has_channel": False, "listing_pages": 0, "failed_pages": 0, "unanswered_pages": 0})
+        .fillna(False, ["has_channel"])
+        .fillna(0, ["listing_pages", "failed_pages", "unanswered_pages"])
         .where(~complete)
     )
 

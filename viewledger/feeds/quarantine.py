@@ -109,7 +109,7 @@ def screen_feed(warehouse: Warehouse, data_dir: str, feed: Feed) -> DataFrame:
 def quarantine_responses(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Judge every landed response on its own, store the unusable ones and list them."""
+    """Validate every landed response on its own, store the unusable ones and list them."""
     warehouse = Warehouse(spark, warehouse_dir)
 
     def screen(feed: Feed) -> DataFrame:

@@ -38,7 +38,7 @@ _STRICT_JSON = {
 
 # Spark would read the bare number 12.50 as the text 12.5, so such numbers are quoted first. The
 # cheap first pattern spares most bodies the second, which matches a key and its bare number.
-_MAY_BE_REWRITTEN = r":\s*(?:-0|-?[0-9]+[.eE])"
+_MAY_BE_REWRITTEN = r":(?<![0-9]:)\s*(?:-0|-?[0-9]+[.eE])"
 _BARE_NUMBER = (
     r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
 )

@@ -1,5 +1,6 @@
 WITH listed AS (
-    SELECT run_date, channel_id, video_id, count(*) AS n FROM (${read_listing_responses}) GROUP BY ALL
+    SELECT run_date, channel_id, video_id, count(*) AS n
+    FROM (${read_listing_responses}) GROUP BY ALL
 ), measured AS (
     SELECT run_date, channel_id, video_id, count(*) AS n
     FROM (${read_statistics_responses}) GROUP BY ALL

@@ -1,7 +1,8 @@
 WITH checks AS (
     SELECT feed, response_id, position,
            unnest([CASE WHEN video_id IS NULL THEN 'no_id' END,
-                   CASE WHEN (${publication_instant}) IS NULL THEN 'bad_published_at' END]) AS reason
+                   CASE WHEN (${publication_instant}) IS NULL THEN 'bad_published_at' END])
+                       AS reason
     FROM (${listing_items})
     UNION ALL
     SELECT feed, response_id, position,

@@ -13,7 +13,8 @@ SELECT *,
        [CASE WHEN regexp_full_match(number, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
              THEN try_cast(trunc(try_cast(trim(number) AS DECIMAL(38, 18))) AS BIGINT) END
         FOR number IN count_texts] AS counts,
-       CASE WHEN regexp_full_match(duration_text, 'P(\d+W)?(\d+D)?(T(\d+H)?(\d+M)?(\d+(\.\d+)?S)?)?')
+       CASE WHEN regexp_full_match(duration_text,
+                                   'P(\d+W)?(\d+D)?(T(\d+H)?(\d+M)?(\d+(\.\d+)?S)?)?')
                  AND NOT regexp_matches(duration_text, '[PT]$')
             THEN ('0' || regexp_extract(duration_text, '(\d+)W', 1))::BIGINT * 604800
                  + ('0' || regexp_extract(duration_text, '(\d+)D', 1))::BIGINT * 86400

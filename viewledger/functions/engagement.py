@@ -11,7 +11,11 @@ from viewledger.settings import SHORT_SECONDS
 COUNTS = ("view_count", "like_count", "comment_count")
 
 # The name of each count's sum.
-TOTALS = {"total_views": "view_count", "total_likes": "like_count", "total_comments": "comment_count"}
+TOTALS = {
+    "total_views": "view_count",
+    "total_likes": "like_count",
+    "total_comments": "comment_count",
+}
 
 # The count that each engagement ratio sets against the views.
 RATIOS = {"likes_per_view": "like_count", "comments_per_view": "comment_count"}

@@ -45,7 +45,7 @@ def parse_count(text: Column) -> Column:
     """Read a decimal number, cut toward zero, as a bigint; null if it needs more than 64 bits.
 
     A fraction or exponent is resolved on the digits themselves, because a double would lose the
-    last digits of a large count and a decimal type would round.
+    last digits of a large count and a decimal type could carry upward.
     """
     sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, n) for n in range(1, 5))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))

@@ -1 +1 @@
-"""Statistical models of channels and videos: similarity, segments, effects, forecasts, anomalies."""
+"""Statistical models: similarity, segments, effects, forecasts, anomalies."""

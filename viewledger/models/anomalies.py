@@ -69,7 +69,9 @@ def _judged_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     judgeable = F.col("interactions").isNotNull()
     previous = F.last(F.when(judgeable, F.struct(*_NUMBERS)), ignorenulls=True).over(earlier)
-    readings = greatest_row(stored.union(staged), ["video_id", "read_on"], [*_NUMBERS, "channel_id"])
+    readings = greatest_row(
+        stored.union(staged), ["video_id", "read_on"], [*_NUMBERS, "channel_id"]
+    )
 
     # Geometric means, which a few inflated videos barely move.
     usual = F.struct(*(F.exp(F.avg(F.log(name))).alias(name) for name in _NUMBERS))

@@ -11,7 +11,9 @@ from viewledger.sources.inputs import read_input
 HOURS_PER_WEEK = 168
 
 
-def channel_and_slot_effects(spark: SparkSession, data_dir: str, penalty: float = 10.0) -> DataFrame:
+def channel_and_slot_effects(
+    spark: SparkSession, data_dir: str, penalty: float = 10.0
+) -> DataFrame:
     """Separate a channel's own pull from the advantage of the hour of the week it publishes in.
 
     Log views are explained by one effect for each channel and each slot (0 is Monday 00:00 UTC).
@@ -22,7 +24,9 @@ def channel_and_slot_effects(spark: SparkSession, data_dir: str, penalty: float
         F.col("published_at").isNotNull() & (F.col("view_count") >= 0)
     )
     slot = F.weekday(day_of("published_at")) * 24 + F.hour("published_at")
-    model = fit_crossed_effects(videos, F.log1p("view_count"), "channel_id", slot, HOURS_PER_WEEK, penalty)
+    model = fit_crossed_effects(
+        videos, F.log1p("view_count"), "channel_id", slot, HOURS_PER_WEEK, penalty
+    )
     channels = model.keys.select(F.lit("channel"), "channel_id", "key_rows", F.exp("key_effect"))
     number = F.col("id").cast("int")
     slots = spark.range(HOURS_PER_WEEK).select(

@@ -101,10 +101,13 @@ def predict_high_engagement(
             _length_class(F.max("duration_seconds")).alias("length"),
         )
     )
-    past, rate, length = videos.where(F.col("published_on") < cut_off), F.col("log_rate"), F.col("length")
-    model = fit_crossed_effects(past, rate, "channel_id", length, _LENGTH_CLASSES, _LIKE_RATE_PENALTY)
+    past = videos.where(F.col("published_on") < cut_off)
+    rate, length = F.col("log_rate"), F.col("length")
+    model = fit_crossed_effects(
+        past, rate, "channel_id", length, _LENGTH_CLASSES, _LIKE_RATE_PENALTY
+    )
     estimate = model.predict(length)
-    ((scatter,),) = lookup(past, model.keys, ["channel_id"]).agg(F.var_pop(rate - estimate)).collect()
+    (scatter,) = lookup(past, model.keys, ["channel_id"]).agg(F.var_pop(rate - estimate)).first()
 
     doubt = 1 + 1 / (F.coalesce("key_rows", F.lit(0)) + _LIKE_RATE_PENALTY)
     margin = (estimate + math.log(VIEWS_PER_LIKE)) / F.sqrt((scatter or 1.0) * doubt)
@@ -112,7 +115,8 @@ def predict_high_engagement(
     return (
         videos.where(F.col("published_on") >= cut_off)
         .transform(lookup, model.keys, ["channel_id"])
-        .select("channel_id", "video_id", "published_on", "is_high", probability.alias("high_probability"))
+        .withColumn("high_probability", probability)
+        .select("channel_id", "video_id", "published_on", "is_high", "high_probability")
     )
 
 

@@ -47,7 +47,7 @@ def channel_profiles(videos: DataFrame) -> DataFrame:
 
 
 def similar_channels(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
-    """Suggest for each channel the five with the nearest profiles, as alternatives to advertise on."""
+    """Suggest for each channel the five with the nearest profiles: an advertiser's alternatives."""
     profiles = channel_profiles(read_input(spark, data_dir, "video_stats"))
     points = profiles.select(F.col("channel_id").alias("id"), F.array(*TRAITS).alias("point"))
     return nearest_neighbours(points, size).toDF("channel_id", "place", "similar_id", "distance")
@@ -61,11 +61,15 @@ def segment_channels(spark: SparkSession, data_dir: str, segments: int = 5) -> D
     points = profiles.withColumn("features", array_to_vector(F.array(*TRAITS)))
 
     def fit(seed: int) -> KMeansModel:
-        means = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=_MAX_ITERATIONS, tol=_SETTLED)
+        means = KMeans(
+            k=segments, seed=seed, initSteps=segments, maxIter=_MAX_ITERATIONS, tol=_SETTLED
+        )
         return means.fit(points)
 
     fits = together(spark, *(partial(fit, seed) for seed in _SEEDS))
-    best = min(fits, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
+    best = min(
+        fits, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost)
+    )
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return best.transform(points).select(

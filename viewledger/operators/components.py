@@ -19,7 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one orderable type and no nulls; direction does not matter.
     """
     ends = links.toDF("one", "other").where(F.col("one") != F.col("other"))
-    edges = ends.select(F.greatest(*ends.columns).alias("high"), F.least(*ends.columns).alias("low"))
+    edges = ends.select(
+        F.greatest(*ends.columns).alias("high"), F.least(*ends.columns).alias("low")
+    )
     edges = checkpoint(edges.distinct())
     while not _only_stars(edges):
         edges = checkpoint(_small_star(_large_star(edges)))
@@ -29,18 +31,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the smallest of its neighbours and itself."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    return lookup(edges, smallest, ["low"]).select("high", F.coalesce("smallest", "low").alias("low"))
+    joined = lookup(edges, smallest, ["low"])
+    return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return lookup(edges, smallest, ["high"]).select(moved, "smallest").toDF("high", "low").distinct()
+    joined = lookup(edges, smallest, ["high"])
+    return joined.select(moved, "smallest").toDF("high", "low").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """Tell whether every node that has a lesser neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("is_high"))
+    degrees = ends.groupBy("node").agg(
+        F.count("*").alias("degree"), F.max("is_high").alias("is_high")
+    )
     return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()

@@ -56,7 +56,9 @@ def fit_crossed_effects(
 
     effects = number_array(level_effects)
     explained = F.aggregate(
-        "cells", F.lit(0.0), lambda total, cell: total + cell["size"] * (mean + effects[cell["level"]])
+        "cells", F.lit(0.0), lambda total, cell: total + cell["size"] * (
+            mean + effects[cell["level"]]
+        )
     )
     key_effect = (F.col("key_total") - explained) / (F.col("key_rows") + penalty)
     keys = profiles.select(key, "key_rows", key_effect.alias("key_effect"))

@@ -45,7 +45,9 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) ->
             for rows, distances in _distance_blocks(centres, as_matrix(residents["point"])):
                 radii[rows] = np.partition(distances, k, axis=1)[:, k] * _MARGIN
         who, where = cells.overlapping(centres - radii[:, None], centres + radii[:, None])
-        return pd.DataFrame({"origin": origins.to_numpy()[who], "radius": radii[who], "visited": where})
+        return pd.DataFrame(
+            {"origin": origins.to_numpy()[who], "radius": radii[who], "visited": where}
+        )
 
     def meet(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         if visitors.empty or residents.empty:
@@ -73,7 +75,9 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) ->
     )
 
 
-def _closest(visitors: pd.DataFrame, residents: pd.DataFrame, wanted: int) -> Iterator[pd.DataFrame]:
+def _closest(
+    visitors: pd.DataFrame, residents: pd.DataFrame, wanted: int
+) -> Iterator[pd.DataFrame]:
     """Yield each visitor's nearest residents, as far as they lie within its radius."""
     origins, radii = visitors["origin"].to_numpy(), visitors["radius"].to_numpy()
     blocks = _distance_blocks(as_matrix(visitors["origin"]), as_matrix(residents["point"]))
@@ -90,10 +94,14 @@ def _closest(visitors: pd.DataFrame, residents: pd.DataFrame, wanted: int) -> It
         yield found.sort_values("distance", kind="stable").groupby(level=0).head(wanted)
 
 
-def _distance_blocks(origins: np.ndarray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+def _distance_blocks(
+    origins: np.ndarray, targets: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
     """Yield the distances from a few origins at a time to all targets, to bound memory."""
     step = max(_DISTANCES_PER_BLOCK // len(targets), 1)
     for start in range(0, len(origins), step):
         rows = slice(start, start + step)
-        squares = sum((origin[:, None] - target) ** 2 for origin, target in zip(origins[rows].T, targets.T))
+        squares = sum(
+            (origin[:, None] - target) ** 2 for origin, target in zip(origins[rows].T, targets.T)
+        )
         yield rows, np.sqrt(squares)

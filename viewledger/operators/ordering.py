@@ -17,14 +17,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from viewledger.functions.arrays import count_at_most, number_array
+from viewledger.functions.arrays import number_array
+from viewledger.operators.search import with_count_at_most
 from viewledger.scratch import checkpoint
+from viewledger.session import shuffle_width
 
 # Several slices for each shuffle partition even out the luck of hashing.
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 20_000
 
-_QUANTILE_ACCURACY_PER_SLICE = 10
+_SAMPLES_PER_SLICE = 50
 
 
 def with_ranks(
@@ -128,22 +130,27 @@ def _sliced(rows: DataFrame, value: str) -> DataFrame:
     Slice 2n holds the values between the n-th cut and the next one, slice 2n - 1 those equal to
     the n-th cut, and the last slice the nulls. So the rows of an odd slice are all tied.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
-    fractions = number_array([step / slices for step in range(1, slices)])
-    accuracy = _QUANTILE_ACCURACY_PER_SLICE * slices
-    ((quantiles,),) = rows.agg(F.percentile_approx(value, fractions, accuracy)).collect()
-    spans = Counter(quantiles or [0])
+    slices = min(SLICES_PER_PARTITION * shuffle_width(rows.sparkSession), MAX_SLICES)
+    spans = Counter(_quantiles(rows.select(value), slices) or [0])
     cuts, lanes = number_array(list(spans)), number_array(list(spans.values()))
 
     passed, missing = F.col("_passed"), F.col(value).isNull()
     on_cut = F.get(cuts, passed - 1) == F.col(value)
     number = F.when(missing, 2 * len(spans) + 1).when(on_cut, 2 * passed - 1).otherwise(2 * passed)
     lane_count = F.when(missing, slices).when(on_cut, F.get(lanes, passed - 1)).otherwise(1)
-    searched = rows.withColumn("_passed", count_at_most(cuts, F.col(value), len(spans)))
+    searched = with_count_at_most(rows, "_passed", cuts, value, len(spans))
     return searched.withColumns({"_slice": number, "_lane": F.pmod(F.hash("_row"), lane_count)})
 
 
+def _quantiles(values: DataFrame, slices: int) -> list | None:
+    """Estimate the cuts between equal slices from a bounded sample, as range partitioning does."""
+    samples = _SAMPLES_PER_SLICE * slices
+    sample = values.sample(samples / max(values.count(), samples), seed=0)
+    fractions = number_array([step / slices for step in range(1, slices)])
+    ((cuts,),) = sample.agg(F.percentile_approx(*values.columns, fractions, samples)).collect()
+    return cuts
+
+
 def _placed(
     sliced: DataFrame, by: Sequence[str], inside: Column, weight: Column, descending: bool
 ) -> DataFrame:

@@ -29,5 +29,5 @@ def top_per_group(
     Spark applies a limit on a row number on both sides of the shuffle, so even the largest group
     sends only ``size`` rows from each task.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(place) <= size)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(place, number).where(F.col(place) <= size)

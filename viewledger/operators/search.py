@@ -1,0 +1,20 @@
+"""Place values on a sorted array."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_count_at_most(
+    rows: DataFrame, name: str, ascending: Column, value: str, max_size: int
+) -> DataFrame:
+    """Add as ``name`` how many elements of a sorted array do not exceed each row's value.
+
+    This is a binary search with one projection for each step. Unlike a higher-order function, it
+    stays inside Spark's generated code.
+    """
+    found = F.lit(0)
+    for bit in reversed(range(max(max_size, 1).bit_length())):
+        probe = found + (1 << bit)
+        reaches = F.try_element_at(ascending, probe) <= F.col(value)
+        rows, found = rows.withColumn(name, F.when(reaches, probe).otherwise(found)), F.col(name)
+    return rows

@@ -18,17 +18,23 @@ def fingerprint(*identity: Column | str) -> Column:
     return F.concat_ws(":", F.count("*"), digest)
 
 
-def pending_batches(table: Table, staged: DataFrame) -> tuple[list[date], Marks]:
-    """Return the run days of ``staged`` that the table still needs, and their marks.
+def mark_name(run_day: date, source: str) -> str:
+    """Return the name under which a table records a day's batch from one source."""
+    return f"{run_day} {source}"
+
 
-    These are all days from the first new or changed batch on. If late rows change an old batch,
-    the later ones are applied with it, so that old readings never replace newer ones.
-    """
-    batches = sorted(staged.groupBy("run_date").agg(fingerprint("row_id")).collect())
+def pending_batches(table: Table, staged: DataFrame) -> tuple[list[date], Marks]:
+    """Return the run days of ``staged`` that are new to the table or have changed, with marks."""
     days, marks = [], {}
-    for day, digest in batches:
-        mark = {f"staged {day}": digest}
-        if days or not table.has(mark):
+    for day, digest in sorted(staged.groupBy("run_date").agg(fingerprint("row_id")).collect()):
+        mark = {mark_name(day, "staged"): digest}
+        if not table.has(mark):
             days.append(day)
             marks.update(mark)
     return days, marks
+
+
+def is_belated(table: Table, marks: Marks) -> bool:
+    """Tell whether the table has absorbed a later day than the first of the marked batches."""
+    first = min(name.split()[0] for name in marks)
+    return any(name.split()[0] > first for name in table.marks)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from viewledger.feeds.responses import read_attempts
 from viewledger.functions.engagement import sum_or_zero
-from viewledger.plans.batches import fingerprint
+from viewledger.plans.batches import fingerprint, mark_name
 from viewledger.plans.ranking import CHANNEL_RANKING, rank_stored, stored_ranking
 from viewledger.plans.staging import SUBSCRIBERS_STG, VIDEOS_STG, stage_day
 from viewledger.plans.subscribers import SUBSCRIBER_LOG, append_snapshots, open_subscriber_log
@@ -27,6 +27,8 @@ from viewledger.sources.warehouse import TableSpec, Warehouse
 
 logger = logging.getLogger(__name__)
 
+_SOURCE = "landed"
+
 
 class Stage(IntEnum):
     """The stages of a run, in order."""
@@ -42,7 +44,7 @@ def run_stages(
 ) -> None:
     """Run the stages of one day in order, up to ``stop_after``, skipping those already done."""
     digest = _input_fingerprint(warehouse.spark, data_dir, run_day)
-    marks = {_mark_name(run_day): digest}
+    marks = {mark_name(run_day, _SOURCE): digest}
     videos, log = open_video_table(warehouse, data_dir), open_subscriber_log(warehouse, data_dir)
 
     def batch(spec: TableSpec) -> DataFrame:
@@ -66,7 +68,7 @@ def unfinished_days(warehouse: Warehouse, data_dir: str) -> list[date]:
     """Return the days with landed responses whose run has not reached its end, oldest first."""
     landed = read_attempts(warehouse.spark, data_dir).select("run_date").distinct().collect()
     finished = warehouse.table(CHANNEL_RANKING).marks
-    return sorted(day for (day,) in landed if _mark_name(day) not in finished)
+    return sorted(day for (day,) in landed if mark_name(day, _SOURCE) not in finished)
 
 
 def channel_footprint(warehouse: Warehouse, run_day: date) -> DataFrame:
@@ -131,10 +133,6 @@ def daily_run_catch_up(
     return warehouse.table(CHANNEL_RANKING).read()
 
 
-def _mark_name(run_day: date) -> str:
-    return f"landed {run_day}"
-
-
 def _input_fingerprint(spark: SparkSession, data_dir: str, run_day: date) -> str:
     """Digest the ids of the day's responses and the tracked list; no body is read."""
     landed = read_attempts(spark, data_dir).where(F.col("run_date") == run_day)

@@ -20,7 +20,6 @@ from viewledger.plans.subscribers import append_staged, open_subscriber_log
 from viewledger.plans.videos import merge_staged, open_video_table
 from viewledger.session import together
 from viewledger.settings import DEFAULT_RUN_DAY, WINDOW_DAYS, WRITER
-from viewledger.sources.inputs import read_input
 from viewledger.sources.warehouse import Marks, Table, TableSpec, Warehouse
 
 # Each rank and the measure that it orders.
@@ -76,7 +75,8 @@ def rank_totals(totals: DataFrame, log: DataFrame) -> DataFrame:
 
 def rank_channels(videos: DataFrame, log: DataFrame, run_day: date) -> DataFrame:
     """Rank the channels for one day. A channel without a snapshot that day has 0 subscribers."""
-    return rank_totals(channel_totals(videos, run_day), log.where(F.col("snapshot_date") == run_day))
+    snapshots = log.where(F.col("snapshot_date") == run_day)
+    return rank_totals(channel_totals(videos, run_day), snapshots)
 
 
 def rank_stored(
@@ -107,7 +107,7 @@ def daily_channel_ranking(
     warehouse_dir: str | None = None,
     run_day: date = DEFAULT_RUN_DAY,
 ) -> DataFrame:
-    """Rank the channels that published in the last seven days, store the day's ranking, return it."""
+    """Rank the channels that published in the last seven days; store and return the ranking."""
     warehouse = Warehouse(spark, warehouse_dir)
     videos, log = open_video_table(warehouse, data_dir), open_subscriber_log(warehouse, data_dir)
     rank_stored(warehouse, videos, log, run_day)
@@ -146,12 +146,13 @@ def ranking_backfill(
 
     A day sees the videos that were already inserted by then, with their counts as now stored.
     """
-    log = read_input(spark, data_dir, "subscriber_log")
+    warehouse = Warehouse(spark, warehouse_dir)
+    log = open_subscriber_log(warehouse, data_dir).read()
     days = sorted(day for (day,) in log.select("snapshot_date").distinct().collect())
     periods = [CHANNEL_RANKING.period_of(day) for day in days]
-    table = Warehouse(spark, warehouse_dir).table(CHANNEL_RANKING)
+    table = warehouse.table(CHANNEL_RANKING)
     if days:
-        totals = _totals_by_day(read_input(spark, data_dir, "video_stats"), days)
+        totals = _totals_by_day(open_video_table(warehouse, data_dir).read(), days)
         table.replace(_with_audit(rank_totals(totals, log)), periods)
     return table.read(periods).drop("inserted_on", "updated_on", "writer")
 

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from viewledger.feeds.quarantine import parse_landed, quarantine_feed
 from viewledger.feeds.records import channel_records, listing_records, statistics_records
-from viewledger.feeds.responses import CHANNEL, FEEDS, LISTING, PAGE_KEY, STATISTICS, Feed, read_parsed, usable
+from viewledger.feeds.responses import (
+    CHANNEL,
+    FEEDS,
+    LISTING,
+    PAGE_KEY,
+    STATISTICS,
+    Feed,
+    read_parsed,
+    usable,
+)
 from viewledger.functions.dates import in_window
 from viewledger.functions.engagement import COUNTS, engagement_ratios
 from viewledger.functions.parsing import parse_instant
@@ -103,7 +112,9 @@ def stage_day(warehouse: Warehouse, data_dir: str, run_day: date, batch: str) ->
     if all(warehouse.table(spec).has(marks) for spec in (VIDEOS_STG, SUBSCRIBERS_STG)):
         return
     day = LandedDay(warehouse, data_dir, run_day)
-    together(warehouse.spark, partial(day.store_videos, marks), day.quarantine, day.report_unfetched)
+    together(
+        warehouse.spark, partial(day.store_videos, marks), day.quarantine, day.report_unfetched
+    )
     # Written last, so that its mark vouches for the reports above as well.
     day.store_subscribers(marks)
 
@@ -137,7 +148,9 @@ def stage_subscribers(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     day = LandedDay(warehouse, data_dir, run_day, [CHANNEL])
-    together(spark, partial(day.store_subscribers, _holding()), day.quarantine, day.report_unfetched)
+    together(
+        spark, partial(day.store_subscribers, _holding()), day.quarantine, day.report_unfetched
+    )
     return warehouse.table(SUBSCRIBERS_STG).read()
 
 
@@ -153,7 +166,9 @@ def staging_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         return rows.select(*key).distinct().withColumn(name, F.lit(True))
 
     video, call, channel = [*PAGE_KEY, "video_id"], ["run_date", "channel_id"], ["channel_id"]
-    measured = marker(statistics_records(read_parsed(spark, data_dir, STATISTICS)), video, "measured")
+    measured = marker(
+        statistics_records(read_parsed(spark, data_dir, STATISTICS)), video, "measured"
+    )
     described = marker(usable(read_parsed(spark, data_dir, CHANNEL)), call, "described")
     tracked = marker(read_input(spark, data_dir, "tracked_channels"), channel, "tracked")
     published_at = parse_instant(F.col("published_at"))
@@ -181,5 +196,5 @@ def staging_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holding(batch: str | None = None) -> Marks:
-    """Return the mark of a staging table, which holds one batch at a time: this or an unnamed one."""
+    """Return the mark of a staging table, which holds one batch at a time, named or not."""
     return {"batch": batch or uuid.uuid4().hex}

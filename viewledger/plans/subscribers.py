@@ -35,7 +35,7 @@ def open_subscriber_log(warehouse: Warehouse, data_dir: str) -> Table:
 
 
 def valid_snapshots(staged: DataFrame) -> DataFrame:
-    """Keep the staged rows with a real day and a count that is null or an integer, and type them."""
+    """Keep and type the staged rows with a real day and a count that is null or an integer."""
     return staged.where(_fault().isNull()).withColumns(
         {
             "snapshot_date": parse_day(F.col("snapshot_day")),
@@ -66,7 +66,9 @@ def append_snapshots(
     months, _ = together(
         warehouse.spark,
         partial(SUBSCRIBER_LOG.periods_of, snapshots),
-        partial(warehouse.table(REJECTED_SNAPSHOTS).replace, rejected_snapshots(staged), quarantined),
+        partial(
+            warehouse.table(REJECTED_SNAPSHOTS).replace, rejected_snapshots(staged), quarantined
+        ),
     )
     first_batches = snapshots.groupBy(*SNAPSHOT_KEY).agg(F.min("run_date").alias("run_date"))
     winners = absent_from(first_batches, log.read(months), SNAPSHOT_KEY)

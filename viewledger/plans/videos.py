@@ -2,7 +2,8 @@
 
 A video is inserted by the first batch that holds it, however old it is. While its staged
 publication is at most seven days old, later batches refresh its counts; after that it is frozen.
-Name, title, type, publication and duration stay as first stored.
+Name, title, type, publication and duration stay as first stored. A batch that is merged after
+later ones leaves alone the rows that those have refreshed.
 """
 
 from dataclasses import replace
@@ -16,7 +17,7 @@ from viewledger.functions.dates import in_window
 from viewledger.functions.engagement import COUNTS, engagement_ratios, is_short
 from viewledger.functions.parsing import parse_instant
 from viewledger.operators.joins import lookup, present_in
-from viewledger.plans.batches import pending_batches
+from viewledger.plans.batches import is_belated, pending_batches
 from viewledger.scratch import checkpoint
 from viewledger.session import together
 from viewledger.settings import DEFAULT_RUN_DAY, WRITER
@@ -93,16 +94,17 @@ def apply_merge(table: Table, readings: DataFrame, plan: DataFrame, marks: Marks
     is_refreshed = F.col("latest").isNotNull() & (
         was_stored | (F.col("latest.run_date") > F.col("first_run"))
     )
-    refreshed = {count: F.col("latest")[count] for count in COUNTS}
-    refreshed |= {"updated_on": F.col("latest.run_date"), "writer": F.lit(WRITER)}
+    if is_belated(table, marks):
+        is_refreshed &= F.col("latest.run_date") >= F.col("updated_on")
+    news = {count: F.col("latest")[count] for count in COUNTS}
+    news |= {"updated_on": F.col("latest.run_date"), "writer": F.lit(WRITER)}
+    updates = {name: F.when(is_refreshed, new).otherwise(F.col(name)) for name, new in news.items()}
     merged = (
         table.read(periods)
         .unionByName(offered, allowMissingColumns=True)
         .transform(lookup, plan, ["video_id"])
         .where(was_stored | is_inserted)
-        .withColumns(
-            {name: F.when(is_refreshed, new).otherwise(F.col(name)) for name, new in refreshed.items()}
-        )
+        .withColumns(updates)
     )
     table.replace(with_derived(merged), periods, marks)
 

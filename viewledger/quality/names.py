@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.components import connected_components
 from viewledger.operators.joins import lookup
+from viewledger.plans.subscribers import open_subscriber_log
 from viewledger.scratch import checkpoint
 from viewledger.sources.inputs import read_input
 from viewledger.sources.warehouse import TableSpec, Warehouse
@@ -44,8 +45,9 @@ def channel_name_history(
 
     It explains why a renamed channel appears twice in a ranking.
     """
-    table = Warehouse(spark, warehouse_dir).table(CHANNEL_NAMES)
-    table.replace(name_versions(read_input(spark, data_dir, "subscriber_log")))
+    warehouse = Warehouse(spark, warehouse_dir)
+    table = warehouse.table(CHANNEL_NAMES)
+    table.replace(name_versions(open_subscriber_log(warehouse, data_dir).read()))
     return table.read()
 
 

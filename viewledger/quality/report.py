@@ -25,7 +25,9 @@ def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     log_days = (
         read_input(spark, data_dir, "subscriber_log")
         .groupBy(*SNAPSHOT_KEY)
-        .agg(F.count("*").alias("rows"), F.count_if(_any_bad("subscriber_count")).alias("bad_count"))
+        .agg(
+            F.count("*").alias("rows"), F.count_if(_any_bad("subscriber_count")).alias("bad_count")
+        )
     )
     video_days = videos.groupBy("channel_id", F.col("updated_on").alias("snapshot_date")).agg(
         F.count("*").alias("rows"),
@@ -44,10 +46,11 @@ def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     video_ids = videos.groupBy("video_id").agg(F.count("*").alias("rows"))
     video_days = lookup(lookup(video_days, logged, SNAPSHOT_KEY), tracked, ["channel_id"])
+    log_days = lookup(log_days, tracked, ["channel_id"])
     return (
         _tally("video_stats", video_ids, repeated)
         .union(_tally("video_stats", video_days, shared | video_only))
-        .union(_tally("subscriber_log", lookup(log_days, tracked, ["channel_id"]), repeated | shared))
+        .union(_tally("subscriber_log", log_days, repeated | shared))
     )
 
 

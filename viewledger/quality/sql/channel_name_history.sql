@@ -3,7 +3,8 @@ WITH days AS (
     FROM subscriber_log WHERE channel_name IS NOT NULL GROUP BY ALL
 ), islands AS (
     SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY snapshot_date)
-              - row_number() OVER (PARTITION BY channel_id, channel_name ORDER BY snapshot_date) AS run
+              - row_number() OVER (PARTITION BY channel_id, channel_name ORDER BY snapshot_date)
+                  AS run
     FROM days
 ), runs AS (
     SELECT channel_id, channel_name, min(snapshot_date) AS valid_from, count(*) AS logged_days

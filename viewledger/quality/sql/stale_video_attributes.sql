@@ -8,7 +8,8 @@ WITH latest AS (
                AS current_value
     FROM video_stats v JOIN latest l USING (video_id)
 )
-SELECT video_id, attribute, min(kept) AS stored_value, current_value, count(*) AS stale_rows, seen_on
+SELECT video_id, attribute, min(kept) AS stored_value, current_value,
+       count(*) AS stale_rows, seen_on
 FROM compared
 WHERE current_value IS NOT NULL AND kept IS DISTINCT FROM current_value
 GROUP BY ALL

@@ -68,7 +68,9 @@ def stale_video_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     current = F.col("current_value")
     return (
         lookup(read_input(spark, data_dir, "video_stats"), latest, ["video_id"], "inner")
-        .select("video_id", F.col("latest.run_date").alias("seen_on"), F.inline(F.array(*comparisons)))
+        .select(
+            "video_id", F.col("latest.run_date").alias("seen_on"), F.inline(F.array(*comparisons))
+        )
         .where(current.isNotNull() & ~current.eqNullSafe(F.col("stored_value")))
         .groupBy("video_id", "attribute", "current_value", "seen_on")
         .agg(F.min("stored_value").alias("stored_value"), F.count("*").alias("stale_rows"))

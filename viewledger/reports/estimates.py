@@ -1,14 +1,17 @@
 """Sketch-based answers for when an exact count, quantile or rank is not worth its shuffle.
 
-Each task summarises its own rows, so only sketches of bounded size cross the network.
+Each task summarises its own rows, so only sketches of bounded size cross the network. Scan
+tasks are merged first, which also bounds how many sketches meet in the largest group.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.functions.arrays import count_at_most, number_array
+from viewledger.functions.arrays import number_array
 from viewledger.functions.engagement import RATIOS
 from viewledger.operators.joins import lookup
+from viewledger.operators.search import with_count_at_most
+from viewledger.session import shuffle_width
 from viewledger.sources.inputs import read_input
 
 # A theta sketch keeps the 2 ** 14 smallest hashes: exact up to that many videos, with a standard
@@ -33,6 +36,7 @@ def approx_distinct_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     group_value = F.coalesce("channel_id", F.col("run_date").cast("string"), F.lit("all"))
     return (
         read_input(spark, data_dir, "staged_videos")
+        .coalesce(shuffle_width(spark))
         .groupBy("channel_id", "run_date")
         .agg(F.count("*").alias("readings"), sketch.alias("sketch"))
         .groupingSets([["channel_id"], ["run_date"], []], "channel_id", "run_date")
@@ -53,6 +57,7 @@ def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return (
         read_input(spark, data_dir, "video_stats")
         .where(views > 0)
+        .coalesce(shuffle_width(spark))
         .withColumns(metrics)
         .unpivot("channel_id", list(metrics), "metric", "value")
         .where(F.col("value").isNotNull())
@@ -76,11 +81,13 @@ def approx_view_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("run_date", "video_id")
         .agg(F.max("view_count").alias("view_count"))
     )
-    fractions = [step / _PERCENTILE_STEPS for step in range(1, _PERCENTILE_STEPS + 1)]
+    steps = _PERCENTILE_STEPS
+    fractions = number_array([step / steps for step in range(1, steps + 1)])
     ladders = videos.groupBy("run_date").agg(
-        F.percentile_approx("view_count", number_array(fractions), _QUANTILE_ACCURACY).alias("ladder")
+        F.percentile_approx("view_count", fractions, _QUANTILE_ACCURACY).alias("ladder")
     )
-    rungs = count_at_most(F.col("ladder"), F.col("view_count"), _PERCENTILE_STEPS)
-    return lookup(videos, ladders, ["run_date"]).select(
-        *videos.columns, (rungs / _PERCENTILE_STEPS).alias("view_percentile")
+    return (
+        lookup(videos, ladders, ["run_date"])
+        .transform(with_count_at_most, "rungs", F.col("ladder"), "view_count", steps)
+        .select(*videos.columns, (F.col("rungs") / steps).alias("view_percentile"))
     )

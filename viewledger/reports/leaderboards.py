@@ -115,7 +115,8 @@ def channel_engagement_leaderboard(spark: SparkSession, data_dir: str) -> DataFr
     ratios = ((F.sum(count) / F.sum("view_count")).alias(name) for name, count in RATIOS.items())
     channels = (
         read_input(spark, data_dir, "video_stats")
-        .where((F.col("view_count") > 0) & (F.col("like_count") >= 0) & (F.col("comment_count") >= 0))
+        .where(F.col("view_count") > 0)
+        .where((F.col("like_count") >= 0) & (F.col("comment_count") >= 0))
         .groupBy("channel_id")
         .agg(F.count("*").alias("videos"), F.sum("view_count").alias("total_views"), *ratios)
     )
@@ -133,7 +134,9 @@ def channel_share_of_views(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.trunc(day_of("published_at"), "month").alias("month_start"), "channel_id")
         .agg(F.sum("view_count").alias("total_views"))
     )
-    running = with_running_total(totals, "total_views", "total_views", ["month_start"], descending=True)
+    running = with_running_total(
+        totals, "total_views", "total_views", ["month_start"], descending=True
+    )
     return running.select(
         *totals.columns,
         (F.col("total_views") / F.col("group_total")).alias("view_share"),

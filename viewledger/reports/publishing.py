@@ -79,7 +79,9 @@ def publish_slot_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return medians(lifts, "lift", slot, "median_lift")
 
-    views, lifts = together(spark, lambda: medians(videos, "view_count", slot, "median_views"), median_lifts)
+    views, lifts = together(
+        spark, lambda: medians(videos, "view_count", slot, "median_views"), median_lifts
+    )
     sizes = videos.groupBy(*slot).agg(
         F.count("*").alias("videos"), F.count_distinct("channel_id").alias("channels")
     )

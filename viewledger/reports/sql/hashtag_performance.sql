@@ -1,5 +1,6 @@
 WITH words AS (
-    SELECT channel_id, video_id, view_count, unnest(regexp_split_to_array(title, '[ \t\r\n]')) AS word
+    SELECT channel_id, video_id, view_count,
+           unnest(regexp_split_to_array(title, '[ \t\r\n]')) AS word
     FROM video_stats
 ), videos AS (
     SELECT lower(regexp_extract(word, '^#([\p{L}\p{Nd}_]+)', 1)) AS hashtag, channel_id, video_id,

@@ -6,7 +6,8 @@ WITH totals AS (
     FROM totals
     QUALIFY place <= ceil(count(*) OVER (PARTITION BY published_on) / 10)
 ), streaks AS (
-    SELECT *, published_on - (row_number() OVER (PARTITION BY channel_id ORDER BY published_on))::INT
+    SELECT *,
+           published_on - (row_number() OVER (PARTITION BY channel_id ORDER BY published_on))::INT
                   AS streak
     FROM leaders
 )

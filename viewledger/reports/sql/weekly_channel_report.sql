@@ -7,10 +7,11 @@ WITH uploads AS (
            arg_max(subscriber_count, snapshot_date) AS subscribers
     FROM (${daily_snapshots}) GROUP BY ALL
 ), weeks AS (
-    SELECT channel_id, week_start, coalesce(n, 0) AS videos, coalesce(views, 0)::BIGINT AS total_views,
-           coalesce(likes, 0)::BIGINT AS total_likes, coalesce(comments, 0)::BIGINT AS total_comments,
-           subscribers
+    SELECT channel_id, week_start, coalesce(n, 0) AS videos,
+           coalesce(views, 0)::BIGINT AS total_views, coalesce(likes, 0)::BIGINT AS total_likes,
+           coalesce(comments, 0)::BIGINT AS total_comments, subscribers
     FROM uploads FULL JOIN audiences USING (channel_id, week_start)
 )
 SELECT w.*, w.subscribers - a.subscribers AS subscriber_change
-FROM weeks w LEFT JOIN audiences a ON a.channel_id = w.channel_id AND a.week_start = w.week_start - 7
+FROM weeks w LEFT JOIN audiences a
+  ON a.channel_id = w.channel_id AND a.week_start = w.week_start - 7

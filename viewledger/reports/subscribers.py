@@ -68,7 +68,8 @@ def views_per_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
     by carrying snapshots forward in time, and then joined to the videos by equality.
     """
     key = ["channel_id", "published_on"]
-    stored = read_input(spark, data_dir, "video_stats").withColumn("published_on", day_of("published_at"))
+    stored = read_input(spark, data_dir, "video_stats")
+    stored = stored.withColumn("published_on", day_of("published_at"))
     videos = stored.groupBy("channel_id", "video_id").agg(
         F.max("published_on").alias("published_on"), F.max("view_count").alias("view_count")
     )
@@ -87,7 +88,7 @@ def views_per_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each channel's uploads, interactions and subscriber change for each week from Monday."""
+    """Report each channel's uploads, interactions and subscriber change by week, from Monday."""
     uploads = (
         read_input(spark, data_dir, "video_stats")
         .where(F.col("published_at").isNotNull())

@@ -24,7 +24,9 @@ def newest_videos_per_channel(spark: SparkSession, data_dir: str, size: int = 5)
         .groupBy("channel_id", "video_id")
         .agg(F.max("published_at").alias("published_at"))
     )
-    newest = top_per_group(videos, ["channel_id"], [F.desc("published_at"), "video_id"], size, "recency")
+    newest = top_per_group(
+        videos, ["channel_id"], [F.desc("published_at"), "video_id"], size, "recency"
+    )
     return newest.select("channel_id", "recency", "video_id", "published_at")
 
 
@@ -53,7 +55,9 @@ def videos_by_publish_day(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*key)
     )
     arrivals = days.agg(F.min("row_id").alias("arrival"))
-    order = with_ranks(arrivals, {"day_order": "arrival"}, ["run_date", "channel_id"], descending=False)
+    order = with_ranks(
+        arrivals, {"day_order": "arrival"}, ["run_date", "channel_id"], descending=False
+    )
     entry = F.struct("row_id", F.struct("video_id", "title", "published_at").alias("video"))
     lists = days.agg(F.sort_array(F.collect_list(entry))["video"].alias("videos"))
     return lists.join(order, key).select(
@@ -120,7 +124,10 @@ def breakout_videos(
         read_input(spark, data_dir, "video_stats")
         .where(F.col("published_at").isNotNull() & (F.col("view_count") >= 0))
         .groupBy("channel_id", "video_id")
-        .agg(F.max(day_of("published_at")).alias("published_on"), F.max("view_count").alias("view_count"))
+        .agg(
+            F.max(day_of("published_at")).alias("published_on"),
+            F.max("view_count").alias("view_count"),
+        )
     )
     key = ["channel_id", "published_on"]
     exact_views = F.col("view_count").cast("decimal(19,0)")
@@ -138,7 +145,9 @@ def breakout_videos(
     return (
         lookup(videos, baselines, key, "inner")
         .where(exact_views * F.col("baseline_videos") >= factor * F.col("baseline_total"))
-        .withColumn("baseline_views", F.col("baseline_total").cast("double") / F.col("baseline_videos"))
+        .withColumn(
+            "baseline_views", F.col("baseline_total").cast("double") / F.col("baseline_videos")
+        )
         .withColumn("lift", F.col("view_count") / F.col("baseline_views"))
         .drop("baseline_total")
     )

@@ -30,6 +30,12 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """Return into how many tasks the session divides a large step."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -43,15 +43,19 @@ from viewledger.settings import MAX_ATTEMPTS
 from viewledger.sources.files import Location
 from viewledger.sources.inputs import SCHEMAS, input_path, read_input
 
-# Sends one request, given endpoint and parameters. Returns status and body, or nulls on a timeout.
-Transport = Callable[[str, Mapping[str, str]], tuple[int | None, str | None]]
+# Status and body of a request, or two nulls after a timeout.
+Answer = tuple[int | None, str | None]
+
+# Sends one request, given its endpoint and parameters.
+Transport = Callable[[str, Mapping[str, str]], Answer]
 
 KEY_VARIABLE = "VIDEO_API_KEY"
+PAGE_SIZE = 50
 
 # Each feed's endpoint and the parameters that all its calls share.
 ENDPOINTS = {
     "channel": ("channels", {"part": "snippet,statistics"}),
-    "listing": ("search", {"part": "snippet", "order": "date", "type": "video", "maxResults": "50"}),
+    "listing": ("search", {"part": "snippet", "order": "date", "type": "video"}),
     "statistics": ("videos", {"part": "statistics,contentDetails"}),
 }
 
@@ -73,6 +77,14 @@ class Attempt(NamedTuple):
     http_status: int | None
     body: str | None
 
+    def document(self) -> dict | None:
+        """Return the answer if it is a complete JSON object with items, and otherwise None."""
+        try:
+            document = json.loads(self.body or "") if self.http_status == HTTP_OK else None
+        except json.JSONDecodeError:
+            return None
+        return document if isinstance(document, dict) and "items" in document else None
+
 
 @dataclass(frozen=True)
 class HttpTransport:
@@ -82,7 +94,7 @@ class HttpTransport:
     api_key: str = field(repr=False)
     timeout_seconds: float = 30.0
 
-    def __call__(self, endpoint: str, parameters: Mapping[str, str]) -> tuple[int | None, str | None]:
+    def __call__(self, endpoint: str, parameters: Mapping[str, str]) -> Answer:
         query = urllib.parse.urlencode({**parameters, "key": self.api_key})
         try:
             with self._open(f"{self.base_url.rstrip('/')}/{endpoint}?{query}") as answer:
@@ -116,7 +128,7 @@ class Connection:
         self._not_before = 0.0
 
     def call(self, feed: str, channel_id: str, page: int, **parameters: str) -> list[Attempt]:
-        """Try a call until it succeeds or has used its attempts, and return all of them."""
+        """Try a call until it is answered in full or has used its attempts; return all of them."""
         endpoint, shared = ENDPOINTS[feed]
         attempts = []
         for number in range(1, MAX_ATTEMPTS + 1):
@@ -125,7 +137,7 @@ class Connection:
             status, body = self._transport(endpoint, {**shared, **parameters})
             attempts.append(Attempt(feed, channel_id, page, fetched_at, number, status, body))
             self._not_before = started + self._limits.connections / self._limits.calls_per_second
-            if status == HTTP_OK:
+            if attempts[-1].document():
                 break
             self._not_before = max(self._not_before, time.monotonic() + self._pause(status, number))
         return attempts
@@ -139,16 +151,19 @@ class Connection:
 def fetch_responses(
     channels: DataFrame, run_day: date, transport: Transport, limits: RateLimits, first_id: int = 1
 ) -> DataFrame:
-    """Fetch all three feeds for the distinct channel_id values and return one row for each attempt."""
-    published_after = f"{first_day(run_day)}T00:00:00Z"
+    """Fetch all three feeds for each distinct channel_id; return one row for each attempt."""
 
     def wave(requests: DataFrame, perform: Callable[..., Iterator[Attempt]]) -> DataFrame:
         work = partial(_work_off, perform, Connection(transport, limits))
-        attempts = requests.repartition(limits.connections).mapInPandas(work, _ATTEMPT_SCHEMA)
-        landing = {"response_id": first_id + F.monotonically_increasing_id(), "run_date": F.lit(run_day)}
-        return checkpoint(attempts.withColumns(landing))
-
-    listed = wave(channels.select("channel_id").distinct(), partial(_describe_and_list, published_after))
+        return checkpoint(
+            requests.repartition(limits.connections)
+            .mapInPandas(work, _ATTEMPT_SCHEMA)
+            .withColumn("response_id", first_id + F.monotonically_increasing_id())
+            .withColumn("run_date", F.lit(run_day))
+        )
+
+    since = f"{first_day(run_day)}T00:00:00Z"
+    listed = wave(channels.select("channel_id").distinct(), partial(_describe_and_list, since))
     pages = id_lists(parse_responses(listed.where(F.col("feed") == LISTING.name), LISTING))
     return listed.union(wave(pages.select("channel_id", "page", "video_ids"), _measure))
 
@@ -157,7 +172,8 @@ def land_responses(attempts: DataFrame, data_dir: str) -> None:
     """Append fetched attempts to the three response tables of a data folder."""
 
     def land(feed: Feed) -> None:
-        rows = attempts.where(F.col("feed") == feed.name).to(StructType.fromDDL(SCHEMAS[feed.table]))
+        schema = StructType.fromDDL(SCHEMAS[feed.table])
+        rows = attempts.where(F.col("feed") == feed.name).to(schema)
         rows.write.mode("append").parquet(input_path(data_dir, feed.table))
 
     together(attempts.sparkSession, *(partial(land, feed) for feed in FEEDS))
@@ -203,7 +219,9 @@ def _last_response_id(spark: SparkSession, data_dir: str, feed: Feed) -> int:
 
 
 def _work_off(
-    perform: Callable[..., Iterator[Attempt]], connection: Connection, batches: Iterator[pd.DataFrame]
+    perform: Callable[..., Iterator[Attempt]],
+    connection: Connection,
+    batches: Iterator[pd.DataFrame],
 ) -> Iterator[pd.DataFrame]:
     requests = (request for batch in batches for request in batch.itertuples(index=False))
     attempts = (attempt for request in requests for attempt in perform(connection, *request))
@@ -211,25 +229,19 @@ def _work_off(
         yield pd.DataFrame(list(some)).astype({"http_status": "Int32"})
 
 
-def _describe_and_list(published_after: str, connection: Connection, channel_id: str) -> Iterator[Attempt]:
+def _describe_and_list(since: str, connection: Connection, channel_id: str) -> Iterator[Attempt]:
     yield from connection.call("channel", channel_id, 1, id=channel_id)
-    search = {"channelId": channel_id, "publishedAfter": published_after}
+    search = {"channelId": channel_id, "publishedAfter": since, "maxResults": str(PAGE_SIZE)}
+    followed = set()
     for page in count(1):
         attempts = connection.call("listing", channel_id, page, **search)
         yield from attempts
-        token = _next_page_token(attempts[-1])
-        if not token or token == search.get("pageToken"):
+        token = (attempts[-1].document() or {}).get("nextPageToken")
+        if not token or token in followed:
             return
+        followed.add(token)
         search["pageToken"] = token
 
 
-def _measure(connection: Connection, channel_id: str, page: int, video_ids: str) -> Iterator[Attempt]:
-    yield from connection.call("statistics", channel_id, page, id=video_ids)
-
-
-def _next_page_token(attempt: Attempt) -> str | None:
-    try:
-        page = json.loads(attempt.body or "") if attempt.http_status == HTTP_OK else None
-    except json.JSONDecodeError:
-        return None
-    return page.get("nextPageToken") if isinstance(page, dict) else None
+def _measure(connection: Connection, channel_id: str, page: int, ids: str) -> Iterator[Attempt]:
+    yield from connection.call("statistics", channel_id, page, id=ids)

@@ -61,7 +61,9 @@ def read_export(spark: SparkSession, export_dir: str, table: str) -> DataFrame:
     return reader.schema(schema).csv(f"{export.path}/{table}").select(*schema.names)
 
 
-def export_staging_csv(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+def export_staging_csv(
+    spark: SparkSession, data_dir: str, export_dir: str | None = None
+) -> DataFrame:
     """Export both staged tables as CSV and return the videos as read back from the files."""
     export_dir = export_dir or scratch_folder(spark, "export")
     write_export(spark, data_dir, export_dir)

@@ -32,6 +32,11 @@ class Location:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> "Location | None":
+        """Return the last path below this folder, in order of name, that matches a glob."""
+        matches = self._system.globStatus((self / pattern)._path)
+        return Location(self.spark, matches[len(matches) - 1].getPath()) if matches else None
+
     def read_text(self) -> str:
         """Read a small UTF-8 file."""
         stream = self._system.open(self._path)

@@ -87,5 +87,10 @@ def _files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def _maintained(spark: SparkSession, data_dir: str, table: str) -> Table:
-    initial = _files(spark, data_dir, table)
-    return Warehouse(spark, data_dir).table(MAINTAINED_TABLES[table], initial)
+    """Open a maintained table. A team without any history need not supply its files."""
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse.folder.exists():
+        raise FileNotFoundError(data_dir)
+    has_history = Location(spark, input_path(data_dir, table)).exists()
+    initial = _files(spark, data_dir, table) if has_history else None
+    return warehouse.table(MAINTAINED_TABLES[table], initial)

@@ -55,7 +55,9 @@ class Database:
             writer.jdbc(self.url, self._qualified(table), "overwrite", dict(self.properties))
             if self.row_count(rows.sparkSession, table).first()[0] == expected:
                 return
-        raise RuntimeError(f"{table} does not hold its {expected} rows after {_LOAD_ATTEMPTS} loads")
+        raise RuntimeError(
+            f"{table} does not hold its {expected} rows after {_LOAD_ATTEMPTS} loads"
+        )
 
     def row_count(self, spark: SparkSession, table: str) -> DataFrame:
         """Have the database count a table's rows; the result is one row with one column."""

@@ -71,7 +71,9 @@ def load_landing_folder(
     if not Location(spark, landing_dir).exists():
         raise FileNotFoundError(landing_dir)
     warehouse = Warehouse(spark, warehouse_dir)
-    accounts = together(spark, *(partial(_load_feed, warehouse, landing_dir, feed) for feed in FEEDS))
+    accounts = together(
+        spark, *(partial(_load_feed, warehouse, landing_dir, feed) for feed in FEEDS)
+    )
     return reduce(DataFrame.union, accounts)
 
 
@@ -99,7 +101,11 @@ def _load_feed(warehouse: Warehouse, landing_dir: str, feed: Feed) -> DataFrame:
 def _typed_fields(item: Column, feed: Feed) -> list[Column]:
     if feed is CHANNEL:
         count = parse_count(item["subscriber_count"])
-        fields = {"channel_id": item["id"], "channel_name": item["channel_name"], "subscriber_count": count}
+        fields = {
+            "channel_id": item["id"],
+            "channel_name": item["channel_name"],
+            "subscriber_count": count,
+        }
     elif feed is LISTING:
         fields = {name: item[name] for name in ("video_id", "title", "video_type")}
         fields["published_at"] = parse_instant(item["published_at"])

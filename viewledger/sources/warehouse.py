@@ -76,8 +76,8 @@ class Table:
         self._versions = folder / "versions"
         self._state = {"version": 0, "folders": [], "marks": {}}
         self._initial = initial
-        if names := self._versions.names():
-            self._state = json.loads((self._versions / names[-1]).read_text())
+        if newest := self._versions.last_match("[0-9]*.json"):
+            self._state = json.loads(newest.read_text())
             self._initial = None
 
     @property
@@ -103,7 +103,7 @@ class Table:
         return self._scan([name for name in folders if periods is None or _period(name) in periods])
 
     def read_from(self, day: date) -> DataFrame:
-        """Return the rows dated ``day`` or later, without opening the folders of earlier periods."""
+        """Return the rows dated ``day`` or later, without opening earlier periods."""
         first = self.spec.period_of(day)
         later = {period for period in self.periods if period >= first}
         rows = self.read(later if self._initial is None else None)

@@ -35,7 +35,8 @@ LISTED_VIDEOS = TableSpec(
 )
 REJECTED_LISTINGS = TableSpec(
     "listed_videos_rejects",
-    "response_id bigint, position int, run_date date, channel_id string, reason string, body string",
+    "response_id bigint, position int, run_date date, channel_id string, reason string, "
+    "body string",
     dated_by="run_date",
 )
 
@@ -123,7 +124,11 @@ def stream_match_statistics(
         )
         # The pairs go first: on a retry, the sides must not yet hold this micro-batch's items.
         warehouse.table(MATCHED_STATISTICS).append(pairs, marks)
-        together(spark, partial(listings.append, listed, marks), partial(statistics.append, measured, marks))
+        together(
+            spark,
+            partial(listings.append, listed, marks),
+            partial(statistics.append, measured, marks),
+        )
 
     job = StreamJob("match_statistics", warehouse, data_dir, pace)
     job.run(all_attempts(job.read, (LISTING, STATISTICS)), match)
@@ -188,5 +193,7 @@ def _measured_items(responses: DataFrame) -> DataFrame:
 
 
 def _pairs(listed: DataFrame, measured: DataFrame) -> DataFrame:
-    in_time = F.col("measured_at").between(F.col("listed_at"), F.col("listed_at") + F.lit(MATCH_WITHIN))
+    in_time = F.col("measured_at").between(
+        F.col("listed_at"), F.col("listed_at") + F.lit(MATCH_WITHIN)
+    )
     return lookup(listed, measured, [*PAGE_KEY, "video_id"], "inner").where(in_time)

@@ -3,8 +3,8 @@ WITH videos AS (
            coalesce(max(like_count), 0) AS likes, coalesce(max(comment_count), 0) AS comments
     FROM staged_videos GROUP BY ALL
 ), totals AS (
-    SELECT run_date, channel_id, sum(views)::BIGINT AS total_views, sum(likes)::BIGINT AS total_likes,
-           sum(comments)::BIGINT AS total_comments
+    SELECT run_date, channel_id, sum(views)::BIGINT AS total_views,
+           sum(likes)::BIGINT AS total_likes, sum(comments)::BIGINT AS total_comments
     FROM videos GROUP BY ALL
 ), averaged AS (
     SELECT *, (rank() OVER (PARTITION BY run_date ORDER BY total_views DESC)

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.operators.joins import absent_from
-from viewledger.plans.subscribers import SNAPSHOT_KEY, rejected_snapshots, valid_snapshots
+from viewledger.plans.subscribers import (
+    SNAPSHOT_KEY,
+    open_subscriber_log,
+    rejected_snapshots,
+    valid_snapshots,
+)
 from viewledger.session import together
-from viewledger.sources.inputs import SCHEMAS, read_input
+from viewledger.sources.inputs import SCHEMAS
 from viewledger.sources.warehouse import BY_MONTH, Marks, TableSpec, Warehouse
 from viewledger.streaming.runner import Pace, StreamJob, fold_into
 
@@ -36,12 +41,13 @@ def stream_subscriber_log(
     def log_snapshots(staged: DataFrame, marks: Marks) -> None:
         snapshots = valid_snapshots(staged)
         days = [day for (day,) in snapshots.select("snapshot_date").distinct().collect()]
-        logged = read_input(spark, data_dir, "subscriber_log").where(F.col("snapshot_date").isin(days))
-        new = absent_from(snapshots, logged, SNAPSHOT_KEY)
+        log = open_subscriber_log(warehouse, data_dir).read()
+        new = absent_from(snapshots, log.where(F.col("snapshot_date").isin(days)), SNAPSHOT_KEY)
+        table, quarantine = warehouse.table(NEW_SNAPSHOTS), warehouse.table(REJECTED_NEW_SNAPSHOTS)
         together(
             spark,
-            partial(fold_into, warehouse.table(NEW_SNAPSHOTS), new, SNAPSHOT_KEY, _first_writer, marks),
-            partial(warehouse.table(REJECTED_NEW_SNAPSHOTS).append, rejected_snapshots(staged), marks),
+            partial(fold_into, table, new, SNAPSHOT_KEY, _first_writer, marks),
+            partial(quarantine.append, rejected_snapshots(staged), marks),
         )
 
     job = StreamJob("subscriber_log", warehouse, data_dir, pace)
@@ -51,4 +57,5 @@ def stream_subscriber_log(
 
 def _first_writer(snapshots: DataFrame) -> DataFrame:
     first = F.min(F.struct("inserted_on", "row_id", "channel_name", "subscriber_count"))
-    return snapshots.groupBy(*SNAPSHOT_KEY).agg(first.alias("first")).select(*SNAPSHOT_KEY, "first.*")
+    winners = snapshots.groupBy(*SNAPSHOT_KEY).agg(first.alias("first"))
+    return winners.select(*SNAPSHOT_KEY, "first.*")

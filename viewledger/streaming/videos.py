@@ -128,7 +128,7 @@ def stream_daily_leaderboard(
 def stream_upload_windows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Count each channel's distinct uploads in the seven days from every midnight; return the counts.
+    """Keep and return each channel's distinct uploads in the seven days from every midnight.
 
     A video is reported on many days, so the uploads seen so far are remembered. Only a new one is
     spread over its seven windows, and it adds to those that its video is not counted in yet.
@@ -188,7 +188,14 @@ def stream_view_milestones(
 
 def _current_video(readings: DataFrame) -> DataFrame:
     """Combine readings, or rows combined from readings before, into one row for each video."""
-    described = ("channel_id", "channel_name", "title", "published_at", "video_type", "duration_seconds")
+    described = (
+        "channel_id",
+        "channel_name",
+        "title",
+        "published_at",
+        "video_type",
+        "duration_seconds",
+    )
     counted = F.struct("updated_on", *COUNTS, "is_fresh")
     first = F.struct("inserted_on", "first_row", *described, counted.alias("counted"))
     return (
@@ -204,7 +211,9 @@ def _leaders(counts: DataFrame) -> DataFrame:
     ranks = {f"rank_by_{total}": total for total in TOTALS}
     totals = counts.groupBy("run_date", "channel_id").agg(*totals_or_zero())
     averaged = with_ranks(totals, ranks, ["run_date"]).withColumn("mean_rank", mean_of(*ranks))
-    placed = with_ranks(averaged.drop(*ranks), {"place": "mean_rank"}, ["run_date"], descending=False)
+    placed = with_ranks(
+        averaged.drop(*ranks), {"place": "mean_rank"}, ["run_date"], descending=False
+    )
     return placed.where(F.col("place") <= LEADERBOARD_PLACES)
 
 
