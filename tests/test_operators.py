@@ -7,21 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from viewledger.functions.arrays import number_array
+from viewledger.functions.arrays import count_at_most, number_array
 from viewledger.operators.cells import Cells
 from viewledger.operators.components import connected_components
 from viewledger.operators.effects import fit_crossed_effects
 from viewledger.operators.neighbours import nearest_neighbours
 from viewledger.operators.pareto import pareto_tiers
-from viewledger.operators.search import with_count_at_most
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 7, 8])
 def test_binary_search_counts_like_a_scan(spark, size):
     ascending = [0, 2, 2, 3, 5, 5, 5, 8][:size]
     expected = {value: sum(element <= value for element in ascending) for value in range(-1, 10)}
-    counted = with_count_at_most(spark.range(-1, 10), "n", number_array(ascending), "id", size)
-    assert dict(counted.collect()) == expected
+    count = count_at_most(number_array(ascending), F.col("id"), size)
+    assert dict(spark.range(-1, 10).select("id", count).collect()) == expected
 
 
 def awkward_points():

@@ -27,6 +27,11 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
+LARGE_CLUSTER = {
+    "spark.sql.shuffle.partitions": "5000",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+}
 
 
 @pytest.fixture(autouse=True)
@@ -72,6 +77,13 @@ def test_a_global_rank_spreads_even_a_hot_tie(lopsided, measure):
     assert largest_task_share(ranked.where(F.col("rank") > 0)) < 0.15
 
 
+def test_ranks_are_still_cheap_to_plan_with_the_partitions_of_a_large_cluster(spark):
+    with session_settings(spark, LARGE_CLUSTER):
+        ranked = with_ranks(spark.range(ROWS, numPartitions=2), {"rank": "id"})
+        leaders = ranked.where(F.col("rank") <= 2).collect()
+    assert sorted(leaders) == [(ROWS - 2, 2), (ROWS - 1, 1)]
+
+
 @pytest.mark.parametrize("name", ["top_videos_per_channel", "newest_videos_per_channel"])
 def test_top_lists_are_cut_before_the_shuffle(spark, tiny_dir, capsys, name):
     plan = plan_of(JOBS[name](spark, tiny_dir), capsys)

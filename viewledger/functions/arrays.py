@@ -12,6 +12,21 @@ def number_array(numbers: Sequence[int] | Sequence[float]) -> Column:
     return F.split(F.lit(",".join(map(repr, numbers))), ",").cast(f"array<{element}>")
 
 
+def count_at_most(ascending: Column, value: Column, max_size: int) -> Column:
+    """Count by binary search the elements of a sorted array that do not exceed ``value``.
+
+    The steps are folded at run time. Written out as projections they would be quicker, but a
+    filter pushed through them grows exponentially with their number.
+    """
+    steps = F.lit([1 << bit for bit in reversed(range(max(max_size, 1).bit_length()))])
+
+    def advance(found: Column, step: Column) -> Column:
+        probe = found + step
+        return F.when(F.try_element_at(ascending, probe) <= value, probe).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """Return the array of those labels whose condition is true."""
     return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))

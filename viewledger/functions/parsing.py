@@ -48,7 +48,7 @@ def parse_count(text: Column) -> Column:
     last digits of a large count and a decimal type could carry upward.
     """
     sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, n) for n in range(1, 5))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    digits = F.regexp_replace(F.concat(whole, fraction), r"\A0+", "")
     shift = F.coalesce(exponent.try_cast("double"), F.lit(0.0)) - F.length(fraction)
     width = F.least(F.greatest(F.length(digits) + shift, F.lit(0)), F.lit(_BIGINT_DIGITS + 1))
     truncated = F.concat(sign, F.lit("0"), F.rpad(digits, width.cast("int"), "0"))

@@ -7,10 +7,9 @@ tasks are merged first, which also bounds how many sketches meet in the largest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.functions.arrays import number_array
+from viewledger.functions.arrays import count_at_most, number_array
 from viewledger.functions.engagement import RATIOS
 from viewledger.operators.joins import lookup
-from viewledger.operators.search import with_count_at_most
 from viewledger.session import shuffle_width
 from viewledger.sources.inputs import read_input
 
@@ -86,8 +85,7 @@ def approx_view_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     ladders = videos.groupBy("run_date").agg(
         F.percentile_approx("view_count", fractions, _QUANTILE_ACCURACY).alias("ladder")
     )
-    return (
-        lookup(videos, ladders, ["run_date"])
-        .transform(with_count_at_most, "rungs", F.col("ladder"), "view_count", steps)
-        .select(*videos.columns, (F.col("rungs") / steps).alias("view_percentile"))
+    rungs = count_at_most(F.col("ladder"), F.col("view_count"), steps)
+    return lookup(videos, ladders, ["run_date"]).select(
+        *videos.columns, (rungs / steps).alias("view_percentile")
     )
