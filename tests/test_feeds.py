@@ -1,6 +1,7 @@
 """Parsing of response bodies. All bodies, including the corrupt ones, are made up for the tests."""
 
 import json
+import random
 from datetime import date, datetime
 
 from tests.support import input_rows, records, write_inputs
@@ -89,6 +90,25 @@ def test_only_exactly_one_well_formed_object_is_readable(spark):
     assert dict(zip(expected, faults)) == expected
 
 
+def test_randomly_damaged_bodies_are_judged_as_a_strict_parser_does(spark):
+    chance = random.Random(9)
+    whole = json.dumps({"items": [measured("a", 1), {"n": 1.5}], "pageInfo": {"size": [2, None]}})
+
+    def damaged():
+        start = chance.randrange(1, len(whole))
+        junk = chance.choice(["", "null", *'{}[]",:\\ \n0.e-'])
+        return whole[:start] + junk + whole[start + chance.choice([0, 1, 2, 20, 999]) :]
+
+    def fault(body):
+        try:
+            return None if isinstance(json.loads(body).get("items"), list) else "no_items"
+        except json.JSONDecodeError:
+            return "malformed"
+
+    bodies = [damaged() for _ in range(5_000)]
+    assert [row["fault"] for row in parse(spark, STATISTICS, *bodies)] == list(map(fault, bodies))
+
+
 def test_bare_numbers_are_read_as_written(spark):
     numbers = ["8750", "12.50", "1e3", "1.0E-2", "-0", "123456789012345678901234567890"]
     template = '{"items": [{"id": "c", "snippet": {}, "statistics": {"subscriberCount" : %s}}]}'

@@ -95,6 +95,11 @@ def test_components_follow_chains_of_any_length(spark):
     assert_same_rows(found.collect(), [pair for pair in roots.items() if pair[0] != pair[1]])
 
 
+def test_a_long_chain_takes_many_steps_without_slowing_down(spark):
+    found = connected_components(spark.range(20_000).select("id", F.col("id") + 1))
+    assert found.groupBy("root").count().collect() == [(0, 20_000)]
+
+
 def test_crossed_effects_reach_the_ridge_minimum(spark):
     chance = np.random.default_rng(6)
     keys = np.concatenate([np.arange(30), np.zeros(200, dtype=int), chance.integers(0, 30, 300)])

@@ -77,6 +77,15 @@ def test_a_global_rank_spreads_even_a_hot_tie(lopsided, measure):
     assert largest_task_share(ranked.where(F.col("rank") > 0)) < 0.15
 
 
+def test_ranks_are_unchanged_when_shuffle_output_is_lost(spark, lopsided):
+    sizes = lopsided.groupBy("key").count()
+    ranked = with_ranks(sizes, {"by_key": "key", "by_count": "count"})
+    before = sorted(ranked.collect())
+    environment = spark.sparkContext._jsc.env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(ranked.collect()) == before
+
+
 def test_ranks_are_still_cheap_to_plan_with_the_partitions_of_a_large_cluster(spark):
     with session_settings(spark, LARGE_CLUSTER):
         ranked = with_ranks(spark.range(ROWS, numPartitions=2), {"rank": "id"})

@@ -18,7 +18,6 @@ from viewledger.feeds.responses import (
     STATISTICS,
     Feed,
     explode_items,
-    parse_responses,
     read_parsed,
     usable,
 )
@@ -26,7 +25,6 @@ from viewledger.functions.arrays import labels_where
 from viewledger.functions.parsing import is_duration, parse_count, parse_instant
 from viewledger.scratch import checkpoint
 from viewledger.session import together
-from viewledger.sources.inputs import read_input
 from viewledger.sources.warehouse import TableSpec, Warehouse
 
 _ORIGIN = "feed string, response_id bigint, run_date date, channel_id string"
@@ -85,7 +83,7 @@ def parse_landed(
 
     The bodies are read once; everything after that works on the much smaller parsed rows.
     """
-    return checkpoint(parse_responses(read_input(spark, data_dir, feed.table, run_day), feed))
+    return checkpoint(read_parsed(spark, data_dir, feed, run_day))
 
 
 def quarantine_feed(

@@ -8,6 +8,7 @@ the two apart.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -140,9 +141,11 @@ def read_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_attempts(lambda table: read_input(spark, data_dir, table))
 
 
-def read_parsed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """Read and parse every landed response of a feed."""
-    return parse_responses(read_input(spark, data_dir, feed.table), feed)
+def read_parsed(
+    spark: SparkSession, data_dir: str, feed: Feed, run_day: date | None = None
+) -> DataFrame:
+    """Read and parse a feed's landed responses, of one day or of all."""
+    return parse_responses(read_input(spark, data_dir, feed.table, run_day), feed)
 
 
 def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.operators.joins import lookup
-from viewledger.scratch import checkpoint
+from viewledger.scratch import checkpoint_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,9 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = ends.select(
         F.greatest(*ends.columns).alias("high"), F.least(*ends.columns).alias("low")
     )
-    edges = checkpoint(edges.distinct())
+    edges = checkpoint_as_table(edges.distinct())
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = checkpoint_as_table(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

@@ -6,8 +6,9 @@ block of rows misses them overall. Pruning block by block usually leaves so few
 block settles them. If the tiers themselves are large, they are peeled off across many tasks.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -48,51 +49,58 @@ def pareto_tiers(
 
 
 def _peel(points: DataFrame, cells: Cells, tiers: int) -> DataFrame:
-    """Take off one tier at a time. A point is tested only in the cells that reach above it."""
+    """Take off one tier at a time.
 
-    def plan_visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            corners = as_matrix(batch["point"])
-            who, where = cells.overlapping(corners, np.full(corners.shape, np.inf))
-            yield pd.DataFrame({"origin": batch["point"].to_numpy()[who], "visited": where})
+    Only the leaders of a cell, which nothing in it dominates, can be in the tier or are needed to
+    keep another point out. Each is tested against those of the cells that reach above it.
+    """
+
+    def leaders_of(residents: pd.DataFrame) -> np.ndarray:
+        members = as_matrix(residents["point"])
+        return members[_tiers_within(members, 1) > 0]
+
+    def plan_visits(residents: pd.DataFrame) -> pd.DataFrame:
+        leaders = leaders_of(residents)
+        who, where = cells.overlapping(leaders, np.full(leaders.shape, np.inf))
+        return pd.DataFrame({"origin": list(leaders[who]), "visited": where})
 
     def find_beaten(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         if visitors.empty or residents.empty:
             return pd.DataFrame()
-        rivals = as_matrix(residents["point"])
-        beaten = [_dominates(rivals, origin).any() for origin in visitors["origin"]]
+        origins = np.ascontiguousarray(as_matrix(visitors["origin"]).T)
+        beaten = np.zeros(len(visitors), dtype=bool)
+        for leader in leaders_of(residents)[:, :, None]:
+            beaten |= (origins <= leader).all(axis=0) & (origins < leader).any(axis=0)
         return pd.DataFrame({"point": visitors["origin"], "beaten": beaten})
 
-    peeled = []
+    left, peeled = checkpoint(points.withColumn("cell", cells.cell_of("point"))), []
     for tier in range(1, tiers + 1):
-        visits = points.mapInPandas(plan_visits, "origin array<bigint>, visited long")
-        housed = points.withColumn("cell", cells.cell_of("point"))
-        verdicts = checkpoint(
-            visits.groupBy("visited")
-            .cogroup(housed.groupBy("cell"))
+        by_cell = left.groupBy("cell")
+        unbeaten = checkpoint(
+            by_cell.applyInPandas(plan_visits, "origin array<bigint>, visited long")
+            .groupBy("visited")
+            .cogroup(by_cell)
             .applyInPandas(find_beaten, "point array<bigint>, beaten boolean")
             .groupBy("point")
             .agg(F.max("beaten").alias("beaten"))
+            .where(~F.col("beaten"))
         )
-        peeled.append(verdicts.where(~F.col("beaten")).select("point", F.lit(tier).alias("tier")))
-        points = verdicts.where("beaten").select("point")
+        peeled.append(unbeaten.select("point", F.lit(tier).alias("tier")))
+        left = left.join(unbeaten, "point", "left_anti")
     return reduce(DataFrame.union, peeled)
 
 
-def _dominates(better: np.ndarray, worse: np.ndarray) -> np.ndarray:
-    return (better >= worse).all(axis=-1) & (better > worse).any(axis=-1)
-
-
 def _tiers_within(points: np.ndarray, tiers: int) -> np.ndarray:
-    """Return each point's tier within one block, or 0 beyond the wanted tiers."""
+    """Return the tier of each of a block's distinct points, or 0 beyond the wanted tiers."""
     # By falling sum of ranks, nothing can dominate the first point left, and it removes many.
     strength = sum(np.unique(measure, return_inverse=True)[1] for measure in points.T)
     strongest_first = np.argsort(-strength)
+    measures = np.ascontiguousarray(points.T)
     result = np.zeros(len(points), dtype=np.int32)
     for tier in range(1, tiers + 1):
         left = strongest_first[result[strongest_first] == 0]
         while len(left):
-            leader, left = left[0], left[1:]
+            leader = left[0]
             result[leader] = tier
-            left = left[~_dominates(points[leader], points[left])]
+            left = left[reduce(or_, (measure[left] > measure[leader] for measure in measures))]
     return result

@@ -34,6 +34,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but through Parquet, from which Spark learns the true size of the rows.
+
+    A checkpoint inherits the size estimate of its plan. In a loop of self-joins that estimate is
+    squared again and again, until computing the number takes longer than the job.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a new, uniquely named folder on shared storage that lasts until the process ends."""
     folder = Location(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
