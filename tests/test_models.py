@@ -86,14 +86,17 @@ def test_segments_are_tight_and_settled(spark, request, tables):
     assert ((points - means[segments]) ** 2).sum() <= 0.5 * (points**2).sum()
 
 
-def test_five_distinct_profiles_give_five_segments_and_constant_traits_are_zero(spark, tmp_path):
+@pytest.mark.parametrize("profiles", [1, 2, 5, 6])
+def test_few_distinct_profiles_fill_as_many_segments_as_they_can(spark, tmp_path, profiles):
     counts = {"like_count": 0, "comment_count": 0, "duration_seconds": 30}
     videos = [
         {"channel_id": f"c{n}", "video_id": f"v{n}", "view_count": views, **counts}
-        for n, views in enumerate([10] * 300 + [11, 12, 10**6, 10**9])
+        for n, views in enumerate([10] * 300 + [10, 11, 12, 10**6, 10**9, 13][:profiles])
     ]
     rows = segment_channels(spark, write_inputs(tmp_path, video_stats=videos)).collect()
-    assert [n for _, n in sorted({(row.z_reach, row.segment) for row in rows})] == [0, 1, 2, 3, 4]
+    by_reach = [segment for _, segment in sorted({(row.z_reach, row.segment) for row in rows})]
+    assert len(by_reach) == profiles and by_reach == sorted(by_reach)
+    assert set(by_reach) == set(range(min(profiles, 5)))
     assert {row[trait] for row in rows for trait in TRAITS[1:]} == {0.0}
 
 

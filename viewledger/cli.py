@@ -61,6 +61,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    if getattr(options, "warehouse_dir", "") is None:
+        logging.warning("Without --warehouse-dir, the tables that this job stores end with it.")
     job = JOBS[options.job]
     result = job(build_session(f"viewledger {options.job}"), **_arguments(job, options))
     if options.output:

@@ -1,8 +1,9 @@
 """Describe each channel by reach, engagement and format, then find its peers and its segment."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -54,27 +55,32 @@ def similar_channels(spark: SparkSession, data_dir: str, size: int = 5) -> DataF
 
 
 def segment_channels(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
-    """Divide the channels into five segments by k-means, numbered from 0 by rising reach."""
+    """Divide the channels into five segments by k-means, numbered from 0 by rising reach.
+
+    If there are no more different profiles than segments, each is a segment of its own.
+    """
     profiles = channel_profiles(read_input(spark, data_dir, "video_stats"))
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.array(*TRAITS)))
+    centres = profiles.select(*TRAITS).distinct().take(segments + 1)
+    if len(centres) > segments:
+        centres = _cluster_centres(profiles, segments)
+    distances = F.array(*(_squared_distance(centre) for centre in sorted(centres)))
+    nearest = F.array_position(distances, F.array_min(distances).cast("double")) - 1
+    return profiles.withColumn("segment", nearest.cast("int"))
 
-    def fit(seed: int) -> KMeansModel:
-        means = KMeans(
-            k=segments, seed=seed, initSteps=segments, maxIter=_MAX_ITERATIONS, tol=_SETTLED
-        )
-        return means.fit(points)
 
-    fits = together(spark, *(partial(fit, seed) for seed in _SEEDS))
+def _cluster_centres(profiles: DataFrame, segments: int) -> list[list[float]]:
+    points = profiles.withColumn("features", array_to_vector(F.array(*TRAITS)))
+    means = KMeans(k=segments, initSteps=segments, maxIter=_MAX_ITERATIONS, tol=_SETTLED)
+    starts = (partial(means.fit, points, {means.seed: seed}) for seed in _SEEDS)
     best = min(
-        fits, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost)
-    )
-    centres = [tuple(centre) for centre in best.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return best.transform(points).select(
-        "channel_id", *TRAITS, numbers[F.col("prediction")].alias("segment")
+        together(profiles.sparkSession, *starts),
+        key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost),
     )
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
+def _squared_distance(centre: Sequence[float]) -> Column:
+    return sum((F.col(trait) - value) ** 2 for trait, value in zip(TRAITS, centre))
 
 
 def _moments(trait: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.parsing import parse_day, parse_int
-from viewledger.operators.joins import absent_from, present_in
+from viewledger.operators.joins import absent_from, lookup
 from viewledger.plans.batches import pending_batches
 from viewledger.session import together
 from viewledger.settings import WRITER
@@ -72,7 +72,7 @@ def append_snapshots(
     )
     first_batches = snapshots.groupBy(*SNAPSHOT_KEY).agg(F.min("run_date").alias("run_date"))
     winners = absent_from(first_batches, log.read(months), SNAPSHOT_KEY)
-    log.append(present_in(snapshots, winners, [*SNAPSHOT_KEY, "run_date"]), marks)
+    log.append(lookup(snapshots, winners, [*SNAPSHOT_KEY, "run_date"], "left_semi"), marks)
 
 
 def append_staged(warehouse: Warehouse, data_dir: str, run_day: date | None) -> Table:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from viewledger.operators.joins import present_in
+from viewledger.operators.joins import lookup
 from viewledger.scratch import checkpoint
 from viewledger.sources.inputs import stream_input
 from viewledger.sources.warehouse import Marks, Table, Warehouse
@@ -77,7 +77,8 @@ def fold_into(
     dated_by = table.spec.dated_by
     dates = arrived.select(dated_by)
     if dated_by not in keys:
-        dates = dates.union(present_in(table.read(), arrived, keys).select(dated_by))
+        stored = lookup(table.read(), arrived.select(*keys), keys, "left_semi")
+        dates = dates.union(stored.select(dated_by))
     periods = table.spec.periods_of(dates)
     if not table.periods.isdisjoint(periods):
         arrived = combine(table.read(periods).unionByName(arrived))
