@@ -8,10 +8,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from viewledger.sources.files import Location
 from viewledger.sources.inputs import SCHEMAS, input_path
 
 _ARROW_TYPES = {
@@ -112,25 +110,6 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
-class Stopped(Exception):
-    """Stands for whatever ends a job halfway."""
-
-
-@contextmanager
-def stop_before_publishing(table: str, version: int | None = None) -> Iterator[None]:
-    """Stop a job when it has written a table's rows but not yet the version that names them."""
-    publish = Location.publish_text
-
-    def publish_or_stop(folder: Location, name: str, text: str) -> None:
-        if Path(folder.path).parent.name == table and version in (None, int(Path(name).stem)):
-            raise Stopped
-        publish(folder, name, text)
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Location, "publish_text", publish_or_stop)
-        yield
-
-
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -6,13 +6,8 @@ import pytest
 
 from tests import row_by_row
 from tests.messy_data import messy_tables
-from tests.support import (
-    Stopped,
-    assert_same_records,
-    records,
-    stop_before_publishing,
-    write_inputs,
-)
+from tests.stops import Stopped, stop_before_publishing
+from tests.support import assert_same_records, records, write_inputs
 from viewledger.plans.ranking import daily_channel_ranking, ranking_backfill
 from viewledger.plans.subscribers import REJECTED_SNAPSHOTS, append_subscriber_log
 from viewledger.plans.videos import (

@@ -7,15 +7,8 @@ import pytest
 
 from tests import row_by_row
 from tests.messy_data import messy_tables
-from tests.support import (
-    Stopped,
-    assert_same_records,
-    input_rows,
-    records,
-    sql_records,
-    stop_before_publishing,
-    write_inputs,
-)
+from tests.stops import Stopped, stop_before_publishing
+from tests.support import assert_same_records, input_rows, records, sql_records, write_inputs
 from viewledger.crosscheck import statement
 from viewledger.feeds.quarantine import rejected_responses_table
 from viewledger.feeds.responses import FEEDS

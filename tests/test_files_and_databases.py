@@ -6,7 +6,8 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import Stopped, assert_same_records, input_rows, write_inputs
+from tests.stops import Stopped
+from tests.support import assert_same_records, input_rows, write_inputs
 from viewledger.feeds.responses import LISTING, STATISTICS
 from viewledger.sources.csv_export import export_staging_csv, read_export
 from viewledger.sources.files import Location

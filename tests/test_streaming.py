@@ -9,13 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import (
-    arrow_table,
-    assert_matches_sql,
-    input_rows,
-    sql_records,
-    stop_before_publishing,
-)
+from tests.stops import stop_before_publishing
+from tests.support import arrow_table, assert_matches_sql, input_rows, sql_records
 from viewledger.crosscheck import statement
 from viewledger.jobs import JOBS
 from viewledger.sources.inputs import SCHEMAS, input_path

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from viewledger.scratch import scratch_folder
 from viewledger.session import together
-from viewledger.sources.files import Location
+from viewledger.sources.files import Location, split_by
 from viewledger.sources.inputs import SCHEMAS, STAGED_TABLES, read_input
 
 _COMPLETE = "COMPLETE"
@@ -41,8 +41,8 @@ def write_export(spark: SparkSession, data_dir: str, export_dir: str) -> None:
     export = exports / f"{number:06d}"
 
     def write(table: str) -> None:
-        writer = read_input(spark, data_dir, table).hint("rebalance", "run_date").write
-        writer.partitionBy("run_date").options(**_DIALECT).csv(f"{export.path}/{table}")
+        writer = split_by(read_input(spark, data_dir, table), "run_date")
+        writer.options(**_DIALECT).csv(f"{export.path}/{table}")
 
     together(spark, *(partial(write, table) for table in STAGED_TABLES))
     export.publish_text(_COMPLETE, "")

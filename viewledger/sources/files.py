@@ -2,7 +2,21 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+_LANES_PER_FOLDER = 16
+
+
+def split_by(rows: DataFrame, column: str) -> DataFrameWriter:
+    """Return a writer that makes one folder for each value of a column.
+
+    Written as they lie, rows would give a file for each task and folder; gathered by value alone,
+    the largest folder would be left to one task. So each value is gathered in a few lanes, which
+    Spark then merges if they are small and splits if they are large.
+    """
+    in_lanes = rows.withColumn("_lane", F.spark_partition_id() % _LANES_PER_FOLDER)
+    return in_lanes.hint("rebalance", column, "_lane").drop("_lane").write.partitionBy(column)
 
 
 class Location:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewledger.scratch import scratch_folder
-from viewledger.sources.files import Location
+from viewledger.sources.files import Location, split_by
 
 Marks = Mapping[str, str]
 
@@ -150,10 +150,7 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         writer = rows.write
         if self.spec.dated_by:
-            # Rebalancing splits a large period over many tasks and merges small ones, so that
-            # the number of files follows the data and not the number of tasks times periods.
-            dated = rows.withColumn(_PERIOD, self.spec.period())
-            writer = dated.hint("rebalance", _PERIOD).write.partitionBy(_PERIOD)
+            writer = split_by(rows.withColumn(_PERIOD, self.spec.period()), _PERIOD)
         write = f"data/{uuid.uuid4().hex}"
         writer.parquet(f"{self._folder.path}/{write}")
         return self._folders_of(write)
