@@ -12,7 +12,7 @@ from viewledger.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any dependence on the time zone shows."""
+    """A session that refuses cross joins and is far from UTC, so that relying on either shows."""
     scratch = tmp_path_factory.mktemp("spark")
     # Tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
     jvm_options = (
@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": jvm_options,
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
         },

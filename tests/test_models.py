@@ -71,6 +71,18 @@ def test_similar_channels_are_the_truly_nearest(spark, data_dir):
     assert_same_rows(similar_channels(spark, data_dir).collect(), expected)
 
 
+def test_channels_that_are_all_alike_get_the_smallest_other_ids(spark, tmp_path):
+    video = {"view_count": 10, "like_count": 1, "comment_count": 0, "duration_seconds": 30}
+    ids = "abcdefghij"
+    data_dir = write_inputs(tmp_path, video_stats=[video | {"channel_id": name} for name in ids])
+    expected = [
+        (name, place, other, 0.0)
+        for name in ids
+        for place, other in enumerate(ids.replace(name, "")[:5], start=1)
+    ]
+    assert_same_rows(similar_channels(spark, data_dir).collect(), expected)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "large_dir", "messy_dir"])
 def test_segments_are_tight_and_settled(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

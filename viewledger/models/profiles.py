@@ -90,4 +90,7 @@ def _moments(trait: str) -> Column:
 
 
 def _standardised(trait: str, moments: Row) -> Column:
-    return (F.col(trait) - moments.mean) / moments.deviation if moments.deviation else F.lit(0.0)
+    if moments.deviation:
+        return (F.col(trait) - moments.mean) / moments.deviation
+    # Not a literal 0: with all traits literal, a join on the profile would lose its key.
+    return F.col(trait) - F.col(trait)

@@ -26,8 +26,8 @@ def top_per_group(
 ) -> DataFrame:
     """Keep the first ``size`` rows of each group and number them from 1 in the column ``place``.
 
-    Spark applies a limit on a row number on both sides of the shuffle, so even the largest group
-    sends only ``size`` rows from each task.
+    Spark applies a limit of up to 1000 on a row number on both sides of the shuffle, so even the
+    largest group sends only ``size`` rows from each task.
     """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(place, number).where(F.col(place) <= size)
