@@ -213,7 +213,11 @@ def fetch_over_http(
 
 
 def _last_response_id(spark: SparkSession, data_dir: str, feed: Feed) -> int:
-    if not Location(spark, input_path(data_dir, feed.table)).exists():
+    """Return the greatest landed id. Fails, before any quota is spent, if nothing can land here."""
+    table = Location(spark, input_path(data_dir, feed.table))
+    if table.is_file():
+        raise NotADirectoryError(f"{table.path} must be a folder for responses to land in")
+    if not table.exists():
         return 0
     return read_input(spark, data_dir, feed.table).agg(F.max("response_id")).first()[0] or 0
 

@@ -1,5 +1,6 @@
 """Hand a day's staged batches to an external SQL warehouse over JDBC."""
 
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from viewledger.settings import DEFAULT_RUN_DAY
 from viewledger.sources.inputs import read_input
 
+logger = logging.getLogger(__name__)
+
 URL_SETTING = "spark.viewledger.jdbc.url"
 
 # The external table that each staged table is loaded into.
@@ -41,6 +44,7 @@ class Database:
             return cls(url)
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
+        logger.warning("%s is not set: loading into a trial database in memory.", URL_SETTING)
         return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
     def replace(self, table: str, rows: DataFrame) -> None:
