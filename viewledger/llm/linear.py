@@ -117,9 +117,10 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     doc_id, label = F.col("doc_id").cast(docs.schema["doc_id"].dataType), F.col("label").cast("int")
     distinct = labels.select(doc_id, label).where(doc_id.isNotNull() & label.isin(0, 1)).distinct()
     chosen = stored(distinct.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_examples))
-    texts = docs.select("doc_id", "text").where(might_be_in(chosen, ["doc_id"], max_examples))
+    texts = docs.select("doc_id", "text").where(might_be_in(chosen, ["doc_id"]))
     order = F.xxhash64("doc_id", "label", "text").alias("order")
-    return stored(texts.join(F.broadcast(chosen), "doc_id").select(order, "label", "text").distinct())
+    examples = texts.join(F.broadcast(chosen), "doc_id").select(order, "label", "text")
+    return stored(examples.distinct())
 
 
 def train(examples: DataFrame, featurize: Featurizer, size: int, optimiser: Ftrl) -> TextClassifier:
@@ -135,7 +136,7 @@ def train(examples: DataFrame, featurize: Featurizer, size: int, optimiser: Ftrl
 def averaged_weights(
     examples: DataFrame, learn: Callable[[pa.Table], np.ndarray], size: int
 ) -> np.ndarray:
-    """Run ``learn`` on each shard of examples, which have order and text, and average the results."""
+    """Average what ``learn`` makes of each shard of the examples, which have order and text."""
 
     def learn_and_count(shard: pa.Table) -> pa.Table:
         return sparse_table(np.append(learn(shard.sort_by("order")), 1.0))
