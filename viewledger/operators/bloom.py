@@ -12,23 +12,42 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.operators.joins import absent_from, present_in
+
 MIN_WORDS = 1 << 12
 MAX_WORDS = 1 << 22
 
-_KEYS_PER_WORD = 2
 # The lowest bits of a hash choose four bits of a word, and the bits above them the word.
 _BIT_SHIFTS = (0, 6, 12, 18)
 _WORD_SHIFT = 24
 
 
-def might_be_in(other: DataFrame, keys: Sequence[str], key_count: int | None = None) -> Column:
-    """Return a condition that holds for every row whose key occurs in ``other``, and for few more.
+class KeySet:
+    """The keys of some rows, for finding them in a far larger table without shuffling that table.
+
+    The key columns must have the same types in both.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows, self._keys, self._suspect = rows, keys, might_be_in(rows, keys)
+
+    def members(self, table: DataFrame) -> DataFrame:
+        """Keep the rows that have one of the keys."""
+        return present_in(table.where(self._suspect), self._rows, self._keys)
 
-    The key columns must have the same types on both sides. ``key_count`` is a rough number of
-    keys, if known, and saves counting them.
+    def others(self, table: DataFrame) -> DataFrame:
+        """Keep the rows that have none of the keys."""
+        cleared = absent_from(table.where(self._suspect), self._rows, self._keys)
+        return table.where(~self._suspect).union(cleared)
+
+
+def might_be_in(other: DataFrame, keys: Sequence[str]) -> Column:
+    """Return a condition that holds for every row whose key occurs in ``other``, and few more.
+
+    The key columns must have the same types on both sides.
     """
     hashed = F.xxhash64(*keys)
-    words = filter_words(other.select(hashed), key_count)
+    words = filter_words(other.select(hashed))
     as_row = pa.ListArray.from_arrays([0, len(words)], words.view(np.int64))
     # As a subquery the words reach the tasks without becoming part of the plan's text.
     shipped = other.sparkSession.createDataFrame(pa.table({"words": as_row})).scalar()
@@ -36,14 +55,17 @@ def might_be_in(other: DataFrame, keys: Sequence[str], key_count: int | None = N
     return F.get(shipped, _word_number(hashed, len(words))).bitwiseAND(bits) == bits
 
 
-def filter_words(hashes: DataFrame, key_count: int | None = None) -> np.ndarray:
-    """Build the filter of a single column of well-mixed 64-bit hashes."""
-    wanted = (hashes.count() if key_count is None else key_count) // _KEYS_PER_WORD
-    words = np.zeros(min(max(1 << wanted.bit_length(), MIN_WORDS), MAX_WORDS), np.int64)
+def filter_words(hashes: DataFrame) -> np.ndarray:
+    """Build the filter of a single column of well-mixed 64-bit hashes.
+
+    Spark fills the words of the largest filter, which is then folded to the size that they need.
+    """
     hashed = F.col("hash")
-    filled = hashes.toDF("hash").groupBy(_word_number(hashed, len(words)))
+    filled = hashes.toDF("hash").groupBy(_word_number(hashed, MAX_WORDS))
     numbers, bits = filled.agg(F.bit_or(_bits(hashed))).toArrow().columns
-    words[numbers.to_numpy()] = bits.to_numpy()
+    size = min(max(1 << (len(numbers) // 2).bit_length(), MIN_WORDS), MAX_WORDS)
+    words = np.zeros(size, np.int64)
+    np.bitwise_or.at(words, numbers.to_numpy() % size, bits.to_numpy())
     return words.view(np.uint64)
 
 

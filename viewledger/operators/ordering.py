@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewledger.functions.arrays import count_at_most, number_array
-from viewledger.scratch import checkpoint
+from viewledger.scratch import checkpoint_measured
 from viewledger.session import shuffle_width
 
 # Several slices for each shuffle partition even out the luck of hashing.
@@ -43,11 +43,11 @@ def with_ranks(
     have one numeric type; they are ranked in the same shuffle. ``size`` names a further column
     for the number of ranked rows in the group.
     """
-    numbered, groups = _numbered(rows), [*by, "_measure"]
+    (numbered, count), groups = _numbered(rows), [*by, "_measure"]
     # A single measure takes its rows along. Several travel alone and are joined back once.
     carried = numbered.columns if len(measures) == 1 else ["_row", *by]
     measured = F.posexplode(F.array(*measures.values())).alias("_measure", "_value")
-    sliced = _sliced(numbered.select(*carried, measured), "_value")
+    sliced = _sliced(numbered.select(*carried, measured), count * len(measures), "_value")
 
     takes_place = F.lit(rank_nulls) | F.col("_value").isNotNull()
     inside = F.rank().over(_within_slice(groups, "_value", descending))
@@ -72,7 +72,7 @@ def with_running_total(
     Rows are ordered by ``value``, and a running total includes the row itself and all its ties.
     """
     inside = F.sum(weight).over(_within_slice(by, value, descending))
-    placed = _placed(_sliced(_numbered(rows), value), by, inside, F.col(weight), descending)
+    placed = _placed(_sliced(*_numbered(rows), value), by, inside, F.col(weight), descending)
     own = F.when(F.col("_slice") % 2 == 1, F.col("_slice_weight")).otherwise(F.col("_inside"))
     return placed.select(
         *rows.columns,
@@ -107,7 +107,7 @@ def summarize(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
 def successive_gaps(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Return ``by`` and gap: one row for each two neighbours among a group's sorted values."""
-    sliced = _sliced(_numbered(rows.select(*by, value).where(F.col(value).isNotNull())), value)
+    sliced = _sliced(*_numbered(rows.select(*by, value).where(F.col(value).isNotNull())), value)
     previous = F.lag(value).over(_within_slice(by, value, descending=False))
     inside = sliced.select(*by, (F.col(value) - previous).alias("gap"))
     ends = sliced.groupBy(*by, "_slice", "_lane").agg(
@@ -118,19 +118,20 @@ def successive_gaps(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame
     return inside.unionByName(across).where(F.col("gap").isNotNull())
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Give each row an identity, which the checkpoint keeps stable when tasks are retried."""
-    return checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+def _numbered(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Count the rows and give each an identity, which a checkpoint keeps stable across retries."""
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    return checkpoint_measured(numbered, F.count("*"))
 
 
-def _sliced(rows: DataFrame, value: str) -> DataFrame:
+def _sliced(rows: DataFrame, count: int, value: str) -> DataFrame:
     """Add _slice, which grows with the value, and _lane.
 
     Slice 2n holds the values between the n-th cut and the next one, slice 2n - 1 those equal to
     the n-th cut, and the last slice the nulls. So the rows of an odd slice are all tied.
     """
     slices = min(SLICES_PER_PARTITION * shuffle_width(rows.sparkSession), MAX_SLICES)
-    spans = Counter(_quantiles(rows.select(value), slices) or [0])
+    spans = Counter(_quantiles(rows.select(value), count, slices) or [0])
     cuts, lanes = number_array(list(spans)), number_array(list(spans.values()))
 
     passed, missing = F.col("_passed"), F.col(value).isNull()
@@ -141,10 +142,10 @@ def _sliced(rows: DataFrame, value: str) -> DataFrame:
     return searched.withColumns({"_slice": number, "_lane": F.pmod(F.hash("_row"), lane_count)})
 
 
-def _quantiles(values: DataFrame, slices: int) -> list | None:
+def _quantiles(values: DataFrame, count: int, slices: int) -> list | None:
     """Estimate the cuts between equal slices from a bounded sample, as range partitioning does."""
     samples = _SAMPLES_PER_SLICE * slices
-    sample = values.sample(samples / max(values.count(), samples), seed=0)
+    sample = values.sample(samples / max(count, samples), seed=0)
     fractions = number_array([step / slices for step in range(1, slices)])
     ((cuts,),) = sample.agg(F.percentile_approx(*values.columns, fractions, samples)).collect()
     return cuts

@@ -4,8 +4,9 @@ import tempfile
 import threading
 import uuid
 from pathlib import Path
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from viewledger.sources.files import Location
 
@@ -34,6 +35,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Return a ``checkpoint`` and a small aggregate of its rows, which costs no further pass."""
+    observation = Observation()
+    kept = checkpoint(rows.observe(observation, aggregate.alias("value")))
+    # Spark drops the observation with the rest of a plan that turns out to be empty.
+    if observation._jo.get().isEmpty():
+        return kept, kept.agg(aggregate).first()[0]
+    return kept, observation.get["value"]
+
+
 def checkpoint_as_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but through Parquet, from which Spark learns the true size of the rows.
 
