@@ -8,6 +8,7 @@ import pytest
 from tests.messy_data import messy_tables
 from tests.support import write_inputs
 from viewledger.session import build_session
+from viewledger.sources.inputs import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,17 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Run a job on input tables given by name. Other keywords are options of the job."""
+
+    def run_on_tables(job, **arguments):
+        tables = {name: arguments.pop(name) for name in SCHEMAS if name in arguments}
+        return job(spark, write_inputs(tmp_path_factory.mktemp("inputs"), **tables), **arguments)
+
+    return run_on_tables
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -110,6 +110,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+def shuffled_rows(spark: SparkSession) -> int:
+    """Return how many rows the one executor of a local session has written to shuffles so far."""
+    executor = spark.sparkContext._jsc.env().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().counter("shuffleRecordsWritten").getCount()
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -8,14 +8,10 @@ from tests import row_by_row
 from tests.messy_data import messy_tables
 from tests.stops import Stopped, stop_before_publishing
 from tests.support import assert_same_records, records, write_inputs
+from viewledger.plans.merge import VIDEO_STATS
 from viewledger.plans.ranking import daily_channel_ranking, ranking_backfill
 from viewledger.plans.subscribers import REJECTED_SNAPSHOTS, append_subscriber_log
-from viewledger.plans.videos import (
-    REJECTED_VIDEOS,
-    VIDEO_STATS,
-    replay_video_batches,
-    upsert_video_stats,
-)
+from viewledger.plans.videos import REJECTED_VIDEOS, replay_video_batches, upsert_video_stats
 from viewledger.quality.videos import compact_video_stats
 from viewledger.sources.inputs import read_input
 from viewledger.sources.warehouse import Warehouse
@@ -66,19 +62,19 @@ def test_merge_refreshes_freezes_inserts_and_rejects(spark, tmp_path):
     assert_same_records(read_input(spark, data_dir, "video_stats"), records(merged))
 
 
-def test_merge_rewrites_only_the_months_with_refreshed_videos(spark, tmp_path):
+def test_merge_rewrites_only_the_days_with_refreshed_videos(spark, tmp_path):
     data_dir = write_inputs(
         tmp_path,
-        video_stats=[stored_video("old", datetime(2024, 6, 1))],
+        video_stats=[stored_video("old", datetime(2025, 2, 20))],
         staged_videos=[
             staged_video(1, "new", "2025-02-28T00:00:00Z", 1),
             staged_video(2, "new", "2025-02-28T00:00:00Z", 2, date(2025, 3, 2)),
-            staged_video(3, "old", "2024-06-01T00:00:00Z", 2, date(2025, 3, 2)),
+            staged_video(3, "old", "2025-02-20T00:00:00Z", 2, date(2025, 3, 2)),
         ],
     )
     first = set(upsert_video_stats(spark, data_dir, data_dir).inputFiles())
     second = set(upsert_video_stats(spark, data_dir, data_dir, date(2025, 3, 2)).inputFiles())
-    assert ["period=2024-06" in name for name in first & second] == [True]
+    assert ["period=2025-02-20" in name for name in first & second] == [True]
 
 
 def test_replay_equals_merging_batch_by_batch_even_across_a_stop(spark, tmp_path):

@@ -12,11 +12,11 @@ from tests.support import assert_same_records, input_rows, records, sql_records,
 from viewledger.crosscheck import statement
 from viewledger.feeds.quarantine import rejected_responses_table
 from viewledger.feeds.responses import FEEDS
-from viewledger.plans.daily import daily_run, daily_run_catch_up, unfinished_days
-from viewledger.plans.ranking import CHANNEL_RANKING
-from viewledger.plans.staging import UNFETCHED_CHANNELS, VIDEOS_STG, stage_videos
+from viewledger.plans.daily import daily_run, daily_run_catch_up
+from viewledger.plans.merge import VIDEO_STATS
+from viewledger.plans.ranking import CHANNEL_RANKING, stored_ranking
+from viewledger.plans.staging import UNFETCHED_CHANNELS, VIDEOS_STG, Landed, stage_videos
 from viewledger.plans.subscribers import SUBSCRIBER_LOG
-from viewledger.plans.videos import VIDEO_STATS
 from viewledger.sources.inputs import MAINTAINED_TABLES
 from viewledger.sources.warehouse import Warehouse
 
@@ -34,7 +34,12 @@ def assert_warehouse_after(warehouse, data_dir, *days):
         ranking += row_by_row.rank(videos, log, day)
     assert_same_records(warehouse.table(MAINTAINED_TABLES["video_stats"]).read(), videos)
     assert_same_records(warehouse.table(SUBSCRIBER_LOG).read(), log)
-    assert_same_records(warehouse.table(CHANNEL_RANKING).read(), ranking)
+    assert_same_records(stored_ranking(warehouse), ranking)
+
+
+def unfinished_days(warehouse, data_dir):
+    landed = Landed(warehouse.spark, data_dir, FIRST_DAY)
+    return landed.days_unknown_to(warehouse.table(CHANNEL_RANKING))
 
 
 def files_in(folder):

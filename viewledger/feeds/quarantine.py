@@ -136,5 +136,8 @@ def _store(
     warehouse: Warehouse, spec: TableSpec, faults: DataFrame, run_day: date | None = None
 ) -> DataFrame:
     table = warehouse.table(spec)
-    table.replace(faults, None if run_day is None else [spec.period_of(run_day)])
+    if run_day is None:
+        table.replace(faults)
+    else:
+        table.replace_day(faults, run_day)
     return table.read()

@@ -17,6 +17,8 @@ TOTALS = {
     "total_comments": "comment_count",
 }
 
+MAX_TOTAL = 2**63 - 1
+
 # The count that each engagement ratio sets against the views.
 RATIOS = {"likes_per_view": "like_count", "comments_per_view": "comment_count"}
 
@@ -38,11 +40,21 @@ def is_short() -> Column:
     return F.col("duration_seconds") < SHORT_SECONDS
 
 
-def sum_or_zero(value: Column | str) -> Column:
-    """Sum a column, giving 0 where every value is null."""
-    return F.coalesce(F.sum(value), F.lit(0))
+def total(count: Column | str) -> Column:
+    """Sum a count. A sum that does not fit a bigint becomes the nearest one that does.
+
+    An error would let one absurd channel stop all others, and a null would read as unknown.
+    """
+    exact = F.sum((F.col(count) if isinstance(count, str) else count).cast("decimal(19,0)"))
+    limit = F.when(exact > 0, MAX_TOTAL).when(exact < 0, -MAX_TOTAL - 1)
+    return F.coalesce(exact.try_cast("bigint"), limit)
+
+
+def sum_or_zero(count: Column | str) -> Column:
+    """Return the ``total`` of a count, or 0 where every value is null."""
+    return F.coalesce(total(count), F.lit(0))
 
 
 def totals_or_zero() -> list[Column]:
     """Return the aggregates total_views, total_likes and total_comments, null counting as 0."""
-    return [sum_or_zero(count).alias(total) for total, count in TOTALS.items()]
+    return [sum_or_zero(count).alias(name) for name, count in TOTALS.items()]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from viewledger.feeds import audits, pages, quarantine, records
 from viewledger.models import anomalies, effects, forecasts, profiles
-from viewledger.plans import daily, ranking, staging
+from viewledger.plans import archive, daily, ranking, repairs, staging
 from viewledger.plans import subscribers as subscriber_log
 from viewledger.plans import videos as video_merge
 from viewledger.quality import names, report, snapshots
@@ -27,10 +27,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         daily.daily_run_restart,
         staging.stage_videos,
         staging.stage_subscribers,
+        staging.keep_staged_batches,
         staging.staging_funnel,
         video_merge.upsert_video_stats,
         video_merge.replay_video_batches,
+        video_merge.merge_belated_batch,
         video_merge.upsert_change_preview,
+        repairs.recover_quarantined_videos,
+        archive.archive_untracked_channels,
         subscriber_log.append_subscriber_log,
         ranking.daily_channel_ranking,
         ranking.ranking_same_day_rerun,

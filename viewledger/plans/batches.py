@@ -1,10 +1,14 @@
 """Recognise a batch that has been applied before.
 
-A batch's fingerprint depends on which rows it holds and not on their order. Stored as a table's
-mark, it makes a retry of the same batch a no-op, while a batch that has grown is applied again.
+A batch's fingerprint depends on the values of its rows and not on their order. Stored as a table's
+mark, it makes a retry of the same batch a no-op, while one that has grown or been corrected is
+applied again.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
+from enum import IntEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,29 +16,60 @@ from pyspark.sql import functions as F
 from viewledger.sources.warehouse import Marks, Table
 
 
-def fingerprint(*identity: Column | str) -> Column:
-    """Return an aggregate that digests the rows of a group by the columns that identify them."""
-    digest = F.sum(F.xxhash64(*identity).cast("decimal(38,0)"))
-    return F.concat_ws(":", F.count("*"), digest)
+class Source(IntEnum):
+    """Where a batch comes from. Of two batches of one day, that of the earlier source is older."""
 
+    STAGED = 0
+    LANDED = 1
 
-def mark_name(run_day: date, source: str) -> str:
+
+@dataclass(frozen=True)
+class Batches:
+    """The batches of some run days from one source, each known by its fingerprint."""
+
+    source: Source
+    fingerprints: Mapping[date, str]
+
+    @property
+    def days(self) -> list[date]:
+        """The run days, oldest first."""
+        return sorted(self.fingerprints)
+
+    @property
+    def periods(self) -> list[str]:
+        """Where the batches lie in a table that is split by run day."""
+        return [day.isoformat() for day in self.days]
+
+    @property
+    def marks(self) -> Marks:
+        """What a table records once it has absorbed the batches."""
+        return {mark_name(day, self.source): self.fingerprints[day] for day in self.days}
+
+
+def fingerprint(*columns: str) -> Column:
+    """Return an aggregate that digests the rows of a group."""
+    # The hash passes over nulls, so without the flags a value could move to a neighbouring column.
+    row = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.concat_ws(":", F.count("*"), F.sum(row.cast("decimal(38,0)")))
+
+
+def mark_name(run_day: date, source: Source) -> str:
     """Return the name under which a table records a day's batch from one source."""
-    return f"{run_day} {source}"
+    return f"{run_day} {source.name.lower()}"
 
 
-def pending_batches(table: Table, staged: DataFrame) -> tuple[list[date], Marks]:
-    """Return the run days of ``staged`` that are new to the table or have changed, with marks."""
-    days, marks = [], {}
-    for day, digest in sorted(staged.groupBy("run_date").agg(fingerprint("row_id")).collect()):
-        mark = {mark_name(day, "staged"): digest}
-        if not table.has(mark):
-            days.append(day)
-            marks.update(mark)
-    return days, marks
+def absorbed_batches(table: Table) -> dict[str, date]:
+    """Return the run day of every batch in the table's marks, by fingerprint."""
+    parts = ((name.partition(" "), digest) for name, digest in table.marks.items())
+    return {
+        digest: date.fromisoformat(day)
+        for (day, _, source), digest in parts
+        if source.upper() in Source.__members__
+    }
 
 
-def is_belated(table: Table, marks: Marks) -> bool:
-    """Tell whether the table has absorbed a later day than the first of the marked batches."""
-    first = min(name.split()[0] for name in marks)
-    return any(name.split()[0] > first for name in table.marks)
+def pending_batches(table: Table, staged: DataFrame) -> Batches:
+    """Return the batches of ``staged`` that are new to the table or have changed in any value."""
+    found = staged.groupBy("run_date").agg(fingerprint(*staged.columns)).collect()
+    known = absorbed_batches(table)
+    return Batches(Source.STAGED, {day: digest for day, digest in found if digest not in known})

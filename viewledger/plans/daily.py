@@ -14,21 +14,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.feeds.responses import read_attempts
 from viewledger.functions.engagement import sum_or_zero
-from viewledger.plans.batches import fingerprint, mark_name
+from viewledger.plans.batches import Batches
+from viewledger.plans.merge import VIDEO_STATS, VideoTable
 from viewledger.plans.ranking import CHANNEL_RANKING, rank_stored, stored_ranking
-from viewledger.plans.staging import SUBSCRIBERS_STG, VIDEOS_STG, stage_day
+from viewledger.plans.staging import SUBSCRIBERS_STG, VIDEOS_STG, Landed, stage_day
 from viewledger.plans.subscribers import SUBSCRIBER_LOG, append_snapshots, open_subscriber_log
-from viewledger.plans.videos import VIDEO_STATS, merge_readings, open_video_table, valid_readings
-from viewledger.settings import DEFAULT_RUN_DAY
-from viewledger.sources.inputs import read_input
+from viewledger.plans.videos import valid_readings
+from viewledger.settings import DEFAULT_RUN_DAY, EPOCH
 from viewledger.sources.warehouse import TableSpec, Warehouse
 
 logger = logging.getLogger(__name__)
 
-_SOURCE = "landed"
-
 
 class Stage(IntEnum):
     """The stages of a run, in order."""
@@ -40,23 +37,20 @@ class Stage(IntEnum):
 
 
 def run_stages(
-    warehouse: Warehouse, data_dir: str, run_day: date, stop_after: Stage = Stage.RANKING
+    warehouse: Warehouse, data_dir: str, batch: Batches, stop_after: Stage = Stage.RANKING
 ) -> None:
     """Run the stages of one day in order, up to ``stop_after``, skipping those already done."""
-    digest = _input_fingerprint(warehouse.spark, data_dir, run_day)
-    marks = {mark_name(run_day, _SOURCE): digest}
-    videos, log = open_video_table(warehouse, data_dir), open_subscriber_log(warehouse, data_dir)
+    (run_day,) = batch.days
+    videos, log = VideoTable(warehouse, data_dir), open_subscriber_log(warehouse, data_dir)
 
-    def batch(spec: TableSpec) -> DataFrame:
+    def staged(spec: TableSpec) -> DataFrame:
         return warehouse.table(spec).read().withColumn("run_date", F.lit(run_day))
 
     stages = {
-        Stage.STAGING: lambda: stage_day(warehouse, data_dir, run_day, f"{run_day} {digest}"),
-        Stage.VIDEOS: lambda: merge_readings(videos, valid_readings(batch(VIDEOS_STG)), marks),
-        Stage.SUBSCRIBERS: lambda: append_snapshots(
-            warehouse, log, batch(SUBSCRIBERS_STG), [run_day], marks
-        ),
-        Stage.RANKING: lambda: rank_stored(warehouse, videos, log, run_day, marks),
+        Stage.STAGING: lambda: stage_day(warehouse, data_dir, batch),
+        Stage.VIDEOS: lambda: videos.merge(valid_readings(staged(VIDEOS_STG)), batch),
+        Stage.SUBSCRIBERS: lambda: append_snapshots(warehouse, log, staged(SUBSCRIBERS_STG), batch),
+        Stage.RANKING: lambda: rank_stored(warehouse, videos, log, run_day, batch.marks),
     }
     for stage, run in stages.items():
         if stage <= stop_after:
@@ -64,13 +58,6 @@ def run_stages(
             run()
 
 
-def unfinished_days(warehouse: Warehouse, data_dir: str) -> list[date]:
-    """Return the days with landed responses whose run has not reached its end, oldest first."""
-    landed = read_attempts(warehouse.spark, data_dir).select("run_date").distinct().collect()
-    finished = warehouse.table(CHANNEL_RANKING).marks
-    return sorted(day for (day,) in landed if mark_name(day, _SOURCE) not in finished)
-
-
 def channel_footprint(warehouse: Warehouse, run_day: date) -> DataFrame:
     """Count what each channel has in the three final tables: a checksum for comparing runs."""
     sources = (
@@ -102,7 +89,7 @@ def daily_run(
     never hold up other channels.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    run_stages(warehouse, data_dir, run_day)
+    run_stages(warehouse, data_dir, Landed(spark, data_dir, run_day, run_day).batch(run_day))
     return stored_ranking(warehouse, run_day)
 
 
@@ -118,25 +105,22 @@ def daily_run_restart(
     The footprint equals that of an uninterrupted run, wherever the first attempt stopped.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    run_stages(warehouse, data_dir, run_day, stop_after)
-    run_stages(warehouse, data_dir, run_day)
+    batch = Landed(spark, data_dir, run_day, run_day).batch(run_day)
+    run_stages(warehouse, data_dir, batch, stop_after)
+    run_stages(warehouse, data_dir, batch)
     return channel_footprint(warehouse, run_day)
 
 
 def daily_run_catch_up(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, since: date = EPOCH
 ) -> DataFrame:
-    """Run the job for every landed day that is not finished, oldest first; return all rankings."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    for run_day in unfinished_days(warehouse, data_dir):
-        run_stages(warehouse, data_dir, run_day)
-    return warehouse.table(CHANNEL_RANKING).read()
-
-
-def _input_fingerprint(spark: SparkSession, data_dir: str, run_day: date) -> str:
-    """Digest the ids of the day's responses and the tracked list; no body is read."""
-    landed = read_attempts(spark, data_dir).where(F.col("run_date") == run_day)
-    tracked = read_input(spark, data_dir, "tracked_channels")
-    inputs = landed.unionByName(tracked, allowMissingColumns=True)
-    ((digest,),) = inputs.agg(fingerprint("feed", "response_id", "channel_id")).collect()
-    return digest
+    """Run every landed day that is unfinished or has gained responses; return all rankings.
+
+    Days run oldest first. One that runs again adds its late channels to its ranking, judged by the
+    counts known on that day, and leaves the stored rows alone. Telling what has changed reads the
+    responses of all runs from ``since`` on.
+    """
+    warehouse, landed = Warehouse(spark, warehouse_dir), Landed(spark, data_dir, since)
+    for run_day in landed.days_unknown_to(warehouse.table(CHANNEL_RANKING)):
+        run_stages(warehouse, data_dir, landed.batch(run_day))
+    return stored_ranking(warehouse)

@@ -6,6 +6,7 @@ others. And a channel has a row for each of its names and each of the day's snap
 ``ranking_best_first`` is the reading without them.
 """
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -13,15 +14,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import day_of, first_day, in_window
-from viewledger.functions.engagement import TOTALS
+from viewledger.functions.engagement import MAX_TOTAL, TOTALS, total
 from viewledger.operators.joins import absent_from, lookup_all
 from viewledger.operators.ordering import with_ranks
+from viewledger.plans.merge import VideoTable
 from viewledger.plans.subscribers import append_staged, open_subscriber_log
-from viewledger.plans.videos import merge_staged, open_video_table
+from viewledger.plans.videos import merge_staged
+from viewledger.scratch import checkpoint_measured
 from viewledger.session import together
 from viewledger.settings import DEFAULT_RUN_DAY, WINDOW_DAYS, WRITER
+from viewledger.sources.inputs import read_given
 from viewledger.sources.warehouse import Marks, Table, TableSpec, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # Each rank and the measure that it orders.
 RANKS = {
     "rank_by_views": "total_views",
@@ -37,9 +43,10 @@ RANKING_STG = TableSpec(
     "rank_by_views bigint, rank_by_likes bigint, rank_by_comments bigint, "
     "rank_by_subscribers bigint, rank_of_day bigint",
 )
+# pass_no says which ranking of its day stored a row, counting from 1.
 CHANNEL_RANKING = TableSpec(
     "channel_ranking",
-    f"{RANKING_STG.schema}, inserted_on date, updated_on date, writer string",
+    f"{RANKING_STG.schema}, inserted_on date, updated_on date, writer string, pass_no int",
     dated_by="ranking_date",
 )
 
@@ -63,6 +70,10 @@ def channel_totals(videos: DataFrame, run_day: date) -> DataFrame:
 
 def rank_totals(totals: DataFrame, log: DataFrame) -> DataFrame:
     """Join channel totals to the snapshots of their ranking_date and rank them within that date."""
+    overflowing = F.count_if(F.greatest(*TOTALS) == MAX_TOTAL)
+    totals, overflows = checkpoint_measured(totals, overflowing)
+    if overflows:
+        logger.warning("%d ranking rows have a total that is held at %d.", overflows, MAX_TOTAL)
     snapshots = log.select(
         "channel_id", F.col("snapshot_date").alias("ranking_date"), "subscriber_count"
     )
@@ -80,25 +91,29 @@ def rank_channels(videos: DataFrame, log: DataFrame, run_day: date) -> DataFrame
 
 
 def rank_stored(
-    warehouse: Warehouse, videos: Table, log: Table, run_day: date, marks: Marks | None = None
+    warehouse: Warehouse, videos: VideoTable, log: Table, run_day: date, marks: Marks | None = None
 ) -> None:
     """Rank one day from the recent periods of two tables, unless the ranking has the marks.
 
     The result replaces the ranking staging table. From there, the channels not yet ranked on that
-    day are appended to the ranking table; stored rows are never rewritten.
+    day are appended to the ranking table; stored rows are never rewritten. A day that is ranked
+    after later batches have been merged does not see those.
     """
     staging, table = warehouse.table(RANKING_STG), warehouse.table(CHANNEL_RANKING)
     if table.has(marks):
         return
-    recent = videos.read_from(first_day(run_day))
+    recent = videos.published_from(first_day(run_day), as_of=run_day)
     staging.replace(rank_channels(recent, log.read_from(run_day), run_day))
     new = absent_from(staging.read(), stored_ranking(warehouse, run_day), _RANKING_KEY)
-    table.append(_with_audit(new), marks)
+    passes = f"{run_day} passes"
+    pass_no = int(table.marks.get(passes, 0)) + 1
+    table.append(_with_audit(new, pass_no), {**(marks or {}), passes: str(pass_no)})
 
 
-def stored_ranking(warehouse: Warehouse, run_day: date) -> DataFrame:
-    """Return the stored ranking of one day."""
-    return warehouse.table(CHANNEL_RANKING).read([CHANNEL_RANKING.period_of(run_day)])
+def stored_ranking(warehouse: Warehouse, run_day: date | None = None) -> DataFrame:
+    """Return the stored ranking of one day or of all."""
+    periods = run_day and [CHANNEL_RANKING.period_of(run_day)]
+    return warehouse.table(CHANNEL_RANKING).read(periods).drop("pass_no")
 
 
 def daily_channel_ranking(
@@ -109,7 +124,7 @@ def daily_channel_ranking(
 ) -> DataFrame:
     """Rank the channels that published in the last seven days; store and return the ranking."""
     warehouse = Warehouse(spark, warehouse_dir)
-    videos, log = open_video_table(warehouse, data_dir), open_subscriber_log(warehouse, data_dir)
+    videos, log = VideoTable(warehouse, data_dir), open_subscriber_log(warehouse, data_dir)
     rank_stored(warehouse, videos, log, run_day)
     return stored_ranking(warehouse, run_day)
 
@@ -125,18 +140,17 @@ def ranking_same_day_rerun(
     Rows of the first pass stay as written. The second adds only channels that were not ranked.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    before = open_video_table(warehouse, data_dir), open_subscriber_log(warehouse, data_dir)
+    before = VideoTable(warehouse, data_dir), open_subscriber_log(warehouse, data_dir)
+    batch = read_given(spark, data_dir, "staged_videos", run_day)
     # The first pass reads the versions opened above, so the batches can be applied meanwhile.
     _, videos, log = together(
         spark,
         partial(rank_stored, warehouse, *before, run_day),
-        partial(merge_staged, warehouse, data_dir, run_day),
+        partial(merge_staged, warehouse, data_dir, batch),
         partial(append_staged, warehouse, data_dir, run_day),
     )
-    first = stored_ranking(warehouse, run_day)
     rank_stored(warehouse, videos, log, run_day)
-    second = absent_from(stored_ranking(warehouse, run_day), first, _RANKING_KEY)
-    return first.withColumn("pass_no", F.lit(1)).unionByName(second.withColumn("pass_no", F.lit(2)))
+    return warehouse.table(CHANNEL_RANKING).read([CHANNEL_RANKING.period_of(run_day)])
 
 
 def ranking_backfill(
@@ -152,9 +166,9 @@ def ranking_backfill(
     periods = [CHANNEL_RANKING.period_of(day) for day in days]
     table = warehouse.table(CHANNEL_RANKING)
     if days:
-        totals = _totals_by_day(open_video_table(warehouse, data_dir).read(), days)
-        table.replace(_with_audit(rank_totals(totals, log)), periods)
-    return table.read(periods).drop("inserted_on", "updated_on", "writer")
+        totals = _totals_by_day(VideoTable(warehouse, data_dir).stored.read(), days)
+        table.replace(_with_audit(rank_totals(totals, log), pass_no=1), periods)
+    return table.read(periods).drop("inserted_on", "updated_on", "writer", "pass_no")
 
 
 def _totals_by_day(videos: DataFrame, days: list[date]) -> DataFrame:
@@ -174,15 +188,17 @@ def _totals_by_day(videos: DataFrame, days: list[date]) -> DataFrame:
         .withColumn("ranking_date", F.explode(F.sequence("first", "last")))
         .where(F.col("ranking_date").isin(days))
         .groupBy("ranking_date", "channel_id", "channel_name")
-        .agg(*(F.sum(total).alias(total) for total in (*TOTALS, "total_videos")))
+        .agg(*(total(name).alias(name) for name in (*TOTALS, "total_videos")))
     )
 
 
 def _sums() -> list[Column]:
-    sums = [F.sum(count).alias(total) for total, count in TOTALS.items()]
+    sums = [total(count).alias(name) for name, count in TOTALS.items()]
     return [*sums, F.count("video_id").alias("total_videos")]
 
 
-def _with_audit(ranked: DataFrame) -> DataFrame:
+def _with_audit(ranked: DataFrame, pass_no: int) -> DataFrame:
     day = F.col("ranking_date")
-    return ranked.withColumns({"inserted_on": day, "updated_on": day, "writer": F.lit(WRITER)})
+    return ranked.withColumns(
+        {"inserted_on": day, "updated_on": day, "writer": F.lit(WRITER), "pass_no": F.lit(pass_no)}
+    )

@@ -1,4 +1,4 @@
-"""From one day's landed responses to the two staging tables."""
+"""From one day's landed responses to the two staging tables, and from there to their histories."""
 
 import uuid
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from viewledger.feeds.responses import (
     PAGE_KEY,
     STATISTICS,
     Feed,
+    read_attempts,
     read_parsed,
     usable,
 )
@@ -24,10 +25,11 @@ from viewledger.functions.dates import in_window
 from viewledger.functions.engagement import COUNTS, engagement_ratios
 from viewledger.functions.parsing import parse_instant
 from viewledger.operators.joins import absent_from, lookup, present_in
+from viewledger.plans.batches import Batches, Source, absorbed_batches, fingerprint
 from viewledger.session import together
-from viewledger.settings import DEFAULT_RUN_DAY
-from viewledger.sources.inputs import read_input
-from viewledger.sources.warehouse import Marks, TableSpec, Warehouse
+from viewledger.settings import DEFAULT_RUN_DAY, EPOCH
+from viewledger.sources.inputs import STAGED_TABLES, read_input
+from viewledger.sources.warehouse import Marks, Table, TableSpec, Warehouse
 
 VIDEOS_STG = TableSpec(
     "videos_stg",
@@ -41,6 +43,16 @@ SUBSCRIBERS_STG = TableSpec(
 )
 UNFETCHED_CHANNELS = TableSpec("unfetched_channels", "run_date date, channel_id string", "run_date")
 
+# The table that keeps every day's content of a staging table.
+HISTORIES = {
+    VIDEOS_STG: STAGED_TABLES["staged_videos"],
+    SUBSCRIBERS_STG: STAGED_TABLES["staged_subscribers"],
+}
+
+# The id of a kept row is made of its day, the task that wrote it and its number within that task.
+_TASK_BITS = 20
+_ROW_BITS = 27
+
 
 def assemble_videos(channels: DataFrame, listed: DataFrame, measured: DataFrame) -> DataFrame:
     """Give each recently published listed video its channel, its own numbers and its ratios.
@@ -88,10 +100,7 @@ class LandedDay:
         """Replace the day's list of tracked channels that have no usable channel response."""
         answered = usable(self._parsed[CHANNEL])
         unfetched = absent_from(self._tracked.toDF("channel_id"), answered, ["channel_id"])
-        self._warehouse.table(UNFETCHED_CHANNELS).replace(
-            unfetched.distinct().withColumn("run_date", F.lit(self._run_day)),
-            [UNFETCHED_CHANNELS.period_of(self._run_day)],
-        )
+        self._warehouse.table(UNFETCHED_CHANNELS).replace_day(unfetched.distinct(), self._run_day)
 
     def store_videos(self, marks: Marks) -> None:
         """Replace the video staging table."""
@@ -106,17 +115,77 @@ class LandedDay:
         self._warehouse.table(SUBSCRIBERS_STG).replace(snapshots, marks=marks)
 
 
-def stage_day(warehouse: Warehouse, data_dir: str, run_day: date, batch: str) -> None:
-    """Screen a day's feeds and replace both staging tables, unless they already hold ``batch``."""
-    marks = _holding(batch)
-    if all(warehouse.table(spec).has(marks) for spec in (VIDEOS_STG, SUBSCRIBERS_STG)):
-        return
-    day = LandedDay(warehouse, data_dir, run_day)
-    together(
-        warehouse.spark, partial(day.store_videos, marks), day.quarantine, day.report_unfetched
+class Landed:
+    """The fingerprints of what staging reads: the tracked list, and the responses of some days."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, first: date, last: date = date.max):
+        responses = read_attempts(spark, data_dir).where(F.col("run_date").between(first, last))
+        tracked = read_input(spark, data_dir, "tracked_channels")
+        inputs = responses.unionByName(tracked, allowMissingColumns=True)
+        by_day = inputs.groupBy("run_date").agg(fingerprint(*inputs.columns))
+        self._responses = dict(by_day.collect())
+        self._tracked = self._responses.pop(None, "0")
+
+    def batch(self, run_day: date) -> Batches:
+        """Identify what a day would stage now."""
+        return Batches(Source.LANDED, {run_day: f"{self._day(run_day)} {self._tracked}"})
+
+    def days_unknown_to(self, table: Table) -> list[date]:
+        """Return, oldest first, the days with other responses than the table has absorbed.
+
+        A change of the tracked list alone does not reopen past days.
+        """
+        absorbed = {digest.rpartition(" ")[0] for digest in absorbed_batches(table)}
+        return sorted(day for day in self._responses if self._day(day) not in absorbed)
+
+    def _day(self, run_day: date) -> str:
+        return f"{run_day} {self._responses.get(run_day, '0')}"
+
+
+def stage_day(warehouse: Warehouse, data_dir: str, batch: Batches) -> None:
+    """Screen a day's feeds, replace both staging tables and keep their rows in the histories.
+
+    A table that already holds the batch is left alone.
+    """
+    ((run_day, digest),) = batch.fingerprints.items()
+    spark, marks = warehouse.spark, _holding(digest)
+    if not all(warehouse.table(spec).has(marks) for spec in HISTORIES):
+        day = LandedDay(warehouse, data_dir, run_day)
+        together(spark, partial(day.store_videos, marks), day.quarantine, day.report_unfetched)
+        # Written last, so that its mark vouches for the reports above as well.
+        day.store_subscribers(marks)
+
+    def keep(staging: TableSpec) -> None:
+        rows = warehouse.table(staging).read()
+        task = ((run_day - EPOCH).days << _TASK_BITS) + F.spark_partition_id().cast("bigint")
+        row_id = F.shiftleft(task, _ROW_BITS) + F.monotonically_increasing_id() % (1 << _ROW_BITS)
+        history = warehouse.table(HISTORIES[staging])
+        history.replace_day(rows.withColumn("row_id", row_id), run_day, batch.marks)
+
+    together(spark, *(partial(keep, staging) for staging in HISTORIES))
+
+
+def keep_staged_batches(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, since: date = EPOCH
+) -> DataFrame:
+    """Stage every landed day that is new or has gained responses; return both kept histories.
+
+    Staging a day again replaces its batches and leaves the other days alone. With the warehouse
+    in the data folder, the reports and streams read the histories as staged_videos and
+    staged_subscribers. The daily job keeps its batches in the same way. Responses of runs before
+    ``since`` are not looked at.
+    """
+    warehouse, landed = Warehouse(spark, warehouse_dir), Landed(spark, data_dir, since)
+    unknown = (landed.days_unknown_to(warehouse.table(spec)) for spec in HISTORIES.values())
+    for run_day in sorted(set().union(*unknown)):
+        stage_day(warehouse, data_dir, landed.batch(run_day))
+    videos, subscribers = (
+        warehouse.table(spec).read().withColumn("batch_kind", F.lit(kind)).drop("row_id")
+        for kind, spec in zip(("videos", "subscribers"), HISTORIES.values())
     )
-    # Written last, so that its mark vouches for the reports above as well.
-    day.store_subscribers(marks)
+    both = videos.unionByName(subscribers, allowMissingColumns=True)
+    leading = ("batch_kind", "run_date", "channel_id", "channel_name")
+    return both.select(*leading, *(name for name in both.columns if name not in leading))
 
 
 def stage_videos(

@@ -3,7 +3,6 @@
 The first batch to report a channel's day wins, and a logged row never changes.
 """
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -12,11 +11,11 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.parsing import parse_day, parse_int
 from viewledger.operators.joins import absent_from, lookup
-from viewledger.plans.batches import pending_batches
+from viewledger.plans.batches import Batches, pending_batches
 from viewledger.session import together
 from viewledger.settings import WRITER
-from viewledger.sources.inputs import MAINTAINED_TABLES, read_input
-from viewledger.sources.warehouse import Marks, Table, TableSpec, Warehouse
+from viewledger.sources.inputs import MAINTAINED_TABLES, read_given
+from viewledger.sources.warehouse import Table, TableSpec, Warehouse
 
 SUBSCRIBER_LOG = MAINTAINED_TABLES["subscriber_log"]
 REJECTED_SNAPSHOTS = TableSpec(
@@ -31,7 +30,7 @@ SNAPSHOT_KEY = ("channel_id", "snapshot_date")
 
 def open_subscriber_log(warehouse: Warehouse, data_dir: str) -> Table:
     """Open the log, which starts as a copy of the input table subscriber_log."""
-    return warehouse.table(SUBSCRIBER_LOG, read_input(warehouse.spark, data_dir, "subscriber_log"))
+    return warehouse.table(SUBSCRIBER_LOG, read_given(warehouse.spark, data_dir, "subscriber_log"))
 
 
 def valid_snapshots(staged: DataFrame) -> DataFrame:
@@ -51,37 +50,34 @@ def rejected_snapshots(staged: DataFrame) -> DataFrame:
     return staged.withColumn("reason", _fault()).where(F.col("reason").isNotNull())
 
 
-def append_snapshots(
-    warehouse: Warehouse, log: Table, staged: DataFrame, run_days: Sequence[date], marks: Marks
-) -> None:
-    """Append the staged batches of ``run_days`` as if oldest first, unless the log has the marks.
+def append_snapshots(warehouse: Warehouse, log: Table, staged: DataFrame, batches: Batches) -> None:
+    """Append the rows of some batches as if oldest first, unless the log has absorbed them.
 
     Repeats within the winning batch are all appended. Only the months that the batches describe
     are read from the log, and invalid rows go to the quarantine.
     """
-    if log.has(marks):
+    if log.has(batches.marks):
         return
     snapshots = valid_snapshots(staged)
-    quarantined = [REJECTED_SNAPSHOTS.period_of(day) for day in run_days]
+    quarantine = warehouse.table(REJECTED_SNAPSHOTS)
     months, _ = together(
         warehouse.spark,
         partial(SUBSCRIBER_LOG.periods_of, snapshots),
-        partial(
-            warehouse.table(REJECTED_SNAPSHOTS).replace, rejected_snapshots(staged), quarantined
-        ),
+        partial(quarantine.replace, rejected_snapshots(staged), batches.periods),
     )
     first_batches = snapshots.groupBy(*SNAPSHOT_KEY).agg(F.min("run_date").alias("run_date"))
     winners = absent_from(first_batches, log.read(months), SNAPSHOT_KEY)
-    log.append(lookup(snapshots, winners, [*SNAPSHOT_KEY, "run_date"], "left_semi"), marks)
+    log.append(lookup(snapshots, winners, [*SNAPSHOT_KEY, "run_date"], "left_semi"), batches.marks)
 
 
 def append_staged(warehouse: Warehouse, data_dir: str, run_day: date | None) -> Table:
     """Append the pending staged batches, of one day or of all, to the log."""
     log = open_subscriber_log(warehouse, data_dir)
-    staged = read_input(warehouse.spark, data_dir, "staged_subscribers", run_day)
-    days, marks = pending_batches(log, staged)
-    if days:
-        append_snapshots(warehouse, log, staged.where(F.col("run_date").isin(days)), days, marks)
+    staged = read_given(warehouse.spark, data_dir, "staged_subscribers", run_day)
+    batches = pending_batches(log, staged)
+    if batches.days:
+        pending = staged.where(F.col("run_date").isin(batches.days))
+        append_snapshots(warehouse, log, pending, batches)
     return log
 
 

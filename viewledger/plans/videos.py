@@ -1,12 +1,8 @@
-"""Merge staged readings into the video table.
+"""Merge the supplied staged batches into the video table, by the rules in ``plans.merge``.
 
-A video is inserted by the first batch that holds it, however old it is. While its staged
-publication is at most seven days old, later batches refresh its counts; after that it is frozen.
-Name, title, type, publication and duration stay as first stored. A batch that is merged after
-later ones leaves alone the rows that those have refreshed.
+The batches that the daily job stages from landed responses are merged by that job itself.
 """
 
-from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -14,38 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import in_window
-from viewledger.functions.engagement import COUNTS, engagement_ratios, is_short
 from viewledger.functions.parsing import parse_instant
-from viewledger.operators.joins import lookup, present_in
-from viewledger.plans.batches import is_belated, pending_batches
-from viewledger.scratch import checkpoint
-from viewledger.session import together
-from viewledger.settings import DEFAULT_RUN_DAY, WRITER
-from viewledger.sources.inputs import MAINTAINED_TABLES, SCHEMAS, read_input
-from viewledger.sources.warehouse import Marks, Table, TableSpec, Warehouse
-
-# The stored table also has the short flag and the two ratios.
-VIDEO_STATS = replace(
-    MAINTAINED_TABLES["video_stats"],
-    schema="video_id string, channel_id string, channel_name string, title string, "
-    "published_at timestamp_ntz, video_type string, view_count bigint, like_count bigint, "
-    "comment_count bigint, duration_seconds bigint, is_short boolean, likes_per_view double, "
-    "comments_per_view double, updated_on date, inserted_on date, writer string",
-)
+from viewledger.operators.bloom import might_be_in
+from viewledger.operators.joins import lookup
+from viewledger.plans.batches import pending_batches
+from viewledger.plans.merge import VideoTable
+from viewledger.settings import DEFAULT_RUN_DAY
+from viewledger.sources.inputs import SCHEMAS, read_given, read_input
+from viewledger.sources.warehouse import TableSpec, Warehouse
+
 REJECTED_VIDEOS = TableSpec(
     "rejected_videos", f"{SCHEMAS['staged_videos']}, reason string", dated_by="run_date"
 )
 
-
-def with_derived(videos: DataFrame) -> DataFrame:
-    """Set is_short, likes_per_view and comments_per_view from a video's other columns."""
-    return videos.withColumns({"is_short": is_short(), **engagement_ratios()})
-
-
-def open_video_table(warehouse: Warehouse, data_dir: str) -> Table:
-    """Open the video table, which starts as a copy of the input table video_stats."""
-    initial = with_derived(read_input(warehouse.spark, data_dir, "video_stats"))
-    return warehouse.table(VIDEO_STATS, initial)
+# Publication times found for rejected rows, and the columns that name such a row.
+REPAIRS = TableSpec(
+    "repaired_publications",
+    "row_id bigint, run_date date, video_id string, published_at timestamp_ntz, "
+    "time_source string, views_before bigint",
+    dated_by="run_date",
+)
+ROW = ("row_id", "run_date", "video_id")
 
 
 def valid_readings(staged: DataFrame) -> DataFrame:
@@ -60,77 +45,17 @@ def rejected_readings(staged: DataFrame) -> DataFrame:
     return invalid.withColumn("reason", F.lit("bad_published_at"))
 
 
-def plan_merge(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    """Reduce any number of batches to what they change, in one row for each staged video.
-
-    Merging the batches one by one would rewrite the table once for each. But only two of them
-    matter to a video: its first (first_run), which inserts it if it is unknown, and the last in
-    which it is fresh, whose greatest reading (latest) gives its final counts. stored_in lists
-    the periods that hold the video; finding them reads two columns of the table.
-    """
-    fresh = in_window(F.col("published_at"), F.col("run_date"))
-    staged = readings.groupBy("video_id").agg(
-        F.min("run_date").alias("first_run"),
-        F.max(F.when(fresh, F.struct("run_date", *COUNTS))).alias("latest"),
-    )
-    homes = (
-        present_in(stored, readings, ["video_id"])
-        .groupBy("video_id")
-        .agg(F.collect_set(VIDEO_STATS.period()).alias("stored_in"))
-    )
-    return staged.join(homes, "video_id", "left")
-
-
-def apply_merge(table: Table, readings: DataFrame, plan: DataFrame, marks: Marks) -> None:
-    """Carry out a merge plan, rewriting only the periods that hold a refreshed video."""
-    refreshed_in = plan.where(F.col("latest").isNotNull()).select(F.explode("stored_in")).distinct()
-    periods = [period for (period,) in refreshed_in.collect()]
-
-    offered = readings.withColumns(
-        {"updated_on": F.col("run_date"), "inserted_on": F.col("run_date"), "writer": F.lit(WRITER)}
-    )
-    was_stored = F.col("run_date").isNull()
-    is_inserted = F.col("stored_in").isNull() & (F.col("run_date") == F.col("first_run"))
-    is_refreshed = F.col("latest").isNotNull() & (
-        was_stored | (F.col("latest.run_date") > F.col("first_run"))
-    )
-    if is_belated(table, marks):
-        is_refreshed &= F.col("latest.run_date") >= F.col("updated_on")
-    news = {count: F.col("latest")[count] for count in COUNTS}
-    news |= {"updated_on": F.col("latest.run_date"), "writer": F.lit(WRITER)}
-    updates = {name: F.when(is_refreshed, new).otherwise(F.col(name)) for name, new in news.items()}
-    merged = (
-        table.read(periods)
-        .unionByName(offered, allowMissingColumns=True)
-        .transform(lookup, plan, ["video_id"])
-        .where(was_stored | is_inserted)
-        .withColumns(updates)
-    )
-    table.replace(with_derived(merged), periods, marks)
-
-
-def merge_readings(table: Table, readings: DataFrame, marks: Marks) -> None:
-    """Merge valid readings of any number of run days into the table, unless it has the marks."""
-    if not table.has(marks):
-        apply_merge(table, readings, checkpoint(plan_merge(table.read(), readings)), marks)
-
-
-def merge_staged(warehouse: Warehouse, data_dir: str, run_day: date | None) -> Table:
-    """Merge the pending staged batches, of one day or of all, and quarantine their invalid rows."""
-    table = open_video_table(warehouse, data_dir)
-    staged = read_input(warehouse.spark, data_dir, "staged_videos", run_day)
-    days, marks = pending_batches(table, staged)
-    if days:
-        pending = staged.where(F.col("run_date").isin(days))
-        readings = valid_readings(pending)
-        periods = [REJECTED_VIDEOS.period_of(day) for day in days]
-        plan, _ = together(
-            warehouse.spark,
-            partial(checkpoint, plan_merge(table.read(), readings)),
-            partial(warehouse.table(REJECTED_VIDEOS).replace, rejected_readings(pending), periods),
-        )
-        apply_merge(table, readings, plan, marks)
-    return table
+def merge_staged(warehouse: Warehouse, data_dir: str, staged: DataFrame) -> VideoTable:
+    """Merge those of some whole batches that are new or changed, and quarantine invalid rows."""
+    videos, repairs = VideoTable(warehouse, data_dir), warehouse.table(REPAIRS)
+    if repairs.periods:
+        staged = _repaired(staged, repairs.read())
+    batches = pending_batches(videos.stored, staged)
+    if batches.days:
+        pending = staged.where(F.col("run_date").isin(batches.days))
+        quarantine = partial(warehouse.table(REJECTED_VIDEOS).replace, rejected_readings(pending))
+        videos.merge(valid_readings(pending), batches, partial(quarantine, batches.periods))
+    return videos
 
 
 def upsert_video_stats(
@@ -144,7 +69,8 @@ def upsert_video_stats(
     An unknown video is inserted with all its copies. A known one that is staged several times
     takes the greatest reading by views, likes and comments.
     """
-    return merge_staged(Warehouse(spark, warehouse_dir), data_dir, run_day).read()
+    batch = read_given(spark, data_dir, "staged_videos", run_day)
+    return merge_staged(Warehouse(spark, warehouse_dir), data_dir, batch).stored.read()
 
 
 def replay_video_batches(
@@ -153,9 +79,40 @@ def replay_video_batches(
     """Bring the video table up to date from the whole backlog of staged batches and return it.
 
     The result is that of merging the batches oldest first, at the cost of a single merge. Batches
-    that the table has already absorbed are skipped.
+    that the table has absorbed are skipped, unless they have since grown or been corrected.
     """
-    return merge_staged(Warehouse(spark, warehouse_dir), data_dir, run_day=None).read()
+    staged = read_given(spark, data_dir, "staged_videos")
+    return merge_staged(Warehouse(spark, warehouse_dir), data_dir, staged).stored.read()
+
+
+def merge_belated_batch(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    belated_day: date = date(2025, 3, 11),
+) -> DataFrame:
+    """Merge one day's batch after all the others, and show what that did to each video.
+
+    The table ends as if the batch had come on time. It is returned whole, with the effect
+    'inserted' if a video was unknown, 'revised' if any of its rows differs, and else 'unchanged'.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    others = read_given(spark, data_dir, "staged_videos").where(F.col("run_date") != belated_day)
+    belated = read_given(spark, data_dir, "staged_videos", belated_day)
+    before = merge_staged(warehouse, data_dir, others).stored.read()
+    after = merge_staged(warehouse, data_dir, belated).stored.read()
+
+    both = before.withColumn("is_new", F.lit(False)).union(after.withColumn("is_new", F.lit(True)))
+    old, new = F.col("old"), F.col("new")
+    effect = F.when(F.sum(old) == 0, "inserted").when(F.bool_or(old != new), "revised")
+    effects = (
+        both.where(might_be_in(belated, ["video_id"]))
+        .groupBy(*after.columns)
+        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+        .groupBy("video_id")
+        .agg(effect.alias("effect"))
+    )
+    return lookup(after, effects.dropna(), ["video_id"]).fillna({"effect": "unchanged"})
 
 
 def upsert_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,3 +146,12 @@ def upsert_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
             view_change.alias("view_change"),
         )
     )
+
+
+def _repaired(staged: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Write the stored repairs into the rows that still need them. Only those rows are joined."""
+    instant = F.concat(F.translate(F.col("published_at").cast("string"), " ", "T"), F.lit("Z"))
+    is_valid = parse_instant(F.col("published_at")).isNotNull()
+    mended = lookup(staged.where(~is_valid), repairs.select(*ROW, instant.alias("repair")), ROW)
+    mended = mended.withColumn("published_at", F.coalesce("repair", "published_at")).drop("repair")
+    return staged.where(is_valid).union(mended)

@@ -10,7 +10,7 @@ from viewledger.functions.dates import day_of, window_start
 from viewledger.functions.engagement import COUNTS, RATIOS
 from viewledger.operators.joins import lookup
 from viewledger.operators.picks import greatest_row
-from viewledger.plans.videos import VIDEO_STATS, open_video_table, with_derived
+from viewledger.plans.merge import VIDEO_STATS, VideoTable, with_derived
 from viewledger.settings import DEFAULT_RUN_DAY, WINDOW_DAYS
 from viewledger.sources.inputs import read_input
 from viewledger.sources.warehouse import Warehouse
@@ -42,7 +42,7 @@ def compact_video_stats(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     table, derived = warehouse.table(COMPACTED_VIDEOS), ("is_short", *RATIOS)
-    videos = open_video_table(warehouse, data_dir).read().drop(*derived)
+    videos = VideoTable(warehouse, data_dir).stored.read().drop(*derived)
     table.replace(with_derived(one_row_per_video(videos)))
     return table.read().drop(*derived)
 

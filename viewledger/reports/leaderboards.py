@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import day_of, days_back, first_day
-from viewledger.functions.engagement import COUNTS, RATIOS, sum_or_zero, totals_or_zero
+from viewledger.functions.engagement import COUNTS, RATIOS, sum_or_zero, total, totals_or_zero
 from viewledger.operators.ordering import with_ranks, with_running_total
 from viewledger.operators.pareto import pareto_tiers
 from viewledger.plans.ranking import RANKS, mean_of
@@ -76,7 +76,7 @@ def top_rank_streaks(spark: SparkSession, data_dir: str, one_in: int = 10) -> Da
         read_input(spark, data_dir, "video_stats")
         .where(F.col("published_at").isNotNull() & F.col("view_count").isNotNull())
         .groupBy(day_of("published_at").alias("day"), "channel_id")
-        .agg(F.sum("view_count").alias("views"))
+        .agg(total("view_count").alias("views"))
     )
     ranked = with_ranks(totals, {"rank": "views"}, by=["day"], size="channels")
     # Within a streak the day and the count of leading days grow in step, so their difference
@@ -112,13 +112,13 @@ def channel_engagement_leaderboard(spark: SparkSession, data_dir: str) -> DataFr
 
     The ratios are of sums, so a video with a handful of views cannot lift its channel.
     """
-    ratios = ((F.sum(count) / F.sum("view_count")).alias(name) for name, count in RATIOS.items())
+    ratios = ((total(count) / total("view_count")).alias(name) for name, count in RATIOS.items())
     channels = (
         read_input(spark, data_dir, "video_stats")
         .where(F.col("view_count") > 0)
         .where((F.col("like_count") >= 0) & (F.col("comment_count") >= 0))
         .groupBy("channel_id")
-        .agg(F.count("*").alias("videos"), F.sum("view_count").alias("total_views"), *ratios)
+        .agg(F.count("*").alias("videos"), total("view_count").alias("total_views"), *ratios)
     )
     return with_ranks(channels, {f"rank_by_{name}": name for name in RATIOS})
 
@@ -132,7 +132,7 @@ def channel_share_of_views(spark: SparkSession, data_dir: str) -> DataFrame:
         read_input(spark, data_dir, "video_stats")
         .where(F.col("published_at").isNotNull() & (F.col("view_count") > 0))
         .groupBy(F.trunc(day_of("published_at"), "month").alias("month_start"), "channel_id")
-        .agg(F.sum("view_count").alias("total_views"))
+        .agg(total("view_count").alias("total_views"))
     )
     running = with_running_total(
         totals, "total_views", "total_views", ["month_start"], descending=True

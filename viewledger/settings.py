@@ -20,3 +20,6 @@ WRITER = "daily_etl"
 # The day that a job works on when its caller names none. No job reads the wall clock for its
 # day, so a run can be repeated later with the same result.
 DEFAULT_RUN_DAY = date(2025, 3, 1)
+
+# A day before every run, for jobs that look back as far as their caller allows.
+EPOCH = date(1970, 1, 1)

@@ -3,17 +3,19 @@
 Schemas are declared, so nothing is inferred and an empty folder is an empty table. Timestamps
 have no zone and mean UTC.
 
-The daily job never changes these files; it keeps its own video_stats and subscriber_log in its
-warehouse. If that warehouse is the data folder itself, every job reads those current tables.
+The daily job never changes these files. In its warehouse it keeps its own video_stats and
+subscriber_log, and the batches that it stages. If that warehouse is the data folder itself, every
+job reads those current tables, and the kept batches after any given ones.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewledger.sources.files import Location
-from viewledger.sources.warehouse import BY_MONTH, Table, TableSpec, Warehouse
+from viewledger.sources.warehouse import BY_DAY, BY_MONTH, Table, TableSpec, Warehouse, no_rows
 
 _CALL = "response_id bigint, run_date date, channel_id string"
 _ANSWER = "fetched_at timestamp_ntz, attempt int, http_status int, body string"
@@ -43,12 +45,19 @@ SCHEMAS = {
     ),
 }
 
-STAGED_TABLES = ("staged_videos", "staged_subscribers")
+# The input tables that the daily job continues with the batches that it stages.
+STAGED_TABLES = {
+    table: TableSpec(table, SCHEMAS[table], "run_date")
+    for table in ("staged_videos", "staged_subscribers")
+}
 
-# The input tables that the daily job takes over.
+# The input tables that the daily job takes over. Videos are refreshed, and so are split finely.
 MAINTAINED_TABLES = {
-    table: TableSpec(table, SCHEMAS[table], dated_by, BY_MONTH)
-    for table, dated_by in (("video_stats", "published_at"), ("subscriber_log", "snapshot_date"))
+    table: TableSpec(table, SCHEMAS[table], dated_by, grain)
+    for table, dated_by, grain in (
+        ("video_stats", "published_at", BY_DAY),
+        ("subscriber_log", "snapshot_date", BY_MONTH),
+    )
 }
 
 
@@ -60,11 +69,26 @@ def input_path(data_dir: str, table: str) -> str:
 def read_input(
     spark: SparkSession, data_dir: str, table: str, run_day: date | None = None
 ) -> DataFrame:
-    """Read an input table, or only the rows of one run if ``run_day`` is given."""
+    """Read a table as it now stands, or only the rows of one run if ``run_day`` is given."""
     if table in MAINTAINED_TABLES:
         return _maintained(spark, data_dir, table).read()
-    rows = _files(spark, data_dir, table)
-    return rows if run_day is None else rows.where(F.col("run_date") == run_day)
+    if table in STAGED_TABLES:
+        kept = Warehouse(spark, data_dir).table(STAGED_TABLES[table])
+        given = read_given(spark, data_dir, table, run_day)
+        periods = run_day and [kept.spec.period_of(run_day)]
+        return given.union(kept.read(periods)) if kept.periods else given
+    return _of_run(_files(spark, data_dir, table), run_day)
+
+
+def read_given(
+    spark: SparkSession, data_dir: str, table: str, run_day: date | None = None
+) -> DataFrame:
+    """Read only the supplied files of a history. A team that has none need not supply any."""
+    if Location(spark, input_path(data_dir, table)).exists():
+        return _of_run(_files(spark, data_dir, table), run_day)
+    if not Location(spark, data_dir).exists():
+        raise FileNotFoundError(data_dir)
+    return no_rows(spark, SCHEMAS[table])
 
 
 def read_since(spark: SparkSession, data_dir: str, table: str, day: date) -> DataFrame:
@@ -73,24 +97,39 @@ def read_since(spark: SparkSession, data_dir: str, table: str, day: date) -> Dat
 
 
 def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
-    """Read an input table as a stream of the files that land in it."""
-    path = input_path(data_dir, table)
-    if Location(spark, path).is_file():
-        # A file stream takes a folder or a pattern; this pattern matches just the one file.
-        path = input_path(data_dir, f"{{{table}}}")
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    """Read an input table as a stream of the files that land in it.
+
+    A staged table also streams the batches that the daily job keeps. If late responses make that
+    job stage a day again, the day's rows arrive again.
+    """
+
+    def files(path: str) -> DataFrame:
+        reader = spark.readStream.schema(SCHEMAS[table])
+        return _in_order(reader.option("maxFilesPerTrigger", files_per_batch).parquet(path), table)
+
+    given = Location(spark, input_path(data_dir, table))
+    # A file stream takes a folder or a pattern. This pattern matches a single file, or nothing.
+    by_pattern = given.is_file() or table in STAGED_TABLES and not given.exists()
+    rows = files(input_path(data_dir, f"{{{table}}}") if by_pattern else given.path)
+    if table in STAGED_TABLES:
+        kept = Warehouse(spark, data_dir).table(STAGED_TABLES[table])
+        return rows.union(files(kept.written_folders))
+    return rows
 
 
 def _files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(input_path(data_dir, table))
+    return _in_order(spark.read.schema(SCHEMAS[table]).parquet(input_path(data_dir, table)), table)
+
+
+def _in_order(rows: DataFrame, table: str) -> DataFrame:
+    """Put back in its place a column by which the files are partitioned."""
+    return rows.select(*StructType.fromDDL(SCHEMAS[table]).names)
+
+
+def _of_run(rows: DataFrame, run_day: date | None) -> DataFrame:
+    return rows if run_day is None else rows.where(F.col("run_date") == run_day)
 
 
 def _maintained(spark: SparkSession, data_dir: str, table: str) -> Table:
-    """Open a maintained table. A team without any history need not supply its files."""
-    warehouse = Warehouse(spark, data_dir)
-    if not warehouse.folder.exists():
-        raise FileNotFoundError(data_dir)
-    has_history = Location(spark, input_path(data_dir, table)).exists()
-    initial = _files(spark, data_dir, table) if has_history else None
-    return warehouse.table(MAINTAINED_TABLES[table], initial)
+    initial = read_given(spark, data_dir, table)
+    return Warehouse(spark, data_dir).table(MAINTAINED_TABLES[table], initial)

@@ -4,7 +4,7 @@ Spark cannot update Parquet in place, and overwriting a folder destroys the old
 new ones exist. So every write goes to a new folder, and then a small numbered file names the
 folders that now make up the table::
 
-    <table>/data/<write id>/period=2025-03/part-....parquet
+    <table>/data/<write id>/period=2025-03-01/part-....parquet
     <table>/versions/0000000002.json
 
 A write that stops halfway leaves only a folder that no version names. Tables are split by day or
@@ -48,6 +48,11 @@ class TableSpec:
     dated_by: str | None = None
     grain: int = BY_DAY
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the columns."""
+        return StructType.fromDDL(self.schema).names
+
     def period(self) -> Column:
         """Return the period of each row. Rows without a date share one that sorts first."""
         day = F.col(self.dated_by).cast("date").cast("string")
@@ -87,9 +92,14 @@ class Table:
 
     @property
     def periods(self) -> set[str]:
-        """The periods that have been written and hold rows."""
+        """The periods that have been written."""
         return {_period(name) for name in self._state["folders"]}
 
+    @property
+    def written_folders(self) -> str:
+        """A pattern for the period folders of all writes, past and future, for following them."""
+        return f"{self._folder.path}/data/*/{_PERIOD}=*"
+
     def has(self, marks: Marks | None) -> bool:
         """Tell whether a write with these marks has already taken effect."""
         return bool(marks) and marks.items() <= self.marks.items()
@@ -125,13 +135,21 @@ class Table:
             kept = [name for name in self._state["folders"] if _period(name) not in periods]
             if self._initial is not None:
                 rows = rows.unionByName(self.read().where(~self.spec.period().isin(*periods)))
-        state = {
-            "version": self._state["version"] + 1,
-            "folders": kept + self._write(rows),
-            "marks": {**self.marks, **(marks or {})},
-        }
-        self._versions.publish_text(f"{state['version']:010d}.json", json.dumps(state, indent=1))
-        self._state, self._initial = state, None
+        self._publish(kept + self._write(rows), marks)
+
+    def replace_day(self, rows: DataFrame, day: date, marks: Marks | None = None) -> None:
+        """Like ``replace`` for one period of a table that is split by day and began empty.
+
+        All rows get that day, so they are written as they lie, without a shuffle.
+        """
+        if self.has(marks):
+            return
+        period = self.spec.period_of(day)
+        folder = f"{_new_write()}/{_PERIOD}={period}"
+        dated = rows.withColumn(self.spec.dated_by, F.lit(day)).to(self._schema)
+        dated.write.parquet(f"{self._folder.path}/{folder}")
+        kept = [name for name in self._state["folders"] if _period(name) != period]
+        self._publish([*kept, folder], marks)
 
     def unused_folders(self) -> list[str]:
         """List the data folders that were replaced or left behind by a write that stopped."""
@@ -140,10 +158,16 @@ class Table:
         unused = written.difference(self._state["folders"])
         return [f"{self._folder.path}/{name}" for name in sorted(unused)]
 
+    def _publish(self, folders: list[str], marks: Marks | None) -> None:
+        version = self._state["version"] + 1
+        state = {"version": version, "folders": folders, "marks": {**self.marks, **(marks or {})}}
+        self._versions.publish_text(f"{version:010d}.json", json.dumps(state, indent=1))
+        self._state, self._initial = state, None
+
     def _scan(self, folders: list[str]) -> DataFrame:
         spark = self._folder.spark
         if not folders:
-            return spark.createDataFrame([], self._schema).limit(0)
+            return no_rows(spark, self.spec.schema)
         paths = (f"{self._folder.path}/{name}" for name in folders)
         return spark.read.schema(self._schema).parquet(*paths)
 
@@ -151,7 +175,7 @@ class Table:
         writer = rows.write
         if self.spec.dated_by:
             writer = split_by(rows.withColumn(_PERIOD, self.spec.period()), _PERIOD)
-        write = f"data/{uuid.uuid4().hex}"
+        write = _new_write()
         writer.parquet(f"{self._folder.path}/{write}")
         return self._folders_of(write)
 
@@ -173,5 +197,15 @@ class Warehouse:
         return Table(self.folder / spec.name, spec, initial)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """Return an empty DataFrame that the optimiser knows to be empty."""
+    row = F.lit(None).cast(StructType.fromDDL(schema)).alias("row")
+    return spark.range(1).select(row).select("row.*").limit(0)
+
+
+def _new_write() -> str:
+    return f"data/{uuid.uuid4().hex}"
+
+
 def _period(folder: str) -> str:
     return folder.partition(f"{_PERIOD}=")[2]

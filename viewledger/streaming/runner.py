@@ -4,7 +4,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from viewledger.operators.bloom import might_be_in
 from viewledger.operators.joins import lookup
 from viewledger.scratch import checkpoint
 from viewledger.sources.inputs import stream_input
@@ -71,16 +73,19 @@ def fold_into(
 
     ``combine`` reduces rows with the table's columns to one for each key. It must not depend on
     their order or grouping, and must take a result's date from one of the rows. If that date is
-    not part of the key, the key columns of the table are scanned to find where the keys live.
+    not part of the key, the key columns of the table are scanned to find where the keys live. A
+    Bloom filter of the arrived keys keeps the other stored rows out of the join and of ``combine``.
     """
-    arrived = checkpoint(combine(rows))
-    dated_by = table.spec.dated_by
+    arrived, dated_by = checkpoint(combine(rows)), table.spec.dated_by
     dates = arrived.select(dated_by)
+    suspect = might_be_in(arrived, keys) if table.periods else F.lit(False)
     if dated_by not in keys:
-        stored = lookup(table.read(), arrived.select(*keys), keys, "left_semi")
-        dates = dates.union(stored.select(dated_by))
+        homes = lookup(table.read().where(suspect), arrived.select(*keys), keys, "left_semi")
+        dates = dates.union(homes.select(dated_by))
     periods = table.spec.periods_of(dates)
     if not table.periods.isdisjoint(periods):
-        arrived = combine(table.read(periods).unionByName(arrived))
+        stored = table.read(periods)
+        combined = combine(stored.where(suspect).unionByName(arrived))
+        arrived = stored.where(~suspect).unionByName(combined)
     table.replace(arrived, periods, marks)
     return periods
