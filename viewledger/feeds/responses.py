@@ -6,6 +6,7 @@ absent key means something else than JSON null are declared as maps, because a s
 the two apart.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -44,6 +45,10 @@ _BARE_NUMBER = (
     r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
 )
 
+# A key that no body can know, and the escapes by which a JSON string can hold a quote.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_ESCAPED_QUOTE = r'\\(?:\\|"|u0022)'
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -158,12 +163,12 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     body = F.col("body")
     quoted = F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
     text = F.when(~is_failure(), F.when(body.rlike(_MAY_BE_REWRITTEN), quoted).otherwise(body))
-    whole = _read_object(text, f"struct<items: array<{feed.item_schema}>>")
-    split = F.when(F.col("_whole").isNull(), _read_object(text, "struct<items: array<string>>"))
+    whole = _read_object(text, f"items: array<{feed.item_schema}>")
+    split = F.when(F.col("_whole").isNull(), _item_texts(text))
     parsed = (
         responses.transform(_computed_once, "_whole", whole)
         .transform(_computed_once, "_split", split)
-        .transform(_computed_once, "items", _kept_fields(feed, "_whole.items", "_split.items"))
+        .transform(_computed_once, "items", _kept_fields(feed, "_whole.items", "_split"))
         .drop("_whole", "_split")
     )
 
@@ -171,7 +176,7 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     fault = (
         F.when(is_failure(), "http_error")
         .when(body.isNull() | (body == ""), "empty_body")
-        .when(without_items & _read_object(body, "map<string, string>").isNull(), "malformed")
+        .when(without_items & _read_object(body).isNull(), "malformed")
         .when(without_items, "no_items")
     )
     if feed is CHANNEL:
@@ -190,21 +195,37 @@ def explode_items(responses: DataFrame) -> DataFrame:
     return responses.select("*", F.inline("items")).drop("items")
 
 
-def _read_object(text: Column, schema: str) -> Column:
-    """Parse text that is exactly one JSON object and fits the schema; anything else gives null.
+def _read_object(text: Column, *fields: str) -> Column:
+    """Parse text that is exactly one JSON object and fits the fields; anything else gives null.
 
-    The text is put in a frame, which exposes trailing junk that Spark's parser would ignore.
+    Spark's parser ignores whatever follows an object. So the text is put in an array, before a
+    seal that it cannot forge, and counts only if the seal comes out as the second of two elements.
     """
-    framed = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
-    frame_schema = f"objects array<{schema}>, closed boolean, unreadable string"
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    element = ", ".join([*fields, f"{_SEAL}: boolean"])
+    frame_schema = f"{_SEAL} array<struct<{element}>>, unreadable string"
 
     def content(frame: Column) -> Column:
-        intact = frame["unreadable"].isNull() & frame["closed"] & (F.size(frame["objects"]) == 1)
-        return F.when(intact, F.get(frame["objects"], 0))
+        objects = frame[_SEAL]
+        intact = frame["unreadable"].isNull() & (F.size(objects) == 2) & F.get(objects, 1)[_SEAL]
+        return F.when(intact, F.get(objects, 0))
 
     return F.get(F.transform(F.array(F.from_json(framed, frame_schema, _STRICT_JSON)), content), 0)
 
 
+def _item_texts(text: Column) -> Column:
+    """Return the text of each item that is an object with keys, and null for any other item.
+
+    Read as text, an object looks like a string that holds one. But such a string loses all its
+    quotes when the body is read again without the escaped ones.
+    """
+    items, defused = (
+        _read_object(body, "items: array<string>")["items"]
+        for body in (text, F.regexp_replace(text, _ESCAPED_QUOTE, "_"))
+    )
+    return F.zip_with(items, defused, lambda item, bare: F.when(bare.rlike(r'\A\{\s*"'), item))
+
+
 def _kept_fields(feed: Feed, typed: str, texts: str) -> Column:
     """Reduce the items, given either already typed or as texts, to the feed's fields."""
 
