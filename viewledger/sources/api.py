@@ -4,8 +4,9 @@ Fetching has two waves. The first asks for each channel and follows its listing
 Spark then turns the pages into statistics calls and deals them out afresh, so the many pages of a
 large channel are measured by all connections and not by the one that listed them.
 
-Bodies are landed as received; judging them is left to the daily job. A task that is retried calls
-the API again, but only the rows of its last attempt are kept.
+Each wave is landed as soon as it ends, with its bodies as received. A call is tried again if the
+daily job would reject its answer. A task that is retried calls the API again, but only the rows of
+its last attempt are kept.
 """
 
 import http.client
@@ -18,7 +19,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
-from functools import partial
+from functools import partial, reduce
 from itertools import batched, count
 from typing import NamedTuple
 
@@ -29,6 +30,7 @@ from pyspark.sql.types import StructType
 
 from viewledger.feeds.pages import id_lists
 from viewledger.feeds.responses import (
+    CHANNEL,
     FEEDS,
     HTTP_OK,
     LISTING,
@@ -78,12 +80,20 @@ class Attempt(NamedTuple):
     body: str | None
 
     def document(self) -> dict | None:
-        """Return the answer if it is a complete JSON object with items, and otherwise None."""
+        """Return the answer if ``parse_responses`` would find no fault in it, and else None."""
         try:
-            document = json.loads(self.body or "") if self.http_status == HTTP_OK else None
-        except json.JSONDecodeError:
+            # JSON has no NaN or Infinity, and int refuses both.
+            document = json.loads(self.body or "", parse_constant=int)
+        except (ValueError, RecursionError):
             return None
-        return document if isinstance(document, dict) and "items" in document else None
+        items = document.get("items") if isinstance(document, dict) else None
+        if self.http_status != HTTP_OK or not isinstance(items, list):
+            return None
+        if self.feed == CHANNEL.name:
+            channel = items[0] if items and isinstance(items[0], dict) else {}
+            if any(channel.get(key) is None for key in ("id", "snippet", "statistics")):
+                return None
+        return document
 
 
 @dataclass(frozen=True)
@@ -150,8 +160,8 @@ class Connection:
 
 def fetch_responses(
     channels: DataFrame, run_day: date, transport: Transport, limits: RateLimits, first_id: int = 1
-) -> DataFrame:
-    """Fetch all three feeds for each distinct channel_id; return one row for each attempt."""
+) -> Iterator[DataFrame]:
+    """Fetch all three feeds for each distinct channel_id; yield each wave's attempts in turn."""
 
     def wave(requests: DataFrame, perform: Callable[..., Iterator[Attempt]]) -> DataFrame:
         work = partial(_work_off, perform, Connection(transport, limits))
@@ -164,17 +174,24 @@ def fetch_responses(
 
     since = f"{first_day(run_day)}T00:00:00Z"
     listed = wave(channels.select("channel_id").distinct(), partial(_describe_and_list, since))
+    yield listed
     pages = id_lists(parse_responses(listed.where(F.col("feed") == LISTING.name), LISTING))
-    return listed.union(wave(pages.select("channel_id", "page", "video_ids"), _measure))
+    yield wave(pages.select("channel_id", "page", "video_ids"), _measure)
 
 
 def land_responses(attempts: DataFrame, data_dir: str) -> None:
-    """Append fetched attempts to the three response tables of a data folder."""
+    """Append fetched attempts to the three response tables of a data folder.
+
+    Each run day gets a folder, so that a run opens only its own files. A table that was begun
+    without such folders goes on without them, because Spark cannot read a mixture.
+    """
 
     def land(feed: Feed) -> None:
         schema = StructType.fromDDL(SCHEMAS[feed.table])
         rows = attempts.where(F.col("feed") == feed.name).to(schema)
-        rows.write.mode("append").parquet(input_path(data_dir, feed.table))
+        table = Location(attempts.sparkSession, input_path(data_dir, feed.table))
+        by_day = all(name.startswith("run_date=") for name in table.names())
+        rows.write.parquet(table.path, "append", partitionBy="run_date" if by_day else None)
 
     together(attempts.sparkSession, *(partial(land, feed) for feed in FEEDS))
 
@@ -195,9 +212,11 @@ def fetch_tracked_channels(
     landing_dir = landing_dir or data_dir
     tracked = read_input(spark, data_dir, "tracked_channels")
     first_id = 1 + max(_last_response_id(spark, landing_dir, feed) for feed in FEEDS)
-    attempts = fetch_responses(tracked, run_day, transport, limits, first_id)
-    land_responses(attempts, landing_dir)
-    return attempts.drop("body")
+    waves = []
+    for attempts in fetch_responses(tracked, run_day, transport, limits, first_id):
+        land_responses(attempts, landing_dir)
+        waves.append(attempts.drop("body"))
+    return reduce(DataFrame.union, waves)
 
 
 def fetch_over_http(
