@@ -42,12 +42,13 @@ def test_only_a_finished_export_replaces_the_earlier(spark, tiny_dir, messy_dir,
     export_dir = str(tmp_path)
     export_staging_csv(spark, messy_dir, export_dir)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Location, "publish_text", stop)
+        patch.setattr(Location, "move_to", stop)
         export_staging_csv(spark, tiny_dir, export_dir)
     current = read_export(spark, export_dir, "staged_videos")
     assert_same_records(current, input_rows(messy_dir, "staged_videos"))
     current = export_staging_csv(spark, tiny_dir, export_dir)
     assert_same_records(current, input_rows(tiny_dir, "staged_videos"))
+    assert [marker.parent.name for marker in tmp_path.glob("*/CURRENT")] == ["000003"]
 
 
 def test_every_landed_line_is_loaded_or_quarantined(spark, tmp_path):
@@ -100,11 +101,21 @@ def test_a_load_that_inserted_a_share_twice_is_started_over(spark, monkeypatch):
 
     def write_first_load_twice(writer, url, table, mode, properties):
         write(writer, url, table, mode, properties)
-        if not loads:
-            write(writer, url, table, "append", properties)
-        loads.append(table)
+        if mode == "overwrite":
+            if not loads:
+                write(writer, url, table, "append", properties)
+            loads.append(table)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_first_load_twice)
     database = Database.of_session(spark)
     database.replace("numbers", spark.range(10))
     assert len(loads) == 2 and spark.read.jdbc(database.url, "numbers").count() == 10
+
+
+def test_a_failed_load_leaves_the_live_table_as_it_was(spark):
+    database = Database.of_session(spark, schema="reporting")
+    database.replace("numbers", spark.range(3))
+    failing = spark.range(10).selectExpr("if(id = 7, raise_error('broken row'), id) as id")
+    with pytest.raises(Exception, match="broken row"):
+        database.replace("numbers", failing)
+    assert spark.read.jdbc(database.url, "reporting.numbers").count() == 3

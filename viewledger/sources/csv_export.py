@@ -4,10 +4,10 @@ Files are UTF-8 with a header, quoted as in RFC 4180. Null is an empty field and
 is "", so no word has to be reserved for null. Each export is a numbered folder::
 
     <export folder>/000002/staged_videos/run_date=2025-03-01/part-....csv
-    <export folder>/000002/COMPLETE
+    <export folder>/000002/CURRENT
 
-The highest number with a COMPLETE file is the current export. A new one thus replaces the earlier
-for both tables at once, and one that stops halfway replaces nothing.
+There is a single CURRENT file, which a finished export takes over from the one before. It thus
+replaces the earlier for both tables at once, and one that stops halfway replaces nothing.
 """
 
 import uuid
@@ -21,7 +21,7 @@ from viewledger.session import together
 from viewledger.sources.files import Location, split_by
 from viewledger.sources.inputs import SCHEMAS, STAGED_TABLES, read_input
 
-_COMPLETE = "COMPLETE"
+_CURRENT = "CURRENT"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -45,14 +45,17 @@ def write_export(spark: SparkSession, data_dir: str, export_dir: str) -> None:
         writer.options(**_DIALECT).csv(f"{export.path}/{table}")
 
     together(spark, *(partial(write, table) for table in STAGED_TABLES))
-    export.publish_text(_COMPLETE, "")
+    if marker := exports.last_match(f"[0-9]*/{_CURRENT}"):
+        marker.move_to(export / _CURRENT)
+    else:
+        export.publish_text(_CURRENT, "")
 
 
 def read_export(spark: SparkSession, export_dir: str, table: str) -> DataFrame:
     """Read one table of the current export with its declared schema."""
     exports = Location(spark, export_dir)
     newest_first = (exports / name for name in reversed(exports.names()))
-    export = next((folder for folder in newest_first if (folder / _COMPLETE).exists()), None)
+    export = next((folder for folder in newest_first if (folder / _CURRENT).exists()), None)
     if export is None:
         raise FileNotFoundError(f"{export_dir} holds no complete export")
     schema = StructType.fromDDL(SCHEMAS[table])

@@ -61,13 +61,17 @@ class Location:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a small file appear in this folder all at once. It must not exist yet."""
-        draft, target = self / f"_{uuid.uuid4().hex}", self / name
+        draft = self / f"_{uuid.uuid4().hex}"
         stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if target.exists() or not self._system.rename(draft._path, target._path):
+        draft.move_to(self / name)
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file another path, which must be free."""
+        if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"{target.path} was written by someone else in the meantime")
 
     def create_temporary_folder(self) -> None:

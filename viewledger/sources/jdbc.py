@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
@@ -34,40 +35,61 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
+    def of_session(cls, spark: SparkSession, schema: str | None = None) -> "Database":
         """Return the database named by ``spark.viewledger.jdbc.url``.
 
         Without the setting, a session that runs in a single process gets an in-memory Derby
         database for trying the job out. Separate executors could not see that one.
         """
         if url := spark.conf.get(URL_SETTING, None):
-            return cls(url)
+            return cls(url, schema)
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
         logger.warning("%s is not set: loading into a trial database in memory.", URL_SETTING)
-        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", schema)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a table with ``rows``, over a bounded number of parallel connections.
 
-        Each task commits its own share. One that is retried after its commit, as when its executor
-        is lost, inserts that share twice, so the load is counted and started over if it is off.
+        The rows go to a side table first and then into the live one in a single transaction, so
+        readers never see half a load and a failed one changes nothing. Each task commits its own
+        share. One that is retried after its commit, as when its executor is lost, inserts that
+        share twice, so the side table is counted and loaded again if it is off.
         """
-        expected = rows.count()
+        spark, expected, side = rows.sparkSession, rows.count(), f"{table}_{uuid.uuid4().hex[:8]}"
+        live, loaded = self._qualified(table), self._qualified(side)
         writer = rows.repartition(self.connections).write.option("batchsize", _ROWS_PER_INSERT)
-        for _ in range(_LOAD_ATTEMPTS):
-            writer.jdbc(self.url, self._qualified(table), "overwrite", dict(self.properties))
-            if self.row_count(rows.sparkSession, table).first()[0] == expected:
-                return
-        raise RuntimeError(
-            f"{table} does not hold its {expected} rows after {_LOAD_ATTEMPTS} loads"
-        )
+        for name, mode in ((live, "append"), (loaded, "error")):
+            rows.limit(0).write.jdbc(self.url, name, mode, dict(self.properties))
+        try:
+            for _ in range(_LOAD_ATTEMPTS):
+                writer.jdbc(self.url, loaded, "overwrite", dict(self.properties))
+                if self.row_count(spark, side).first()[0] == expected:
+                    copy = f"INSERT INTO {live} SELECT * FROM {loaded}"
+                    return self._transact(spark, f"DELETE FROM {live}", copy)
+            raise RuntimeError(f"{table} did not get its {expected} rows in {_LOAD_ATTEMPTS} loads")
+        finally:
+            self._transact(spark, f"DROP TABLE {loaded}")
 
     def row_count(self, spark: SparkSession, table: str) -> DataFrame:
         """Have the database count a table's rows; the result is one row with one column."""
         query = f"(SELECT COUNT(*) AS row_total FROM {self._qualified(table)}) counted"
         return spark.read.jdbc(self.url, query, properties=dict(self.properties))
 
+    def _transact(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements so that all of them take effect or none."""
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.properties))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        with closing(connection):
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def _qualified(self, table: str) -> str:
         return f"{self.schema}.{table}" if self.schema else table
 
@@ -77,12 +99,14 @@ def load_external_warehouse(
     data_dir: str,
     run_day: date = DEFAULT_RUN_DAY,
     database: Database | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """Replace videos_stg and subscribers_stg in the database with one day's staged batches.
 
+    Without a ``database`` they go to the session's, into ``schema`` or its default one.
     Returns for each table the rows that were staged and the rows that the database now holds.
     """
-    database = database or Database.of_session(spark)
+    database = database or Database.of_session(spark, schema)
 
     def load(source: str, target: str) -> DataFrame:
         batch = read_input(spark, data_dir, source, run_day)
