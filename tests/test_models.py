@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.hand_made import assert_rows, reading, snapshot, video
 from tests.support import assert_same_rows, duck, input_rows, write_inputs
 from viewledger.crosscheck import statement
 from viewledger.models.anomalies import inflated_channels, suspicious_engagement
@@ -205,7 +206,7 @@ def test_forecasts_cannot_see_what_they_predict(spark, tiny_dir, tmp_path):
 def test_bought_views_are_flagged_and_viral_ones_are_not(spark, tmp_path):
     day = date(2025, 3, 1)
 
-    def reading(video_id, views, likes):
+    def counted(video_id, views, likes):
         return {"channel_id": "c", "video_id": video_id, "view_count": views, "like_count": likes}
 
     histories = {
@@ -215,12 +216,12 @@ def test_bought_views_are_flagged_and_viral_ones_are_not(spark, tmp_path):
         "tiny": [(20, 1), (500, 1)],
     }
     staged = [
-        reading(video_id, *counts) | {"run_date": day + timedelta(days=age)}
+        counted(video_id, *counts) | {"run_date": day + timedelta(days=age)}
         for video_id, history in histories.items()
         for age, counts in enumerate(history)
     ]
-    stored = [reading(f"usual {n}", 2_000 + n, 100) for n in range(30)]
-    stored.append(reading("bought earlier", 90_000, 100))
+    stored = [counted(f"usual {n}", 2_000 + n, 100) for n in range(30)]
+    stored.append(counted("bought earlier", 90_000, 100))
     stored = [row | {"updated_on": day, "published_at": datetime(2025, 2, 1)} for row in stored]
     data_dir = write_inputs(tmp_path, staged_videos=staged * 2, video_stats=stored)
 
@@ -236,6 +237,57 @@ def test_bought_views_are_flagged_and_viral_ones_are_not(spark, tmp_path):
     assert channel[1:] == pytest.approx((35, 2, views, unexplained, unexplained / views))
 
 
+def test_every_surge_counts_and_none_lowers_the_bar_for_the_next(run):
+    counts = ((1, 2_000, 100), (2, 52_000, 101), (3, 100_000, 102))
+    staged = [reading("c", "v", *row) for row in counts]
+    (channel,) = run(inflated_channels, staged_videos=staged).collect()
+    assert channel.unexplained_share == pytest.approx(0.98, abs=0.001)
+
+
+def test_comments_decide_where_likes_are_hidden(run):
+    counts = [("bought", 1, 2_000, 100, 100), ("bought", 2, 900_000, 0, 100)]
+    counts += [("viral", 1, 2_000, 100, 100), ("viral", 2, 900_000, None, 30_000)]
+    flagged = run(suspicious_engagement, staged_videos=[reading("c", *row) for row in counts])
+    assert_rows(flagged, "video_id evidence unexplained_views", ("bought", "jump", 898_000.0))
+
+
+def test_the_only_video_of_a_channel_is_judged_by_those_of_all_channels(run):
+    stored = [video(f"c{n}", f"v{n}", 0, 2_000, 100) for n in range(20)]
+    stored += [video("small", "bought", 0, 90_000, 100)] * 6
+    stored += [video("big", "real", 0, 90_000, 4_000)]
+    assert_rows(
+        run(suspicious_engagement, video_stats=stored), "video_id evidence", ("bought", "outlier")
+    )
+
+
+def test_surges_planted_in_the_sample_tables_are_found_and_little_else(spark, sample_dir, run):
+    def flagged(result):
+        return {row.video_id for row in result.collect()}
+
+    # A made-up purchase of twenty times a video's views. Half the buyers also hide their likes.
+    known = flagged(suspicious_engagement(spark, sample_dir))
+    staged = input_rows(sample_dir, "staged_videos")
+    eve = {row["video_id"]: row for row in staged if row["run_date"] == date(2025, 3, 7)}
+    read_later = {row["video_id"] for row in staged if row["run_date"] > date(2025, 3, 7)}
+    sizeable = {name for name, row in eve.items() if (row["view_count"] or 0) >= 1_000}
+    planted = sorted(sizeable & read_later - known)[::2]
+    for row in staged:
+        if row["video_id"] in planted and row["run_date"] > date(2025, 3, 7) and row["view_count"]:
+            row["view_count"] += 20 * eve[row["video_id"]]["view_count"]
+            row["like_count"] = row["like_count"] if row["video_id"] in planted[::2] else 0
+    stored = input_rows(sample_dir, "video_stats")
+    found = flagged(run(suspicious_engagement, staged_videos=staged, video_stats=stored)) - known
+    hits = len(found.intersection(planted))
+    assert len(planted) >= 50 and hits >= 0.85 * len(planted) and hits >= 0.95 * len(found)
+    assert len(known) <= 0.02 * len({row["video_id"] for row in staged + stored})
+
+
+def test_old_snapshots_still_have_a_vote_in_the_subscriber_trend(run):
+    log = [snapshot("c", -7 - age, round(1e6 * 0.99 ** max(age - 22, 0))) for age in range(200)]
+    rows = run(forecast_subscribers, subscriber_log=log).collect()
+    assert len(rows) == 7 and all(row.predicted_subscribers > row.last_known for row in rows)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -1,10 +1,16 @@
-"""Find views that came without the likes and comments that real viewers leave."""
+"""Find views that came without the likes and comments that real viewers leave.
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+A video's readings are followed in order. Views that its interactions account for are credited to
+it, and its rates are always taken over the credited views. So a bought surge does not lower the
+bar for the next one.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.operators.joins import lookup
 from viewledger.operators.picks import greatest_row
+from viewledger.scratch import checkpoint_measured
 from viewledger.sources.inputs import read_input
 
 # A surge is suspicious if it brings less than this share of the interactions it should.
@@ -14,30 +20,36 @@ SUSPICIOUS_SHARE = 0.15
 MIN_SURGE_VIEWS = 1_000
 MIN_EXPECTED_INTERACTIONS = 30
 
-# Views must multiply by this much from the previous reading, or from the channel's usual video.
+# A surge must multiply the video's credited views, or those of its channel's usual video, so much.
 JUMP_FACTOR = 2
 OUTLIER_FACTOR = 5
 
-# A channel needs this many videos before one of them can be called unusual.
-MIN_CHANNEL_VIDEOS = 5
+# The usual video of all channels counts like so many of a channel's own, so that small channels
+# are judged too.
+PRIOR_VIDEOS = 1
+
+_SIGNALS = {"likes": "like_count", "comments": "comment_count"}
+_SUMS = ("unexplained_views", "surge_views", "expected_interactions", "observed_interactions")
 
-_NUMBERS = ("views", "interactions")
+# A video so far: its greatest views, last visible signals, first suspicious day and their sums.
+_STATE = ", ".join([*(f"{name}: double" for name in ("views", *_SIGNALS, *_SUMS)), "since: date"])
 
 
 def suspicious_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the videos whose views surged without matching likes and comments.
 
-    Real viewers interact at a steady rate, also when a video goes viral; bought views do not. A
-    reading is set against a baseline, and evidence says which: 'jump' for the video's own previous
-    reading, or else 'outlier' for its channel's usual video, which also catches videos that were
-    inflated before they were first read. A stored video counts as a reading on its last update.
+    Real viewers interact at a steady rate, also when a video goes viral; bought views do not.
+    evidence is 'jump' if a reading surged over the video's own previous one, and read_on is then
+    the first such day. Otherwise it is 'outlier': the last reading stands out from the channel's
+    other videos, which catches those inflated before they were first read. A stored video counts
+    as a reading on its last update.
 
-    Each flagged video has one row, for its largest surge. unexplained_views are those of the
-    surge's views that its interactions do not account for. Readings with hidden or unknown likes
-    say nothing either way and are never flagged.
+    Each flagged video has one row, which sums all its surges. unexplained_views are those that the
+    interactions do not account for. Where likes are hidden or unknown the comments decide alone,
+    and the other way round; a reading that shows neither says nothing either way.
     """
-    flagged = _judged_videos(spark, data_dir).where(F.col("surge").isNotNull())
-    return flagged.select("channel_id", "video_id", "surge.*")
+    flagged = _judged_videos(spark, data_dir).where(F.col("unexplained_views") > 0)
+    return flagged.select("channel_id", "video_id", _SUMS[0], "evidence", "read_on", *_SUMS[1:])
 
 
 def inflated_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +57,13 @@ def inflated_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     total_views sums the greatest reading of each video that has views.
     """
-    unexplained = F.sum("surge.unexplained_views")
+    unexplained = F.sum("unexplained_views")
     return (
         _judged_videos(spark, data_dir)
         .groupBy("channel_id")
         .agg(
             F.count("*").alias("videos"),
-            F.count("surge").alias("suspicious_videos"),
+            F.count_if(F.col("unexplained_views") > 0).alias("suspicious_videos"),
             F.sum("peak_views").alias("total_views"),
             unexplained.alias("unexplained_views"),
             (unexplained / F.sum("peak_views")).alias("unexplained_share"),
@@ -61,66 +73,98 @@ def inflated_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return each video's greatest views and its largest suspicious surge, if it has one."""
+    """Return each video's greatest views and the sums over its suspicious surges, or zeros."""
     stored = _readings(read_input(spark, data_dir, "video_stats"), "updated_on")
     staged = _readings(read_input(spark, data_dir, "staged_videos"), "run_date")
-    earlier = (
-        Window.partitionBy("video_id").orderBy("read_on").rowsBetween(Window.unboundedPreceding, -1)
+    video = ["channel_id", "video_id"]
+    daily = greatest_row(stored.union(staged), [*video, "read_on"], ["views", *_SIGNALS])
+    judgeable = F.when(F.coalesce(*_SIGNALS).isNotNull(), F.struct("read_on", "views", *_SIGNALS))
+    history = F.sort_array(F.collect_list(judgeable))
+    followed = (
+        daily.groupBy(*video)
+        .agg(
+            F.max("views").alias("peak_views"),
+            F.max("read_on").alias("last_read"),
+            F.aggregate(history, F.lit(None).cast(f"struct<{_STATE}>"), _advance).alias("state"),
+        )
+        .select(*video, "peak_views", "last_read", "state.*")
+        .withColumn("credited", F.col("views") - F.col("unexplained_views"))
     )
-    judgeable = F.col("interactions").isNotNull()
-    previous = F.last(F.when(judgeable, F.struct(*_NUMBERS)), ignorenulls=True).over(earlier)
-    readings = greatest_row(
-        stored.union(staged), ["video_id", "read_on"], [*_NUMBERS, "channel_id"]
+    reading = F.struct(F.col("credited").alias("views"), *_SIGNALS)
+    outlier = _surge(reading, F.col("usual"), F.col("usual.views"), OUTLIER_FACTOR)
+    return _with_usual_video(followed).select(
+        *video,
+        "peak_views",
+        F.when(F.col("since").isNull(), "outlier").otherwise("jump").alias("evidence"),
+        F.coalesce("since", "last_read").alias("read_on"),
+        *(_plus(F.col(name), outlier[name]).alias(name) for name in _SUMS),
     )
 
-    # Geometric means, which a few inflated videos barely move.
-    usual = F.struct(*(F.exp(F.avg(F.log(name))).alias(name) for name in _NUMBERS))
-    channels = (
-        stored.where(judgeable)
-        .groupBy("channel_id")
-        .agg(usual.alias("usual"), F.count("*").alias("videos"))
-        .where(F.col("videos") >= MIN_CHANNEL_VIDEOS)
-    )
-    jump = F.max(_surge("jump", F.col("previous"), JUMP_FACTOR))
-    outlier = F.max(_surge("outlier", F.col("usual"), OUTLIER_FACTOR))
-    return (
-        lookup(readings.withColumn("previous", previous), channels, ["channel_id"])
-        .groupBy("channel_id", "video_id")
-        .agg(F.max("views").alias("peak_views"), F.coalesce(jump, outlier).alias("surge"))
+
+def _readings(videos: DataFrame, day: str) -> DataFrame:
+    """Select the rows with views. A signal of 0 is hidden, and null like an unknown one."""
+    counts = {name: F.col(count) for name, count in {"views": "view_count", **_SIGNALS}.items()}
+    shown = (F.when(count > 0, count.cast("double")).alias(name) for name, count in counts.items())
+    with_views = videos.where(F.col("view_count") > 0)
+    return with_views.select("channel_id", "video_id", F.col(day).alias("read_on"), *shown)
+
+
+def _advance(state: Column, reading: Column) -> Column:
+    """Take a video's state, which is null at first, past one more reading."""
+    credited = state["views"] - state["unexplained_views"]
+    surge = _surge(reading, state, credited, JUMP_FACTOR)
+    suspicious_on = F.when(surge["surge_views"].isNotNull(), reading["read_on"])
+    return F.struct(
+        F.greatest(state["views"], reading["views"]).alias("views"),
+        *(F.coalesce(reading[signal], state[signal]).alias(signal) for signal in _SIGNALS),
+        *(_plus(state[name], surge[name]).alias(name) for name in _SUMS),
+        F.coalesce(state["since"], suspicious_on).alias("since"),
     )
 
 
-def _readings(videos: DataFrame, day: str) -> DataFrame:
-    likes = F.col("like_count").cast("double")
-    interactions = F.when(likes > 0, likes + F.greatest("comment_count", F.lit(0)))
-    return videos.where(F.col("view_count") > 0).select(
-        "channel_id",
-        "video_id",
-        F.col(day).alias("read_on"),
-        F.col("view_count").cast("double").alias("views"),
-        interactions.alias("interactions"),
+def _with_usual_video(videos: DataFrame) -> DataFrame:
+    """Add usual: the credited views and the signals of a typical other video of the channel.
+
+    It is made of the geometric means of views and rates, which a few inflated videos barely move.
+    """
+    logs = {"log_credited": F.log("credited")}
+    logs |= {f"log_{signal}": F.log(F.try_divide(signal, "credited")) for signal in _SIGNALS}
+    videos, overall = checkpoint_measured(videos.withColumns(logs), F.array(*map(F.avg, logs)))
+    channels = videos.groupBy("channel_id").agg(
+        *(F.sum(log).alias(f"sum_{log}") for log in logs),
+        *(F.count(log).alias(f"count_{log}") for log in logs),
     )
 
+    def mean_of_others(log: str, prior: float | None) -> Column:
+        others = F.col(f"count_{log}") - F.col(log).isNotNull().cast("int")
+        total = _plus(F.col(f"sum_{log}"), -F.col(log)) + PRIOR_VIDEOS * F.lit(prior).cast("double")
+        return F.exp(total / (others + PRIOR_VIDEOS))
+
+    views, *rates = map(mean_of_others, logs, overall)
+    signals = ((views * rate).alias(signal) for signal, rate in zip(_SIGNALS, rates))
+    usual = F.struct(views.alias("views"), *signals)
+    return lookup(videos, channels, ["channel_id"]).withColumn("usual", usual)
+
+
+def _surge(reading: Column, baseline: Column, credited: Column, factor: int) -> dict[str, Column]:
+    """Return the four sums for the views beyond the baseline, or nulls if they look real.
 
-def _surge(evidence: str, baseline: Column, factor: int) -> Column:
-    """Describe how a reading exceeds its baseline if that is suspicious; otherwise null."""
-    rate = baseline["interactions"] / baseline["views"]
-    views = F.col("views") - baseline["views"]
-    observed = F.greatest(F.col("interactions") - baseline["interactions"], F.lit(0.0))
-    expected = views * rate
+    Only the signals that both the reading and the baseline show are compared.
+    """
+    views = reading["views"] - baseline["views"]
+    gains = [reading[signal] - baseline[signal] for signal in _SIGNALS]
+    comparable = [F.when(reading[signal].isNotNull(), baseline[signal]) for signal in _SIGNALS]
+    observed = F.greatest(_plus(*gains), F.lit(0.0))
+    expected = F.try_divide(views * _plus(*comparable), credited)
     suspicious = (
-        F.col("interactions").isNotNull()
-        & (F.col("views") >= factor * baseline["views"])
+        (views >= (factor - 1) * credited)
         & (views >= MIN_SURGE_VIEWS)
         & (expected >= MIN_EXPECTED_INTERACTIONS)
         & (observed < SUSPICIOUS_SHARE * expected)
     )
-    description = F.struct(
-        (views - observed / rate).alias("unexplained_views"),
-        F.lit(evidence).alias("evidence"),
-        "read_on",
-        views.alias("surge_views"),
-        expected.alias("expected_interactions"),
-        observed.alias("observed_interactions"),
-    )
-    return F.when(suspicious, description)
+    values = (views * (1 - F.try_divide(observed, expected)), views, expected, observed)
+    return {name: F.when(suspicious, value) for name, value in zip(_SUMS, values)}
+
+
+def _plus(one: Column, other: Column) -> Column:
+    return F.coalesce(one, F.lit(0.0)) + F.coalesce(other, F.lit(0.0))

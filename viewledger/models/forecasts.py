@@ -26,11 +26,6 @@ _LENGTH_BOUNDS = (1, SHORT_SECONDS, 600, 3_600)
 _LENGTH_CLASSES = len(_LENGTH_BOUNDS) + 2
 _DAY_PARTS = 6
 
-# Outcomes are held within these limits while learning, so that a viral or inflated video or a
-# hidden like count cannot drag a channel's estimate far.
-_LOG_GROWTH_LIMITS = (0.05, 2.0)
-_LIKE_RATE_LIMITS = (0.005, 0.5)
-
 # How many videos of its own it takes for an effect to be believed by half.
 _GROWTH_PENALTY = 1.0
 _LIKE_RATE_PENALTY = 0.5
@@ -41,28 +36,32 @@ VIEWS_PER_LIKE = 20
 # The logistic function of 1.702 x is within 0.01 of the normal distribution function of x.
 _LOGISTIC_SCALE = 1.702
 
-# A subscriber trend is the median growth over spans of this many snapshots, among the spans that
-# end in the latest few snapshots. However stale the history, it at most doubles or halves a count.
+# A subscriber trend is measured over spans of this many snapshots.
 _SPAN_SNAPSHOTS = 7
-_TREND_SNAPSHOTS = 28
-_MAX_LOG_CHANGE = math.log(2)
 
 
 def forecast_week_views(
-    spark: SparkSession, data_dir: str, cut_off: date = date(2025, 3, 5)
+    spark: SparkSession,
+    data_dir: str,
+    cut_off: date = date(2025, 3, 5),
+    min_log_growth: float = 0.05,
+    max_log_growth: float = 2.0,
 ) -> DataFrame:
     """Predict a video's views at the end of its first week from those on the day after publication.
 
     The growth of log views is modelled as a product of a channel's factor and one for the video's
     length and time of day, since a video published late has had fewer hours by its first reading.
     A video without views yet, such as an announced broadcast, gets its channel's usual week.
+
+    While learning, growth is held within the two limits, so that a viral or inflated video cannot
+    drag a channel's estimate far. The lower one must be positive.
     """
     videos = checkpoint(_first_weeks(read_input(spark, data_dir, "staged_videos")))
     past = videos.where((F.col("published_on") < cut_off) & F.col("week_views").isNotNull())
     early, week = F.log1p("early_views"), F.log1p("week_views")
     model = fit_crossed_effects(
         past.where(F.col("early_views") > 0),
-        F.log(_within(week - early, *_LOG_GROWTH_LIMITS)),
+        F.log(_within(week - early, min_log_growth, max_log_growth)),
         "channel_id",
         F.col("kind"),
         _LENGTH_CLASSES * _DAY_PARTS,
@@ -80,13 +79,20 @@ def forecast_week_views(
 
 
 def predict_high_engagement(
-    spark: SparkSession, data_dir: str, cut_off: date = date(2025, 2, 15)
+    spark: SparkSession,
+    data_dir: str,
+    cut_off: date = date(2025, 2, 15),
+    min_like_rate: float = 0.005,
+    max_like_rate: float = 0.5,
 ) -> DataFrame:
     """Give the probability that a new video earns a like for every twenty views, before any count.
 
     The log like rate of earlier videos is explained by channel and length. The probability is that
     of reaching the threshold when the rate scatters around its estimate as it did in the past, and
     more widely for a channel with little history. is_high is the actual outcome, for comparison.
+
+    While learning, rates are held within the two limits, so that a hidden like count cannot drag a
+    channel's estimate far. The lower one must be positive.
     """
     views, likes = F.max("view_count"), F.max("like_count")
     videos = checkpoint(
@@ -97,7 +103,7 @@ def predict_high_engagement(
         .agg(
             F.max(day_of("published_at")).alias("published_on"),
             (likes.cast("decimal(19,0)") * VIEWS_PER_LIKE >= views).alias("is_high"),
-            F.log(_within(likes / views, *_LIKE_RATE_LIMITS)).alias("log_rate"),
+            F.log(_within(likes / views, min_like_rate, max_like_rate)).alias("log_rate"),
             _length_class(F.max("duration_seconds")).alias("length"),
         )
     )
@@ -121,32 +127,44 @@ def predict_high_engagement(
 
 
 def forecast_subscribers(
-    spark: SparkSession, data_dir: str, cut_off: date = date(2025, 2, 22), days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    cut_off: date = date(2025, 2, 22),
+    days: int = 7,
+    half_life_days: float = 28.0,
+    max_factor: float = 2.0,
 ) -> DataFrame:
     """Forecast each channel's subscribers for the seven days from the cut-off on.
 
-    The last known count grows at the channel's recent daily rate. Measuring that rate over spans
-    of a week sees through the rounding of counts, and taking the median ignores one-off jumps.
-    Hidden counts, logged as 0, are left out.
+    The last known count grows at the channel's typical daily rate. Measuring rates over spans of
+    a week sees through the rounding of counts, and their median ignores one-off jumps. Every span
+    of the history has a vote in that median, whose weight halves every ``half_life_days``. However
+    stale the history, a count changes at most by ``max_factor``. Hidden counts, logged as 0, are
+    left out.
     """
     count, day = F.col("subscriber_count"), F.col("snapshot_date")
-    by_day = Window.partitionBy("channel_id").orderBy(day.desc())
-    span = by_day.rowsBetween(1, _SPAN_SNAPSHOTS)
+    channel = Window.partitionBy("channel_id")
+    span = channel.orderBy(day.desc()).rowsBetween(1, _SPAN_SNAPSHOTS)
     rate = F.log(count / F.last(count).over(span)) / F.datediff(day, F.last(day).over(span))
+    # The shorter spans at the start of a history are noisier and count for less.
+    recency = F.pow(0.5, F.datediff(F.max(day).over(channel), day) / half_life_days)
+    weight = recency * F.count("*").over(span)
+    past_middle = 2 * F.sum("weight").over(channel.orderBy("rate")) >= F.sum("weight").over(channel)
     trends = (
         daily_snapshots(spark, data_dir)
         .where((count > 0) & (day < cut_off))
-        .withColumn("rate", F.when(F.row_number().over(by_day) <= _TREND_SNAPSHOTS, rate))
+        .withColumns({"rate": rate, "weight": weight})
+        .withColumn("upper_rate", F.when(past_middle, F.col("rate")))
         .groupBy("channel_id")
         .agg(
             F.max(day).alias("last_day"),
             F.max_by(count, day).alias("last_known"),
-            F.coalesce(F.median("rate"), F.lit(0.0)).alias("rate"),
+            F.coalesce(F.min("upper_rate"), F.lit(0.0)).alias("rate"),
         )
     )
     horizon = F.sequence(F.lit(cut_off), F.lit(cut_off + timedelta(days=days - 1)))
-    change = F.col("rate") * F.datediff("forecast_date", "last_day")
-    predicted = F.col("last_known") * F.exp(_within(change, -_MAX_LOG_CHANGE, _MAX_LOG_CHANGE))
+    growth = F.exp(F.col("rate") * F.datediff("forecast_date", "last_day"))
+    predicted = F.col("last_known") * _within(growth, 1 / max_factor, max_factor)
     return trends.withColumn("forecast_date", F.explode(horizon)).select(
         "channel_id", "forecast_date", "last_known", predicted.alias("predicted_subscribers")
     )
