@@ -80,6 +80,17 @@ def test_pareto_tiers_are_exact_whether_or_not_pruning_helps(spark, trade_off, b
     assert_same_rows(tiers.collect(), tiers_by_peeling(rows, 3))
 
 
+def test_a_point_of_a_large_tier_visits_few_cells_however_many_there_are(spark):
+    points = (np.random.default_rng(3).dirichlet(np.ones(4), 20_000) * 1e9).astype(int)
+    frame = spark.createDataFrame(zip(points.tolist()), "point array<bigint>")
+    for cell_size in (1_250, 20):
+        cells = Cells.fit(frame, len(points), cell_size)
+        numbers, homes = cells.overlapping(points, points)
+        corners = {cell: points[numbers[homes == cell]].max(axis=0) for cell in set(homes)}
+        visitors, _ = cells.reaching(points, cells.ceilings(corners, 4))
+        assert len(visitors) < 12 * len(points)
+
+
 def test_components_follow_chains_of_any_length(spark):
     chance = random.Random(4)
     nodes = chance.sample(range(1_000), 700)

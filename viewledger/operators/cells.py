@@ -5,6 +5,7 @@ affect only how evenly the work is spread, never a result.
 """
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,6 +56,24 @@ class Cells:
             nodes = np.concatenate([2 * nodes[below], 2 * nodes[above] + 1])
         return boxes, nodes
 
+    def ceilings(self, corners: Mapping[int, Sequence[int]], dimensions: int) -> np.ndarray:
+        """Return the greatest coordinates below every node, given those of the occupied cells."""
+        highest = np.full((2 ** (self.depth + 1), dimensions), np.iinfo(np.int64).min)
+        for cell, corner in corners.items():
+            highest[cell] = corner
+        for node in reversed(range(1, 2**self.depth)):
+            highest[node] = highest[2 * node : 2 * node + 2].max(axis=0)
+        return highest
+
+    def reaching(self, points: np.ndarray, ceilings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return a point's number and a cell for each cell whose ceiling is nowhere below it."""
+        numbers, nodes = np.arange(len(points)), np.ones(len(points), dtype=int)
+        for _ in range(self.depth):
+            numbers, nodes = np.tile(numbers, 2), np.concatenate([2 * nodes, 2 * nodes + 1])
+            reached = (ceilings[nodes] >= points[numbers]).all(axis=1)
+            numbers, nodes = numbers[reached], nodes[reached]
+        return numbers, nodes
+
     def cell_of(self, point: str) -> Column:
         """Return the cell in which each row's point lies."""
 

@@ -2,11 +2,11 @@
 
 A row dominates another if it is at least as large in every measure and larger in one. Leaving
 rows out can only improve the tier of the others, so a row that misses the wanted tiers within any
-block of rows misses them overall. Pruning block by block usually leaves so few that one last
-block settles them. If the tiers themselves are large, they are peeled off across many tasks.
+block of rows misses them overall. What survives that pruning is divided into cells of nearby
+points, and the tiers are peeled off one by one across all cells.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import or_
 
@@ -17,77 +17,82 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.cells import Cells, as_matrix
 from viewledger.operators.joins import lookup
-from viewledger.scratch import checkpoint
+from viewledger.scratch import checkpoint_as_table, checkpoint_measured
+from viewledger.session import shuffle_width
 
 BLOCK_SIZE = 10_000
 
+_PLACED = "point array<bigint>, cell long"
+
 
 def pareto_tiers(
     rows: DataFrame, measures: Sequence[str], tiers: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Return the rows of tiers 1 to ``tiers`` with their tier. Measures are non-null bigints."""
-    located = checkpoint(rows.withColumn("point", F.array(*measures)))
-    contenders = located.select("point").distinct()
+    width = shuffle_width(rows.sparkSession)
+    located, count = checkpoint_measured(rows.withColumn("point", F.array(*measures)), F.count("*"))
 
     def prune(block: pd.DataFrame) -> pd.DataFrame:
-        tier = _tiers_within(as_matrix(block["point"]), tiers)
-        return pd.DataFrame({"point": block["point"], "tier": tier})[tier > 0]
-
-    count = located.count()
-    while True:
-        blocks = count // block_size + 1
-        dealt = contenders.withColumn("block", F.pmod(F.xxhash64("point"), F.lit(blocks)))
-        tiered = dealt.groupBy("block").applyInPandas(prune, "point array<bigint>, tier int")
-        if blocks == 1:
-            break
-        contenders = checkpoint(tiered.select("point"))
-        count, before = contenders.count(), count
-        if 2 * count > before:
-            tiered = _peel(contenders, Cells.fit(contenders, count, block_size), tiers)
-            break
+        return block[["point"]][_tiers_within(as_matrix(block["point"]), tiers) > 0]
+
+    block = F.pmod(F.xxhash64("point"), count // block_size + width).alias("block")
+    dealt = located.select("point", block).distinct().groupBy("block")
+    contenders = dealt.applyInPandas(prune, "point array<bigint>")
+    contenders, count = checkpoint_measured(contenders, F.count("*"))
+
+    cells = Cells.fit(contenders, count, min(block_size, count // width + 1))
+    points = contenders.withColumns({"cell": cells.cell_of("point"), "tier": F.lit(0)})
+    for tier in range(1, tiers + 1):
+        nominated = checkpoint_as_table(_with_leaders(points, tier))
+        beaten = _beaten(nominated.where(F.col("tier") == tier), cells, len(measures))
+        points = nominated.unionByName(beaten.withColumn("tier", F.lit(0)))
+    tiered = points.groupBy("point").agg(F.min("tier").alias("tier")).where(F.col("tier") > 0)
     return lookup(located, tiered, ["point"], "inner").drop("point")
 
 
-def _peel(points: DataFrame, cells: Cells, tiers: int) -> DataFrame:
-    """Take off one tier at a time.
+def _with_leaders(points: DataFrame, tier: int) -> DataFrame:
+    """Nominate for a tier the points without one that no other such point of their cell dominates.
 
-    Only the leaders of a cell, which nothing in it dominates, can be in the tier or are needed to
-    keep another point out. Each is tested against those of the cells that reach above it.
+    A point's second row, with tier 0, says that its last nomination failed.
     """
 
-    def leaders_of(residents: pd.DataFrame) -> np.ndarray:
-        members = as_matrix(residents["point"])
-        return members[_tiers_within(members, 1) > 0]
+    def nominate(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values("tier")
+        members, first = np.unique(as_matrix(cell["point"]), axis=0, return_index=True)
+        tiers = cell["tier"].to_numpy()[first]
+        tiers[tiers == 0] = tier * _tiers_within(members[tiers == 0], 1)
+        return cell.iloc[first].assign(tier=tiers)
+
+    return points.groupBy("cell").applyInPandas(nominate, f"{_PLACED}, tier int")
 
-    def plan_visits(residents: pd.DataFrame) -> pd.DataFrame:
-        leaders = leaders_of(residents)
-        who, where = cells.overlapping(leaders, np.full(leaders.shape, np.inf))
-        return pd.DataFrame({"origin": list(leaders[who]), "visited": where})
 
-    def find_beaten(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
-        if visitors.empty or residents.empty:
+def _beaten(leaders: DataFrame, cells: Cells, dimensions: int) -> DataFrame:
+    """Return the leaders that a leader of another cell dominates.
+
+    A leader visits only the cells whose leaders reach it in every measure. Where the measures trade
+    off against each other, as in a large tier, those are a few neighbours.
+    """
+    corner = F.array(*(F.max(F.col("point")[axis]) for axis in range(dimensions)))
+    ceilings = cells.ceilings(dict(leaders.groupBy("cell").agg(corner).collect()), dimensions)
+
+    def plan_visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            who, where = cells.reaching(as_matrix(batch["point"]), ceilings)
+            visits = batch.iloc[who].assign(visited=where)
+            yield visits[visits["cell"] != visits["visited"]]
+
+    def find_beaten(visitors: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
+        if visitors.empty or hosts.empty:
             return pd.DataFrame()
-        origins = np.ascontiguousarray(as_matrix(visitors["origin"]).T)
+        origins = np.ascontiguousarray(as_matrix(visitors["point"]).T)
         beaten = np.zeros(len(visitors), dtype=bool)
-        for leader in leaders_of(residents)[:, :, None]:
-            beaten |= (origins <= leader).all(axis=0) & (origins < leader).any(axis=0)
-        return pd.DataFrame({"point": visitors["origin"], "beaten": beaten})
+        for host in as_matrix(hosts["point"])[:, :, None]:
+            beaten |= (origins <= host).all(axis=0)
+        return visitors.loc[beaten, ["point", "cell"]]
 
-    left, peeled = checkpoint(points.withColumn("cell", cells.cell_of("point"))), []
-    for tier in range(1, tiers + 1):
-        by_cell = left.groupBy("cell")
-        unbeaten = checkpoint(
-            by_cell.applyInPandas(plan_visits, "origin array<bigint>, visited long")
-            .groupBy("visited")
-            .cogroup(by_cell)
-            .applyInPandas(find_beaten, "point array<bigint>, beaten boolean")
-            .groupBy("point")
-            .agg(F.max("beaten").alias("beaten"))
-            .where(~F.col("beaten"))
-        )
-        peeled.append(unbeaten.select("point", F.lit(tier).alias("tier")))
-        left = left.join(unbeaten, "point", "left_anti")
-    return reduce(DataFrame.union, peeled)
+    hosts = leaders.drop("tier")
+    visitors = hosts.mapInPandas(plan_visits, f"{_PLACED}, visited long").groupBy("visited")
+    return visitors.cogroup(hosts.groupBy("cell")).applyInPandas(find_beaten, _PLACED).distinct()
 
 
 def _tiers_within(points: np.ndarray, tiers: int) -> np.ndarray:
