@@ -2,18 +2,22 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import session_settings
+from tests.hand_made import day, reading
+from tests.support import arrow_table, session_settings, shuffled_rows
 from viewledger.feeds.records import listing_records
 from viewledger.feeds.responses import LISTING, read_parsed
 from viewledger.jobs import JOBS
 from viewledger.operators.joins import absent_from, lookup, lookup_all
 from viewledger.operators.ordering import with_ranks
+from viewledger.plans.merge import plan_merge
 from viewledger.plans.ranking import channel_totals
-from viewledger.plans.videos import plan_merge, valid_readings
+from viewledger.plans.videos import upsert_video_stats, valid_readings
 from viewledger.sources.inputs import read_input
+from viewledger.streaming.videos import stream_video_upsert, stream_view_milestones
 
 RUN_DAY = date(2025, 3, 1)
 ROWS = 60_000
@@ -106,11 +110,37 @@ def test_the_ranking_filters_at_the_scan_and_reads_no_titles(spark, tiny_dir, ca
 
 def test_planning_a_merge_reads_two_stored_columns_and_one_batch(spark, tiny_dir, capsys):
     readings = valid_readings(read_input(spark, tiny_dir, "staged_videos", RUN_DAY))
+    readings = readings.withColumn("turn", F.lit(0))
     plan = plan_of(plan_merge(read_input(spark, tiny_dir, "video_stats"), readings), capsys)
     assert "ReadSchema: struct<video_id:string,published_at:timestamp_ntz>" in plan
     assert "EqualTo(run_date,2025-03-01)" in plan
 
 
+@pytest.mark.parametrize("job", [upsert_video_stats, stream_video_upsert, stream_view_milestones])
+def test_history_that_a_batch_does_not_touch_enters_no_shuffle(spark, tmp_path, job):
+    def absorb(run, rows):
+        pq.write_table(arrow_table("staged_videos", rows), folder / f"{run}.parquet")
+        options = {"run_day": day(run)} if job is upsert_video_stats else {}
+        before = shuffled_rows(spark)
+        return job(spark, str(tmp_path), str(tmp_path), **options), shuffled_rows(spark) - before
+
+    folder = tmp_path / "staged_videos.parquet"
+    folder.mkdir()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        _, loading = absorb(
+            -50, [reading("c", str(n), -50, 1_000, published=-50) for n in range(5_000)]
+        )
+        absorb(1, [reading("c", "new", 1, 1_000)])
+        table, refreshing = absorb(2, [reading("c", "new", 2, 2_000)])
+    assert table.count() == 5_001 and loading >= 5_000 and refreshing < 50
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("approx_")])
+def test_estimates_scan_at_full_width_and_join_nothing(spark, tiny_dir, capsys, name):
+    plan = plan_of(JOBS[name](spark, tiny_dir), capsys)
+    assert "Coalesce" not in plan and "Join" not in plan
+
+
 def test_the_retry_audit_reads_no_bodies(spark, tiny_dir, capsys):
     assert "body" not in plan_of(JOBS["fetch_retry_audit"](spark, tiny_dir), capsys)
 

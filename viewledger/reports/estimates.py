@@ -1,25 +1,29 @@
 """Sketch-based answers for when an exact count, quantile or rank is not worth its shuffle.
 
-Each task summarises its own rows, so only sketches of bounded size cross the network. Scan
-tasks are merged first, which also bounds how many sketches meet in the largest group.
+Each scan task summarises its own rows, so only sketches of bounded size cross the network. They
+are merged in two levels, first within a lane of tasks, so that the sketches of the largest group
+do not all meet in one place.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.arrays import count_at_most, number_array
 from viewledger.functions.engagement import RATIOS
-from viewledger.operators.joins import lookup
-from viewledger.session import shuffle_width
 from viewledger.sources.inputs import read_input
 
 # A theta sketch keeps the 2 ** 14 smallest hashes: exact up to that many videos, with a standard
 # error of 0.8% beyond, and unaffected by repeats and by the order of rows.
 _SKETCH_SIZE_LOG2 = 14
 
-# A quantile is off by at most one in this many of its group's values.
+# A KLL sketch is exact up to this many values, and beyond is off by under 0.2% of them.
+_KLL_SIZE = 2_000
+
+# A rung of a ladder of quantiles is off by at most one in this many values.
 _QUANTILE_ACCURACY = 2_000
 
+_MERGE_LANES = 256
+
 _REPORTED_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _PERCENTILE_STEPS = 250
 
@@ -35,8 +39,7 @@ def approx_distinct_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     group_value = F.coalesce("channel_id", F.col("run_date").cast("string"), F.lit("all"))
     return (
         read_input(spark, data_dir, "staged_videos")
-        .coalesce(shuffle_width(spark))
-        .groupBy("channel_id", "run_date")
+        .groupBy("channel_id", "run_date", _lane())
         .agg(F.count("*").alias("readings"), sketch.alias("sketch"))
         .groupingSets([["channel_id"], ["run_date"], []], "channel_id", "run_date")
         .agg(
@@ -52,19 +55,22 @@ def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     views = F.col("view_count")
     metrics = {"views": views.cast("double")}
     metrics |= {name: F.when(F.col(n) >= 0, F.col(n) / views) for name, n in RATIOS.items()}
-    quantiles = F.percentile_approx("value", list(_REPORTED_QUANTILES.values()), _QUANTILE_ACCURACY)
+    quantiles = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(fraction)).alias(name)
+        for name, fraction in _REPORTED_QUANTILES.items()
+    )
     return (
         read_input(spark, data_dir, "video_stats")
         .where(views > 0)
-        .coalesce(shuffle_width(spark))
         .withColumns(metrics)
         .unpivot("channel_id", list(metrics), "metric", "value")
         .where(F.col("value").isNotNull())
+        .groupBy("channel_id", "metric", _lane())
+        .agg(F.kll_sketch_agg_double("value", _KLL_SIZE).alias("sketch"))
         .groupBy("channel_id", "metric")
-        .agg(
-            F.count("*").alias("value_count"),
-            *(quantiles[index].alias(name) for index, name in enumerate(_REPORTED_QUANTILES)),
-        )
+        .agg(F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .select("channel_id", "metric", "value_count", *quantiles)
     )
 
 
@@ -72,7 +78,8 @@ def approx_view_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, within 0.005, the share of each run's videos with at most a video's views.
 
     Each run gets a ladder of evenly spaced quantiles, and a video is placed on it by binary
-    search. No run is ever sorted.
+    search. No run is ever sorted, and the ladders, of which the calendar bounds the number, reach
+    the videos as a constant and not through a join.
     """
     videos = (
         read_input(spark, data_dir, "staged_videos")
@@ -85,7 +92,12 @@ def approx_view_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     ladders = videos.groupBy("run_date").agg(
         F.percentile_approx("view_count", fractions, _QUANTILE_ACCURACY).alias("ladder")
     )
+    by_day = ladders.agg(F.map_from_entries(F.collect_list(F.struct("run_date", "ladder"))))
     rungs = count_at_most(F.col("ladder"), F.col("view_count"), steps)
-    return lookup(videos, ladders, ["run_date"]).select(
+    return videos.withColumn("ladder", by_day.scalar()[F.col("run_date")]).select(
         *videos.columns, (rungs / steps).alias("view_percentile")
     )
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
