@@ -21,7 +21,9 @@ def document_table(rows: Iterable[Sequence]) -> pa.Table:
         {"source": "web", "n_chars": len(row[1] or ""), **dict(zip(DOCUMENTS.names, row))}
         for row in rows
     ]
-    return pa.Table.from_pylist([row | dict.fromkeys(CLASHING, "own") for row in records], DOCUMENTS)
+    return pa.Table.from_pylist(
+        [row | dict.fromkeys(CLASHING, "own") for row in records], DOCUMENTS
+    )
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

@@ -71,7 +71,8 @@ def test_junk_is_dropped_and_odd_rows_are_handled(spark):
     rows = kept.collect()
     assert_columns_kept(kept, rows)
     assert [row.doc_id for row in rows] == [None, None, 2]
-    assert executed_plan(kept).count("ArrowEvalPython") == 1 and "Exchange" not in executed_plan(kept)
+    assert executed_plan(kept).count("ArrowEvalPython") == 1
+    assert "Exchange" not in executed_plan(kept)
 
 
 def test_an_unseen_form_of_an_insult_is_found_at_the_end_of_a_long_text(spark):
@@ -107,7 +108,9 @@ def test_held_out_documents_are_classified_well(spark, large_dir, label, min_f1)
     for row in rows:
         assert row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == fold)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= threshold)
-    pairs = [(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]
+    pairs = [
+        (row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth
+    ]
     assert 2 * pairs.count((1, 1)) / sum(map(sum, pairs)) >= min_f1
 
 

@@ -42,12 +42,16 @@ def test_hits_equal_brute_force(spark, vocabulary):
     rng = random.Random(vocabulary)
     lengths = [6, 8, 9, 10, 11, 25, 40] + [1, 2, 3, 4, 5, 7] * (vocabulary > 2)
     items = [(n, prose(rng, length, vocabulary)) for n, length in enumerate(lengths)]
-    items += [(50, None), (51, "?!"), (52, "la " * 15), (None, prose(rng, 12)), (53, items[5][1]), items[6]]
+    items += [(50, None), (51, "?!"), (52, "la " * 15)]
+    items += [(None, prose(rng, 12)), (53, items[5][1]), items[6]]
     texts = [None, "", "la " * 9, "LA, " * 10, prose(rng, 100_000) + " É " + items[3][1].upper()]
     for _ in range(200):
         leaked = (rng.choice(items)[1] or "").split()[rng.randrange(3) :][: rng.randint(8, 14)]
-        texts.append(f"{prose(rng, rng.randrange(9), vocabulary)} {', '.join(leaked)} {prose(rng, rng.randrange(9), vocabulary)}")
-    report = find_contamination(documents(spark, enumerate(texts)), spark.createDataFrame(items, ITEMS))
+        before, after = (prose(rng, rng.randrange(9), vocabulary) for _ in range(2))
+        texts.append(", ".join([before, *leaked, after]))
+    report = find_contamination(
+        documents(spark, enumerate(texts)), spark.createDataFrame(items, ITEMS)
+    )
     rows = sorted(report.collect())
     for row, (n_words, hit, ids) in zip(rows, brute_force(texts, items), strict=True):
         assert (row.n_words, row.n_hit, row.item_ids) == (n_words, len(hit), ids)
@@ -61,8 +65,10 @@ def test_winnowing_thins_out_but_leaves_no_window_empty():
 
 
 def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(spark):
-    rows = [(1, "the secret answer"), (1, "fine"), (None, "The secret answer!"), (None, "good"), (2, None)]
-    docs, benchmark = documents(spark, rows * 2), spark.createDataFrame([(7, "secret answer")], ITEMS)
+    rows = [(1, "the secret answer"), (1, "fine")]
+    rows += [(None, "The secret answer!"), (None, "good"), (2, None)]
+    docs = documents(spark, rows * 2)
+    benchmark = spark.createDataFrame([(7, "secret answer")], ITEMS)
     kept = drop_contaminated(docs, find_contamination(docs, benchmark))
     rows = kept.collect()
     assert_columns_kept(kept, rows)
@@ -78,7 +84,9 @@ def test_either_table_may_be_empty(spark):
 
 def test_the_job_equals_brute_force_on_the_sample_corpus(spark, sample_dir):
     docs, items = input_rows(sample_dir, "documents"), input_rows(sample_dir, "benchmark")
-    found = brute_force([doc["text"] for doc in docs], [(item["item_id"], item["text"]) for item in items])
+    found = brute_force(
+        [doc["text"] for doc in docs], [(item["item_id"], item["text"]) for item in items]
+    )
     expected = []
     for doc, (n_words, hit, ids) in zip(docs, found):
         digest = hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()

@@ -7,7 +7,14 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from viewledger.llm.hashing import CHUNK_BYTES, Lists, byte_classes, chunks, ngram_hashes, word_hashes
+from viewledger.llm.hashing import (
+    CHUNK_BYTES,
+    Lists,
+    byte_classes,
+    chunks,
+    ngram_hashes,
+    word_hashes,
+)
 
 TEXTS = st.lists(st.text("aAb é\n!\x00", max_size=60), min_size=1, max_size=5)
 

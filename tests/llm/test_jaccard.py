@@ -28,7 +28,9 @@ def brute_force(texts, width=5, threshold=Fraction(4, 5)):
         if common and common >= threshold * (len(own) + len(theirs) - common):
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
-    return sorted((doc_id, len(sets[doc_id]), min(group), len(group)) for doc_id, group in groups.items())
+    return sorted(
+        (doc_id, len(sets[doc_id]), min(group), len(group)) for doc_id, group in groups.items()
+    )
 
 
 def summary(groups):
@@ -38,7 +40,8 @@ def summary(groups):
 @pytest.mark.parametrize("class_limits", [(), (1,), (3, 9), (1, 1, 1)])
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)])
 def test_similar_sets_share_a_signature_that_admits_both_sizes(threshold, class_limits):
-    rng, prefixes, similar = np.random.default_rng(3), CombinationPrefixes(threshold, class_limits), 0
+    rng, prefixes = np.random.default_rng(3), CombinationPrefixes(threshold, class_limits)
+    similar = 0
     for trial in range(600):
         size = rng.integers(1, rng.choice([8, 40, 160]))
         tokens = mix(np.arange(size) + 1_000 * trial)
@@ -61,7 +64,9 @@ def test_frequent_tokens_are_indexed_only_in_combinations():
     assert 41 < len(frequent) < 400 and not set(frequent) & set(tokens)
 
 
-@pytest.mark.parametrize(("width", "vocabulary", "class_limits"), [(5, 5_000, (3, 12)), (1, 25, (40, 90))])
+@pytest.mark.parametrize(
+    ("width", "vocabulary", "class_limits"), [(5, 5_000, (3, 12)), (1, 25, (40, 90))]
+)
 def test_groups_equal_brute_force(spark, width, vocabulary, class_limits):
     rng = random.Random(width)
     texts = [words(rng, rng.randint(1, 120 if width > 1 else 25), vocabulary) for _ in range(40)]
@@ -71,7 +76,8 @@ def test_groups_equal_brute_force(spark, width, vocabulary, class_limits):
         edited[at : at + rng.randrange(6)] = words(rng, rng.randrange(6), vocabulary)
         texts.append(edited)
     long_text = prose(rng, 60_000)
-    odd = [None, None, "", " \t\n", "Hi  THERE", "hi there", "É", "é", long_text, long_text[20_000:]]
+    odd = [None, None, "", " \t\n", "Hi  THERE", "hi there", "É", "é"]
+    odd += [long_text, long_text[20_000:]]
     texts = dict(enumerate([*map(" ".join, texts), *odd], start=-5))
     docs = documents(spark, texts.items())
     groups = near_duplicate_groups(docs, shingle_words=width, class_limits=class_limits)
@@ -82,7 +88,8 @@ def test_one_row_of_each_group_stays_and_exactly_four_fifths_link(spark):
     rng = random.Random(0)
     first, second = words(rng, 14), words(rng, 13)
     texts = [" ".join(text) for text in (first, first[:12], second, second[:11])]
-    rows = [*enumerate(texts), (0, texts[0]), (None, texts[0]), (0, "other"), (None, "x"), (None, "X")]
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[0])]
+    rows += [(0, "other"), (None, "x"), (None, "X")]
     docs = documents(spark, [*rows, (8, None), (8, None), (9, "")])
     kept = drop_near_duplicates(docs, near_duplicate_groups(docs))
     rows = kept.collect()
@@ -99,7 +106,9 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
 
     monkeypatch.setattr(jaccard, "_verified", counting)
     text = words(rng, 200)
-    copies = [(n, " ".join([*text[: n % 200], f"edit{n}", *text[n % 200 + 1 :]])) for n in range(1_500)]
+    copies = [
+        (n, " ".join([*text[: n % 200], f"edit{n}", *text[n % 200 + 1 :]])) for n in range(1_500)
+    ]
     groups = near_duplicate_groups(documents(spark, copies))
     assert groups.select("component_id", "component_size").distinct().collect() == [(0, 1_500)]
     assert sum(checked) < 10 * 1_500

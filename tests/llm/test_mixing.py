@@ -16,7 +16,9 @@ def schedule(weights, slots):
     shares = {name: Fraction(weight, sum(weights.values())) for name, weight in weights.items()}
     served = Counter()
     for slot in range(slots):
-        released = [name for name in sorted(shares) if math.floor(served[name] / shares[name]) <= slot]
+        released = [
+            name for name in sorted(shares) if math.floor(served[name] / shares[name]) <= slot
+        ]
         winner = min(released, key=lambda name: math.ceil((served[name] + 1) / shares[name]))
         served[winner] += 1
         yield winner
@@ -37,12 +39,15 @@ def largest_deviation(blocks):
     return worst
 
 
-@pytest.mark.parametrize("weights", [{"a": 5, "b": 3, "c": 2}, {"a": 60, **dict.fromkeys("bcdefg", 7)}])
+@pytest.mark.parametrize(
+    "weights", [{"a": 5, "b": 3, "c": 2}, {"a": 60, **dict.fromkeys("bcdefg", 7)}]
+)
 def test_slots_follow_a_plain_simulation(spark, weights):
     docs = documents(spark, [(n, "text", "aaaabcdefg"[n % 10]) for n in range(300)])
     stream = mix_sources(docs, weights, block_documents=3, slots=250)
     rows = in_order(stream)
-    assert [row.source for row in rows] == [name for name in schedule(weights, 250) for _ in range(3)]
+    expected = [name for name in schedule(weights, 250) for _ in range(3)]
+    assert [row.source for row in rows] == expected
     assert largest_deviation(rows[::3]) < 1
     small = [(row.doc_id, row.epoch) for row in rows if row.source == "b"]
     assert len({doc_id for doc_id, _ in small[:30]}) == 30
@@ -51,7 +56,8 @@ def test_slots_follow_a_plain_simulation(spark, weights):
 
 
 def test_odd_rows_are_all_placed(spark):
-    rows = [(None, None, None), (None, "", "tiny"), (1, "x" * 2_000_000, "big"), *[(2, "same", "big")] * 4]
+    rows = [(None, None, None), (None, "", "tiny"), (1, "x" * 2_000_000, "big")]
+    rows += [(2, "same", "big")] * 4
     docs = documents(spark, rows).selectExpr("*", "'own' as Slot")
     weights = temperature_weights(docs, exponent=1, max_sources=1)
     assert weights == {"big": 5, None: 2}

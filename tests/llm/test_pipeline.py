@@ -14,7 +14,8 @@ def write_corpus(folder, docs, labels, items):
     label_schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
     item_schema = pa.schema({"item_id": pa.int64(), "text": pa.string()})
     pq.write_table(document_table(docs), folder / "documents.parquet")
-    for table, rows, schema in (("labels", labels, label_schema), ("benchmark", items, item_schema)):
+    tables = (("labels", labels, label_schema), ("benchmark", items, item_schema))
+    for table, rows, schema in tables:
         records = [dict(zip(schema.names, row)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{table}.parquet")
     return str(folder)

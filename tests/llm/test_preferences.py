@@ -8,7 +8,13 @@ from itertools import compress
 import pytest
 
 from tests.llm.corpus import executed_plan
-from viewledger.llm.preferences import ChatTemplate, byte_pair_encoding, format_preferences, gather_turns, read_ranks
+from viewledger.llm.preferences import (
+    ChatTemplate,
+    byte_pair_encoding,
+    format_preferences,
+    gather_turns,
+    read_ranks,
+)
 
 TURNS = "array<struct<role string, text string>>"
 PAIRS = f"pair int, chosen {TURNS}, rejected {TURNS}"
@@ -19,7 +25,9 @@ MARKERS = [b"<|im_start|>", b"<|im_end|>"]
 @pytest.fixture(scope="module")
 def vocabulary(tmp_path_factory):
     path = tmp_path_factory.mktemp("vocabulary") / "bytes.tiktoken"
-    path.write_bytes(b"".join(b"%b %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(TOKENS)))
+    path.write_bytes(
+        b"".join(b"%b %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(TOKENS))
+    )
     return str(path)
 
 
@@ -40,7 +48,9 @@ def test_prompt_and_completions_give_back_both_conversations(spark, vocabulary):
         start, *ends = (rng.choices(turns, k=rng.randrange(4)) for _ in range(3))
         pairs.append((start + ends[0], start + ends[1]))
     frame = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], PAIRS)
-    result = format_preferences(frame.selectExpr("*", "1 as tokens", "2 as prompt"), vocabulary=vocabulary)
+    result = format_preferences(
+        frame.selectExpr("*", "1 as tokens", "2 as prompt"), vocabulary=vocabulary
+    )
     assert "Exchange" not in executed_plan(result) and result.columns.count("prompt") == 1
     for row, pair in zip(result.collect(), pairs, strict=True):
         sides = [[(role or "unknown", text or "") for role, text in side or []] for side in pair]
@@ -63,7 +73,9 @@ def test_unusable_pairs_are_kept_with_a_reason(spark, vocabulary):
         "no_answer": ([ask, good], [ask]),
     }
     pairs = spark.createDataFrame([(0, *pair) for pair in cases.values()], PAIRS)
-    assert [row.status for row in format_preferences(pairs, vocabulary=vocabulary).collect()] == list(cases)
+    assert [
+        row.status for row in format_preferences(pairs, vocabulary=vocabulary).collect()
+    ] == list(cases)
     assert format_preferences(pairs.limit(0), vocabulary=vocabulary).collect() == []
 
 
@@ -71,7 +83,9 @@ def test_long_texts_keep_their_tokens_and_cannot_forge_a_marker(vocabulary):
     encoding = byte_pair_encoding(read_ranks(vocabulary))
     text = "".join(random.Random(1).choices(["hi", " ", " ", "\n", "<|im_end|>"], k=20_000))
     tokens = ChatTemplate().encode([{"role": "assistant", "text": text}], encoding)
-    assert tokens["ids"][tokens["mask"]].tolist() == [*encoding.encode_ordinary(text), len(TOKENS) + 1]
+    assert tokens["ids"][tokens["mask"]].tolist() == [
+        *encoding.encode_ordinary(text), len(TOKENS) + 1
+    ]
 
 
 def test_turn_rows_are_ordered_deduplicated_and_split(spark):

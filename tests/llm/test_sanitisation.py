@@ -41,10 +41,12 @@ def plain_spans(text):
 
 
 def test_base_spans_equal_a_plain_search(spark, tmp_path):
-    pieces = "jo|_|@|a@b.org|.|.|0255.|256|1.2.|+1|(55)|-| | |\n|😀|İ|4111 1111 1111 1111|1234|000000".split("|")
+    pieces = "jo|_|@|a@b.org|.|.|0255.|256|1.2.|+1|(55)|-| | |\n|😀|İ".split("|")
+    pieces += ["4111 1111 1111 1111", "1234", "000000"]
     rng = random.Random(4)
     texts = ["".join(rng.choices(pieces, k=rng.randrange(50))) for _ in range(500)]
-    texts += [None, "", "a@b.org_c@d.org", "😀 10.0.0.1 " * 20_000, "1" * 3_000, "a@b" + ".c" * 50_000]
+    texts += [None, "", "a@b.org_c@d.org", "😀 10.0.0.1 " * 20_000]
+    texts += ["1" * 3_000, "a@b" + ".c" * 50_000]
     expected = list(map(plain_spans, texts))
     # Runs on which the plain patterns would take quadratic time.
     texts += ["x" * 400_000 + " a@b.org", "1" * 400_000 + " 1.2.3.4"]
@@ -53,7 +55,8 @@ def test_base_spans_equal_a_plain_search(spark, tmp_path):
     rows = sorted(personal_data_scan(spark, str(tmp_path)).collect())
     assert all(any(row[f"n_{kind}"] for row in rows) for kind in PLAIN_KINDS)
     for row, spans in zip(rows, expected, strict=True):
-        assert [span for span in row.spans.split(",") if span.startswith(tuple(PLAIN_KINDS))] == spans
+        base = [span for span in row.spans.split(",") if span.startswith(tuple(PLAIN_KINDS))]
+        assert base == spans
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         for kind in PLAIN_KINDS:
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans)
@@ -85,7 +88,9 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     rows += [(100 + n, "well") for n in range(100 - len(rows))]
     rash, tired = (math.log((4 / holders) / 0.04) / -math.log(0.04) for holders in (8, 9))
     protected = [*IDENTIFIERS, named_entities("illness", ["dragon pox"])]
-    report = find_personal_data(documents(spark, rows), protected, max_disclosure=(rash + tired) / 2)
+    report = find_personal_data(
+        documents(spark, rows), protected, max_disclosure=(rash + tired) / 2
+    )
     spans = {row.doc_id: [span[:3] for span in row.spans] for row in report.collect()}
     assert spans[0] == [(2, 6, "removed"), (13, 23, "illness")]
     assert (spans[10], spans[20], spans[100]) == ([(0, 4, "removed")], [], [])

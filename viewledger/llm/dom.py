@@ -56,8 +56,8 @@ def parse(page: str) -> list[Node]:
     """Return the nodes of a page in page order, the root first. No input is an error.
 
     A run of text has its character references decoded and its white space reduced to single spaces.
-    Scripts, styles, comments, controls and hidden elements give no text. Stray end tags are ignored,
-    open elements end with their parent, and a tag that is cut off is dropped.
+    Scripts, styles, comments, controls and hidden elements give no text. Stray end tags are
+    ignored, open elements end with their parent, and a tag that is cut off is dropped.
     """
     tree, position = _Builder(), 0
     for markup in _MARKUP.finditer(page):

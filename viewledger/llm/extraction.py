@@ -69,8 +69,8 @@ class ParsedPages:
 
         # The headline, and the element with the most prose in paragraphs of its own, are landmarks.
         unmarked = ~forest.inherited((hint == 1) | np.isin(tag, _codes(_SIDE_SECTIONS)))
-        in_article = section == _codes(["article"])
-        headline = self._bearing((tag == _codes(["h1"])) * (prose > 0) * (1 + unmarked + in_article))
+        prominence = 1 + unmarked + (section == _codes(["article"]))
+        headline = self._bearing((tag == _codes(["h1"])) * (prose > 0) * prominence)
         holder = np.where(tag[parent] == _codes(["p"]), parent[parent], parent)
         bulk = self._bearing(np.bincount(holder, own_prose * unmarked, len(nodes)))
 

@@ -30,7 +30,7 @@ class Lists(NamedTuple):
         return cls(whole.flatten().to_numpy(), whole.value_lengths().to_numpy().astype(np.int64))
 
     def to_arrow(self) -> pa.Array:
-        """Return an Arrow column. Unsigned values keep their bits, as Spark has only signed ones."""
+        """Return an Arrow column. Unsigned values, which Spark lacks, keep their bits."""
         values = self.values
         if isinstance(values, np.ndarray) and values.dtype.kind == "u":
             values = values.view(f"i{values.itemsize}")

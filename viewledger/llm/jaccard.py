@@ -15,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm.prefixes import CombinationPrefixes
@@ -24,6 +24,7 @@ from viewledger.llm.shingles import map_counted_shingles
 from viewledger.operators.bloom import might_be_in
 from viewledger.operators.components import connected_components
 from viewledger.operators.joins import lookup
+from viewledger.operators.picks import top_per_group
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -77,8 +78,9 @@ def near_duplicate_groups(
     grouped = lookup(members, groups, ["root"]).select(
         *KEY, "size", "first.doc_id", "count", order == F.col("first")
     )
-    alone = signed.where(F.col("digest").isNull()).select(*KEY, "size", "doc_id", F.lit(1), F.lit(True))
-    return grouped.union(alone).toDF(*KEY, "n_shingles", "component_id", "component_size", "is_first")
+    alone = signed.where(F.col("digest").isNull())
+    everyone = grouped.union(alone.select(*KEY, "size", "doc_id", F.lit(1), F.lit(True)))
+    return everyone.toDF(*KEY, "n_shingles", "component_id", "component_size", "is_first")
 
 
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -86,10 +88,10 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     verdicts = stored(groups.where(F.col("component_size") > 1).select(*KEY, "is_first").distinct())
     rows, suspect = wrapped(docs), might_be_in(verdicts, KEY)
     judged = lookup(rows.where(suspect), verdicts, KEY)
-    staying = judged.where(F.col("is_first").isNull() | F.col("is_first"))
-    copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.xxhash64(F.to_json("doc"))))
-    once = staying.withColumn("copy", copy).where(F.col("is_first").isNull() | (F.col("copy") == 1))
-    return rows.where(~suspect).select("doc").union(once.select("doc")).select("doc.*")
+    singles = rows.where(~suspect).union(judged.where(F.col("is_first").isNull()).drop("is_first"))
+    # The first of a group may itself be a repeated row.
+    firsts = top_per_group(judged.where("is_first"), KEY, [F.xxhash64(F.to_json("doc"))], 1, "copy")
+    return singles.select("doc").union(firsts.select("doc")).select("doc.*")
 
 
 def _signed(docs: DataFrame, shingle_words: int, prefixes: CombinationPrefixes) -> DataFrame:

@@ -120,7 +120,7 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
 
 
 def _period_pattern(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
-    """Return stream, turn and offset: the slot of each block of one period, earliest deadline first.
+    """Return stream, turn and offset: the slot that each block of one period is given.
 
     There are at most RESOLUTION rows and one more for each source.
     """
@@ -150,7 +150,7 @@ def _period_pattern(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
-    """Number each stream's rows by lot: within a bucket, plus the sizes of the buckets before it."""
+    """Number each stream's rows by lot: within a bucket, plus the sizes of earlier buckets."""
     keys = ["stream", "bucket"]
     earlier = F.sum("count").over(Window.partitionBy("stream").orderBy("bucket")) - F.col("count")
     offsets = rows.groupBy(*keys).count().select(*keys, earlier.alias("earlier"))

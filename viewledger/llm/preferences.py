@@ -91,7 +91,7 @@ def format_preferences(
     its other columns; these are added or replaced, without any shuffle:
 
     * prompt_turns, and the texts prompt, chosen and rejected;
-    * prompt_ids, chosen_ids and rejected_ids, and beside the last two chosen_mask and rejected_mask;
+    * prompt_ids, chosen_ids and rejected_ids, with chosen_mask and rejected_mask;
     * status: identical, no_prompt (they differ from the first turn on), no_answer (the trained role
       does not speak in one of the completions) or else ok.
 
@@ -143,7 +143,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def byte_pair_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     """Return the tokenizer of a rank file."""
-    return tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def _tokenised(names: Sequence[str], template: ChatTemplate, ranks: dict[bytes, int]) -> Column:

@@ -80,7 +80,7 @@ def _combinations(
     signatures = tokens[last]
     for length in range(1, arity[last].max(initial=1)):
         options = np.where(arity[last] > length, rank[first], 1)
-        signatures, last, first = (np.repeat(column, options) for column in (signatures, last, first))
+        signatures, last, first = (np.repeat(old, options) for old in (signatures, last, first))
         growing = arity[last] > length
         first = first - growing * (places(options) + 1)
         signatures = np.where(growing, signatures * MULTIPLIER + tokens[first], signatures)

@@ -43,7 +43,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's words that lie in a ten-word passage of the benchmark, and the items."""
+    """Count each document's words that lie in a ten-word benchmark passage, and those items."""
     docs, benchmark = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
     items = F.concat_ws(",", F.sort_array(F.col("item_ids").cast("array<string>")))
     return find_contamination(docs, benchmark).select(
@@ -110,7 +110,9 @@ def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
 
 
-def _scores(docs: DataFrame, model: TextClassifier, held_out: Column, threshold: float) -> DataFrame:
+def _scores(
+    docs: DataFrame, model: TextClassifier, held_out: Column, threshold: float
+) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

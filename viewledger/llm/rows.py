@@ -7,8 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.operators.bloom import might_be_in
-from viewledger.operators.joins import absent_from, present_in
+from viewledger.operators.bloom import KeySet
 from viewledger.scratch import scratch_folder
 
 # What identifies a document. The hash of the text tells apart rows that share an id or have none.
@@ -31,15 +30,12 @@ def wrapped(docs: DataFrame) -> DataFrame:
 
 def only(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the documents that ``keys`` lists. Hardly any other text enters a shuffle."""
-    suspects = wrapped(docs).where(might_be_in(keys, KEY))
-    return present_in(suspects, keys, KEY).select("doc.*")
+    return KeySet(keys, KEY).members(wrapped(docs)).select("doc.*")
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the documents that ``keys`` lists. Hardly any other text enters a shuffle."""
-    rows, suspect = wrapped(docs), might_be_in(keys, KEY)
-    cleared = absent_from(rows.where(suspect), keys, KEY)
-    return rows.where(~suspect).union(cleared).select("doc.*")
+    return KeySet(keys, KEY).others(wrapped(docs)).select("doc.*")
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -72,13 +72,14 @@ def _mentions(identifier: Identifier, context_words: int) -> Column:
     """Return the spans of one kind of entity, each with the entity and the terms around it."""
 
     def describe(match: Column) -> Column:
+        entity = F.xxhash64(identifier.normalised(match["value"]), F.lit(identifier.kind))
         sides = F.reverse(_terms(match["before"])), _terms(match["after"])
         return F.struct(
             match["start"].alias("start"),
             match["end"].alias("end"),
             F.lit(identifier.kind).alias("kind"),
             F.lit(f"[{identifier.kind}]").alias("replacement"),
-            F.xxhash64(identifier.normalised(match["value"]), F.lit(identifier.kind)).alias("entity"),
+            entity.alias("entity"),
             F.array_union(*(F.slice(side, 1, context_words) for side in sides)).alias("context"),
         )
 

@@ -55,7 +55,7 @@ RULES = BASE_RULES + WIDER_RULES
 LEAKS = ("live", "shared")
 
 # What people write where a credential belongs.
-_STAND_IN = re.compile(r"example|change_?me|placeholder|redacted|dummy|your[_-]|x{6}", re.IGNORECASE)
+_STAND_IN = re.compile(r"(?i)example|change_?me|placeholder|redacted|dummy|your[_-]|x{6}")
 _MIN_LIVE_ENTROPY = 1.5
 
 _CANDIDATES = pa.list_(
@@ -109,8 +109,9 @@ def scan_secrets(
         .when(~F.col("looks_live"), "placeholder")
         .when(owners == 1, "live")
         .otherwise("shared")
+        .alias("verdict")
     )
-    finding = F.struct(*_CANDIDATES.value_type.names, repositories, owners, verdict.alias("verdict"))
+    finding = F.struct(*_CANDIDATES.value_type.names, repositories, owners, verdict)
     judged = lookup(candidates, ownership, ["value_hash"])
     findings = judged.groupBy(*KEY).agg(F.sort_array(F.collect_set(finding)).alias("findings"))
     report = lookup(scanned.select(*KEY), findings, KEY)

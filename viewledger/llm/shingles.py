@@ -16,7 +16,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,7 +51,7 @@ def map_counted_shingles(
     describe: Callable[[np.ndarray, np.ndarray], dict],
     schema: pa.Schema,
 ) -> DataFrame:
-    """Return each document's key and ``describe`` of its sorted shingles and their corpus counts."""
+    """Return each document's key and ``describe`` of its sorted shingles and their counts."""
     ((size,),) = docs.agg(F.sum(F.nvl(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).collect()
     parts = max(math.ceil((size or 0) / _BLOCK_BYTES), shuffle_width(docs.sparkSession))
 
@@ -77,15 +77,16 @@ def map_counted_shingles(
         described = pa.Table.from_pylist(list(map(describe, sets.split(), counts.split())), schema)
         return pa.table(block.select(KEY).columns + described.columns, KEY + schema.names)
 
-    def blocks() -> DataFrame:
-        return keyed(docs, "text").withColumn("block", F.pmod(F.xxhash64(*KEY), parts))
+    def blocks() -> GroupedData:
+        block = F.pmod(F.xxhash64(*KEY), parts)
+        return keyed(docs, "text").withColumn("block", block).groupBy("block")
 
     address = "block bigint, bucket bigint"
-    asking = blocks().groupBy("block").applyInArrow(ask, f"{address}, shingles binary, counts binary")
+    asking = blocks().applyInArrow(ask, f"{address}, shingles binary, counts binary")
     answers = asking.groupBy("bucket").applyInArrow(_answer, f"{address}, counts binary")
     result = StructType([*keyed(docs).schema, *from_arrow_schema(schema)])
     # Both groupings of the blocks are the same exchange, which Spark runs once.
-    return blocks().groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, result)
+    return blocks().cogroup(answers.groupBy("block")).applyInArrow(conclude, result)
 
 
 def _answer(bucket: pa.Table) -> pa.Table:

@@ -23,10 +23,11 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     """Return the running sums or maxima of non-negative integers, by repeated doubling."""
 
     def double(partial: Column, step: Column) -> Column:
-        distance = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(
-            partial, lambda own, at: combine(own, F.coalesce(F.get(partial, at - distance), F.lit(0)))
-        )
+        def with_earlier(own: Column, at: Column) -> Column:
+            earlier = F.get(partial, at - F.call_function("shiftleft", F.lit(1), step))
+            return combine(own, F.coalesce(earlier, F.lit(0)))
+
+        return F.transform(partial, with_earlier)
 
     def scan(values: Column) -> Column:
         steps = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
