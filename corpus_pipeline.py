@@ -36,7 +36,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact live-looking credentials and recount n_chars. All rows and well-known examples stay."""
+    """Redact live-looking credentials and recount n_chars. All rows and known examples stay."""
     redacted = redact_secrets(docs, scan_secrets(docs))
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
