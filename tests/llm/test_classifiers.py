@@ -43,9 +43,9 @@ def test_ftrl_follows_the_published_update():
 
 def test_features_do_not_depend_on_the_neighbouring_texts():
     texts = [b"so so", b"so what", b"", b"a", "ünï cödé".encode()]
-    for featurize in (lambda batch: WordNgrams()(batch).features, CharacterNgrams()):
-        together = [numbers.tolist() for numbers in featurize(texts).split()]
-        assert together == [featurize([text]).values.tolist() for text in texts]
+    for featurize in (WordNgrams(), CharacterNgrams()):
+        together = [numbers.tolist() for numbers in featurize(texts).features.split()]
+        assert together == [featurize([text]).features.values.tolist() for text in texts]
     assert len(CharacterNgrams(3, 4)(["éAB".encode()]).values) == 3 + 2
 
 

@@ -34,6 +34,12 @@ class SparseRows(NamedTuple):
     features: Lists
     values: np.ndarray
 
+    @classmethod
+    def counting(cls, owners: np.ndarray, buckets: np.ndarray, texts: int) -> "SparseRows":
+        """Count occurrences, each given by the number of its text and that of its feature."""
+        found, counts = np.unique(owners << 32 | buckets, return_counts=True)
+        return cls(Lists(found.astype(np.int32), np.bincount(found >> 32, minlength=texts)), counts)
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """Return the dot product of each vector with a dense one."""
         products = weights[self.features.values] * self.values

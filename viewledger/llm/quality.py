@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from viewledger.llm.hashing import Lists, byte_classes, ngram_hashes, run_starts, word_hashes
+from viewledger.llm.hashing import byte_classes, ngram_hashes, run_starts, word_hashes
 from viewledger.llm.linear import (
     MAX_EXAMPLES,
     Ftrl,
@@ -44,10 +44,8 @@ class WordNgrams:
         grams = [ngram_hashes(words, n) for n in range(1, self.longest + 1)]
         buckets = np.concatenate([gram.values for gram in grams]) >> (64 - self.bits)
         owners = np.concatenate([gram.owners() for gram in grams])
-        found, counts = np.unique(owners << self.bits | buckets.view(np.int64), return_counts=True)
-        owner, bucket = np.divmod(found, 1 << self.bits)
-        shares = counts / sum(gram.sizes for gram in grams)[owner]
-        features = Lists(bucket.astype(np.int32), np.bincount(owner, minlength=len(texts)))
+        features, counts = SparseRows.counting(owners, buckets.view(np.int64), len(texts))
+        shares = counts / np.repeat(sum(gram.sizes for gram in grams), features.sizes)
         return SparseRows(features, np.sqrt(shares, dtype=np.float32))
 
 

@@ -1,9 +1,9 @@
 """A toxicity classifier: character n-grams, scaled by naive Bayes log-count ratios.
 
-The method is from Wang and Manning, "Baselines and Bigrams" (2012). A feature is the presence of
-an n-gram, multiplied by the logarithm of how much likelier toxic texts are to hold it; a linear
-model is trained on top. Character n-grams carry over to inflected and misspelt insults, and since
-presence is not divided by length, an insult counts as much in a long text as in a short one.
+The method is from Wang and Manning, "Baselines and Bigrams" (2012). Each n-gram of a text is
+weighted by the logarithm of how much likelier toxic texts are to hold it, and a linear model is
+trained on top. Character n-grams carry over to inflected and misspelt insults, and since nothing
+is divided by length, an insult counts as much in a long text as in a short one.
 """
 
 import string
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from viewledger.llm.hashing import MULTIPLIER, Lists, chunks, run_starts
+from viewledger.llm.hashing import MULTIPLIER, chunks
 from viewledger.llm.linear import (
     ENTRIES,
     MAX_EXAMPLES,
@@ -31,6 +31,9 @@ from viewledger.llm.linear import (
 _WORD_BREAKS = (string.whitespace + ".,;:?\"'()").encode()
 _BREAKS_AS_SPACES = bytes.maketrans(_WORD_BREAKS, b" " * len(_WORD_BREAKS))
 
+# Further repeats of an n-gram add nothing, or sheer length would decide.
+_SATURATING_COUNT = 8
+
 
 @dataclass(frozen=True)
 class CharacterNgrams:
@@ -40,11 +43,11 @@ class CharacterNgrams:
     """
 
     shortest: int = 4
-    longest: int = 7
+    longest: int = 8
     bits: int = 21
 
-    def __call__(self, texts: Sequence[bytes], wanted: np.ndarray | None = None) -> Lists:
-        """Return the distinct buckets of each text, or only those that a mask marks as wanted."""
+    def __call__(self, texts: Sequence[bytes], wanted: np.ndarray | None = None) -> SparseRows:
+        """Count the n-grams of each text by bucket, or only those that a mask marks as wanted."""
         spaced = (b" %b " % text.lower().translate(_BREAKS_AS_SPACES) for text in texts)
         decoded = [text.decode(errors="replace") for text in spaced]
         characters = np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32)
@@ -56,14 +59,15 @@ class CharacterNgrams:
                 buckets = (hashes >> (64 - self.bits)).view(np.int64)
                 at = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted[buckets])
                 at = at[owners[at] == owners[at + n - 1]]
-                found.append(owners[at] << self.bits | buckets[at])
-        found = np.sort(np.concatenate(found))
-        owner, bucket = np.divmod(found[run_starts(found)], 1 << self.bits)
-        return Lists(bucket.astype(np.int32), np.bincount(owner, minlength=len(texts)))
+                found.append((owners[at], buckets[at]))
+        return SparseRows.counting(*map(np.concatenate, zip(*found)), len(texts))
 
 
 class ScaledNgrams:
-    """The features of the linear model: each n-gram that is present has its log-count ratio."""
+    """The features of the linear model: the log-count ratio of each n-gram that is present.
+
+    Repetition strengthens only toxic n-grams, so that harmless padding cannot drown an insult.
+    """
 
     def __init__(self, ngrams: CharacterNgrams, ratios: np.ndarray):
         self.ngrams = ngrams
@@ -71,8 +75,10 @@ class ScaledNgrams:
         self._telling = ratios != 0
 
     def __call__(self, texts: Sequence[bytes]) -> SparseRows:
-        present = self.ngrams(texts, self._telling)
-        return SparseRows(present, self.ratios[present.values])
+        present, counts = self.ngrams(texts, self._telling)
+        ratios = self.ratios[present.values]
+        emphasis = np.log(counts.clip(max=_SATURATING_COUNT), dtype=np.float32)
+        return SparseRows(present, ratios + ratios.clip(min=0) * emphasis)
 
 
 def train_toxicity_classifier(
@@ -96,7 +102,7 @@ def train_toxicity_classifier(
         for batch in batches:
             for label in (0, 1):
                 for texts in chunks(batch["text"].filter(pc.equal(batch["label"], label))):
-                    np.add.at(holders[label], ngrams(texts).values, 1)
+                    np.add.at(holders[label], ngrams(texts).features.values, 1)
         yield from sparse_table(holders.ravel()).to_batches()
 
     counts = summed_vector(examples.mapInArrow(count, ENTRIES), 2 * size).reshape(2, size)
