@@ -27,6 +27,9 @@ BOILERPLATE, WRAPPER, CONTENT = STATES = range(3)
 
 _FEATURE_BITS = 15
 
+# Where a node lies relative to a landmark of its page.
+_NO_LANDMARK, _AT, _AROUND, _INSIDE, _BEFORE, _AFTER = range(6)
+
 # Words with which sites name the parts of a page, in class, id and role attributes.
 _BOILERPLATE_NAME = re.compile(
     r"\b(ads?|top|side|foot|tags)\b|advert|banner|breadcrumb|comment|consent|cookie|discussion|"
@@ -67,10 +70,15 @@ class ParsedPages:
         has_control = forest.subtree_sums(np.isin(tag, _codes(_CONTROLS))) > 0
         _, kin = np.unique(mix(parent) + mix(tag << 32 | names), return_inverse=True)
 
-        # The headline, and the element with the most prose in paragraphs of its own, are landmarks.
+        # Three landmarks: the headline, the smallest element around it with further prose, and the
+        # element with the most prose in paragraphs of its own.
         unmarked = ~forest.inherited((hint == 1) | np.isin(tag, _codes(_SIDE_SECTIONS)))
-        prominence = 1 + unmarked + (section == _codes(["article"]))
-        headline = self._bearing((tag == _codes(["h1"])) * (prose > 0) * prominence)
+        prominence = (prose > 0) * (1 + unmarked + (section == _codes(["article"])))
+        is_heading = 4 * (tag == _codes(["h1"])) + (tag == _codes(["h2"]))
+        company = 4 + _fifths(prose[parent], prose[root])
+        headline = self._bearing(is_heading * prominence * company)
+        following = forest.subtree_sums(own_prose * unmarked * (headline == _AFTER))
+        story = self._bearing((headline == _AROUND) * (following > 0) * (forest.depths + 1))
         holder = np.where(tag[parent] == _codes(["p"]), parent[parent], parent)
         bulk = self._bearing(np.bincount(holder, own_prose * unmarked, len(nodes)))
 
@@ -93,6 +101,8 @@ class ParsedPages:
             (tag, headline, headline[parent]),
             (hint, headline, bulk),
             (tag, bulk, bulk[parent]),
+            (tag, story, story[parent], names == 0),
+            (is_text, story, bulk, links > 3),
         )
         return np.stack([_hashed(number, values) for number, values in enumerate(templates)])
 
@@ -116,7 +126,7 @@ class ParsedPages:
         around = self.forest.subtree_sums(is_landmark) > 0
         inside = self.forest.inherited(is_landmark)
         cases = [best == 0, is_landmark, around, inside, number < landmark]
-        return np.select(cases, range(len(cases)), len(cases))
+        return np.select(cases, [_NO_LANDMARK, _AT, _AROUND, _INSIDE, _BEFORE], _AFTER)
 
 
 def train_extractor(labelled: DataFrame, max_pages: int = 20_000) -> TreeModel:

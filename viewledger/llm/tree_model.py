@@ -15,7 +15,7 @@ class Forest:
     """Many trees as arrays. A node of depth zero is a root, and its parent is not read."""
 
     def __init__(self, parents: np.ndarray, depths: np.ndarray):
-        self.parents = parents
+        self.parents, self.depths = parents, depths
         order = np.argsort(depths, kind="stable")
         self.roots, *self.levels = np.split(order, np.cumsum(np.bincount(depths))[:-1])
         self.children = order[len(self.roots) :]
