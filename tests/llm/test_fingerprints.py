@@ -12,8 +12,13 @@ from tests.llm.corpus import assert_columns_kept, documents, prose
 from viewledger.llm.fingerprints import OrderMinHash, with_fingerprints
 
 
+def alone(scheme, text):
+    return scheme.of_texts([text.encode()])[0]
+
+
 def likeness(scheme, one, other):
-    return np.mean(np.frombuffer(scheme.of_text(one), "u4") == np.frombuffer(scheme.of_text(other), "u4"))
+    own, theirs = (np.frombuffer(alone(scheme, text), "u4") for text in (one, other))
+    return np.mean(own == theirs)
 
 
 def simulated_agreement(one, other, k, picks, trials=6_000):
@@ -59,7 +64,9 @@ def test_reordering_and_repetition_are_noticed_although_the_kmers_stay():
 def test_likeness_falls_with_the_number_of_edits():
     rng, scheme = random.Random(1), OrderMinHash(slots=512)
     text = prose(rng, 2_000)
-    edited = ["".join("#" if rng.random() < rate else c for c in text) for rate in (0, 0.005, 0.02, 0.1)]
+    edited = [
+        "".join("#" if rng.random() < rate else c for c in text) for rate in (0, 0.005, 0.02, 0.1)
+    ]
     scores = [likeness(scheme, text, other) for other in edited]
     assert scores[0] == 1 and all(high > low for high, low in combinations(scores, 2))
     assert likeness(scheme, text, prose(rng, 2_000)) < 0.02
@@ -69,10 +76,10 @@ def test_every_row_gets_the_fingerprint_of_its_whole_text(spark):
     long_text, scheme = prose(random.Random(2), 200_000), OrderMinHash()
     texts = [None, "", "a", "\x00", "😀 short", long_text, long_text, long_text[:600_000]]
     result = with_fingerprints(documents(spark, [(None, text) for text in texts]))
-    near = scheme.likeness("fingerprint", F.lit(scheme.of_text(long_text)))
+    near = scheme.likeness("fingerprint", F.lit(alone(scheme, long_text)))
     rows = result.withColumn("near", near).collect()
     assert_columns_kept(result, rows)
-    assert [row.fingerprint for row in rows] == [scheme.of_text(text or "") for text in texts]
+    assert [row.fingerprint for row in rows] == [alone(scheme, text or "") for text in texts]
     assert len({row.fingerprint for row in rows}) == len(texts) - 2
     assert [row.near for row in rows[:-1]] == [0] * 5 + [1, 1] and 0.05 < rows[-1].near < 0.6
     assert with_fingerprints(documents(spark, [])).collect() == []

@@ -11,6 +11,7 @@ first there. Only a slot that was dealt too few, as in a short text, goes on to
 """
 
 import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,28 +19,35 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm.hashing import MULTIPLIER, mix, run_starts, sliding_hashes
+from viewledger.llm.hashing import MULTIPLIER, Lists, chunks, mix, run_starts
 
 _SLOT_BYTES = 4
-_LOW_HALF = np.uint64(0xFFFFFFFF)
+_HIGH_HALF = np.uint64(0xFFFFFFFF << 32)
 _UNRANKED = np.iinfo(np.uint64).max
-_BEYOND_UNICODE = 0x110000
+_NEVER_IN_UTF8 = b"\xff"
+
+# A slot looks first at about this many more of its smallest elements than it needs.
+_SPARE_ELEMENTS = 10
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """Fingerprints of ``slots`` hashes, each over ``picks`` runs of ``k`` code points."""
+    """Fingerprints of ``slots`` hashes, each over ``picks`` runs of ``k`` bytes of UTF-8."""
 
     k: int = 8
     picks: int = 2
     slots: int = 64
 
+    def __post_init__(self):
+        if not 1 <= self.k <= 8:
+            raise ValueError(f"A k-mer is read as one 64-bit word, so k cannot be {self.k}.")
+
     def fingerprint(self, text: Column | str = "text") -> Column:
         """Return the fingerprint of a text column, as four bytes for each slot."""
 
         @F.arrow_udf("binary")
         def order_min_hash(texts: pa.Array) -> pa.Array:
-            return pa.array([self.of_text(text.as_py()) for text in texts], pa.binary())
+            return pa.concat_arrays([pa.array(self.of_texts(chunk)) for chunk in chunks(texts)])
 
         return order_min_hash(text)
 
@@ -53,39 +61,47 @@ class OrderMinHash:
         first_bytes = F.lit(list(range(1, self.slots * _SLOT_BYTES, _SLOT_BYTES)))
         return F.size(F.filter(first_bytes, agrees)) / self.slots
 
-    def of_text(self, text: str | None) -> bytes:
-        """Fingerprint one text. One with fewer than ``picks`` k-mers is padded; null is empty."""
-        characters = np.frombuffer((text or "").encode("utf-32-le"), np.uint32).astype(np.uint64)
-        if (lacking := self.k + self.picks - 1 - len(characters)) > 0:
-            characters = np.pad(characters, (0, lacking), constant_values=_BEYOND_UNICODE)
-        kmers = sliding_hashes(characters, self.k)
-
-        # With the position in the low half, one sort lines up the occurrences of each k-mer.
-        numbers = np.arange(len(kmers), dtype=np.uint64)
-        lined_up = np.sort(kmers & ~_LOW_HALF | numbers)
-        positions, names = lined_up & _LOW_HALF, lined_up & ~_LOW_HALF
-        occurrences = numbers - np.maximum.accumulate(numbers * run_starts(names))
-        chosen = self._smallest(mix(names | occurrences), positions)
-
-        tuples = np.zeros(self.slots, np.uint64)
-        for in_text_order in np.sort(chosen, axis=1).T:
-            tuples = tuples * MULTIPLIER + kmers[in_text_order]
-        return mix(tuples).astype(f">u{_SLOT_BYTES}").tobytes()
-
-    def _smallest(self, elements: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """Return for each slot the positions of the ``picks`` elements that it ranks first."""
-        dealt_to = ((elements & _LOW_HALF) * self.slots >> 32).view(np.int64)
-        ranks = elements & ~_LOW_HALF | positions
-        chosen, waiting = np.full((self.picks, self.slots), _UNRANKED), ranks.copy()
-        for pick in chosen:
+    def of_texts(self, texts: Sequence[bytes]) -> list[bytes]:
+        """Fingerprint some UTF-8 texts. One with fewer than ``picks`` k-mers is padded."""
+        kmers = self._kmers(texts)
+        chosen = self._smallest(*_numbered(kmers))
+        tuples = np.zeros(chosen.shape[1:], np.uint64)
+        for in_text_order in np.sort(chosen, axis=0):
+            tuples = mix(tuples ^ kmers.values[in_text_order])
+        return [slots.tobytes() for slots in tuples.astype(f">u{_SLOT_BYTES}")]
+
+    def _kmers(self, texts: Sequence[bytes]) -> Lists:
+        counts = [max(len(text) - self.k + 1, self.picks) for text in texts]
+        words = [
+            np.ndarray(count, "<u8", text.ljust(count + 7, _NEVER_IN_UTF8), strides=(1,))
+            for text, count in zip(texts, counts)
+        ]
+        values = np.concatenate(words)
+        values &= (1 << 8 * self.k) - 1
+        return Lists(values, np.array(counts))
+
+    def _smallest(self, elements: Lists, positions: np.ndarray) -> np.ndarray:
+        """Return the positions of the elements that come first, by pick, text and slot."""
+        share = np.minimum((self.picks + _SPARE_ELEMENTS) * self.slots / elements.sizes, 1)
+        limits = np.repeat((share * 0xFFFFFFFF).astype(np.uint32), elements.sizes)
+        small, starts = np.flatnonzero(elements.values <= limits), elements.starts()
+        counts = np.diff(np.searchsorted(small, starts), append=len(small))
+        dealt_to = Lists(small, counts).owners() * self.slots + elements.values[small] % self.slots
+        waiting = elements.values[small].astype(np.uint64) << 32 | positions[small]
+        chosen = np.full((self.picks, len(starts), self.slots), _UNRANKED, np.uint64)
+        for pick in chosen.reshape(self.picks, -1):
             np.minimum.at(pick, dealt_to, waiting)
             waiting[waiting == pick[dealt_to]] = _UNRANKED
 
-        if len(short := np.flatnonzero(chosen[-1] == _UNRANKED)):
-            guests = mix(elements ^ mix(short)[:, None]) >> 1 | np.uint64(1 << 63)
-            ranks = np.where(dealt_to == short[:, None], ranks >> 1, guests) & ~_LOW_HALF | positions
-            chosen[:, short] = np.sort(ranks, axis=1)[:, : self.picks].T
-        return (chosen.T & _LOW_HALF).astype(np.int64)
+        unfilled = chosen[-1] == _UNRANKED
+        for text in np.flatnonzero(unfilled.any(axis=1)):
+            own = slice(starts[text], starts[text] + elements.sizes[text])
+            values, slots = elements.values[own], np.flatnonzero(unfilled[text])[:, None]
+            guests = _scrambled(values ^ mix(slots).astype(np.uint32)) | 1 << 31
+            ranks = np.where(values % self.slots == slots, values >> 1, guests).astype(np.uint64)
+            first = np.sort(ranks << 32 | positions[own], axis=1)[:, : self.picks]
+            chosen[:, text, slots.ravel()] = first.T
+        return chosen.astype(np.uint32)
 
 
 def with_fingerprints(docs: DataFrame, scheme: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -94,3 +110,29 @@ def with_fingerprints(docs: DataFrame, scheme: OrderMinHash = OrderMinHash()) ->
     So equal texts and repeated rows have equal fingerprints, and a null text that of an empty one.
     """
     return docs.withColumn("fingerprint", scheme.fingerprint())
+
+
+def _numbered(kmers: Lists) -> tuple[Lists, np.ndarray]:
+    """Return a 32-bit hash of each k-mer with the number of its occurrence, and its position."""
+    numbers = np.arange(len(kmers.values), dtype=np.uint32)
+    # With the position in the low half, one sort lines up the occurrences of each k-mer in order.
+    lined_up = kmers.values * MULTIPLIER
+    lined_up &= _HIGH_HALF
+    lined_up |= numbers
+    for own in Lists(lined_up, kmers.sizes).split():
+        own.sort()
+    positions, names = lined_up.astype("<u8", copy=False).view("<u4").reshape(-1, 2).T
+    first = run_starts(names)
+    first[kmers.starts()] = True
+    occurrences = numbers - np.maximum.accumulate(numbers * first)
+    return Lists(_scrambled(occurrences * 0x9E3779B9 + names), kmers.sizes), positions
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """Mix 32-bit integers in place, with the finaliser of MurmurHash3."""
+    values ^= values >> 16
+    values *= 0x85EBCA6B
+    values ^= values >> 13
+    values *= 0xC2B2AE35
+    values ^= values >> 16
+    return values
