@@ -139,5 +139,5 @@ def _store(
     if run_day is None:
         table.replace(faults)
     else:
-        table.replace_day(faults, run_day)
+        table.replace_days(faults, [run_day])
     return table.read()

@@ -88,7 +88,7 @@ class VideoTable:
         (plan, refreshed), *_ = together(
             self._spark,
             partial(checkpoint_measured, plan, F.array_distinct(F.flatten(refreshed_in))),
-            partial(self._journal.replace, journalled, batches.periods),
+            partial(self._journal.replace_days, journalled, batches.days),
             *alongside,
         )
         periods = sorted({*periods, *refreshed})

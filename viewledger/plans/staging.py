@@ -24,7 +24,7 @@ from viewledger.feeds.responses import (
 from viewledger.functions.dates import in_window
 from viewledger.functions.engagement import COUNTS, engagement_ratios
 from viewledger.functions.parsing import parse_instant
-from viewledger.operators.joins import absent_from, lookup, present_in
+from viewledger.operators.joins import lookup
 from viewledger.plans.batches import Batches, Source, absorbed_batches, fingerprint
 from viewledger.session import together
 from viewledger.settings import DEFAULT_RUN_DAY, EPOCH
@@ -86,7 +86,7 @@ class LandedDay:
         self._parsed = dict(zip(feeds, together(spark, *parsers)))
         self._tracked = read_input(spark, data_dir, "tracked_channels").toDF("requested_id")
         described = channel_records(self._parsed[CHANNEL])
-        self._channels = present_in(described, self._tracked, ["requested_id"])
+        self._channels = lookup(described, self._tracked, ["requested_id"], "left_semi")
 
     def quarantine(self) -> None:
         """Replace the day's unusable responses and faulty items in the quarantine tables."""
@@ -99,8 +99,11 @@ class LandedDay:
     def report_unfetched(self) -> None:
         """Replace the day's list of tracked channels that have no usable channel response."""
         answered = usable(self._parsed[CHANNEL])
-        unfetched = absent_from(self._tracked.toDF("channel_id"), answered, ["channel_id"])
-        self._warehouse.table(UNFETCHED_CHANNELS).replace_day(unfetched.distinct(), self._run_day)
+        calls = answered.select("channel_id", F.lit(True).alias("answered"))
+        calls = calls.union(self._tracked.withColumn("answered", F.lit(False)))
+        outcomes = calls.groupBy("channel_id").agg(F.max("answered").alias("answered"))
+        unfetched = outcomes.where(~F.col("answered")).withColumn("run_date", F.lit(self._run_day))
+        self._warehouse.table(UNFETCHED_CHANNELS).replace_days(unfetched, [self._run_day])
 
     def store_videos(self, marks: Marks) -> None:
         """Replace the video staging table."""
@@ -156,11 +159,11 @@ def stage_day(warehouse: Warehouse, data_dir: str, batch: Batches) -> None:
         day.store_subscribers(marks)
 
     def keep(staging: TableSpec) -> None:
-        rows = warehouse.table(staging).read()
+        rows = warehouse.table(staging).read().withColumn("run_date", F.lit(run_day))
         task = ((run_day - EPOCH).days << _TASK_BITS) + F.spark_partition_id().cast("bigint")
         row_id = F.shiftleft(task, _ROW_BITS) + F.monotonically_increasing_id() % (1 << _ROW_BITS)
         history = warehouse.table(HISTORIES[staging])
-        history.replace_day(rows.withColumn("row_id", row_id), run_day, batch.marks)
+        history.replace_days(rows.withColumn("row_id", row_id), [run_day], batch.marks)
 
     together(spark, *(partial(keep, staging) for staging in HISTORIES))
 

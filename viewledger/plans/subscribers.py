@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.parsing import parse_day, parse_int
-from viewledger.operators.joins import absent_from, lookup
+from viewledger.operators.joins import lookup
 from viewledger.plans.batches import Batches, pending_batches
 from viewledger.session import together
 from viewledger.settings import WRITER
@@ -63,10 +63,13 @@ def append_snapshots(warehouse: Warehouse, log: Table, staged: DataFrame, batche
     months, _ = together(
         warehouse.spark,
         partial(SUBSCRIBER_LOG.periods_of, snapshots),
-        partial(quarantine.replace, rejected_snapshots(staged), batches.periods),
+        partial(quarantine.replace_days, rejected_snapshots(staged), batches.days),
     )
-    first_batches = snapshots.groupBy(*SNAPSHOT_KEY).agg(F.min("run_date").alias("run_date"))
-    winners = absent_from(first_batches, log.read(months), SNAPSHOT_KEY)
+    logged = log.read(months).select(*SNAPSHOT_KEY)
+    writers = snapshots.unionByName(logged, allowMissingColumns=True)
+    first_run = F.when(F.every(F.col("run_date").isNotNull()), F.min("run_date"))
+    winners = writers.groupBy(*SNAPSHOT_KEY).agg(first_run.alias("run_date"))
+    winners = winners.where(F.col("run_date").isNotNull())
     log.append(lookup(snapshots, winners, [*SNAPSHOT_KEY, "run_date"], "left_semi"), batches.marks)
 
 

@@ -53,8 +53,9 @@ def merge_staged(warehouse: Warehouse, data_dir: str, staged: DataFrame) -> Vide
     batches = pending_batches(videos.stored, staged)
     if batches.days:
         pending = staged.where(F.col("run_date").isin(batches.days))
-        quarantine = partial(warehouse.table(REJECTED_VIDEOS).replace, rejected_readings(pending))
-        videos.merge(valid_readings(pending), batches, partial(quarantine, batches.periods))
+        rejects = warehouse.table(REJECTED_VIDEOS)
+        quarantine = partial(rejects.replace_days, rejected_readings(pending), batches.days)
+        videos.merge(valid_readings(pending), batches, quarantine)
     return videos
 
 

@@ -18,7 +18,7 @@ Each table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -132,24 +132,25 @@ class Table:
             return
         rows, kept = rows.to(self._schema), []
         if periods is not None:
-            kept = [name for name in self._state["folders"] if _period(name) not in periods]
+            kept = self._folders_outside(periods)
             if self._initial is not None:
                 rows = rows.unionByName(self.read().where(~self.spec.period().isin(*periods)))
         self._publish(kept + self._write(rows), marks)
 
-    def replace_day(self, rows: DataFrame, day: date, marks: Marks | None = None) -> None:
-        """Like ``replace`` for one period of a table that is split by day and began empty.
+    def replace_days(
+        self, rows: DataFrame, days: Sequence[date], marks: Marks | None = None
+    ) -> None:
+        """Put rows that all lie in some days in the place of these, in a table split by day.
 
-        All rows get that day, so they are written as they lie, without a shuffle.
+        The rows of a single day need not be sorted into folders, and so are not shuffled.
         """
-        if self.has(marks):
-            return
-        period = self.spec.period_of(day)
-        folder = f"{_new_write()}/{_PERIOD}={period}"
-        dated = rows.withColumn(self.spec.dated_by, F.lit(day)).to(self._schema)
-        dated.write.parquet(f"{self._folder.path}/{folder}")
-        kept = [name for name in self._state["folders"] if _period(name) != period]
-        self._publish([*kept, folder], marks)
+        periods = [self.spec.period_of(day) for day in days]
+        if len(periods) != 1 or self._initial is not None:
+            self.replace(rows, periods, marks)
+        elif not self.has(marks):
+            folder = f"{_new_write()}/{_PERIOD}={periods[0]}"
+            rows.to(self._schema).write.parquet(f"{self._folder.path}/{folder}")
+            self._publish([*self._folders_outside(periods), folder], marks)
 
     def unused_folders(self) -> list[str]:
         """List the data folders that were replaced or left behind by a write that stopped."""
@@ -158,6 +159,9 @@ class Table:
         unused = written.difference(self._state["folders"])
         return [f"{self._folder.path}/{name}" for name in sorted(unused)]
 
+    def _folders_outside(self, periods: Collection[str]) -> list[str]:
+        return [name for name in self._state["folders"] if _period(name) not in periods]
+
     def _publish(self, folders: list[str], marks: Marks | None) -> None:
         version = self._state["version"] + 1
         state = {"version": version, "folders": folders, "marks": {**self.marks, **(marks or {})}}
