@@ -56,7 +56,9 @@ def find_contamination(
     maximal runs of hit words as start and end word numbers, the end excluded.
 
     A null or empty text or item has no words and matches nothing. An item with a null id still
-    marks words but is not listed.
+    marks words but is not listed, and a repeated one is listed once. Every row of ``docs``, also a
+    repeated one or one without an id, is judged by its own whole text. Either table may be empty,
+    and further columns are ignored.
     """
     item_words = F.least(F.regexp_count("text", F.lit(_WORD)), F.lit(window_words))
     lengths = benchmark.where(F.col("text").isNotNull()).select(item_words).distinct().collect()

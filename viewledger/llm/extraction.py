@@ -157,7 +157,8 @@ def with_main_text(pages: DataFrame, model: TreeModel, min_marginal: float = 0.5
     """Add, or replace, the column text: the content blocks of html, joined by single spaces.
 
     Every page is read whole and on its own, without a shuffle. A null or empty page, or one without
-    content, has an empty text. Broken markup is repaired as ``dom.parse`` describes.
+    content, has an empty text. Broken markup is repaired as ``dom.parse`` describes. All rows,
+    repeated ones too, and all other columns stay; an empty table stays empty.
     """
 
     @F.arrow_udf("string")

@@ -57,6 +57,8 @@ def near_duplicate_groups(
 
     A text without words, also a null one, links with nothing. Repeated rows link like any copies
     and are all marked first if one is. A null doc_id is first only if its group has no other id.
+    Texts of any length are compared whole. An empty table gives no rows, and further columns are
+    ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"A similarity threshold is above 0 and at most 1, not {threshold}.")

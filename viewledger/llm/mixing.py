@@ -64,7 +64,8 @@ def mix_sources(
 
     The weight of None is for null and unlisted sources together; without it they are left out, as
     are sources of weight zero. Sources without documents give their share to the others. Equal
-    deadlines go to the source whose name sorts first. Repeated rows are documents of their own.
+    deadlines go to the source whose name sorts first. Repeated rows are documents of their own, and
+    so are those with a null id or text. Length does not matter. An empty table gives no rows.
     """
     if block_documents < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Blocks must hold a document, and weights be finite and not negative.")

@@ -96,6 +96,7 @@ def format_preferences(
       does not speak in one of the completions) or else ok.
 
     A null conversation is empty, a null text too, and a null role is the template's unknown role.
+    No text is shortened, repeated pairs stay repeated, and an empty table gives no rows.
     """
 
     def cleaned(side: str) -> Column:

@@ -60,7 +60,8 @@ def train_quality_classifier(
 
     At most ``max_examples`` labelled documents, a uniform sample, are learnt from. Null labels are
     ignored. A null or empty text has no features and scores the bias alone; without any label
-    every text scores 0.5.
+    every text scores 0.5. Repeated rows are learnt from once, texts of any length are read whole,
+    and further columns are ignored.
     """
     examples = labelled_examples(docs, labels, max_examples)
     return train(examples, features, 1 << features.bits, optimiser)
@@ -69,5 +70,8 @@ def train_quality_classifier(
 def keep_good_documents(
     docs: DataFrame, classifier: TextClassifier, min_quality: float = MIN_QUALITY
 ) -> DataFrame:
-    """Keep, with all their columns, the documents that score ``min_quality`` or more."""
+    """Keep, with all their columns, the documents that score ``min_quality`` or more.
+
+    Only the text decides, so repeated rows all stay or all go. An empty table stays empty.
+    """
     return docs.where(classifier.score() >= min_quality)

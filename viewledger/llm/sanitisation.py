@@ -44,7 +44,9 @@ def find_personal_data(
     term that discloses more than ``max_disclosure`` of one of these entities. A term is a run of
     letters in either case. It must stand within ``context_words`` of the entity, and not beyond the
     next match of its kind, in ``min_support`` different texts; one text is no evidence, however
-    often it is copied. A null or empty text has no spans.
+    often it is copied. A null or empty text has no spans, and a long one is searched whole.
+    Repeated rows and rows without an id are documents like any other. An empty table gives no rows,
+    and further columns are ignored.
     """
     found = F.concat(*(_mentions(identifier, context_words) for identifier in identifiers))
     row = F.monotonically_increasing_id().alias("row")

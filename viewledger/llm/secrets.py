@@ -93,7 +93,9 @@ def scan_secrets(
 
     ``owner`` and ``repository`` name columns. Without a repository column each distinct text is a
     repository, so mirroring one leaked file does not turn its secret into an example. All null
-    owners are one owner, and so are null repositories. A null or empty text has no findings.
+    owners are one owner, and so are null repositories. A null or empty text has no findings, and a
+    long one is searched whole. Repeated rows each get the same findings and count once. An empty
+    table gives no rows, and further columns are ignored.
     """
     place = F.xxhash64(owner, repository) if repository else F.xxhash64("text")
     holders = (F.xxhash64(owner).alias("owner"), place.alias("repository"))
