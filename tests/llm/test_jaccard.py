@@ -97,7 +97,12 @@ def test_one_row_of_each_group_stays_and_exactly_four_fifths_link(spark):
     assert Counter(row.doc_id for row in rows) == {0: 2, 2: 1, 3: 1, None: 1, 8: 2, 9: 1}
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+def edited(text, label, places):
+    return " ".join(f"{label}-{at}" if at in places else word for at, word in enumerate(text))
+
+
+@pytest.mark.parametrize("kind", ["one edit each", "misleading centres", "all just too far apart"])
+def test_a_large_family_of_texts_is_not_verified_pair_by_pair(spark, monkeypatch, kind):
     rng, checked, verify = random.Random(2), [], jaccard._verified
 
     def counting(candidates, *rest):
@@ -105,13 +110,14 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
         return verify(candidates, *rest)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
-    text = words(rng, 200)
-    copies = [
-        (n, " ".join([*text[: n % 200], f"edit{n}", *text[n % 200 + 1 :]])) for n in range(1_500)
-    ]
-    groups = near_duplicate_groups(documents(spark, copies))
-    assert groups.select("component_id", "component_size").distinct().collect() == [(0, 1_500)]
-    assert sum(checked) < 10 * 1_500
+    text, edits = words(rng, 200), 4 if kind == "all just too far apart" else 1
+    texts = [edited(text, n, rng.sample(range(5, 195, 5), edits)) for n in range(600)]
+    if kind == "misleading centres":
+        # Excerpts have no shingle of their own, so they look central, but are too short to link.
+        texts += [" ".join(text[:158]), " ".join(text[-158:])]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert summary(groups) == brute_force(dict(enumerate(texts)))
+    assert sum(checked) < 20 * len(texts)
 
 
 def test_an_empty_table_has_no_groups(spark):

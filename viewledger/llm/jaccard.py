@@ -5,13 +5,16 @@
    occur nowhere else.
 2. Documents with the same set become one node, so copies cost no pairs.
 3. Every holder of a signature is verified against one central holder. That connects a group of
-   near copies with a number of checks that grows like the group, not like its square.
-4. What is left are holders of one signature that are not connected yet. All such pairs are
-   verified, so the groups are exactly those that comparing every pair would give.
+   near copies with a number of checks that grows like the group, not like its square. Other
+   centres are tried for as long as that halves the pairs that are still open.
+4. What is left are holders of one signature that are not connected yet. Every such pair is either
+   ruled out by a bound or verified, so the groups are exactly those of comparing all pairs.
 """
 
 import hashlib
+import math
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from viewledger.operators.bloom import might_be_in
 from viewledger.operators.components import connected_components
 from viewledger.operators.joins import lookup
 from viewledger.operators.picks import top_per_group
+from viewledger.sources.warehouse import no_rows
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -32,11 +36,20 @@ MIN_SIMILARITY = 0.8
 # Shingles of more documents than these are indexed in pairs and in triples.
 CLASS_LIMITS = (128, 16_384)
 
+# With no more open pairs than this for each holder, another centre would not save any work.
+_FEW_PAIRS = 16
+
+# Two sets differ in at least as many shingles as their parity bitmaps differ in bits.
+_PARITY_WORDS = 8
+
+_POSTING = ("signature", "node", "size", "max_partner")
 _SIGNED = pa.schema(
     {
         "size": pa.int64(),
         "digest": pa.binary(),
         "shared": pa.list_(pa.int64()),
+        "unshared": pa.int64(),
+        "parity": pa.list_(pa.int64()),
         "signatures": pa.list_(pa.int64()),
         "max_partners": pa.list_(pa.int64()),
     }
@@ -69,10 +82,7 @@ def near_duplicate_groups(
     sets = linkable.select(F.col("row").alias("node"), *_SIGNED.names)
 
     postings = stored(_postings(sets.join(nodes, "node", "left_semi")))
-    with_centre = _verified(postings.select("node", "centre"), sets, exact)
-    roots = connected_components(with_centre)
-    remaining = _verified(_unconnected_pairs(postings, roots), sets, exact)
-    roots = connected_components(roots.union(remaining))
+    roots = _connect(postings, sets, exact)
 
     members = _rooted(lookup(linkable.select(*KEY, "size", "digest"), nodes, ["digest"]), roots)
     order = F.struct(F.col("doc_id").isNull().alias("nameless"), *KEY)
@@ -107,10 +117,14 @@ def _signed(docs: DataFrame, shingle_words: int, prefixes: CombinationPrefixes)
         if not size or size - len(shared) > prefixes.slack(size):
             return {"size": size}
         signatures, max_partners = prefixes.signatures(shingles, counts)
+        bits = 64 * _PARITY_WORDS
+        loads = np.bincount((shared >> 32).view(np.int64) % bits, minlength=bits)
         return {
             "size": size,
             "digest": hashlib.blake2b(shingles, digest_size=16).digest(),
             "shared": shared.view(np.int64),
+            "unshared": size - len(shared),
+            "parity": np.packbits(loads % 2).view(np.int64),
             "signatures": signatures.view(np.int64),
             "max_partners": max_partners,
         }
@@ -140,22 +154,64 @@ def _postings(sets: DataFrame) -> DataFrame:
     )
 
 
-def _unconnected_pairs(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pair the holders of a signature that lie in different groups and fit each other in size.
+def _connect(postings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Return node and root for every node that is linked to a smaller one."""
+    roots, open_before = no_rows(sets.sparkSession, "node bigint, root bigint"), math.inf
+    candidates = postings.select("node", "centre")
+    for attempt in count():
+        roots = connected_components(roots.union(_verified(candidates, sets, threshold)))
+        postings = stored(_contested(postings, roots, attempt))
+        holders, open_pairs = postings.agg(F.count("*"), F.sum("outsiders")).first()
+        if not holders:
+            return roots
+        if open_pairs <= _FEW_PAIRS * holders or 2 * open_pairs > open_before:
+            break
+        candidates = postings.where("root != centre").select("node", "centre")
+        open_before = open_pairs
+    candidates = _open_pairs(postings, sets, threshold)
+    return connected_components(roots.union(_verified(candidates, sets, threshold)))
+
+
+def _contested(postings: DataFrame, roots: DataFrame, attempt: int) -> DataFrame:
+    """Keep the holders of signatures that several groups share.
+
+    Each gets its root, the signature's largest group, the number of outsiders to that group, and
+    a new centre: the root of one of the groups, by lot.
+    """
+    rooted = _rooted(postings.select(*_POSTING), roots)
+    signatures = (
+        rooted.groupBy("signature", "root")
+        .count()
+        .groupBy("signature")
+        .agg(
+            F.max_by("root", F.struct("count", "root")).alias("largest"),
+            (F.sum("count") - F.max("count")).cast("double").alias("outsiders"),
+            F.min_by("root", F.xxhash64("root", F.lit(attempt))).alias("centre"),
+        )
+    )
+    return lookup(rooted, signatures.where("outsiders > 0"), ["signature"], "inner")
 
-    Only holders outside a signature's largest group look for partners, so the pairs within that
-    group are never even enumerated.
+
+def _open_pairs(contested: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pair the holders of a signature that lie in different groups and could be similar.
+
+    Only outsiders look for partners, so the pairs within the largest group are never enumerated.
+    Sizes and parity bitmaps rule out most of the others before they become rows.
     """
-    rooted = _rooted(postings.drop("centre"), roots)
-    groups = rooted.groupBy("signature", "root").count().groupBy("signature")
-    contested = groups.agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("groups"))
-    holders = stored(lookup(rooted, contested.where(F.col("groups") > 1), ["signature"], "inner"))
+    holders = lookup(contested, sets.select("node", "unshared", "parity"), ["node"], "inner")
     one, other = holders.where("root != largest").alias("one"), holders.alias("other")
-    candidates = F.expr(
-        "one.signature = other.signature and (other.root = other.largest or one.root < other.root)"
-        " and one.size <= other.max_partner and other.size <= one.max_partner"
+    differing = F.expr("one.unshared + other.unshared") + sum(
+        F.expr(f"bit_count(one.parity[{word}] ^ other.parity[{word}])")
+        for word in range(_PARITY_WORDS)
     )
-    return one.join(other, candidates).select("one.node", "other.node")
+    part, whole = threshold.as_integer_ratio()
+    conditions = [
+        F.expr("one.signature = other.signature"),
+        F.expr("other.root = other.largest or one.root < other.root"),
+        F.expr("one.size <= other.max_partner and other.size <= one.max_partner"),
+        differing * (whole + part) <= F.expr("one.size + other.size") * (whole - part),
+    ]
+    return one.join(other, conditions).select("one.node", "other.node")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
