@@ -97,7 +97,7 @@ class _Builder:
         elif tag not in _PAGE_LEVEL and tag not in ("img", "wbr"):
             names, hidden = _describe(attributes) if attributes else ("", False)
             silent = hidden or tag in _MUTE or self.nodes[self._open[-1]].silent
-            if tag in _INLINE and not hidden:
+            if tag in _INLINE and not silent:
                 return
             if not silent:
                 self.end_run()
