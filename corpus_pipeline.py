@@ -3,8 +3,12 @@
 Every stage takes the session, the documents that the stage before it kept, and the data folder with
 the tables documents, labels and benchmark. All but the last return the columns they were given,
 further ones included. A null text counts as empty, and an empty table passes through empty.
+
+To run it: ``spark-submit corpus_pipeline.py <data folder> <new output folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from viewledger.llm.quality import keep_good_documents
 from viewledger.llm.queries import quality_classifier, read_table
 from viewledger.llm.rows import stored
 from viewledger.llm.secrets import redact_secrets, scan_secrets
+from viewledger.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.output)
