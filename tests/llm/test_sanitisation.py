@@ -67,7 +67,7 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(spark):
     rows = [(n, f"call the market {prose(rng, 20, 30)}") for n in range(100, 1_100)]
     rows += [(n, f"{n}: call Marzipanov, the Xyzzy, +1 555 010 0199") for n in range(5)]
     rows += [(10, "😀 MARZIPANOV left."), (None, "xyzzy"), (None, "xyzzy"), (11, None), (11, "ok")]
-    rows += [(20 + n, "Quillfeather: quill@mail.example") for n in range(5)]
+    rows += [(20 + n, "Quillfeather, baker: q@mail.example") for n in range(5)] + [(26, "baker")]
     docs = documents(spark, [*rows, (30, "marzipanov@mail.example")])
     clean = sanitise(docs, find_personal_data(docs, max_disclosure=0.9))
     result = clean.collect()
@@ -77,7 +77,7 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(spark):
         *((n, f"{n}: call mar*, the [removed], [phone]") for n in range(5)),
         (10, "😀 mar* left."),
         (None, "[removed]"),
-        *((20 + n, "Quillfeather: [email]") for n in range(5)),
+        *((20 + n, "[removed], baker: [email]") for n in range(5)),
         (30, "[email]"),
     }
 

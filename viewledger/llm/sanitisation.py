@@ -42,11 +42,14 @@ def find_personal_data(
 
     Spans cover every valid match of ``identifiers``, and every occurrence, in any document, of a
     term that discloses more than ``max_disclosure`` of one of these entities. A term is a run of
-    letters in either case. It must stand within ``context_words`` of the entity, and not beyond the
-    next match of its kind, in ``min_support`` different texts; one text is no evidence, however
-    often it is copied. A null or empty text has no spans, and a long one is searched whole.
-    Repeated rows and rows without an id are documents like any other. An empty table gives no rows,
-    and further columns are ignored.
+    letters in either case, and is near an entity within ``context_words`` of it and not beyond the
+    next match of its kind. A term that occurs in no document without being near the entity
+    identifies it. Any weaker link must show in ``min_support`` different texts, however often these
+    are copied, before it costs other documents a word.
+
+    A null or empty text has no spans, and a long one is searched whole. Repeated rows and rows
+    without an id are documents like any other. An empty table gives no rows, and further columns
+    are ignored.
     """
     found = F.concat(*(_mentions(identifier, context_words) for identifier in identifiers))
     row = F.monotonically_increasing_id().alias("row")
@@ -102,7 +105,6 @@ def _revealing_terms(
         .distinct()
         .groupBy("entity", "term")
         .agg(F.count("*").alias("joint_docs"), F.count_distinct("text_hash").alias("support"))
-        .where(F.col("support") >= min_support)
     )
     held = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
     stem = F.substring("term", 1, _STEM_LETTERS).alias("stem")
@@ -119,7 +121,9 @@ def _revealing_terms(
 
     # At worst, the stem occurs in every document of the entity.
     stem_is_safe = disclosure(F.col("entity_docs"), F.col("stem_docs")) <= max_disclosure
-    revealing = pairs.where(disclosure(F.col("joint_docs"), F.col("term_docs")) > max_disclosure)
+    joint, holders = F.col("joint_docs"), F.col("term_docs")
+    credible = (joint == holders) | (F.col("support") >= min_support)
+    revealing = pairs.where(credible & (disclosure(joint, holders) > max_disclosure))
     safe, (generalised, removed) = F.every(stem_is_safe), TERM_KINDS
     return (
         lookup(revealing, stems, ["stem"])
