@@ -37,6 +37,7 @@ def test_merge_refreshes_freezes_inserts_and_rejects(spark, tmp_path):
         video_stats=[
             stored_video("seven days", datetime(2025, 2, 22)),
             stored_video("seven days", None),
+            stored_video("seven days", datetime(2023, 5, 6)),
             stored_video("eight days", datetime(2025, 2, 21)),
         ],
         staged_videos=[
@@ -51,8 +52,7 @@ def test_merge_refreshes_freezes_inserts_and_rejects(spark, tmp_path):
     merged = upsert_video_stats(spark, data_dir, data_dir)
     assert sorted(merged.select("video_id", "title", "view_count", "writer").collect()) == [
         ("eight days", "old", 1, "manual"),
-        ("seven days", "old", 5, "daily_etl"),
-        ("seven days", "old", 5, "daily_etl"),
+        *[("seven days", "old", 5, "daily_etl")] * 3,
         ("unknown", "new", 7, "daily_etl"),
         ("unknown", "new", 8, "daily_etl"),
     ]

@@ -1,5 +1,6 @@
 """Tables change all at once, keep what a write does not touch, and remember their batches."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from viewledger.scratch import CHECKPOINT_SETTING, scratch_folder, shared_folder
-from viewledger.sources.warehouse import BY_MONTH, TableSpec, Warehouse
+from viewledger.sources.warehouse import BY_DAY, BY_MONTH, TableSpec, Warehouse
 
 SPEC = TableSpec("events", "name string, day date", "day", BY_MONTH)
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 15) for month in (1, 2, 3))
@@ -53,6 +54,13 @@ def test_reading_from_a_day_skips_earlier_folders(spark, warehouse):
     assert {Path(name).parent.name[-2:] for name in recent.inputFiles()} == {"02", "03"}
 
 
+def test_settled_rows_share_their_month_and_are_still_found_by_day(spark, warehouse):
+    table = warehouse.table(replace(SPEC, grain=BY_DAY, settled="name != 'c'"))
+    table.append(events(spark, a=date(2025, 2, 14), b=FEBRUARY, c=FEBRUARY, d=JANUARY))
+    assert table.periods == {"2025-01", "2025-02", "2025-02-15"}
+    assert names(table.read_from(FEBRUARY)) == "bc"
+
+
 def test_initial_rows_are_copied_by_the_first_write_only(spark, warehouse):
     initial = events(spark, a=JANUARY, b=FEBRUARY, c=None)
     warehouse.table(SPEC, initial).replace(events(spark, d=FEBRUARY), ["2025-02"])

@@ -67,6 +67,7 @@ def append_snapshots(warehouse: Warehouse, log: Table, staged: DataFrame, batche
     )
     logged = log.read(months).select(*SNAPSHOT_KEY)
     writers = snapshots.unionByName(logged, allowMissingColumns=True)
+    # A logged row has no run_date, and leaves its channel's day without a winner.
     first_run = F.when(F.every(F.col("run_date").isNotNull()), F.min("run_date"))
     winners = writers.groupBy(*SNAPSHOT_KEY).agg(first_run.alias("run_date"))
     winners = winners.where(F.col("run_date").isNotNull())

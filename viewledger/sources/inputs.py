@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewledger.settings import WINDOW_DAYS
 from viewledger.sources.files import Location
-from viewledger.sources.warehouse import BY_DAY, BY_MONTH, Table, TableSpec, Warehouse, no_rows
+from viewledger.sources.warehouse import BY_MONTH, Table, TableSpec, Warehouse, no_rows
 
 _CALL = "response_id bigint, run_date date, channel_id string"
 _ANSWER = "fetched_at timestamp_ntz, attempt int, http_status int, body string"
@@ -51,13 +52,18 @@ STAGED_TABLES = {
     for table in ("staged_videos", "staged_subscribers")
 }
 
-# The input tables that the daily job takes over. Videos are refreshed, and so are split finely.
+# The input tables that the daily job takes over. Videos are split by day, so that a refresh
+# rewrites little, except those that were too old for any refresh when they were first stored.
 MAINTAINED_TABLES = {
-    table: TableSpec(table, SCHEMAS[table], dated_by, grain)
-    for table, dated_by, grain in (
-        ("video_stats", "published_at", BY_DAY),
-        ("subscriber_log", "snapshot_date", BY_MONTH),
-    )
+    "video_stats": TableSpec(
+        "video_stats",
+        SCHEMAS["video_stats"],
+        "published_at",
+        settled=f"datediff(inserted_on, published_at) > {WINDOW_DAYS}",
+    ),
+    "subscriber_log": TableSpec(
+        "subscriber_log", SCHEMAS["subscriber_log"], "snapshot_date", BY_MONTH
+    ),
 }
 
 

@@ -41,12 +41,16 @@ _UNDATED = "0000"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and columns, and the date or timestamp column that it is split by, if any."""
+    """A table's name and columns, and the date or timestamp column that it is split by, if any.
+
+    Rows for which the SQL condition ``settled`` holds hardly ever change, and are split by month.
+    """
 
     name: str
     schema: str
     dated_by: str | None = None
     grain: int = BY_DAY
+    settled: str = "false"
 
     @property
     def columns(self) -> list[str]:
@@ -56,7 +60,8 @@ class TableSpec:
     def period(self) -> Column:
         """Return the period of each row. Rows without a date share one that sorts first."""
         day = F.col(self.dated_by).cast("date").cast("string")
-        return F.coalesce(F.substring(day, 1, self.grain), F.lit(_UNDATED))
+        grain = F.when(F.expr(self.settled), BY_MONTH).otherwise(self.grain)
+        return F.coalesce(F.substring(day, 1, grain), F.lit(_UNDATED))
 
     def period_of(self, day: date) -> str:
         """Return the period that holds a day."""
@@ -114,8 +119,7 @@ class Table:
 
     def read_from(self, day: date) -> DataFrame:
         """Return the rows dated ``day`` or later, without opening earlier periods."""
-        first = self.spec.period_of(day)
-        later = {period for period in self.periods if period >= first}
+        later = {period for period in self.periods if period >= day.isoformat()[: len(period)]}
         rows = self.read(later if self._initial is None else None)
         start = F.lit(day).cast(self._schema[self.spec.dated_by].dataType)
         return rows.where(F.col(self.spec.dated_by) >= start)
