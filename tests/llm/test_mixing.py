@@ -79,6 +79,7 @@ def test_nothing_to_mix_gives_an_empty_stream(spark):
 def test_weights_become_the_shortest_period():
     assert whole_shares([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
     assert whole_shares([1 / 3] * 3) == [1, 1, 1] and whole_shares([22, 4]) == [11, 2]
+    assert whole_shares([0.3701, 0.6299]) == [3_701, 6_299]
     assert whole_shares([1, 1e-9]) == [RESOLUTION, 1]
 
 

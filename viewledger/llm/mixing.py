@@ -23,8 +23,10 @@ from viewledger.session import shuffle_width
 
 BLOCK_DOCUMENTS = 8
 
-# Weights are rounded to multiples of 1 / RESOLUTION, which every number up to ten divides.
-RESOLUTION = 5_040
+# Weights are met exactly if their pattern repeats within this many slots, as it does for shares of
+# four decimal places. Any others are first rounded to multiples of 1 / RESOLUTION.
+MAX_PERIOD = 10_000
+RESOLUTION = 5_000
 
 _BUCKETS_PER_PARTITION = 8
 
@@ -33,17 +35,18 @@ Weights = Mapping[str | None, float]
 
 def temperature_weights(
     docs: DataFrame, exponent: float = 0.7, source: str = "source", max_sources: int = 500
-) -> dict[str | None, float]:
+) -> dict[str | None, int]:
     """Weigh each source by a power of its size, which keeps a huge one from drowning the rest.
 
     Documents without a source, and those of all but the ``max_sources`` largest, are weighed
-    together as the source None.
+    together as the source None. The weights are whole numbers, which a stream meets exactly.
     """
     sizes = docs.groupBy(source).agg(F.count("*")).toDF("source", "size")
     largest = sizes.where(F.col("source").isNotNull()).orderBy(F.desc("size"), "source")
     named = dict(largest.limit(max_sources).collect())
     pooled = {**named, None: docs.count() - sum(named.values())}
-    return {name: size**exponent for name, size in pooled.items() if size}
+    powers = {name: size**exponent for name, size in pooled.items() if size}
+    return dict(zip(powers, whole_shares(list(powers.values()))))
 
 
 def mix_sources(
@@ -112,18 +115,22 @@ def mix_sources(
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Turn weights into the slots of a period. Small whole weights are exact, and none is lost."""
-    total = sum(weights)
-    exact = total <= RESOLUTION and all(weight == int(weight) for weight in weights)
-    scale = 1 if exact else RESOLUTION / total
-    shares = [max(round(weight * scale), 1) if weight else 0 for weight in weights]
-    return [share // (math.gcd(*shares) or 1) for share in shares]
+    """Turn weights into the slots of their shortest period. A positive weight gets at least one."""
+    total = sum(weights) or 1
+    fractions = [weight / total for weight in weights]
+
+    def fits(period: int) -> bool:
+        shares = (part * period for part in fractions)
+        return all(math.isclose(share, round(share), rel_tol=1e-12) for share in shares)
+
+    period = next(filter(fits, range(1, MAX_PERIOD + 1)), RESOLUTION)
+    return [max(round(part * period), 1) if part else 0 for part in fractions]
 
 
 def _period_pattern(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
     """Return stream, turn and offset: the slot that each block of one period is given.
 
-    There are at most RESOLUTION rows and one more for each source.
+    There are at most MAX_PERIOD rows, or RESOLUTION and one more for each source.
     """
     period, all_shares = sum(shares), number_array(shares)
 
