@@ -20,6 +20,7 @@ from viewledger.plans.subscribers import SUBSCRIBER_LOG, append_subscriber_log
 from viewledger.plans.videos import REJECTED_VIDEOS, merge_belated_batch, replay_video_batches
 from viewledger.sources.inputs import read_input
 from viewledger.sources.warehouse import Warehouse
+from viewledger.streaming.videos import stream_video_upsert
 
 TRACKED = [{"channel_id": channel} for channel in "abc"]
 
@@ -131,7 +132,8 @@ def test_catch_up_adds_a_late_channel_as_of_its_day_and_keeps_the_stored_rows(sp
 
 
 def test_a_day_that_gains_responses_replaces_its_kept_batches_only(spark, tmp_path):
-    parts = [landed((1, "a", {"v": "1"}), (2, "a", {"v": "2"})), landed((1, "b", {"w": "3"}))]
+    parts = [landed((1, "a", {"superseded": "9"}), (2, "a", {"v": "2"}))]
+    parts += [landed((1, "a", {"v": "1"}), (1, "b", {"w": "3"}))]
     for count in (1, 2):
         data_dir = write_inputs(tmp_path, tracked_channels=TRACKED, **joined(*parts[:count]))
         kept = keep_staged_batches(spark, data_dir, data_dir)
@@ -143,6 +145,7 @@ def test_a_day_that_gains_responses_replaces_its_kept_batches_only(spark, tmp_pa
         *(("subscribers", *row[:2], None) for row in fetched),
     )
     assert read_input(spark, data_dir, "staged_videos").select("row_id").distinct().count() == 3
+    assert_rows(stream_video_upsert(spark, data_dir), "video_id view_count", ("v", 2), ("w", 3))
 
 
 def test_the_pass_of_a_ranking_row_is_stored_with_it(spark, tmp_path):

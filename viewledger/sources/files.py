@@ -39,6 +39,10 @@ class Location:
         """Tell whether this is a single file."""
         return self._system.isFile(self._path)
 
+    def modified_millis(self) -> int:
+        """Return when this file was last written, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
     def names(self) -> list[str]:
         """List the entries of this folder in order, without the hidden ones that Spark skips."""
         if not self.exists():

@@ -108,18 +108,15 @@ def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch
     A staged table also streams the batches that the daily job keeps. If late responses make that
     job stage a day again, the day's rows arrive again.
     """
-
-    def files(path: str) -> DataFrame:
-        reader = spark.readStream.schema(SCHEMAS[table])
-        return _in_order(reader.option("maxFilesPerTrigger", files_per_batch).parquet(path), table)
-
     given = Location(spark, input_path(data_dir, table))
     # A file stream takes a folder or a pattern. This pattern matches a single file, or nothing.
-    by_pattern = given.is_file() or table in STAGED_TABLES and not given.exists()
-    rows = files(input_path(data_dir, f"{{{table}}}") if by_pattern else given.path)
+    by_pattern = given.is_file() or (table in STAGED_TABLES and not given.exists())
+    path = input_path(data_dir, f"{{{table}}}") if by_pattern else given.path
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    rows = _in_order(reader.parquet(path), table)
     if table in STAGED_TABLES:
         kept = Warehouse(spark, data_dir).table(STAGED_TABLES[table])
-        return rows.union(files(kept.written_folders))
+        return rows.union(kept.follow(files_per_batch))
     return rows
 
 

@@ -100,11 +100,6 @@ class Table:
         """The periods that have been written."""
         return {_period(name) for name in self._state["folders"]}
 
-    @property
-    def written_folders(self) -> str:
-        """A pattern for the period folders of all writes, past and future, for following them."""
-        return f"{self._folder.path}/data/*/{_PERIOD}=*"
-
     def has(self, marks: Marks | None) -> bool:
         """Tell whether a write with these marks has already taken effect."""
         return bool(marks) and marks.items() <= self.marks.items()
@@ -124,6 +119,17 @@ class Table:
         start = F.lit(day).cast(self._schema[self.spec.dated_by].dataType)
         return rows.where(F.col(self.spec.dated_by) >= start)
 
+    def follow(self, files_per_batch: int) -> DataFrame:
+        """Stream the rows that a table split by period holds now, and all that it gains later."""
+        reader = self._folder.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        rows = reader.schema(self._schema).parquet(f"{self._folder.path}/data/*/{_PERIOD}=*")
+        if not self._state["version"]:
+            return rows
+        published = (self._versions / _version_name(self._state["version"])).modified_millis()
+        folder = F.regexp_extract("_metadata.file_path", "(data/[^/]+/[^/]+)/[^/]+$", 1)
+        is_later = F.unix_millis("_metadata.file_modification_time") >= published
+        return rows.where(folder.isin(self._state["folders"]) | is_later)
+
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, unless the table already has these marks."""
         self.replace(rows, periods=(), marks=marks)
@@ -169,7 +175,7 @@ class Table:
     def _publish(self, folders: list[str], marks: Marks | None) -> None:
         version = self._state["version"] + 1
         state = {"version": version, "folders": folders, "marks": {**self.marks, **(marks or {})}}
-        self._versions.publish_text(f"{version:010d}.json", json.dumps(state, indent=1))
+        self._versions.publish_text(_version_name(version), json.dumps(state, indent=1))
         self._state, self._initial = state, None
 
     def _scan(self, folders: list[str]) -> DataFrame:
@@ -211,6 +217,10 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(row).select("row.*").limit(0)
 
 
+def _version_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _new_write() -> str:
     return f"data/{uuid.uuid4().hex}"
 
