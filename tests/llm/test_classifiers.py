@@ -49,11 +49,13 @@ def test_features_do_not_depend_on_the_neighbouring_texts():
     assert len(CharacterNgrams(3, 4)(["éAB".encode()]).values) == 3 + 2
 
 
-def test_ratios_are_signed_by_class_and_zero_without_evidence():
-    counts = np.array([[0, 400, 500, 0, 0], [40, 0, 59, 1, 0]])
-    toxic, clean, *uninformative = log_count_ratios(counts, min_evidence=10.83, smoothing=4)
-    assert toxic == pytest.approx(math.log((40 / 0.1 + 4) / 4))
-    assert clean < 0 and uninformative == [0, 0, 0]
+def test_ratios_are_signed_by_class_and_need_evidence(spark):
+    rows = [(0, 0, 30), (0, 0, 10), (1, 400, 0), (2, 500, 59), (3, 0, 1)]
+    counts = spark.createDataFrame(rows, "place int, clean int, toxic int")
+    ratios = dict(log_count_ratios(counts, min_evidence=10.83, smoothing=4).collect())
+    expected = {0: math.log((40 / 0.1 + 4) / 4), 1: math.log(4 / (400 / 0.9 + 4))}
+    assert ratios == pytest.approx(expected)
+    assert log_count_ratios(counts.where("toxic = 0"), min_evidence=0).isEmpty()
 
 
 def test_junk_is_dropped_and_odd_rows_are_handled(spark):

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viewledger.llm.hashing import MULTIPLIER, chunks
 from viewledger.llm.linear import (
@@ -23,10 +24,11 @@ from viewledger.llm.linear import (
     SparseRows,
     TextClassifier,
     labelled_examples,
-    sparse_table,
     summed_vector,
     train,
 )
+from viewledger.llm.rows import stored
+from viewledger.sources.warehouse import no_rows
 
 _WORD_BREAKS = (string.whitespace + ".,;:?\"'()").encode()
 _BREAKS_AS_SPACES = bytes.maketrans(_WORD_BREAKS, b" " * len(_WORD_BREAKS))
@@ -98,30 +100,34 @@ def train_toxicity_classifier(
     examples, size = labelled_examples(docs, labels, max_examples), 1 << ngrams.bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros((2, size), np.int64)
+        holders = np.zeros((2, size), np.int32)
         for batch in batches:
             for label in (0, 1):
                 for texts in chunks(batch["text"].filter(pc.equal(batch["label"], label))):
-                    np.add.at(holders[label], ngrams(texts).features.values, 1)
-        yield from sparse_table(holders.ravel()).to_batches()
+                    np.add.at(holders[label], ngrams(texts).features.values, np.int32(1))
+        seen = np.flatnonzero(holders.any(axis=0)).astype(np.int32)
+        yield pa.record_batch([seen, *holders[:, seen]], ["place", "clean", "toxic"])
 
-    counts = summed_vector(examples.mapInArrow(count, ENTRIES), 2 * size).reshape(2, size)
-    features = ScaledNgrams(ngrams, log_count_ratios(counts, min_evidence))
+    counts = examples.mapInArrow(count, "place int, clean int, toxic int")
+    features = ScaledNgrams(ngrams, summed_vector(log_count_ratios(counts, min_evidence), size))
     return train(examples, features, size, optimiser)
 
 
-def log_count_ratios(counts: np.ndarray, min_evidence: float, smoothing: float = 4.0) -> np.ndarray:
-    """Return the ratio of each feature from the counts of its holders among clean and toxic texts.
+def log_count_ratios(counts: DataFrame, min_evidence: float, smoothing: float = 4.0) -> DataFrame:
+    """Return place and value, a feature's ratio, from counts of its clean and its toxic holders.
 
     The ``smoothing`` imaginary holders are split between the classes by size, so that a rare
-    feature does not look toxic merely because toxic texts are few. A ratio is zero unless its
+    feature does not look toxic merely because toxic texts are few. A feature is left out unless its
     G-test statistic reaches ``min_evidence``; chance alone reaches 10.83 once in a thousand times.
     """
-    totals, ratios = counts.sum(axis=1, keepdims=True), np.zeros(counts.shape[1])
-    if totals.all():
-        expected, evidence = counts.sum(axis=0).clip(min=1), np.zeros_like(ratios)
-        for sign, observed, share in zip((-1, 1), counts, totals / totals.sum()):
-            ratios += sign * np.log(observed / share + smoothing)
-            evidence += 2 * observed * np.log(observed.clip(min=1) / (share * expected))
-        ratios[evidence < min_evidence] = 0
-    return ratios
+    classes = ("clean", "toxic")
+    summed = stored(counts.groupBy("place").agg(*(F.sum(name).alias(name) for name in classes)))
+    totals = summed.agg(*map(F.sum, classes)).first()
+    if not all(totals):
+        return no_rows(counts.sparkSession, ENTRIES)
+    ratio, evidence, holders = 0, 0, F.col("clean") + F.col("toxic")
+    for sign, observed, total in zip((-1, 1), map(F.col, classes), totals):
+        scaled = observed * (sum(totals) / total)
+        ratio += sign * F.log(scaled + smoothing)
+        evidence += F.when(observed > 0, 2 * observed * F.log(scaled / holders)).otherwise(0)
+    return summed.where(evidence >= min_evidence).select("place", ratio.alias("value"))
