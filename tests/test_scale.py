@@ -108,11 +108,11 @@ def test_the_ranking_filters_at_the_scan_and_reads_no_titles(spark, tiny_dir, ca
     assert "GreaterThanOrEqual(published_at,2025-02-22T00:00)" in plan and "title" not in plan
 
 
-def test_planning_a_merge_reads_two_stored_columns_and_one_batch(spark, tiny_dir, capsys):
+def test_planning_a_merge_reads_three_stored_columns_and_one_batch(spark, tiny_dir, capsys):
     readings = valid_readings(read_input(spark, tiny_dir, "staged_videos", RUN_DAY))
     readings = readings.withColumn("turn", F.lit(0))
     plan = plan_of(plan_merge(read_input(spark, tiny_dir, "video_stats"), readings), capsys)
-    assert "ReadSchema: struct<video_id:string,published_at:timestamp_ntz>" in plan
+    assert "ReadSchema: struct<video_id:string,published_at:timestamp_ntz,inserted_on:date>" in plan
     assert "EqualTo(run_date,2025-03-01)" in plan
 
 

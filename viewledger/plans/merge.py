@@ -140,8 +140,8 @@ def plan_merge(stored: DataFrame, readings: DataFrame) -> DataFrame:
     Merging the batches one by one would rewrite the table once for each. But only two of them
     matter to a video: its first (first_turn), which inserts it if it is unknown, and the last in
     which it is fresh, whose greatest reading (latest) gives its final counts. stored_in lists the
-    periods that hold the video. Finding them reads two columns of the table, and a Bloom filter of
-    the batches drops the rest of the history at the scan.
+    periods that hold the video. Finding them reads three columns of the table, and a Bloom filter
+    of the batches drops the rest of the history at the scan.
     """
     fresh = in_window(F.col("published_at"), F.col("run_date"))
     reading = F.when(fresh, F.struct("turn", "run_date", *COUNTS)).alias("reading")
