@@ -6,15 +6,17 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import assert_columns_kept, documents, prose, words
+from tests.llm.corpus import assert_columns_kept, documents, executed_plan, prose, words
 from tests.support import input_rows
 from viewledger.llm import jaccard
 from viewledger.llm.hashing import mix
 from viewledger.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from viewledger.llm.prefixes import CombinationPrefixes
 from viewledger.llm.queries import jaccard_components
+from viewledger.llm.shingles import map_counted_shingles
 
 
 def brute_force(texts, width=5, threshold=Fraction(4, 5)):
@@ -120,6 +122,17 @@ def test_a_large_family_of_texts_is_not_verified_pair_by_pair(spark, monkeypatch
     assert sum(checked) < 20 * len(texts)
 
 
+def test_shingles_are_counted_over_all_blocks_with_one_shuffle_of_the_texts(spark):
+    def describe(shingles, counts):
+        return {"counts": sorted(counts)}
+
+    docs = documents(spark, [(n, f"all all third{n % 3} own{n}") for n in range(300)])
+    counted = map_counted_shingles(docs, 1, describe, pa.schema({"counts": pa.list_(pa.int64())}))
+    assert [row.counts for row in counted.collect()] == [[1, 100, 300]] * 300
+    plan = executed_plan(counted).partition("Initial Plan")[0]
+    assert plan.count("- Exchange") == 3 and plan.count("ReusedExchange") == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert summary(near_duplicate_groups(documents(spark, []))) == []
 

@@ -53,7 +53,8 @@ def map_counted_shingles(
 ) -> DataFrame:
     """Return each document's key and ``describe`` of its sorted shingles and their counts."""
     ((size,),) = docs.agg(F.sum(F.nvl(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).collect()
-    parts = max(math.ceil((size or 0) / _BLOCK_BYTES), shuffle_width(docs.sparkSession))
+    tasks = shuffle_width(docs.sparkSession)
+    parts = tasks * math.ceil((size or 1) / (tasks * _BLOCK_BYTES))
 
     def addresses(sets: Lists) -> np.ndarray:
         return ((sets.values >> 32) % parts) << 32 | sets.values & 0xFFFFFFFF
@@ -64,7 +65,7 @@ def map_counted_shingles(
         return pa.table(
             {
                 "block": pa.repeat(block["block"][0], len(buckets)),
-                "bucket": buckets.view(np.int64),
+                "bucket": buckets.astype(np.int32),
                 "shingles": _pack(asked, sizes),
                 "counts": _pack(counts, sizes),
             }
@@ -77,16 +78,20 @@ def map_counted_shingles(
         described = pa.Table.from_pylist(list(map(describe, sets.split(), counts.split())), schema)
         return pa.table(block.select(KEY).columns + described.columns, KEY + schema.names)
 
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        # Hashing so few, large groups would leave some tasks with several times their share.
+        return rows.repartitionById(tasks, number).groupBy(number)
+
     def blocks() -> GroupedData:
-        block = F.pmod(F.xxhash64(*KEY), parts)
-        return keyed(docs, "text").withColumn("block", block).groupBy("block")
+        block = F.pmod(F.xxhash64(*KEY), parts).cast("int")
+        return dealt(keyed(docs, "text").withColumn("block", block), "block")
 
-    address = "block bigint, bucket bigint"
+    address = "block int, bucket int"
     asking = blocks().applyInArrow(ask, f"{address}, shingles binary, counts binary")
-    answers = asking.groupBy("bucket").applyInArrow(_answer, f"{address}, counts binary")
+    answers = dealt(asking, "bucket").applyInArrow(_answer, f"{address}, counts binary")
     result = StructType([*keyed(docs).schema, *from_arrow_schema(schema)])
     # Both groupings of the blocks are the same exchange, which Spark runs once.
-    return blocks().cogroup(answers.groupBy("block")).applyInArrow(conclude, result)
+    return blocks().cogroup(dealt(answers, "block")).applyInArrow(conclude, result)
 
 
 def _answer(bucket: pa.Table) -> pa.Table:
