@@ -83,14 +83,14 @@ class VideoTable:
             applied = checkpoint(videos.others(added).union(videos.members(history)))
             rewind = partial(self._rewound, videos)
 
-        plan = plan_merge(rewind(self.stored.read()), applied)
-        refreshed_in = F.collect_set(F.when(F.col("latest").isNotNull(), F.col("stored_in")))
-        (plan, refreshed), *_ = together(
-            self._spark,
-            partial(checkpoint_measured, plan, F.array_distinct(F.flatten(refreshed_in))),
-            partial(self._journal.replace_days, journalled, batches.days),
-            *alongside,
-        )
+        def plan_with_refreshed_periods() -> tuple[DataFrame, list[str]]:
+            homes = F.collect_set(F.when(F.col("latest").isNotNull(), F.col("stored_in")))
+            plan = plan_merge(rewind(self.stored.read()), applied)
+            return checkpoint_measured(plan, F.array_distinct(F.flatten(homes)))
+
+        journal = partial(self._journal.replace_days, journalled, batches.days)
+        actions = (plan_with_refreshed_periods, journal, *alongside)
+        (plan, refreshed), *_ = together(self._spark, *actions)
         periods = sorted({*periods, *refreshed})
         merged = apply_merge(rewind(self.stored.read(periods)), applied, plan)
         self.stored.replace(merged, periods, batches.marks)
