@@ -69,7 +69,8 @@ def test_frequent_tokens_are_indexed_only_in_combinations():
 @pytest.mark.parametrize(
     ("width", "vocabulary", "class_limits"), [(5, 5_000, (3, 12)), (1, 25, (40, 90))]
 )
-def test_groups_equal_brute_force(spark, width, vocabulary, class_limits):
+def test_groups_equal_brute_force(spark, monkeypatch, width, vocabulary, class_limits):
+    monkeypatch.setattr(jaccard, "_TILE_SIDE", 3)
     rng = random.Random(width)
     texts = [words(rng, rng.randint(1, 120 if width > 1 else 25), vocabulary) for _ in range(40)]
     for _ in range(300):
@@ -122,6 +123,17 @@ def test_a_large_family_of_texts_is_not_verified_pair_by_pair(spark, monkeypatch
     assert sum(checked) < 20 * len(texts)
 
 
+def test_the_holders_of_a_hot_signature_meet_once_and_in_small_tiles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_TILE_SIDE", 50)
+    holders = spark.range(1_000).selectExpr("id as node", "1000 as holders", "300 as outsiders")
+    one = jaccard._tiled(holders.where("node < 300"), "outsiders", "holders")
+    other = jaccard._tiled(holders, "holders", "outsiders")
+    other = other.selectExpr("node as partner", "facing as strip", "strip as facing")
+    met = one.join(other, ["strip", "facing"])
+    assert met.count() == met.select("node", "partner").distinct().count() == 300 * 1_000
+    assert max(tile["count"] for tile in met.groupBy("strip", "facing").count().collect()) < 75**2
+
+
 def test_shingles_are_counted_over_all_blocks_with_one_shuffle_of_the_texts(spark):
     def describe(shingles, counts):
         return {"counts": sorted(counts)}

@@ -39,6 +39,9 @@ CLASS_LIMITS = (128, 16_384)
 # With no more open pairs than this for each holder, another centre would not save any work.
 _FEW_PAIRS = 16
 
+# The holders of one signature meet in tiles of about this many on each side.
+_TILE_SIDE = 1_024
+
 # Two sets differ in at least as many shingles as their parity bitmaps differ in bits.
 _PARITY_WORDS = 8
 
@@ -175,8 +178,8 @@ def _connect(postings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
 def _contested(postings: DataFrame, roots: DataFrame, attempt: int) -> DataFrame:
     """Keep the holders of signatures that several groups share.
 
-    Each gets its root, the signature's largest group, the number of outsiders to that group, and
-    a new centre: the root of one of the groups, by lot.
+    Each gets its root, the signature's largest group, the numbers of all holders and of outsiders
+    to that group, and a new centre: the root of one of the groups, by lot.
     """
     rooted = _rooted(postings.select(*_POSTING), roots)
     signatures = (
@@ -185,6 +188,7 @@ def _contested(postings: DataFrame, roots: DataFrame, attempt: int) -> DataFrame
         .groupBy("signature")
         .agg(
             F.max_by("root", F.struct("count", "root")).alias("largest"),
+            F.sum("count").alias("holders"),
             (F.sum("count") - F.max("count")).cast("double").alias("outsiders"),
             F.min_by("root", F.xxhash64("root", F.lit(attempt))).alias("centre"),
         )
@@ -199,7 +203,8 @@ def _open_pairs(contested: DataFrame, sets: DataFrame, threshold: Fraction) -> D
     Sizes and parity bitmaps rule out most of the others before they become rows.
     """
     holders = lookup(contested, sets.select("node", "unshared", "parity"), ["node"], "inner")
-    one, other = holders.where("root != largest").alias("one"), holders.alias("other")
+    one = _tiled(holders.where("root != largest"), "outsiders", "holders").alias("one")
+    other = _tiled(holders, "holders", "outsiders").alias("other")
     differing = F.expr("one.unshared + other.unshared") + sum(
         F.expr(f"bit_count(one.parity[{word}] ^ other.parity[{word}])")
         for word in range(_PARITY_WORDS)
@@ -207,6 +212,7 @@ def _open_pairs(contested: DataFrame, sets: DataFrame, threshold: Fraction) -> D
     part, whole = threshold.as_integer_ratio()
     conditions = [
         F.expr("one.signature = other.signature"),
+        F.expr("one.strip = other.facing and one.facing = other.strip"),
         F.expr("other.root = other.largest or one.root < other.root"),
         F.expr("one.size <= other.max_partner and other.size <= one.max_partner"),
         differing * (whole + part) <= F.expr("one.size + other.size") * (whole - part),
@@ -214,6 +220,17 @@ def _open_pairs(contested: DataFrame, sets: DataFrame, threshold: Fraction) -> D
     return one.join(other, conditions).select("one.node", "other.node")
 
 
+def _tiled(side: DataFrame, own_count: str, facing_count: str) -> DataFrame:
+    """Deal one side of a signature into strips, and send each to all strips of the other side.
+
+    Adaptive execution would not split this join: it goes by bytes, and a few megabytes of holders
+    make billions of pairs.
+    """
+    own, facing = (F.ceil(F.col(name) / _TILE_SIDE) for name in (own_count, facing_count))
+    strip = F.pmod(F.xxhash64("node"), own).alias("strip")
+    return side.select("*", strip, F.explode(F.sequence(F.lit(0), facing - 1)).alias("facing"))
+
+
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Keep the pairs of nodes whose sets are similar enough."""
     ends = candidates.toDF("one", "other").where("one != other")
