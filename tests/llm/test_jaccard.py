@@ -13,23 +13,33 @@ from tests.llm.corpus import assert_columns_kept, documents, executed_plan, pros
 from tests.support import input_rows
 from viewledger.llm import jaccard
 from viewledger.llm.hashing import mix
-from viewledger.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from viewledger.llm.jaccard import drop_near_duplicates, jaccard_join, near_duplicate_groups
 from viewledger.llm.prefixes import CombinationPrefixes
 from viewledger.llm.queries import jaccard_components
 from viewledger.llm.shingles import map_counted_shingles
 
 
-def brute_force(texts, width=5, threshold=Fraction(4, 5)):
-    sets, groups = {}, {doc_id: {doc_id} for doc_id in texts}
+def shingled(texts, width):
+    sets = {}
     for doc_id, text in texts.items():
         split = (text or "").encode().lower().split()
         starts = range(max(len(split) - width + 1, 1) if split else 0)
         sets[doc_id] = {b" ".join(split[at : at + width]) for at in starts}
+    return sets
+
+
+def similar_pairs(sets, threshold=Fraction(4, 5)):
     for (one, own), (other, theirs) in combinations(sets.items(), 2):
         common = len(own & theirs)
-        if common and common >= threshold * (len(own) + len(theirs) - common):
-            merged = groups[one] | groups[other]
-            groups.update(dict.fromkeys(merged, merged))
+        if common and common >= threshold * (union := len(own) + len(theirs) - common):
+            yield one, other, common / union
+
+
+def brute_force(texts, width=5):
+    sets, groups = shingled(texts, width), {doc_id: {doc_id} for doc_id in texts}
+    for one, other, _ in similar_pairs(sets):
+        merged = groups[one] | groups[other]
+        groups.update(dict.fromkeys(merged, merged))
     return sorted(
         (doc_id, len(sets[doc_id]), min(group), len(group)) for doc_id, group in groups.items()
     )
@@ -66,11 +76,7 @@ def test_frequent_tokens_are_indexed_only_in_combinations():
     assert 41 < len(frequent) < 400 and not set(frequent) & set(tokens)
 
 
-@pytest.mark.parametrize(
-    ("width", "vocabulary", "class_limits"), [(5, 5_000, (3, 12)), (1, 25, (40, 90))]
-)
-def test_groups_equal_brute_force(spark, monkeypatch, width, vocabulary, class_limits):
-    monkeypatch.setattr(jaccard, "_TILE_SIDE", 3)
+def edited_corpus(width, vocabulary):
     rng = random.Random(width)
     texts = [words(rng, rng.randint(1, 120 if width > 1 else 25), vocabulary) for _ in range(40)]
     for _ in range(300):
@@ -81,12 +87,49 @@ def test_groups_equal_brute_force(spark, monkeypatch, width, vocabulary, class_l
     long_text = prose(rng, 60_000)
     odd = [None, None, "", " \t\n", "Hi  THERE", "hi there", "É", "é"]
     odd += [long_text, long_text[20_000:]]
-    texts = dict(enumerate([*map(" ".join, texts), *odd], start=-5))
+    return dict(enumerate([*map(" ".join, texts), *odd], start=-5))
+
+
+with_rare_and_frequent_shingles = pytest.mark.parametrize(
+    ("width", "vocabulary", "class_limits"), [(5, 5_000, (3, 12)), (1, 25, (40, 90))]
+)
+
+
+@with_rare_and_frequent_shingles
+def test_groups_equal_brute_force(spark, monkeypatch, width, vocabulary, class_limits):
+    monkeypatch.setattr(jaccard, "_TILE_SIDE", 3)
+    texts = edited_corpus(width, vocabulary)
     docs = documents(spark, texts.items())
     groups = near_duplicate_groups(docs, shingle_words=width, class_limits=class_limits)
     assert summary(groups) == brute_force(texts, width)
 
 
+@with_rare_and_frequent_shingles
+def test_links_equal_brute_force(spark, monkeypatch, width, vocabulary, class_limits):
+    monkeypatch.setattr(jaccard, "_TILE_SIDE", 3)
+    texts = edited_corpus(width, vocabulary)
+    sets = shingled(texts, width)
+    pairs = list(similar_pairs(sets))
+    first = {other: one for one, other, similarity in reversed(pairs) if similarity == 1}
+    degrees = Counter(doc_id for *ends, _ in pairs for doc_id in ends)
+
+    docs = documents(spark, texts.items())
+    links, members = jaccard_join(docs, shingle_words=width, class_limits=class_limits)
+    assert sorted(links.collect()) == [pair for pair in pairs if first.keys().isdisjoint(pair[:2])]
+    assert sorted(members.drop("text_hash").collect()) == [
+        (doc_id, len(sets[doc_id]), first.get(doc_id, doc_id), degrees[doc_id]) for doc_id in texts
+    ]
+
+
+def test_repeated_rows_and_rows_without_an_id_count_as_links(spark):
+    text = words(random.Random(0), 14)
+    whole, shorter = " ".join(text), " ".join(text[:12])
+    links, members = jaccard_join(documents(spark, [(7, whole), (7, whole), (None, shorter)]))
+    assert links.collect() == [(None, 7, 0.8)]
+    found = Counter(members.select("doc_id", "class_id", "n_links").collect())
+    assert found == {(7, 7, 2): 2, (None, None, 2): 1}
+
+
 def test_one_row_of_each_group_stays_and_exactly_four_fifths_link(spark):
     rng = random.Random(0)
     first, second = words(rng, 14), words(rng, 13)
@@ -145,8 +188,9 @@ def test_shingles_are_counted_over_all_blocks_with_one_shuffle_of_the_texts(spar
     assert plan.count("- Exchange") == 3 and plan.count("ReusedExchange") == 1
 
 
-def test_an_empty_table_has_no_groups(spark):
+def test_an_empty_table_has_no_groups_and_no_links(spark):
     assert summary(near_duplicate_groups(documents(spark, []))) == []
+    assert all(result.isEmpty() for result in jaccard_join(documents(spark, [])))
 
 
 def test_the_job_equals_brute_force_on_the_sample_corpus(spark, sample_dir):

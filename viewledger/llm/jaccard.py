@@ -9,12 +9,15 @@
    centres are tried for as long as that halves the pairs that are still open.
 4. What is left are holders of one signature that are not connected yet. Every such pair is either
    ruled out by a bound or verified, so the groups are exactly those of comparing all pairs.
+
+``near_duplicate_groups`` does all this. ``jaccard_join`` wants every link, so it skips step 3.
 """
 
 import hashlib
 import math
 from fractions import Fraction
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +48,7 @@ _TILE_SIDE = 1_024
 # Two sets differ in at least as many shingles as their parity bitmaps differ in bits.
 _PARITY_WORDS = 8
 
+_ROOTS = "node bigint, root bigint"
 _POSTING = ("signature", "node", "size", "max_partner")
 _SIGNED = pa.schema(
     {
@@ -59,6 +63,52 @@ _SIGNED = pa.schema(
 )
 
 
+class JoinResult(NamedTuple):
+    """The links between classes of equal shingle sets, and the class of every document."""
+
+    links: DataFrame
+    members: DataFrame
+
+
+def jaccard_join(
+    docs: DataFrame,
+    threshold: float = MIN_SIMILARITY,
+    shingle_words: int = SHINGLE_WORDS,
+    class_limits: tuple[int, ...] = CLASS_LIMITS,
+) -> JoinResult:
+    """Find all pairs of documents whose shingle sets have a similarity of ``threshold`` or more.
+
+    Documents with the same set are one class, named by its smallest doc_id, so copies are never
+    expanded into pairs. links has class_id, other_class_id (the greater) and similarity, once for
+    each pair of similar classes. members has doc_id, text_hash, n_shingles, class_id and n_links,
+    the number of other rows that the document is similar to, its copies included.
+
+    The cost grows with the number of links. To deduplicate, ``near_duplicate_groups`` is cheaper.
+
+    A text without words, also a null one, is a class of its own without links. Repeated rows are
+    copies. A class has a null id only if all its rows have. Texts of any length are compared whole.
+    An empty table gives two empty results, and further columns are ignored.
+    """
+    exact = _exact(threshold)
+    signed = _signed(docs, shingle_words, CombinationPrefixes(exact, class_limits))
+    classes, sets, postings = _indexed(signed)
+    contested = stored(_contested(postings, no_rows(docs.sparkSession, _ROOTS), attempt=0))
+    pairs = _verified(_open_pairs(contested, sets, exact), sets, exact)
+    for end in ("one", "other"):
+        own = classes.select("node", "class_id", "copies").toDF(end, f"{end}_id", f"{end}_copies")
+        pairs = lookup(pairs, own, [end])
+    ids = F.sort_array(F.array("one_id", "other_id"))
+    links = pairs.select(ids[0].alias("class_id"), ids[1].alias("other_class_id"), "similarity")
+
+    both_ways = pairs.selectExpr("stack(2, one, other_copies, other, one_copies) as (node, copies)")
+    partners = both_ways.groupBy("node").agg(F.sum("copies").alias("partners"))
+    linkable = signed.where(F.col("digest").isNotNull()).select(*KEY, "size", "digest")
+    linked = lookup(linkable, lookup(classes, partners, ["node"]), ["digest"])
+    linked = linked.select(*KEY, "size", "class_id", F.expr("copies - 1 + nvl(partners, 0)"))
+    alone = signed.where(F.col("digest").isNull()).select(*KEY, "size", "doc_id", F.lit(0))
+    return JoinResult(links, linked.union(alone).toDF(*KEY, "n_shingles", "class_id", "n_links"))
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     threshold: float = MIN_SIMILARITY,
@@ -76,18 +126,13 @@ def near_duplicate_groups(
     Texts of any length are compared whole. An empty table gives no rows, and further columns are
     ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"A similarity threshold is above 0 and at most 1, not {threshold}.")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
+    exact = _exact(threshold)
     signed = _signed(docs, shingle_words, CombinationPrefixes(exact, class_limits))
-    linkable = signed.where(F.col("digest").isNotNull())
-    nodes = stored(linkable.groupBy("digest").agg(F.min("row").alias("node")))
-    sets = linkable.select(F.col("row").alias("node"), *_SIGNED.names)
-
-    postings = stored(_postings(sets.join(nodes, "node", "left_semi")))
+    classes, sets, postings = _indexed(signed)
     roots = _connect(postings, sets, exact)
 
-    members = _rooted(lookup(linkable.select(*KEY, "size", "digest"), nodes, ["digest"]), roots)
+    linkable = signed.where(F.col("digest").isNotNull()).select(*KEY, "size", "digest")
+    members = _rooted(lookup(linkable, classes, ["digest"]), roots)
     order = F.struct(F.col("doc_id").isNull().alias("nameless"), *KEY)
     groups = members.groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("count"))
     grouped = lookup(members, groups, ["root"]).select(
@@ -109,6 +154,12 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return singles.select("doc").union(firsts.select("doc")).select("doc.*")
 
 
+def _exact(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError(f"A similarity threshold is above 0 and at most 1, not {threshold}.")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
 def _signed(docs: DataFrame, shingle_words: int, prefixes: CombinationPrefixes) -> DataFrame:
     """Number the documents and describe their sets. A set that can have no partner has no digest.
 
@@ -136,6 +187,16 @@ def _signed(docs: DataFrame, shingle_words: int, prefixes: CombinationPrefixes)
     return stored(described.withColumn("row", F.monotonically_increasing_id()))
 
 
+def _indexed(signed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return the classes of equal sets, the sets, and the postings of one node for each class."""
+    linkable = signed.where(F.col("digest").isNotNull())
+    classes = linkable.groupBy("digest").agg(
+        F.min("row").alias("node"), F.min("doc_id").alias("class_id"), F.count("*").alias("copies")
+    )
+    classes, sets = stored(classes), linkable.select(F.col("row").alias("node"), *_SIGNED.names)
+    return classes, sets, stored(_postings(sets.join(classes, "node", "left_semi")))
+
+
 def _postings(sets: DataFrame) -> DataFrame:
     """Return who holds which signature, where the sizes of its holders leave hope of a link.
 
@@ -159,10 +220,15 @@ def _postings(sets: DataFrame) -> DataFrame:
 
 def _connect(postings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Return node and root for every node that is linked to a smaller one."""
-    roots, open_before = no_rows(sets.sparkSession, "node bigint, root bigint"), math.inf
+
+    def extended(roots: DataFrame, candidates: DataFrame) -> DataFrame:
+        links = _verified(candidates, sets, threshold).drop("similarity")
+        return connected_components(roots.union(links))
+
+    roots, open_before = no_rows(sets.sparkSession, _ROOTS), math.inf
     candidates = postings.select("node", "centre")
     for attempt in count():
-        roots = connected_components(roots.union(_verified(candidates, sets, threshold)))
+        roots = extended(roots, candidates)
         postings = stored(_contested(postings, roots, attempt))
         holders, open_pairs = postings.agg(F.count("*"), F.sum("outsiders")).first()
         if not holders:
@@ -171,8 +237,7 @@ def _connect(postings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
             break
         candidates = postings.where("root != centre").select("node", "centre")
         open_before = open_pairs
-    candidates = _open_pairs(postings, sets, threshold)
-    return connected_components(roots.union(_verified(candidates, sets, threshold)))
+    return extended(roots, _open_pairs(postings, sets, threshold))
 
 
 def _contested(postings: DataFrame, roots: DataFrame, attempt: int) -> DataFrame:
@@ -232,7 +297,7 @@ def _tiled(side: DataFrame, own_count: str, facing_count: str) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Keep the pairs of nodes whose sets are similar enough."""
+    """Return one, other and similarity for the pairs of nodes whose sets are similar enough."""
     ends = candidates.toDF("one", "other").where("one != other")
     pairs = ends.select(F.least(*ends.columns), F.greatest(*ends.columns)).toDF(*ends.columns)
     joined = pairs = stored(pairs.distinct())
@@ -240,9 +305,12 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
         own = sets.select("node", "size", "shared").toDF(end, f"{end}_size", f"{end}_shared")
         joined = lookup(joined, own.where(might_be_in(pairs, [end])), [end], "inner")
     common = F.size(F.array_intersect("one_shared", "other_shared")).cast("bigint")
+    sizes = F.expr("one_size + other_size").alias("sizes")
+    # Stored before the filter, which would otherwise intersect the sets a second time.
+    measured = stored(joined.select(*pairs.columns, common.alias("common"), sizes))
     part, whole = threshold.as_integer_ratio()
-    similar = common * (part + whole) >= (F.col("one_size") + F.col("other_size")) * part
-    return stored(joined.where(similar).select(*pairs.columns))
+    similar = measured.where(F.col("common") * (part + whole) >= F.col("sizes") * part)
+    return similar.select(*pairs.columns, F.expr("common / (sizes - common)").alias("similarity"))
 
 
 def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
