@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 
+from viewledger.llm.page_parts import is_insert
+
 TEXT = "#text"
 
 _MARKUP = re.compile(
@@ -15,7 +17,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # Elements that flow within a line of text, that have no content, and whose content is no prose.
@@ -57,7 +59,8 @@ def parse(page: str) -> list[Node]:
 
     A run of text has its character references decoded and its white space reduced to single spaces.
     Scripts, styles, comments, controls and hidden elements give no text. Stray end tags are
-    ignored, open elements end with their parent, and a tag that is cut off is dropped.
+    ignored, open elements end with their parent, and a tag that is cut off is dropped. An inline
+    element is part of the run around it, unless it is named like an advert or a notice.
     """
     tree, position = _Builder(), 0
     for markup in _MARKUP.finditer(page):
@@ -97,10 +100,12 @@ class _Builder:
         elif tag not in _PAGE_LEVEL and tag not in ("img", "wbr"):
             names, hidden = _describe(attributes) if attributes else ("", False)
             silent = hidden or tag in _MUTE or self.nodes[self._open[-1]].silent
-            if tag in _INLINE and not silent:
+            # Within an open element of its kind, an inline one needs a node to take its end tag.
+            if tag in _INLINE and not (silent or self._open_tags[tag] or is_insert(names)):
                 return
             if not silent:
                 self.end_run()
+            if not silent and tag not in _INLINE:
                 while self._innermost() == "p" or self._innermost() in _ENDED_BY.get(tag, ()):
                     self._pop()
             self._add(tag, names=names, silent=silent)
@@ -141,6 +146,6 @@ class _Builder:
 
 def _describe(attributes: str) -> tuple[str, bool]:
     """Return an element's names, and whether it is hidden."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
     return names, "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))

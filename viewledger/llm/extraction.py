@@ -7,7 +7,6 @@ article, and a long reader comment goes because it sits in the comment section.
 whose content marginal is above one half are the main text.
 """
 
-import re
 import zlib
 from collections.abc import Sequence
 from itertools import compress
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm import dom
+from viewledger.llm import dom, page_parts
 from viewledger.llm.hashing import MULTIPLIER, chunks, mix
 from viewledger.llm.linear import averaged_weights
 from viewledger.llm.rows import stored
@@ -30,16 +29,6 @@ _FEATURE_BITS = 15
 # Where a node lies relative to a landmark of its page.
 _NO_LANDMARK, _AT, _AROUND, _INSIDE, _BEFORE, _AFTER = range(6)
 
-# Words with which sites name the parts of a page, in class, id and role attributes.
-_BOILERPLATE_NAME = re.compile(
-    r"\b(ads?|top|side|foot|tags)\b|advert|banner|breadcrumb|comment|consent|cookie|discussion|"
-    r"footer|gdpr|header|legal|login|masthead|menu|modal|nav|newsletter|notice|pagination|popup|"
-    r"promo|recommend|related|repl(y|ies)|respon(d|ses)|search|shar(e|ing)|sidebar|signup|social|"
-    r"sponsor|subscri|teaser|toolbar|widget|alert|complementary|contentinfo|dialog"
-)
-_CONTENT_NAME = re.compile(r"article|body|content\b|entry|main|post|prose|story|text")
-_NOT_A_LETTER = re.compile("[^a-z]+")
-
 _CONTROLS = ("input", "button", "select")
 _SECTIONS = ("article", "form", "header", "main")
 _SIDE_SECTIONS = ("aside", "footer", "nav")
@@ -61,7 +50,7 @@ class ParsedPages:
         """Return for each template of features the hashed number of its value at each node."""
         nodes, forest, root, parent = self.nodes, self.forest, self._root, self.forest.parents
         tag, names = _codes([node.tag for node in nodes]), _codes([node.names for node in nodes])
-        hints = {names: _hint(names) for names in {node.names for node in nodes}}
+        hints = {names: page_parts.hint(names) for names in {node.names for node in nodes}}
         hint = np.array([hints[node.names] for node in nodes])
         section = forest.inherited(tag * np.isin(tag, _codes(_SECTIONS + _SIDE_SECTIONS)))
         own_chars = np.array([len(node.text) for node in nodes])
@@ -72,7 +61,8 @@ class ParsedPages:
 
         # Three landmarks: the headline, the smallest element around it with further prose, and the
         # element with the most prose in paragraphs of its own.
-        unmarked = ~forest.inherited((hint == 1) | np.isin(tag, _codes(_SIDE_SECTIONS)))
+        marked = (hint == page_parts.BOILERPLATE_HINT) | np.isin(tag, _codes(_SIDE_SECTIONS))
+        unmarked = ~forest.inherited(marked)
         prominence = (prose > 0) * (1 + unmarked + (section == _codes(["article"])))
         is_heading = 4 * (tag == _codes(["h1"])) + (tag == _codes(["h2"]))
         company = 4 + _fifths(prose[parent], prose[root])
@@ -180,12 +170,6 @@ def main_texts(pages: Sequence[bytes], model: TreeModel, min_marginal: float = 0
     return pa.array(texts, pa.string())
 
 
-def _hint(names: str) -> int:
-    """Return 1 for names that suggest boilerplate, 2 for content, 3 for both and else 0."""
-    words = _NOT_A_LETTER.sub(" ", names)
-    return bool(_BOILERPLATE_NAME.search(words)) + 2 * bool(_CONTENT_NAME.search(words))
-
-
 def _codes(labels: Sequence[str]) -> np.ndarray:
     codes = {label: zlib.crc32(label.encode()) for label in set(labels)}
     return np.array([codes[label] for label in labels])
