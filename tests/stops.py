@@ -26,3 +26,8 @@ def stop_before_publishing(table: str, version: int | None = None) -> Iterator[N
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Location, "publish_text", publish_or_stop)
         yield
+
+
+def versions_in(warehouse_dir: str) -> set[Path]:
+    """Return the versions that the tables of a warehouse have published."""
+    return set(Path(warehouse_dir).glob("*/versions/*.json"))

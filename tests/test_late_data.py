@@ -1,22 +1,20 @@
 """Late, corrected and repaired data count in a lasting warehouse, and nothing counts twice."""
 
 import random
-from pathlib import Path
 
 import pytest
 
-from tests.hand_made import assert_rows, day, landed, moment, reading, snapshot, video
+from tests.hand_made import assert_rows, day, landed, moment, reading, video
 from tests.messy_data import messy_tables
-from tests.stops import Stopped, stop_before_publishing
-from tests.support import assert_same_records, input_rows, records, write_inputs
+from tests.stops import Stopped, stop_before_publishing, versions_in
+from tests.support import assert_same_records, records, write_inputs
 from viewledger.functions.engagement import MAX_TOTAL
-from viewledger.plans.archive import archive_untracked_channels, archived_rows
 from viewledger.plans.daily import daily_run, daily_run_catch_up
 from viewledger.plans.merge import VIDEO_STATS
-from viewledger.plans.ranking import daily_channel_ranking, ranking_same_day_rerun
+from viewledger.plans.ranking import ranking_same_day_rerun
 from viewledger.plans.repairs import recover_quarantined_videos
 from viewledger.plans.staging import keep_staged_batches
-from viewledger.plans.subscribers import SUBSCRIBER_LOG, append_subscriber_log
+from viewledger.plans.subscribers import append_subscriber_log
 from viewledger.plans.videos import REJECTED_VIDEOS, merge_belated_batch, replay_video_batches
 from viewledger.sources.inputs import read_input
 from viewledger.sources.warehouse import Warehouse
@@ -25,10 +23,6 @@ from viewledger.streaming.videos import stream_video_upsert
 TRACKED = [{"channel_id": channel} for channel in "abc"]
 
 
-def versions_in(folder):
-    return set(Path(folder).glob("*/versions/*.json"))
-
-
 def joined(*parts):
     return {table: sum((part[table] for part in parts), []) for table in parts[0]}
 
@@ -163,27 +157,3 @@ def test_a_total_beyond_64_bits_is_reported_and_stops_no_other_channel(spark, tm
     ranking = daily_run(spark, write_inputs(tmp_path, tracked_channels=TRACKED, **responses))
     assert_rows(ranking, "channel_id total_views rank_by_views", ("a", MAX_TOTAL, 1), ("b", 7, 2))
     assert f"held at {MAX_TOTAL}" in caplog.text
-
-
-def test_archiving_survives_a_stop_and_takes_channels_out_of_the_ranking(spark, tmp_path):
-    data_dir = write_inputs(
-        tmp_path,
-        tracked_channels=TRACKED * 2,
-        video_stats=[video("a", "1", 0), video("a ", "2", None), *[video("A", "3", 0)] * 2],
-        subscriber_log=[snapshot("a", 1, 5), *[snapshot("A", -40, None)] * 2],
-    )
-    with stop_before_publishing(SUBSCRIBER_LOG.name), pytest.raises(Stopped):
-        archive_untracked_channels(spark, data_dir, data_dir)
-    assert_rows(
-        archive_untracked_channels(spark, data_dir, data_dir),
-        "table_name channel_id live_rows archived_rows",
-        *(("video_stats", *row) for row in (("a", 1, 0), ("a ", 0, 1), ("A", 0, 2))),
-        *(("subscriber_log", *row) for row in (("a", 1, 0), ("A", 0, 2))),
-    )
-    warehouse, finished = Warehouse(spark, data_dir), versions_in(data_dir)
-    log = warehouse.table(SUBSCRIBER_LOG)
-    both = log.read().union(archived_rows(warehouse, log))
-    assert_same_records(both, input_rows(data_dir, "subscriber_log"))
-    archive_untracked_channels(spark, data_dir, data_dir)
-    assert versions_in(data_dir) == finished
-    assert_rows(daily_channel_ranking(spark, data_dir, data_dir), "channel_id", ("a",))

@@ -35,6 +35,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         video_merge.upsert_change_preview,
         repairs.recover_quarantined_videos,
         archive.archive_untracked_channels,
+        archive.restore_tracked_channels,
         subscriber_log.append_subscriber_log,
         ranking.daily_channel_ranking,
         ranking.ranking_same_day_rerun,

@@ -1,11 +1,11 @@
-"""Move the history of channels that are no longer followed out of the tables that are ranked.
+"""Move a channel's history out of the ranked tables when it is no longer followed, and back again.
 
-A move writes two tables, the archive first. Moves are numbered, and the live table's mark says
-which was completed last. Rows of a later move in the archive are therefore still live: they are
-left over from a job that stopped, and the next move replaces them.
+A move writes two tables, the archive first, where it notes its number on the rows that it brings or
+takes. The live table's mark says which move was completed last. Notes of a later move therefore do
+not count: they are left over from a job that stopped, and the next move undoes them.
 """
 
-import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -13,45 +13,94 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.operators.bloom import KeySet
-from viewledger.operators.joins import absent_from
+from viewledger.operators.joins import absent_from, lookup, present_in
 from viewledger.plans.merge import VideoTable
 from viewledger.plans.subscribers import open_subscriber_log
-from viewledger.scratch import checkpoint_measured
+from viewledger.scratch import checkpoint, checkpoint_measured
 from viewledger.session import together
 from viewledger.sources.inputs import read_input
-from viewledger.sources.warehouse import BY_MONTH, Table, TableSpec, Warehouse
+from viewledger.sources.warehouse import BY_MONTH, Marks, Table, Warehouse
 
 _MOVE = "archive_move"
+_RETURN = "return_move"
 
 
-def archive_table(live: TableSpec) -> TableSpec:
-    """The archive of a table: all its columns, and the number of the move that brought a row."""
-    schema = f"{live.schema}, {_MOVE} int"
-    return replace(live, name=f"{live.name}_archive", schema=schema, grain=BY_MONTH)
+class Archive:
+    """The rows that have left a live table.
 
+    ``key`` names the columns that say what a row describes, and ``written_on`` the day of its last
+    write.
+    """
 
-def archived_rows(warehouse: Warehouse, live: Table) -> DataFrame:
-    """Return the rows that have left a table for its archive."""
-    rows = warehouse.table(archive_table(live.spec)).read()
-    return rows.where(F.col(_MOVE) <= _last_move(live)).drop(_MOVE)
-
+    def __init__(self, warehouse: Warehouse, live: Table, key: Sequence[str], written_on: str):
+        self.live, self._key, self._written_on = live, key, written_on
+        schema = f"{live.spec.schema}, {_MOVE} int, {_RETURN} int"
+        spec = replace(live.spec, name=f"{live.spec.name}_archive", schema=schema, grain=BY_MONTH)
+        self._stored = warehouse.table(spec)
+
+    def read(self) -> DataFrame:
+        """Return the archived rows, with the columns of the live table."""
+        done = _last_move(self.live)
+        not_returned = F.col(_RETURN).isNull() | (F.col(_RETURN) > done)
+        return self._stored.read().where((F.col(_MOVE) <= done) & not_returned).drop(_MOVE, _RETURN)
+
+    def take_untracked(self, tracked: DataFrame) -> None:
+        """Archive the rows of all other channels, rewriting only the periods that hold some."""
+        homes = self.live.read().select("channel_id", self.live.spec.period().alias("period"))
+        homes = absent_from(homes.distinct(), tracked, ["channel_id"])
+        homes, periods = checkpoint_measured(homes, F.collect_set("period"))
+        if not periods:
+            return
+        move = self._begin()
+        untracked, rows = KeySet(homes, ["channel_id"]), self.live.read(periods)
+        leaving = untracked.members(rows).withColumns({_MOVE: F.lit(move), _RETURN: F.lit(None)})
+        self._stored.append(leaving, _marks(move))
+        self.live.replace(untracked.others(rows), periods, _marks(move))
+
+    def return_tracked(self, tracked: DataFrame) -> None:
+        """Give back the rows of these channels, except where the live table has the key again."""
+        keys = self.read().select(*self._key, self._stored.spec.period().alias("period"))
+        keys = checkpoint(present_in(keys, tracked, ["channel_id"]))
+        stored_anew = KeySet(keys, self._key).members(self.live.read())
+        keys = absent_from(keys, stored_anew, self._key)
+        keys, periods = checkpoint_measured(keys, F.collect_set("period"))
+        if not periods:
+            return
+        move = self._begin()
+        due = keys.select(*self._key, F.lit(move).alias("due")).distinct()
+        noted = lookup(self._stored.read(periods), due, self._key)
+        noted = noted.withColumn(_RETURN, F.coalesce(_RETURN, "due"))
+        self._stored.replace(noted, periods, _marks(move))
+        returning = self._stored.read(periods).where(F.col(_RETURN) == move)
+        self.live.append(returning, _marks(move))
+
+    def counts(self) -> DataFrame:
+        """Count each channel's live and archived rows, and say when one was last written."""
+        live = self.live.read().withColumn("is_live", F.lit(True))
+        rows = live.union(self.read().withColumn("is_live", F.lit(False)))
+        return rows.groupBy(F.lit(self.live.spec.name).alias("table_name"), "channel_id").agg(
+            F.count_if("is_live").alias("live_rows"),
+            F.count_if(~F.col("is_live")).alias("archived_rows"),
+            F.max(self._written_on).alias("last_written_on"),
+        )
 
-def archive_channels(warehouse: Warehouse, live: Table, tracked: DataFrame) -> None:
-    """Move the rows of untracked channels, rewriting only the periods that hold some."""
-    homes = live.read().select("channel_id", live.spec.period().alias("period")).distinct()
-    homes = absent_from(homes, tracked, ["channel_id"])
-    homes, periods = checkpoint_measured(homes, F.collect_set("period"))
-    if not periods:
-        return
-    untracked, rows = KeySet(homes, ["channel_id"]), live.read(periods)
-    archive, move = warehouse.table(archive_table(live.spec)), _last_move(live) + 1
-    leaving = untracked.members(rows).withColumn(_MOVE, F.lit(move))
-    marks = {_MOVE: str(move), "attempt": uuid.uuid4().hex}
-    if _last_move(archive) == move:
-        archive.replace(archive.read().where(F.col(_MOVE) < move).union(leaving), marks=marks)
-    else:
-        archive.append(leaving, marks)
-    live.replace(untracked.others(rows), periods, {_MOVE: str(move)})
+    def _begin(self) -> int:
+        """Undo what a stopped job left in the archive, and return the number of the next move."""
+        done = _last_move(self.live)
+        if _last_move(self._stored) > done:
+            rows = self._stored.read().where(F.col(_MOVE) <= done)
+            rows = rows.withColumn(_RETURN, F.nullif(_RETURN, F.lit(done + 1)))
+            self._stored.replace(rows, marks=_marks(done))
+        return done + 1
+
+
+def open_archives(warehouse: Warehouse, data_dir: str) -> tuple[Archive, Archive]:
+    """Open the archives of the video table and of the subscriber log."""
+    videos, log = VideoTable(warehouse, data_dir).stored, open_subscriber_log(warehouse, data_dir)
+    return (
+        Archive(warehouse, videos, ["channel_id", "video_id"], "updated_on"),
+        Archive(warehouse, log, ["channel_id", "snapshot_date"], "inserted_on"),
+    )
 
 
 def archive_untracked_channels(
@@ -62,26 +111,33 @@ def archive_untracked_channels(
     Such channels stop entering the rankings, and no row is lost or changed. Returns for each table
     and channel its live and its archived rows and the day on which one was last written.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    tracked = read_input(spark, data_dir, "tracked_channels")
-
-    def archive_and_count(live: Table, written_on: str) -> DataFrame:
-        archive_channels(warehouse, live, tracked)
-        archived = archived_rows(warehouse, live).withColumn("is_live", F.lit(False))
-        rows = live.read().withColumn("is_live", F.lit(True)).union(archived)
-        return rows.groupBy(F.lit(live.spec.name).alias("table_name"), "channel_id").agg(
-            F.count_if("is_live").alias("live_rows"),
-            F.count_if(~F.col("is_live")).alias("archived_rows"),
-            F.max(written_on).alias("last_written_on"),
-        )
+    return _moved(Warehouse(spark, warehouse_dir), data_dir, Archive.take_untracked)
 
-    counts = together(
-        spark,
-        partial(archive_and_count, VideoTable(warehouse, data_dir).stored, "updated_on"),
-        partial(archive_and_count, open_subscriber_log(warehouse, data_dir), "inserted_on"),
-    )
-    return reduce(DataFrame.union, counts)
+
+def restore_tracked_channels(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Bring back the archived videos and snapshots of channels that are tracked again.
+
+    Rows return unchanged, with their repeats. If a video or a channel's day has meanwhile been
+    stored anew, its old rows stay archived, so that no ranking counts it twice. Returns the same
+    counts as ``archive_untracked_channels``.
+    """
+    return _moved(Warehouse(spark, warehouse_dir), data_dir, Archive.return_tracked)
+
+
+def _moved(
+    warehouse: Warehouse, data_dir: str, move: Callable[[Archive, DataFrame], None]
+) -> DataFrame:
+    tracked = read_input(warehouse.spark, data_dir, "tracked_channels")
+    archives = open_archives(warehouse, data_dir)
+    together(warehouse.spark, *(partial(move, archive, tracked) for archive in archives))
+    return reduce(DataFrame.union, map(Archive.counts, archives))
 
 
 def _last_move(table: Table) -> int:
     return int(table.marks.get(_MOVE, 0))
+
+
+def _marks(move: int) -> Marks:
+    return {_MOVE: str(move)}
