@@ -1,5 +1,6 @@
 """The mixed stream is the earliest-deadline-first schedule and never strays by a block."""
 
+import heapq
 import math
 from collections import Counter
 from fractions import Fraction
@@ -55,13 +56,34 @@ def test_slots_follow_a_plain_simulation(spark, weights):
     assert "Python" not in executed_plan(stream)
 
 
+def test_each_of_many_sources_has_its_own_weight_and_deadlines(spark):
+    sizes = {f"site{n}": 1 + n % 5 for n in range(620)} | {"huge": 500, None: 7}
+    names = Counter(sizes).elements()
+    docs = documents(spark, [(n, "text", name) for n, name in enumerate(names)])
+    rows = in_order(mix_sources(docs, temperature_weights(docs), block_documents=1))
+    assert sorted(row.doc_id for row in rows if row.epoch == 0) == list(range(sum(sizes.values())))
+    total, served = sum(size**0.7 for size in sizes.values()), Counter()
+    for row in rows:
+        share, block = sizes[row.source] ** 0.7 / total, served[row.source]
+        assert math.isclose(row.target_weight, share, rel_tol=1e-12)
+        assert (row.release, row.deadline) == (block // share, math.ceil((block + 1) / share))
+        served[row.source] += 1
+    assert all(abs(served[name] - len(rows) * sizes[name] ** 0.7 / total) < 1 for name in sizes)
+
+    unreleased, waiting = sorted(rows, key=lambda row: -row.release), []
+    for slot in range(len(rows)):
+        while unreleased and unreleased[-1].release <= slot:
+            row = unreleased.pop()
+            heapq.heappush(waiting, (row.deadline, row.source is None, row.source, row.slot))
+        assert heapq.heappop(waiting)[-1] == slot
+
+
 def test_odd_rows_are_all_placed(spark):
     rows = [(None, None, None), (None, "", "tiny"), (1, "x" * 2_000_000, "big")]
     rows += [(2, "same", "big")] * 4
     docs = documents(spark, rows).selectExpr("*", "'own' as Slot")
-    weights = temperature_weights(docs, exponent=1, max_sources=1)
-    assert weights == {"big": 5, None: 2}
-    stream = mix_sources(docs, {**weights, "absent": 9}, block_documents=1)
+    assert dict(temperature_weights(docs, exponent=1).collect()) == {"big": 5, "tiny": 1, None: 1}
+    stream = mix_sources(docs, {"big": 5, None: 2, "absent": 9}, block_documents=1)
     placed = in_order(stream)
     assert_columns_kept(stream, placed)
     assert Counter(row[:3] for row in placed) == Counter(rows) and "Slot" not in stream.columns
@@ -74,6 +96,8 @@ def test_nothing_to_mix_gives_an_empty_stream(spark):
     assert mix_sources(one, {"other": 1}, slots=3).collect() == mix_sources(one, {}).collect() == []
     with pytest.raises(ValueError):
         mix_sources(one, {"web": -1})
+    with pytest.raises(ValueError):
+        mix_sources(one, one.selectExpr("source", "-1 as weight"))
 
 
 def test_weights_become_the_shortest_period():

@@ -6,47 +6,49 @@ released at slot floor(j / w) and due before slot ceil((j + 1) / w). Each slot g
 block with the earliest deadline, which never misses one. After any number of slots, every source
 is therefore less than one block away from its share.
 
-Weights are whole numbers, so the pattern repeats after as many slots as they add up to. It is
-worked out for one such period, and each document finds its place by arithmetic: the texts are
-shuffled once, and no step goes through the whole stream or a whole source in order.
+Sizes, weights and the schedule are tables, so there may be any number of sources. Places are worked
+out without the texts, which are shuffled once, and no task goes through the whole stream or a whole
+source in order.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewledger.functions.arrays import number_array
-from viewledger.llm.spans import bind
+from viewledger.llm.rows import stored
+from viewledger.llm.scheduling import assign_slots
+from viewledger.operators.joins import lookup
 from viewledger.session import shuffle_width
 
 BLOCK_DOCUMENTS = 8
 
-# Weights are met exactly if their pattern repeats within this many slots, as it does for shares of
-# four decimal places. Any others are first rounded to multiples of 1 / RESOLUTION.
+# Listed weights are met exactly if their pattern repeats within this many slots, as it does for
+# shares of four decimal places. Any others are first rounded to multiples of 1 / RESOLUTION.
 MAX_PERIOD = 10_000
 RESOLUTION = 5_000
 
 _BUCKETS_PER_PARTITION = 8
+_DEADLINES_PER_BUCKET = 4_096
 
-Weights = Mapping[str | None, float]
+# Shares are whole numbers whose sum has this many bits, more than a floating-point weight holds.
+_SHARE_BITS = 62
+_WIDE = "decimal(38, 0)"
+
+Weights = DataFrame | Mapping[str | None, float]
 
 
 def temperature_weights(
-    docs: DataFrame, exponent: float = 0.7, source: str = "source", max_sources: int = 500
-) -> dict[str | None, int]:
+    docs: DataFrame, exponent: float = 0.7, source: str = "source"
+) -> DataFrame:
     """Weigh each source by a power of its size, which keeps a huge one from drowning the rest.
 
-    Documents without a source, and those of all but the ``max_sources`` largest, are weighed
-    together as the source None. The weights are whole numbers, which a stream meets exactly.
+    Returns source and weight for every source. Documents without one form the source null.
     """
     sizes = docs.groupBy(source).agg(F.count("*")).toDF("source", "size")
-    largest = sizes.where(F.col("source").isNotNull()).orderBy(F.desc("size"), "source")
-    named = dict(largest.limit(max_sources).collect())
-    pooled = {**named, None: docs.count() - sum(named.values())}
-    powers = {name: size**exponent for name, size in pooled.items() if size}
-    return dict(zip(powers, whole_shares(list(powers.values()))))
+    return sizes.select("source", F.pow("size", F.lit(exponent)).alias("weight"))
 
 
 def mix_sources(
@@ -59,59 +61,66 @@ def mix_sources(
 ) -> DataFrame:
     """Return a training stream of ``slots`` blocks, each of ``block_documents`` from one source.
 
+    ``weights`` is a table of source and weight, or a mapping from the one to the other.
+
     A source gives its documents in a random order fixed by ``seed`` and starts over when it runs
     out. By default the stream is just long enough for every document to be due once. Each row is a
     document with all its columns and these, which replace any of the same name: position (from
     zero, without gaps), slot, epoch (how often the document came before), release and deadline of
-    its block, and target_weight, the source's share after rounding.
+    its block, and target_weight, the source's share.
 
     The weight of None is for null and unlisted sources together; without it they are left out, as
     are sources of weight zero. Sources without documents give their share to the others. Equal
     deadlines go to the source whose name sorts first. Repeated rows are documents of their own, and
     so are those with a null id or text. Length does not matter. An empty table gives no rows.
     """
-    if block_documents < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("Blocks must hold a document, and weights be finite and not negative.")
-    spark, names = docs.sparkSession, sorted(weights, key=lambda name: (name is None, name))
-    # Buckets are ranges of the random order, so that order is the same whatever their number.
-    bucket_bits = (_BUCKETS_PER_PARTITION * shuffle_width(spark)).bit_length()
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
-    rows = docs.select(
-        _stream_number(F.col(source), names).alias("stream"),
-        F.shiftright(lot, 63 - bucket_bits).alias("bucket"),
-        lot.alias("lot"),
-        F.struct("*").alias("doc"),
+    if block_documents < 1:
+        raise ValueError("Blocks must hold a document.")
+    weights = _weight_table(docs.sparkSession, weights)
+    rows = stored(
+        docs.select(
+            F.monotonically_increasing_id().alias("row"),
+            F.col(source).cast("string").alias("source"),
+            F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1).alias("lot"),
+            F.xxhash64("text").alias("text_hash"),
+            F.struct("*").alias("doc"),
+        )
     )
-    sizes = dict(rows.groupBy("stream").count().collect())
-    sizes = [sizes.get(stream, 0) for stream in range(len(names))] or [0]
-    shares = whole_shares([weights[name] * bool(size) for name, size in zip(names, sizes)] or [0])
-    period = max(sum(shares), 1)
+    listed = weights.select(F.col("stream").alias("source"), "stream")
+    members = lookup(rows.drop("doc"), listed, ["source"])
+    streams = _with_shares(members.groupBy("stream").agg(F.count("*").alias("size")), weights)
+
+    share, size, draw, slot = map(F.col, ("share", "size", "draw", "slot"))
+    total = F.lit(int(streams.agg(F.sum(share)).first()[0] or 1)).cast(_WIDE)
     if slots is None:
-        blocks = [(-(-size // block_documents), share) for size, share in zip(sizes, shares)]
-        slots = max((-(-count * period // share) for count, share in blocks if share), default=0)
+        last_due = _divide_up(_divide_up(size, block_documents) * total, share)
+        slots = streams.agg(F.max(last_due)).first()[0] or 0
+    streams = streams.withColumn("blocks", _divide_up(share * slots, total))
 
-    stream, share, size = F.col("stream"), F.col("share"), F.col("size")
-    ranked = _ranked(rows).withColumns(
-        {"share": F.get(number_array(shares), stream), "size": F.get(number_array(sizes), stream)}
+    # Buckets are ranges of the random order, so that order is the same whatever their number.
+    bucket_bits = (_BUCKETS_PER_PARTITION * shuffle_width(docs.sparkSession)).bit_length()
+    bucket = F.shiftright("lot", 63 - bucket_bits)
+    ranked = _ranked(members, ["stream"], bucket, ["lot", "text_hash", "row"])
+    draws = F.col("blocks") * block_documents
+    drawn = (
+        lookup(ranked, streams, ["stream"], "inner")
+        .where(F.col("rank") < draws)
+        .withColumn("draw", F.explode(F.sequence("rank", draws - 1, size)))
+        .select("row", "stream", "size", "draw", _divide(draw, block_documents).alias("block"))
     )
-    draws = _divide_up(share * slots, period) * block_documents
-    drawn = ranked.where(F.col("rank") < draws)
-    drawn = drawn.withColumn("draw", F.explode(F.sequence("rank", draws - 1, size)))
-    block = _divide(F.col("draw"), block_documents)
-    pattern = F.broadcast(_period_pattern(spark, shares))
-    placed = drawn.withColumn("turn", F.try_mod(block, share)).join(pattern, ["stream", "turn"])
-
-    slot = _divide(block, share) * period + F.col("offset")
+    schedule = _schedule(streams, total).where(slot < slots)
+    places = lookup(drawn, schedule, ["stream", "block"], "inner")
+
     added = {
-        "position": slot * block_documents + F.col("draw") % block_documents,
+        "position": slot * block_documents + draw % block_documents,
         "slot": slot,
-        "epoch": _divide(F.col("draw"), size),
-        "release": _divide(block * period, share),
-        "deadline": _divide_up((block + 1) * period, share),
-        "target_weight": share / period,
+        "epoch": _divide(draw, size),
+        **{name: F.col(name) for name in ("release", "deadline", "target_weight")},
     }
     kept = (F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in added)
-    return placed.where(slot < slots).select(*kept, *(added[name].alias(name) for name in added))
+    # Both sides grow with the corpus, and compressed texts look smaller than they are.
+    placed = rows.select("row", "doc").join(places.hint("merge"), "row")
+    return placed.select(*kept, *(added[name].alias(name) for name in added))
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
@@ -127,51 +136,66 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
     return [max(round(part * period), 1) if part else 0 for part in fractions]
 
 
-def _period_pattern(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
-    """Return stream, turn and offset: the slot that each block of one period is given.
-
-    There are at most MAX_PERIOD rows, or RESOLUTION and one more for each source.
-    """
-    period, all_shares = sum(shares), number_array(shares)
-
-    def fill(state: Column, slot: Column) -> Column:
-        def deadline_if_released(served: Column, share: Column) -> Column:
-            released = served * period < (slot + 1) * share
-            return F.when(released, _divide_up((served + 1) * period, share))
-
-        deadlines = F.zip_with(state["served"], all_shares, deadline_if_released)
-        winner = F.array_position(deadlines, F.array_min(deadlines)) - 1
-
-        def advance(stream: Column) -> Column:
-            served = F.transform(state["served"], lambda n, at: n + (at == stream).cast("bigint"))
-            order = F.array_append(state["order"], stream)
-            return F.struct(served.alias("served"), order.alias("order"))
-
-        return bind(winner, advance)
-
-    start = F.struct(F.array_repeat(F.lit(0), len(shares)), F.array())
-    start = start.cast("struct<served: array<bigint>, order: array<bigint>>")
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(max(period - 1, 0))), start, fill)["order"]
-    pattern = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("offset", "stream"))
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("offset")) - 1
-    return pattern.withColumn("turn", turn)
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Check the weights and return stream and weight. Those of a repeated source add up."""
+    invalid = ValueError("Weights must be finite and not negative.")
+    if isinstance(weights, Mapping):
+        if not all(0 <= weight < math.inf for weight in weights.values()):
+            raise invalid
+        shares = pa.array(whole_shares(list(weights.values())), pa.int64())
+        names = pa.array(list(weights), pa.string())
+        weights = spark.createDataFrame(pa.table({"source": names, "weight": shares}))
+    weight = F.col("weight").cast("double")
+    valid = F.every(weight.isNotNull() & (weight >= 0) & (weight < math.inf))
+    by_stream = weights.groupBy(F.col("source").cast("string").alias("stream"))
+    table = stored(by_stream.agg(F.when(valid, F.sum(weight)).alias("weight")))
+    if not table.where(weight.isNull()).isEmpty():
+        raise invalid
+    return table
+
+
+def _with_shares(sizes: DataFrame, weights: DataFrame) -> DataFrame:
+    """Keep the streams of positive weight and add share: the weight times a common power of two."""
+    weight = F.col("weight")
+    streams = stored(lookup(sizes, weights.where(weight > 0), ["stream"], "inner"))
+    _, bits = math.frexp(streams.agg(F.sum(weight)).first()[0] or 1)
+    share = F.ceil(weight / 2.0**bits * 2.0**_SHARE_BITS).cast(_WIDE)
+    return streams.select("stream", "size", share.alias("share"))
+
+
+def _schedule(streams: DataFrame, total: Column) -> DataFrame:
+    """Return stream, block, release, deadline, target_weight and slot for each stream's blocks."""
+    block, share, count = F.col("block"), F.col("share"), F.col("blocks")
+    # Blocks are listed in runs, so that those of a huge source come from many tasks.
+    starts = F.sequence(F.lit(0), count - 1, F.lit(_DEADLINES_PER_BUCKET))
+    run = F.sequence("start", F.least(F.col("start") + _DEADLINES_PER_BUCKET, count) - 1)
+    blocks = (
+        streams.where(count > 0)
+        .withColumn("start", F.explode(starts))
+        .repartition(shuffle_width(streams.sparkSession), "stream", "start")
+        .withColumn("block", F.explode(run))
+        .select(
+            "stream",
+            "block",
+            _divide(block * total, share).alias("release"),
+            _divide_up((block + 1) * total, share).alias("deadline"),
+            (share.cast("double") / total.cast("double")).alias("target_weight"),
+        )
+    )
+    bucket = _divide(F.col("deadline"), _DEADLINES_PER_BUCKET)
+    return assign_slots(_ranked(blocks, [], bucket, ["deadline", F.asc_nulls_last("stream")]))
 
 
-def _ranked(rows: DataFrame) -> DataFrame:
-    """Number each stream's rows by lot: within a bucket, plus the sizes of earlier buckets."""
-    keys = ["stream", "bucket"]
-    earlier = F.sum("count").over(Window.partitionBy("stream").orderBy("bucket")) - F.col("count")
+def _ranked(
+    rows: DataFrame, by: Sequence[str], bucket: Column, order: Sequence[Column | str]
+) -> DataFrame:
+    """Add rank, from zero in each group: the place in a bucket, plus the sizes of earlier ones."""
+    rows, keys = rows.withColumn("bucket", bucket), [*by, "bucket"]
+    earlier = F.sum("count").over(Window.partitionBy(*by).orderBy("bucket")) - F.col("count")
     offsets = rows.groupBy(*keys).count().select(*keys, earlier.alias("earlier"))
-    in_bucket = Window.partitionBy(*keys).orderBy("lot", F.xxhash64("doc.text"))
-    numbered = rows.withColumn("number", F.row_number().over(in_bucket)).join(offsets, keys)
-    return numbered.select("stream", "doc", (F.col("earlier") + F.col("number") - 1).alias("rank"))
-
-
-def _stream_number(source: Column, names: Sequence[str | None]) -> Column:
-    """Return a source's place among the names, of which None is the last if it is there at all."""
-    listed = [name for name in names if name is not None]
-    place = F.array_position(F.lit(listed).cast("array<string>"), source.cast("string"))
-    return F.when(place > 0, place - 1).otherwise(len(listed)).cast("int")
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    numbered = lookup(rows.withColumn("rank", number - 1), offsets, keys, "inner")
+    return numbered.withColumn("rank", F.col("earlier") + F.col("rank")).drop("bucket", "earlier")
 
 
 def _divide(dividend: Column, divisor: Column | int) -> Column:
