@@ -11,6 +11,7 @@ from tests.llm.corpus import executed_plan
 from viewledger.llm.preferences import (
     ChatTemplate,
     byte_pair_encoding,
+    format_preference_parts,
     format_preferences,
     gather_turns,
     read_ranks,
@@ -95,3 +96,28 @@ def test_turn_rows_are_ordered_deduplicated_and_split(spark):
     gathered = gather_turns(turns.selectExpr("*", "9 as part"), max_turns=3).collect()
     texts = {(row.conv_id, row.part): [turn.text for turn in row.messages] for row in gathered}
     assert texts == {(1, 0): ["a", "b", "c", "z"], (1, 1): [None], (None, 0): ["n"]}
+
+
+def test_a_pair_in_parts_equals_the_pair_in_one_row(spark, vocabulary):
+    rng = random.Random(2)
+    turns, pairs = [("user", "hi"), ("assistant", "Yes."), ("assistant", "No."), (None, None)], {}
+    for conv_id in (None, *range(120)):
+        start, *ends = (rng.choices(turns, k=rng.randrange(most)) for most in (8, 4, 4))
+        ending = rng.choices(turns, k=rng.randrange(1, 7))
+        pairs[conv_id] = [start + end + ending for end in ends]
+
+    def gathered(side, name):
+        rows = [(n, at, *turn) for n, pair in pairs.items() for at, turn in enumerate(pair[side])]
+        table = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
+        return gather_turns(table, max_turns=3).selectExpr("piece", f"messages as {name}")
+
+    parts = gathered(0, "chosen").join(gathered(1, "rejected"), "piece", "full")
+    pieces = format_preference_parts(parts.select("*", "piece.*"), vocabulary=vocabulary).collect()
+    whole = spark.createDataFrame([(n, *pair) for n, pair in pairs.items()], PAIRS)
+    expected = format_preferences(whole, vocabulary=vocabulary).collect()
+    assert len({row.status for row in expected}) == 4
+    for row in expected:
+        own = sorted((one for one in pieces if one.conv_id == row.pair), key=lambda one: one.part)
+        assert {(one.status, one.prompt_turns) for one in own} == {(row.status, row.prompt_turns)}
+        for name in row.asDict().keys() - {"pair", "status", "prompt_turns"}:
+            assert [item for one in own for item in one[name]] == list(row[name])

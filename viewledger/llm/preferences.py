@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -27,6 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # These end before a space that follows a word, where the split pattern would cut as well.
 _STRETCH = re.compile(r".{1,4096}(?:\Z|(?<=\S)(?= ))|.{4096}", re.DOTALL)
 
+_SIDES = ("chosen", "rejected")
 _TOKENS = pa.struct({"ids": pa.list_(pa.int32()), "mask": pa.list_(pa.bool_())})
 
 
@@ -71,6 +72,9 @@ def gather_turns(turns: DataFrame, max_turns: int = 1_024) -> DataFrame:
     Turns are numbered from zero. A conversation longer than ``max_turns`` goes on in further parts,
     so none has to fit in one task. A repeated row counts once, different rows of one turn are
     ordered by role and text, and a turn without a number comes last in part 0.
+
+    Parts are pieces of one conversation, which ``format_preference_parts`` treats as a whole. The
+    further column piece holds conv_id and part: a join on it matches null ids and moves no text.
     """
     part = F.coalesce(F.floor(F.col("turn") / max_turns), F.lit(0)).alias("part")
     entry = F.struct(F.col("turn").isNull(), "turn", "role", "text")
@@ -78,7 +82,8 @@ def gather_turns(turns: DataFrame, max_turns: int = 1_024) -> DataFrame:
         F.sort_array(F.collect_set(entry)),
         lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("text")),
     )
-    return turns.groupBy("conv_id", part).agg(messages.alias("messages"))
+    pieces = turns.withColumn("piece", F.struct("conv_id", part)).groupBy("piece")
+    return pieces.agg(messages.alias("messages")).select("piece.*", "messages", "piece")
 
 
 def format_preferences(
@@ -98,6 +103,53 @@ def format_preferences(
     A null conversation is empty, a null text too, and a null role is the template's unknown role.
     No text is shortened, repeated pairs stay repeated, and an empty table gives no rows.
     """
+    sides = _compared(pairs, template)
+    answered = [_answers(_completion(side), template) for side in _SIDES]
+    status = _status(_differs(), F.col("shared"), answered[0] & answered[1])
+    judged = sides.withColumns({"status": status, "prompt_turns": F.col("shared")})
+    return _formatted(judged, pairs.columns, template, vocabulary)
+
+
+def format_preference_parts(
+    parts: DataFrame, template: ChatTemplate = ChatTemplate(), vocabulary: str | None = None
+) -> DataFrame:
+    """Do as ``format_preferences`` does for pairs that come in parts, one row for each.
+
+    ``parts`` has piece, as ``gather_turns`` makes it, and the arrays chosen and rejected, both cut
+    at the same turn numbers. A pair is split once, at its first differing turn in any part, and
+    status and prompt_turns describe the whole pair. Its prompt, completions, ids and masks are
+    those of its rows put end to end in the order of part. The column piece is dropped.
+    """
+    sides, part, shared = _compared(parts, template, "piece"), F.col("piece.part"), F.col("shared")
+    outline = sides.select(
+        "piece",
+        "shared",
+        _differs().alias("differs"),
+        *(_answers(F.col(side), template).alias(f"{side}_anywhere") for side in _SIDES),
+        *(_answers(_completion(side), template).alias(f"{side}_after") for side in _SIDES),
+    )
+    pair, fork = Window.partitionBy("piece.conv_id"), F.col("fork")
+    outline = outline.withColumn("fork", F.min(F.when(F.col("differs"), part)).over(pair))
+    in_prompt = F.when(part > fork, 0).otherwise(shared)
+
+    def answered(side: str) -> Column:
+        here = F.when(part > fork, F.col(f"{side}_anywhere")).otherwise(F.col(f"{side}_after"))
+        return F.max(here).over(pair)
+
+    prompt_turns = F.sum(in_prompt).over(pair).cast("int")
+    status = _status(fork.isNotNull(), prompt_turns, answered("chosen") & answered("rejected"))
+    splits = outline.select(
+        "piece",
+        status.alias("status"),
+        prompt_turns.alias("prompt_turns"),
+        in_prompt.alias("shared"),
+    )
+    judged = sides.drop("shared").join(splits, "piece")
+    return _formatted(judged, parts.drop("piece").columns, template, vocabulary)
+
+
+def _compared(pairs: DataFrame, template: ChatTemplate, *keys: str) -> DataFrame:
+    """Return pair (all columns), both sides without nulls, and shared: their common first turns."""
 
     def cleaned(side: str) -> Column:
         def clean(turn: Column) -> Column:
@@ -106,31 +158,49 @@ def format_preferences(
 
         return F.coalesce(F.transform(side, clean), F.array()).alias(side)
 
-    sides = pairs.select(F.struct("*").alias("pair"), cleaned("chosen"), cleaned("rejected"))
-    agreeing = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
+    sides = pairs.select(*keys, F.struct("*").alias("pair"), *map(cleaned, _SIDES))
+    agreeing = F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other))
     common = F.array_position(F.array_append(agreeing, False), False).cast("int") - 1
-    shared = F.col("shared")
-    parts = sides.withColumn("shared", common).select(
-        "pair",
-        F.slice("chosen", 1, shared).alias("prompt"),
-        *(F.slice(side, shared + 1, F.size(side)).alias(side) for side in ("chosen", "rejected")),
-    )
+    return sides.withColumn("shared", common)
 
-    def answers(side: str) -> Column:
-        return F.array_contains(F.col(side)["role"], template.trained_role)
 
-    status = (
-        F.when(F.size("chosen") + F.size("rejected") == 0, "identical")
-        .when(F.size("prompt") == 0, "no_prompt")
-        .when(~(answers("chosen") & answers("rejected")), "no_answer")
+def _completion(side: str) -> Column:
+    return F.slice(side, F.col("shared") + 1, F.size(side))
+
+
+def _differs() -> Column:
+    return F.greatest(*map(F.size, _SIDES)) > F.col("shared")
+
+
+def _answers(turns: Column, template: ChatTemplate) -> Column:
+    return F.array_contains(turns["role"], template.trained_role)
+
+
+def _status(differs: Column, prompt_turns: Column, both_answer: Column) -> Column:
+    return (
+        F.when(~differs, "identical")
+        .when(prompt_turns == 0, "no_prompt")
+        .when(~both_answer, "no_answer")
         .otherwise("ok")
     )
-    names = ("prompt", "chosen", "rejected")
-    added = {"status": status, "prompt_turns": F.size("prompt")}
+
+
+def _formatted(
+    judged: DataFrame, columns: Sequence[str], template: ChatTemplate, vocabulary: str | None
+) -> DataFrame:
+    """Cut both sides after their shared turns; render and tokenise the prompt and what is left."""
+    names = ("prompt", *_SIDES)
+    added = {name: F.col(name) for name in ("status", "prompt_turns")}
+    parts = judged.select(
+        "pair",
+        *added,
+        F.slice("chosen", 1, F.col("shared")).alias("prompt"),
+        *(_completion(side).alias(side) for side in _SIDES),
+    )
     added |= {name: template.render(F.col(name)) for name in names}
     added |= {f"{name}_ids": F.col(f"tokens.{name}.ids") for name in names}
     added |= {f"{name}_mask": F.col(f"tokens.{name}.mask") for name in names[1:]}
-    kept = (F.col("pair")[name].alias(name) for name in pairs.columns if name.lower() not in added)
+    kept = (F.col("pair")[name].alias(name) for name in columns if name.lower() not in added)
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     encoded = parts.withColumn("tokens", _tokenised(names, template, read_ranks(path)))
     return encoded.select(*kept, *(added[name].alias(name) for name in added))
