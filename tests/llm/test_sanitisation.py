@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
@@ -96,6 +97,53 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     assert (spans[10], spans[20], spans[100]) == ([(0, 4, "removed")], [], [])
 
 
+def test_a_name_is_found_however_far_from_the_entity(spark):
+    filler = "and so on " * 20
+    rows = [(1, f"Marzipanov {filler}m@mail.example"), (3, f"{filler}card")]
+    rows += [(2, "Quillfeather, 42, card 4111 1111 1111 1111")]
+    docs = documents(spark, rows)
+    assert {row.doc_id: row.text for row in sanitise(docs, find_personal_data(docs)).collect()} == {
+        1: f"[removed] {filler}[email]",
+        2: "[removed], 42, card [card]",
+        3: f"{filler}card",
+    }
+
+
+def test_revealing_terms_equal_a_plain_count_over_whole_documents(spark):
+    rng = random.Random(1)
+    signatures = [
+        [f"{prose(rng, 1, 900)}@mail.example" for _ in range(1 + n % 2)] for n in range(40)
+    ]
+    tokens = []
+    for _ in range(150):
+        signed = rng.sample(range(40), rng.randrange(3))
+        habits = [prose(random.Random(n), 2, 900) for n in signed if rng.random() < 0.8]
+        addresses = [address for n in signed for address in signatures[n]]
+        tokens.append(" ".join([*habits, prose(rng, 15, 900), *addresses]).split())
+
+    def terms(words):
+        return set(re.findall("[a-z]+", " ".join(words)))
+
+    term_docs, entity_docs, joint = Counter(), Counter(), defaultdict(list)
+    for words in tokens:
+        term_docs.update(terms(words))
+        for entity in {word for word in words if "@" in word}:
+            entity_docs[entity] += 1
+            for term in terms(word for word in words if word != entity):
+                joint[entity, term].append(" ".join(words))
+    expected = {
+        term
+        for (entity, term), texts in joint.items()
+        if (len(texts) == term_docs[term] or len(set(texts)) >= 3)
+        and 1 + math.log(len(texts) / term_docs[term], len(tokens) / entity_docs[entity]) > 0.8
+    }
+    texts = list(map(" ".join, tokens))
+    report = find_personal_data(documents(spark, enumerate(texts)), max_disclosure=0.8).collect()
+    spans = [(texts[row.doc_id], span) for row in report for span in row.spans]
+    found = {text[span.start : span.end] for text, span in spans if span.kind != "email"}
+    assert found == expected and 100 < len(found) < len(term_docs) / 2
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, [])
     assert sanitise(docs, find_personal_data(docs)).collect() == []

@@ -7,8 +7,9 @@ PMI(c; t) = log(p(c | t) / p(c)) about it. Their ratio is the share of c that t
 are unrelated, 1 if t identifies c. A term that discloses too much is generalised to its first
 letters if many other documents have words that begin so, and is removed otherwise.
 
-The probabilities are shares of all documents. A term co-occurs with an entity in a document if it
-stands within a few words of it, so a text with thousands of entities costs no more than its length.
+The probabilities are shares of all documents. A term co-occurs with an entity wherever in the
+document it stands. Two steps keep the pairs few without changing the result: terms too frequent to
+disclose an entity are never paired with it, and entities with the same documents are scored once.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from viewledger.llm.identifiers import IDENTIFIERS, Identifier
 from viewledger.llm.rows import KEY, keyed, only, stored
-from viewledger.llm.spans import apply_edits, matches
+from viewledger.llm.spans import apply_edits, bind, matches
 from viewledger.operators.bloom import might_be_in
 from viewledger.operators.joins import lookup, present_in
 
@@ -27,7 +28,8 @@ MAX_DISCLOSURE = 0.95
 # The kinds of the spans that cover revealing terms.
 TERM_KINDS = ("generalised", "removed")
 
-_TERM = r"[\p{L}\p{M}]+"
+_LETTER = r"[\p{L}\p{M}]"
+_TERM = f"{_LETTER}+"
 _STEM_LETTERS = 3
 
 
@@ -35,15 +37,14 @@ def find_personal_data(
     docs: DataFrame,
     identifiers: Sequence[Identifier] = IDENTIFIERS,
     max_disclosure: float = MAX_DISCLOSURE,
-    context_words: int = 8,
     min_support: int = 3,
 ) -> DataFrame:
     """Return doc_id, text_hash and spans (start, end, kind, replacement) for every document.
 
     Spans cover every valid match of ``identifiers``, and every occurrence, in any document, of a
     term that discloses more than ``max_disclosure`` of one of these entities. A term is a run of
-    letters in either case, and is near an entity within ``context_words`` of it and not beyond the
-    next match of its kind. A term that occurs in no document without being near the entity
+    letters in either case, and occurs with an entity if it stands anywhere in the same document
+    outside that entity's own matches. A term that occurs in no document without the entity
     identifies it. Any weaker link must show in ``min_support`` different texts, however often these
     are copied, before it costs other documents a word.
 
@@ -51,12 +52,13 @@ def find_personal_data(
     without an id are documents like any other. An empty table gives no rows, and further columns
     are ignored.
     """
-    found = F.concat(*(_mentions(identifier, context_words) for identifier in identifiers))
+    found = F.concat(*map(_mentions, identifiers))
     row = F.monotonically_increasing_id().alias("row")
-    scanned = stored(keyed(docs, row, found.alias("mentions")))
+    searched = keyed(docs, row, "text", found.alias("mentions"))
+    scanned = stored(searched.withColumn("text", F.when(F.size("mentions") > 0, F.col("text"))))
     terms = stored(_revealing_terms(docs, scanned, max_disclosure, min_support))
 
-    direct = F.transform("mentions", lambda mention: mention.dropFields("entity", "context"))
+    direct = F.transform("mentions", lambda mention: mention.dropFields("entity", "own_terms"))
     spans = F.sort_array(F.concat(direct, F.coalesce("indirect", F.array())))
     return lookup(scanned, _term_spans(docs, terms), KEY).select(*KEY, spans.alias("spans"))
 
@@ -73,19 +75,18 @@ def sanitise(docs: DataFrame, report: DataFrame) -> DataFrame:
     return apply_edits(docs, report, F.transform("spans", edit))
 
 
-def _mentions(identifier: Identifier, context_words: int) -> Column:
-    """Return the spans of one kind of entity, each with the entity and the terms around it."""
+def _mentions(identifier: Identifier) -> Column:
+    """Return the spans of one kind of entity, each with the entity and the terms within it."""
 
     def describe(match: Column) -> Column:
         entity = F.xxhash64(identifier.normalised(match["value"]), F.lit(identifier.kind))
-        sides = F.reverse(_terms(match["before"])), _terms(match["after"])
         return F.struct(
             match["start"].alias("start"),
             match["end"].alias("end"),
             F.lit(identifier.kind).alias("kind"),
             F.lit(f"[{identifier.kind}]").alias("replacement"),
             entity.alias("entity"),
-            F.array_union(*(F.slice(side, 1, context_words) for side in sides)).alias("context"),
+            _own_terms(match).alias("own_terms"),
         )
 
     text = F.col("text")
@@ -94,31 +95,68 @@ def _mentions(identifier: Identifier, context_words: int) -> Column:
     return F.when(text.rlike(identifier.hint), F.transform(valid, describe)).otherwise(F.array())
 
 
+def _own_terms(match: Column) -> Column:
+    """Return the terms of a match, but for any that begins before it or ends after it."""
+
+    def runs_on(left: Column, right: Column) -> Column:
+        seam = F.concat(F.substring(left, -1, 1), F.substring(right, 1, 1))
+        return seam.rlike(_LETTER * 2).cast("int")
+
+    first, last = runs_on(match["before"], match["value"]), runs_on(match["value"], match["after"])
+    return bind(
+        _terms(match["value"]),
+        lambda terms: F.slice(terms, first + 1, F.greatest(F.size(terms) - first - last, F.lit(0))),
+    )
+
+
+def _entity_documents(scanned: DataFrame) -> DataFrame:
+    """Return row, text_hash, entity and entity_docs, taking entities of the same documents as one.
+
+    Such a group has no terms of its own, since those within one member occur with the others.
+    """
+    held = scanned.select("row", "text_hash", F.explode("mentions.entity").alias("entity"))
+    held = stored(held.distinct())
+    entities = held.groupBy("entity").agg(
+        F.count("*").alias("entity_docs"), F.bit_xor(F.xxhash64("row")).alias("documents")
+    )
+    entity = F.when(F.count("*") == 1, F.min("entity")).otherwise(F.col("documents"))
+    counted = lookup(held, entities, ["entity"])
+    groups = counted.groupBy("row", "text_hash", "entity_docs", "documents")
+    return stored(groups.agg(entity.alias("entity")).drop("documents"))
+
+
 def _revealing_terms(
     docs: DataFrame, scanned: DataFrame, max_disclosure: float, min_support: int
 ) -> DataFrame:
     """Return term, kind and replacement for the terms that disclose too much of some entity."""
-    mentions = scanned.select("row", "text_hash", F.inline("mentions"))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("entity_docs"))
-    together = (
-        mentions.select("entity", F.explode("context").alias("term"), "text_hash", "row")
-        .distinct()
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("joint_docs"), F.count_distinct("text_hash").alias("support"))
-    )
     held = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
     stem = F.substring("term", 1, _STEM_LETTERS).alias("stem")
     vocabulary = stored(held.groupBy("term").agg(F.count("*").alias("term_docs"))).select("*", stem)
     # At least as many documents hold a stem as hold its most frequent term.
     stems = vocabulary.groupBy("stem").agg(F.max("term_docs").alias("stem_docs"))
 
-    pairs = stored(lookup(together, entities, ["entity"]))
-    pairs = lookup(pairs, vocabulary.where(might_be_in(pairs, ["term"])), ["term"], "inner")
     information = F.log(F.lit(scanned.count()) / F.col("entity_docs"))
 
     def disclosure(joint_docs: Column, term_docs: Column) -> Column:
         return 1 + F.try_divide(F.log(joint_docs / term_docs), information)
 
+    words = scanned.select("row", F.explode(_terms(F.col("text"))).alias("term"))
+    words = words.groupBy("row", "term").agg(F.count("*").alias("uses"))
+    mentions = scanned.select("row", F.inline("mentions"))
+    own = mentions.select("row", "entity", F.explode("own_terms").alias("term"))
+    own = own.groupBy("row", "entity", "term").agg(F.count("*").alias("own_uses"))
+    # A term cannot share more documents with an entity than the entity has.
+    rare_enough = disclosure(F.col("entity_docs"), F.col("term_docs")) > max_disclosure
+    counted = lookup(words, vocabulary.drop("stem"), ["term"], "inner")
+    candidates = lookup(counted, _entity_documents(scanned), ["row"], "inner").where(rare_enough)
+    pairs = (
+        lookup(candidates, own, ["row", "entity", "term"])
+        .where(F.col("uses") > F.coalesce("own_uses", F.lit(0)))
+        .groupBy("entity", "term", "entity_docs", "term_docs")
+        .agg(F.count("*").alias("joint_docs"), F.count_distinct("text_hash").alias("support"))
+        .select("*", stem)
+    )
+
     # At worst, the stem occurs in every document of the entity.
     stem_is_safe = disclosure(F.col("entity_docs"), F.col("stem_docs")) <= max_disclosure
     joint, holders = F.col("joint_docs"), F.col("term_docs")
