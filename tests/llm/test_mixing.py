@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import assert_columns_kept, documents, executed_plan
 from tests.support import session_settings
-from viewledger.llm.mixing import RESOLUTION, mix_sources, temperature_weights, whole_shares
+from viewledger.llm.mixing import mix_sources, temperature_weights, whole_shares
 from viewledger.llm.queries import source_mixture
 
 
@@ -104,7 +104,14 @@ def test_weights_become_the_shortest_period():
     assert whole_shares([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
     assert whole_shares([1 / 3] * 3) == [1, 1, 1] and whole_shares([22, 4]) == [11, 2]
     assert whole_shares([0.3701, 0.6299]) == [3_701, 6_299]
-    assert whole_shares([1, 1e-9]) == [RESOLUTION, 1]
+    assert whole_shares([1, 1e-9]) is None
+
+
+def test_a_tiny_weight_is_neither_rounded_nor_raised(spark):
+    docs = documents(spark, [(0, "text", "lone"), *((n, "text", "big") for n in range(1, 50))])
+    rows = in_order(mix_sources(docs, {"big": 1, "lone": 1e-9}, block_documents=1, slots=20_000))
+    assert sum(row.source == "lone" for row in rows) <= 1
+    assert math.isclose(rows[0].target_weight, 1 / (1 + 1e-9), rel_tol=1e-12)
 
 
 def test_the_job_shows_every_document_whatever_the_partitioning(spark, sample_dir):

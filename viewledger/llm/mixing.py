@@ -25,10 +25,9 @@ from viewledger.session import shuffle_width
 
 BLOCK_DOCUMENTS = 8
 
-# Listed weights are met exactly if their pattern repeats within this many slots, as it does for
-# shares of four decimal places. Any others are first rounded to multiples of 1 / RESOLUTION.
+# Listed weights are read as the exact fractions they stand for if their pattern repeats within this
+# many slots, as it does for shares of four decimal places. Any others are taken as they are.
 MAX_PERIOD = 10_000
-RESOLUTION = 5_000
 
 _BUCKETS_PER_PARTITION = 8
 _DEADLINES_PER_BUCKET = 4_096
@@ -123,8 +122,8 @@ def mix_sources(
     return placed.select(*kept, *(added[name].alias(name) for name in added))
 
 
-def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Turn weights into the slots of their shortest period. A positive weight gets at least one."""
+def whole_shares(weights: Sequence[float]) -> list[int] | None:
+    """Turn weights into the slots of their shortest period, or None if that exceeds MAX_PERIOD."""
     total = sum(weights) or 1
     fractions = [weight / total for weight in weights]
 
@@ -132,8 +131,8 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
         shares = (part * period for part in fractions)
         return all(math.isclose(share, round(share), rel_tol=1e-12) for share in shares)
 
-    period = next(filter(fits, range(1, MAX_PERIOD + 1)), RESOLUTION)
-    return [max(round(part * period), 1) if part else 0 for part in fractions]
+    period = next(filter(fits, range(1, MAX_PERIOD + 1)), None)
+    return [round(part * period) for part in fractions] if period else None
 
 
 def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
@@ -142,7 +141,8 @@ def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         if not all(0 <= weight < math.inf for weight in weights.values()):
             raise invalid
-        shares = pa.array(whole_shares(list(weights.values())), pa.int64())
+        given = list(map(float, weights.values()))
+        shares = pa.array(whole_shares(given) or given, pa.float64())
         names = pa.array(list(weights), pa.string())
         weights = spark.createDataFrame(pa.table({"source": names, "weight": shares}))
     weight = F.col("weight").cast("double")
