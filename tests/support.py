@@ -112,8 +112,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def shuffled_rows(spark: SparkSession) -> int:
     """Return how many rows the one executor of a local session has written to shuffles so far."""
+    return _executor_count(spark, "shuffleRecordsWritten")
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """Like ``shuffled_rows``, in bytes."""
+    return _executor_count(spark, "shuffleBytesWritten")
+
+
+def _executor_count(spark: SparkSession, name: str) -> int:
     executor = spark.sparkContext._jsc.env().metricsSystem().getSourcesByName("executor").head()
-    return executor.metricRegistry().counter("shuffleRecordsWritten").getCount()
+    return executor.metricRegistry().counter(name).getCount()
 
 
 def _plain(value):

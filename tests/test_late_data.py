@@ -58,6 +58,19 @@ def test_a_corrected_row_replaces_what_it_did_even_across_a_stop(spark, tmp_path
     assert Warehouse(spark, str(tmp_path)).table(REJECTED_VIDEOS).read().isEmpty()
 
 
+def test_a_batch_that_grows_and_shrinks_across_a_stop_counts_each_copy_once(spark, tmp_path):
+    def replay(count):
+        data_dir = write_inputs(tmp_path, staged_videos=[*copies[:count], newer])
+        return replay_video_batches(spark, data_dir, data_dir)
+
+    copies, newer = [reading("c", "v", 1, 5) for _ in range(3)], reading("c", "v", 2, 9)
+    replay(1)
+    with stop_before_publishing(VIDEO_STATS.name), pytest.raises(Stopped):
+        replay(3)
+    for count in (3, 1, 2):
+        assert_rows(replay(count), "view_count inserted_on", *[(9, day(1))] * count)
+
+
 def test_a_snapshot_corrected_in_place_is_logged(spark, tmp_path):
     row = {"row_id": 1, "run_date": day(1), "channel_id": "a", "snapshot_day": "2025-03-01"}
     for count in ("1.2K", "1200"):

@@ -1,26 +1,30 @@
 """Properties that decide whether the jobs hold up on large and lopsided data."""
 
+import random
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.hand_made import day, reading
-from tests.support import arrow_table, session_settings, shuffled_rows
+from tests.hand_made import assert_rows, day, reading
+from tests.support import arrow_table, session_settings, shuffled_bytes, shuffled_rows, write_inputs
 from viewledger.feeds.records import listing_records
 from viewledger.feeds.responses import LISTING, read_parsed
 from viewledger.jobs import JOBS
 from viewledger.operators.joins import absent_from, lookup, lookup_all
 from viewledger.operators.ordering import with_ranks
-from viewledger.plans.merge import plan_merge
+from viewledger.plans.merge import JOURNAL, plan_merge
 from viewledger.plans.ranking import channel_totals
-from viewledger.plans.videos import upsert_video_stats, valid_readings
+from viewledger.plans.repairs import recover_quarantined_videos
+from viewledger.plans.videos import replay_video_batches, upsert_video_stats, valid_readings
 from viewledger.sources.inputs import read_input
+from viewledger.sources.warehouse import Warehouse
 from viewledger.streaming.videos import stream_video_upsert, stream_view_milestones
 
 RUN_DAY = date(2025, 3, 1)
 ROWS = 60_000
+TITLE_BYTES = 4_000
 
 # Makes Spark treat kilobytes as it treats hundreds of megabytes on a cluster.
 AS_IF_LARGE = {
@@ -58,6 +62,11 @@ def largest_task_share(frame):
     return rows.task.value_counts(normalize=True).max()
 
 
+def long_title(seed):
+    """Made up for the tests: text that does not compress, so that shuffling it shows."""
+    return random.Random(seed).randbytes(TITLE_BYTES // 2).hex()
+
+
 def plan_of(frame, capsys):
     frame.explain("formatted")
     return capsys.readouterr().out
@@ -135,6 +144,32 @@ def test_history_that_a_batch_does_not_touch_enters_no_shuffle(spark, tmp_path,
     assert table.count() == 5_001 and loading >= 5_000 and refreshing < 50
 
 
+def test_a_backlog_shuffles_only_the_readings_that_insert_a_video(spark, run):
+    staged = [
+        reading("c", str(n), on, on, title=long_title(f"{n} {on}"))
+        for n in range(50)
+        for on in range(1, 8)
+    ]
+    before = shuffled_bytes(spark)
+    merged = run(replay_video_batches, staged_videos=staged)
+    assert shuffled_bytes(spark) - before < len(staged) * TITLE_BYTES / 2
+    assert_rows(merged, "title view_count", *((long_title(f"{n} 1"), 7) for n in range(50)))
+
+
+def test_recovering_a_reading_leaves_the_rest_of_its_batch_where_it_is(spark, tmp_path):
+    staged = [reading("c", str(n), 2, 1, published=-3, title=long_title(n)) for n in range(300)]
+    staged += [reading("c", "mended", 1, 3), reading("c", "mended", 2, 9, published_at=None)]
+    data_dir = write_inputs(tmp_path, staged_videos=staged)
+    first = set(replay_video_batches(spark, data_dir, data_dir).inputFiles())
+    before = shuffled_bytes(spark)
+    report = recover_quarantined_videos(spark, data_dir, data_dir)
+    assert_rows(report, "video_id views_before views_after", ("mended", 3, 9))
+    assert shuffled_bytes(spark) - before < len(staged) * TITLE_BYTES / 10
+    assert Warehouse(spark, data_dir).table(JOURNAL).read().count() == len(staged)
+    second = set(replay_video_batches(spark, data_dir, data_dir).inputFiles())
+    assert first & second == {name for name in first if f"period={day(-3)}" in name}
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("approx_")])
 def test_estimates_scan_at_full_width_and_join_nothing(spark, tiny_dir, capsys, name):
     plan = plan_of(JOBS[name](spark, tiny_dir), capsys)

@@ -46,11 +46,15 @@ class Batches:
         return {mark_name(day, self.source): self.fingerprints[day] for day in self.days}
 
 
+def row_hash(*columns: str) -> Column:
+    """Return a 64-bit digest of a row's values."""
+    # The hash passes over nulls, so without the flags a value could move to a neighbouring column.
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def fingerprint(*columns: str) -> Column:
     """Return an aggregate that digests the rows of a group."""
-    # The hash passes over nulls, so without the flags a value could move to a neighbouring column.
-    row = F.xxhash64(*columns, *map(F.isnull, columns))
-    return F.concat_ws(":", F.count("*"), F.sum(row.cast("decimal(38,0)")))
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash(*columns).cast("decimal(38,0)")))
 
 
 def mark_name(run_day: date, source: Source) -> str:

@@ -9,7 +9,8 @@ is kept in a journal. If a late or corrected batch changes the past of a video,
 to how the table began and its readings are applied again. Timely batches never read the journal.
 """
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
@@ -22,7 +23,7 @@ from viewledger.functions.dates import in_window
 from viewledger.functions.engagement import COUNTS, engagement_ratios, is_short
 from viewledger.operators.bloom import KeySet, might_be_in
 from viewledger.operators.joins import lookup
-from viewledger.plans.batches import Batches, Source, absorbed_batches
+from viewledger.plans.batches import Batches, Source, absorbed_batches, mark_name, row_hash
 from viewledger.scratch import checkpoint, checkpoint_measured
 from viewledger.session import together
 from viewledger.settings import WRITER
@@ -42,14 +43,18 @@ VIDEO_STATS = replace(
     "updated_on date, inserted_on date, writer string",
 )
 
-# turn orders the batches. batch is a fingerprint, and a row counts only while the video table has
-# it among its marks, so the two tables agree wherever a job stops between their writes.
+# turn orders the batches. batch labels the part of a batch that one merge wrote, and a row counts
+# only while the video table has that label in its marks, so the two tables agree wherever a job
+# stops between their writes.
 JOURNAL = TableSpec(
     "merged_readings", f"{_READING}, run_date date, turn int, batch string", dated_by="run_date"
 )
 
 _VIDEO = ["video_id"]
 
+# Up to so many days, a file for each task and day costs less than shuffling the whole journal.
+_FEW_DAYS = 31
+
 
 class VideoTable:
     """The warehouse's video table, which starts as a copy of the input table video_stats."""
@@ -63,22 +68,29 @@ class VideoTable:
     def merge(self, readings: DataFrame, batches: Batches, *alongside: Callable[[], None]) -> None:
         """Merge the valid readings of some batches, in place of any earlier version of these.
 
-        Only the publication days that hold a changed video are rewritten. The actions
-        ``alongside`` run while the merge is planned and end before it takes effect.
+        Only the publication days that hold a changed video are rewritten, and of a batch that has
+        merely grown only the new readings are journalled. The actions ``alongside`` run while the
+        merge is planned and end before it takes effect.
         """
         if self.stored.has(batches.marks):
             return
-        arrived = _labelled(readings, batches)
-        replaced = [self.stored.marks[name] for name in batches.marks if name in self.stored.marks]
-        outdated = F.col("batch").isin(replaced)
-        # The outdated version stays in the journal, as it is in effect until the merge is.
-        journalled = self._journalled(batches.periods).unionByName(arrived)
-
+        names = {day: mark_name(day, batches.source) for day in batches.days}
+        earlier = {day: self._parts(name) for day, name in names.items()}
+        labels = {day: uuid.uuid4().hex for day in batches.days}
+        turn = F.unix_date("run_date") * len(Source) + batches.source.value
+        arrived = _labelled(readings.withColumn("turn", turn), labels)
+        outdated = F.col("batch").isin(list(chain.from_iterable(earlier.values())))
+
+        added, grown = arrived, []
         applied, rewind, periods = arrived, _unchanged, []
         if recent := self._periods_merged_from(batches.days[0]):
-            before = self._journalled(batches.periods).where(outdated)
-            added, withdrawn = checkpoint(arrived.exceptAll(before)), before.exceptAll(arrived)
-            videos, periods = self._with_changed_past(added.union(withdrawn), recent)
+            before = _labelled(self._journalled(batches.periods).where(outdated), labels)
+            changes, shrunk = _differences(arrived, before)
+            grown = [day for day in labels if earlier[day] and JOURNAL.period_of(day) not in shrunk]
+            suspect = might_be_in(changes, _VIDEO)
+            added = checkpoint(arrived.where(suspect).exceptAll(before.where(suspect)))
+            merged_since = self._journalled(recent).where(suspect)
+            videos, periods = self._with_changed_past(changes, merged_since)
             history = self._journalled().where(~outdated).unionByName(arrived)
             applied = checkpoint(videos.others(added).union(videos.members(history)))
             rewind = partial(self._rewound, videos)
@@ -88,12 +100,24 @@ class VideoTable:
             plan = plan_merge(rewind(self.stored.read()), applied)
             return checkpoint_measured(plan, F.array_distinct(F.flatten(homes)))
 
-        journal = partial(self._journal.replace_days, journalled, batches.days)
+        def journal() -> None:
+            if whole := [day for day in batches.days if day not in grown]:
+                # The outdated version stays in the journal, as it is in effect until the merge is.
+                rows = self._journalled([JOURNAL.period_of(day) for day in whole])
+                rows = rows.unionByName(arrived.where(F.col("run_date").isin(whole)))
+                self._journal.replace_days(rows, whole, gather=len(whole) > _FEW_DAYS)
+            if grown:
+                self._journal.append(added.where(F.col("run_date").isin(grown)))
+
         actions = (plan_with_refreshed_periods, journal, *alongside)
         (plan, refreshed), *_ = together(self._spark, *actions)
         periods = sorted({*periods, *refreshed})
         merged = apply_merge(rewind(self.stored.read(periods)), applied, plan)
-        self.stored.replace(merged, periods, batches.marks)
+        marks = dict(batches.marks)
+        for day, name in names.items():
+            kept = earlier[day] if day in grown else []
+            marks[_parts_mark(name)] = ",".join([*kept, labels[day]])
+        self.stored.replace(merged, periods, marks)
 
     def published_from(self, first_day: date, as_of: date) -> DataFrame:
         """Return the videos published from a day on, as they stood after the run ``as_of``."""
@@ -111,14 +135,23 @@ class VideoTable:
         days = absorbed_batches(self.stored).values()
         return [JOURNAL.period_of(day) for day in days if day >= first_run]
 
+    def _parts(self, name: str) -> list[str]:
+        """Return the labels of a batch's readings. If none are recorded, it is its fingerprint."""
+        marks = self.stored.marks
+        if labels := marks.get(_parts_mark(name)):
+            return labels.split(",")
+        return [marks[name]] if name in marks else []
+
     def _journalled(self, periods: list[str] | None = None) -> DataFrame:
-        in_effect = list(absorbed_batches(self.stored))
+        absorbed = absorbed_batches(self.stored)
+        names = (name for name, digest in self.stored.marks.items() if digest in absorbed)
+        in_effect = list(chain.from_iterable(map(self._parts, names)))
         return self._journal.read(periods).where(F.col("batch").isin(in_effect))
 
-    def _with_changed_past(self, changes: DataFrame, recent: list[str]) -> tuple[KeySet, list[str]]:
+    def _with_changed_past(self, changes: DataFrame, recent: DataFrame) -> tuple[KeySet, list[str]]:
         """Return the stored videos with a change in or before their last batch, and their days."""
         first_change = changes.groupBy("video_id").agg(F.min("turn").alias("changed"))
-        last_merge = self._journalled(recent).groupBy("video_id").agg(F.max("turn").alias("merged"))
+        last_merge = recent.groupBy("video_id").agg(F.max("turn").alias("merged"))
         affected = checkpoint(first_change.join(last_merge, "video_id").where("changed <= merged"))
         homes = self.stored.read().select("video_id", VIDEO_STATS.period().alias("period"))
         homes = KeySet(affected, _VIDEO).members(homes).distinct()
@@ -161,12 +194,20 @@ def plan_merge(stored: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def apply_merge(stored: DataFrame, readings: DataFrame, plan: DataFrame) -> DataFrame:
-    """Return some stored rows after a planned merge, and the rows that it inserts."""
+    """Return some stored rows after a planned merge, and the rows that it inserts.
+
+    A Bloom filter keeps out of the join the readings that insert nothing and the stored rows that
+    nothing refreshes.
+    """
+    stored = stored.withColumn("turn", F.lit(None).cast("int"))
     offered = readings.withColumns(
         {"updated_on": F.col("run_date"), "inserted_on": F.col("run_date"), "writer": F.lit(WRITER)}
     )
-    was_stored = F.col("turn").isNull()
-    is_inserted = (F.size("stored_in") == 0) & (F.col("turn") == F.col("first_turn"))
+    was_stored, is_unknown = F.col("turn").isNull(), F.size("stored_in") == 0
+    touched = plan.where(is_unknown | F.col("latest").isNotNull())
+    touched = touched.withColumn("turn", F.when(is_unknown, F.col("first_turn")))
+    suspect = might_be_in(touched, ["video_id", "turn"])
+    is_inserted = is_unknown & (F.col("turn") == F.col("first_turn"))
     is_refreshed = F.col("latest").isNotNull() & (
         was_stored | (F.col("latest.turn") > F.col("first_turn"))
     )
@@ -175,19 +216,35 @@ def apply_merge(stored: DataFrame, readings: DataFrame, plan: DataFrame) -> Data
     updates = {name: F.when(is_refreshed, new).otherwise(F.col(name)) for name, new in news.items()}
     return (
         stored.unionByName(offered, allowMissingColumns=True)
+        .where(suspect)
         .transform(lookup, plan, _VIDEO)
         .where(was_stored | is_inserted)
         .withColumns(updates)
+        .unionByName(stored.where(~suspect), allowMissingColumns=True)
         .transform(with_derived)
     )
 
 
-def _labelled(readings: DataFrame, batches: Batches) -> DataFrame:
-    """Return readings with the columns of the journal."""
-    fingerprints = F.create_map(*map(F.lit, chain.from_iterable(batches.fingerprints.items())))
-    turn = F.unix_date("run_date") * len(Source) + batches.source.value
-    labelled = readings.withColumns({"turn": turn, "batch": fingerprints[F.col("run_date")]})
-    return labelled.select(*JOURNAL.columns)
+def _differences(arrived: DataFrame, before: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Return video and turn of the readings that came or went, and the periods that lost some.
+
+    The readings of one video and turn are told apart by their hashes, so no texts are shuffled.
+    """
+    key = ("video_id", "turn", "run_date", row_hash(*JOURNAL.columns).alias("hash"))
+    signed = arrived.select(*key, F.lit(1).alias("gain")).union(before.select(*key, F.lit(-1)))
+    gains = signed.groupBy(*signed.drop("gain").columns).agg(F.sum("gain").alias("gain"))
+    shrunk = F.collect_set(F.when(F.col("gain") < 0, JOURNAL.period()))
+    return checkpoint_measured(gains.where(F.col("gain") != 0), shrunk)
+
+
+def _labelled(readings: DataFrame, labels: Mapping[date, str]) -> DataFrame:
+    """Return readings with the columns of the journal, each with the label of its run day."""
+    by_day = F.create_map(*map(F.lit, chain.from_iterable(labels.items())))
+    return readings.withColumn("batch", by_day[F.col("run_date")]).select(*JOURNAL.columns)
+
+
+def _parts_mark(name: str) -> str:
+    return f"{name} parts"
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:

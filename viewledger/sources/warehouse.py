@@ -135,9 +135,17 @@ class Table:
         self.replace(rows, periods=(), marks=marks)
 
     def replace(
-        self, rows: DataFrame, periods: Collection[str] | None = None, marks: Marks | None = None
+        self,
+        rows: DataFrame,
+        periods: Collection[str] | None = None,
+        marks: Marks | None = None,
+        gather: bool = True,
     ) -> None:
-        """Put rows in the place of some periods or of all, unless the table has these marks."""
+        """Put rows in the place of some periods or of all, unless the table has these marks.
+
+        Without ``gather`` the rows are not shuffled, and each task writes a file for every period
+        that it holds. That suits rows that lie by period already, or in few periods.
+        """
         if self.has(marks):
             return
         rows, kept = rows.to(self._schema), []
@@ -145,10 +153,10 @@ class Table:
             kept = self._folders_outside(periods)
             if self._initial is not None:
                 rows = rows.unionByName(self.read().where(~self.spec.period().isin(*periods)))
-        self._publish(kept + self._write(rows), marks)
+        self._publish(kept + self._write(rows, gather), marks)
 
     def replace_days(
-        self, rows: DataFrame, days: Sequence[date], marks: Marks | None = None
+        self, rows: DataFrame, days: Sequence[date], marks: Marks | None = None, gather: bool = True
     ) -> None:
         """Put rows that all lie in some days in the place of these, in a table split by day.
 
@@ -156,7 +164,7 @@ class Table:
         """
         periods = [self.spec.period_of(day) for day in days]
         if len(periods) != 1 or self._initial is not None:
-            self.replace(rows, periods, marks)
+            self.replace(rows, periods, marks, gather)
         elif not self.has(marks):
             folder = f"{_new_write()}/{_PERIOD}={periods[0]}"
             rows.to(self._schema).write.parquet(f"{self._folder.path}/{folder}")
@@ -185,10 +193,11 @@ class Table:
         paths = (f"{self._folder.path}/{name}" for name in folders)
         return spark.read.schema(self._schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, gather: bool) -> list[str]:
         writer = rows.write
         if self.spec.dated_by:
-            writer = split_by(rows.withColumn(_PERIOD, self.spec.period()), _PERIOD)
+            dated = rows.withColumn(_PERIOD, self.spec.period())
+            writer = split_by(dated, _PERIOD) if gather else dated.write.partitionBy(_PERIOD)
         write = _new_write()
         writer.parquet(f"{self._folder.path}/{write}")
         return self._folders_of(write)
