@@ -1,10 +1,12 @@
 """Channels leave the ranked tables and return without a row being lost or repeated."""
 
+import numpy as np
 import pytest
 
 from tests.hand_made import assert_rows, reading, snapshot, video
 from tests.stops import Stopped, stop_before_publishing, versions_in
 from tests.support import assert_same_records, input_rows, write_inputs
+from viewledger.operators import bloom
 from viewledger.plans.archive import (
     archive_untracked_channels,
     open_archives,
@@ -74,6 +76,16 @@ def test_a_returning_channel_gets_back_what_was_not_stored_anew(spark, tmp_path)
     assert_rows(stored, "video_id view_count", ("1", 30), ("2", None), ("2", None))
 
 
+def test_moves_are_exact_when_the_filters_let_every_row_through(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bloom, "filter_words", lambda _: ~np.zeros(bloom.MIN_WORDS, np.uint64))
+    data_dir = write_inputs(tmp_path, subscriber_log=[snapshot(name, 1, 5) for name in "aabc"])
+    log = log_archive(spark, data_dir)
+    for move, tracked, left in ((log.take_untracked, "c", "aab"), (log.return_tracked, "ac", "b")):
+        move(spark.createDataFrame(tracking(tracked), "channel_id string"))
+        assert_rows(log.read(), "channel_id", *zip(left))
+        assert_no_snapshot_lost(spark, data_dir)
+
+
 def test_a_stopped_move_is_undone_by_one_in_the_other_direction(spark, tmp_path):
     data_dir = write_inputs(tmp_path, subscriber_log=[snapshot(name, 1, 5) for name in "aabc"])
 

@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.hand_made import assert_rows, day, reading
+from tests.hand_made import assert_rows, day, reading, video
 from tests.support import arrow_table, session_settings, shuffled_bytes, shuffled_rows, write_inputs
 from viewledger.feeds.records import listing_records
 from viewledger.feeds.responses import LISTING, read_parsed
 from viewledger.jobs import JOBS
 from viewledger.operators.joins import absent_from, lookup, lookup_all
 from viewledger.operators.ordering import with_ranks
+from viewledger.plans.archive import archive_untracked_channels, restore_tracked_channels
 from viewledger.plans.merge import JOURNAL, plan_merge
 from viewledger.plans.ranking import channel_totals
 from viewledger.plans.repairs import recover_quarantined_videos
@@ -170,6 +171,23 @@ def test_recovering_a_reading_leaves_the_rest_of_its_batch_where_it_is(spark, tm
     assert first & second == {name for name in first if f"period={day(-3)}" in name}
 
 
+def test_history_is_shuffled_once_into_the_archive_and_not_on_its_way_back(spark, tmp_path):
+    def move(job, channels):
+        tracked = [{"channel_id": channel} for channel in channels]
+        data_dir = write_inputs(tmp_path, video_stats=stored, tracked_channels=tracked)
+        before = shuffled_bytes(spark)
+        counts = job(spark, data_dir, data_dir)
+        return counts, (shuffled_bytes(spark) - before) / (len(stored) * TITLE_BYTES)
+
+    stored = [video("abc"[n % 3], str(n), 0, title=long_title(n)) for n in range(300)]
+    _, leaving = move(archive_untracked_channels, "")
+    counts, returning = move(restore_tracked_channels, "ab")
+    assert leaving < 1.2 and returning < 0.1
+    assert_rows(
+        counts, "channel_id live_rows archived_rows", ("a", 100, 0), ("b", 100, 0), ("c", 0, 100)
+    )
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("approx_")])
 def test_estimates_scan_at_full_width_and_join_nothing(spark, tiny_dir, capsys, name):
     plan = plan_of(JOBS[name](spark, tiny_dir), capsys)

@@ -3,6 +3,9 @@
 A move writes two tables, the archive first, where it notes its number on the rows that it brings or
 takes. The live table's mark says which move was completed last. Notes of a later move therefore do
 not count: they are left over from a job that stopped, and the next move undoes them.
+
+However much of a table moves, Bloom filters decide nearly every row at the scan. Archived rows lie
+by month, so they are noted and written back without a shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +15,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.operators.bloom import KeySet
+from viewledger.operators.bloom import KeySet, might_be_in
 from viewledger.operators.joins import absent_from, lookup, present_in
 from viewledger.plans.merge import VideoTable
 from viewledger.plans.subscribers import open_subscriber_log
@@ -23,6 +26,7 @@ from viewledger.sources.warehouse import BY_MONTH, Marks, Table, Warehouse
 
 _MOVE = "archive_move"
 _RETURN = "return_move"
+_CHANNEL = ["channel_id"]
 
 
 class Archive:
@@ -47,32 +51,28 @@ class Archive:
     def take_untracked(self, tracked: DataFrame) -> None:
         """Archive the rows of all other channels, rewriting only the periods that hold some."""
         homes = self.live.read().select("channel_id", self.live.spec.period().alias("period"))
-        homes = absent_from(homes.distinct(), tracked, ["channel_id"])
+        homes = absent_from(homes.distinct(), tracked, _CHANNEL)
         homes, periods = checkpoint_measured(homes, F.collect_set("period"))
         if not periods:
             return
         move = self._begin()
-        untracked, rows = KeySet(homes, ["channel_id"]), self.live.read(periods)
+        untracked, rows = KeySet(homes, _CHANNEL, rest=tracked), self.live.read(periods)
         leaving = untracked.members(rows).withColumns({_MOVE: F.lit(move), _RETURN: F.lit(None)})
         self._stored.append(leaving, _marks(move))
         self.live.replace(untracked.others(rows), periods, _marks(move))
 
     def return_tracked(self, tracked: DataFrame) -> None:
         """Give back the rows of these channels, except where the live table has the key again."""
-        keys = self.read().select(*self._key, self._stored.spec.period().alias("period"))
-        keys = checkpoint(present_in(keys, tracked, ["channel_id"]))
-        stored_anew = KeySet(keys, self._key).members(self.live.read())
-        keys = absent_from(keys, stored_anew, self._key)
-        keys, periods = checkpoint_measured(keys, F.collect_set("period"))
+        with_due = self._due_marker(tracked)
+        periods = self._stored.spec.periods_of(with_due(self.read()).where("due"))
         if not periods:
             return
         move = self._begin()
-        due = keys.select(*self._key, F.lit(move).alias("due")).distinct()
-        noted = lookup(self._stored.read(periods), due, self._key)
-        noted = noted.withColumn(_RETURN, F.coalesce(_RETURN, "due"))
-        self._stored.replace(noted, periods, _marks(move))
+        noted = with_due(self._stored.read(periods))
+        noted = noted.withColumn(_RETURN, F.coalesce(_RETURN, F.when(F.col("due"), move)))
+        self._stored.replace(noted, periods, _marks(move), gather=False)
         returning = self._stored.read(periods).where(F.col(_RETURN) == move)
-        self.live.append(returning, _marks(move))
+        self.live.append(returning, _marks(move), gather=False)
 
     def counts(self) -> DataFrame:
         """Count each channel's live and archived rows, and say when one was last written."""
@@ -84,6 +84,24 @@ class Archive:
             F.max(self._written_on).alias("last_written_on"),
         )
 
+    def _due_marker(self, tracked: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """Return a step that says in the column due which archived rows are to go back."""
+        channels = checkpoint(self.read().select(*_CHANNEL).distinct())
+        untracked = absent_from(channels, tracked, _CHANNEL)
+        stored_anew = self.live.read().where(might_be_in(channels, _CHANNEL))
+        suspect = might_be_in(tracked, _CHANNEL)
+        held_back = might_be_in(untracked, _CHANNEL) | might_be_in(stored_anew, self._key)
+        doubtful = suspect & held_back
+        cleared = present_in(self.read().where(doubtful).select(*self._key), tracked, _CHANNEL)
+        cleared = checkpoint(absent_from(cleared, stored_anew, self._key).distinct())
+
+        def with_due(rows: DataFrame) -> DataFrame:
+            joined = lookup(rows.where(doubtful), cleared.withColumn("due", F.lit(True)), self._key)
+            decided = rows.where(~doubtful).withColumn("due", suspect)
+            return decided.unionByName(self._stored.spec.gathered(joined))
+
+        return with_due
+
     def _begin(self) -> int:
         """Undo what a stopped job left in the archive, and return the number of the next move."""
         done = _last_move(self.live)

@@ -15,8 +15,13 @@ def split_by(rows: DataFrame, column: str) -> DataFrameWriter:
     the largest folder would be left to one task. So each value is gathered in a few lanes, which
     Spark then merges if they are small and splits if they are large.
     """
+    return gathered_by(rows, column).write.partitionBy(column)
+
+
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each value of a column together in a few lanes."""
     in_lanes = rows.withColumn("_lane", F.spark_partition_id() % _LANES_PER_FOLDER)
-    return in_lanes.hint("rebalance", column, "_lane").drop("_lane").write.partitionBy(column)
+    return in_lanes.hint("rebalance", column, "_lane").drop("_lane")
 
 
 class Location:

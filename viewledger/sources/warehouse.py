@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewledger.scratch import scratch_folder
-from viewledger.sources.files import Location, split_by
+from viewledger.sources.files import Location, gathered_by, split_by
 
 Marks = Mapping[str, str]
 
@@ -71,6 +71,10 @@ class TableSpec:
         """Return the periods that ``rows`` fall in. The calendar bounds their number."""
         return sorted(period for (period,) in rows.select(self.period()).distinct().collect())
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Return ``rows`` lying by period, like those that are read from the table."""
+        return gathered_by(rows.withColumn(_PERIOD, self.period()), _PERIOD).drop(_PERIOD)
+
 
 class Table:
     """The newest version of a stored table, as of the moment it was opened or last written.
@@ -130,9 +134,9 @@ class Table:
         is_later = F.unix_millis("_metadata.file_modification_time") >= published
         return rows.where(folder.isin(self._state["folders"]) | is_later)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+    def append(self, rows: DataFrame, marks: Marks | None = None, gather: bool = True) -> None:
         """Add rows, unless the table already has these marks."""
-        self.replace(rows, periods=(), marks=marks)
+        self.replace(rows, periods=(), marks=marks, gather=gather)
 
     def replace(
         self,
