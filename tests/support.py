@@ -120,6 +120,11 @@ def shuffled_bytes(spark: SparkSession) -> int:
     return _executor_count(spark, "shuffleBytesWritten")
 
 
+def rows_read(spark: SparkSession) -> int:
+    """Return how many rows the one executor of a local session has read from tables so far."""
+    return _executor_count(spark, "recordsRead")
+
+
 def _executor_count(spark: SparkSession, name: str) -> int:
     executor = spark.sparkContext._jsc.env().metricsSystem().getSourcesByName("executor").head()
     return executor.metricRegistry().counter(name).getCount()

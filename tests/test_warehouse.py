@@ -68,6 +68,15 @@ def test_initial_rows_are_copied_by_the_first_write_only(spark, warehouse):
     assert names(warehouse.table(SPEC).read()) == "acde"
 
 
+def test_initial_rows_copied_ahead_are_published_with_the_first_write(spark, warehouse):
+    table = warehouse.table(SPEC, events(spark, a=JANUARY, b=FEBRUARY, c=None))
+    for _ in range(2):
+        table.copy_initial()
+    assert names(table.read(["2025-02"])) == "b" and warehouse.table(SPEC).read().isEmpty()
+    table.append(events(spark, d=FEBRUARY))
+    assert names(warehouse.table(SPEC).read()) == "abcd" and not table.unused_folders()
+
+
 def test_a_write_with_known_marks_is_skipped(spark, warehouse):
     for batch in "112":
         warehouse.table(SPEC).append(events(spark, a=JANUARY), {"batch": batch})

@@ -95,9 +95,15 @@ class VideoTable:
             applied = checkpoint(videos.others(added).union(videos.members(history)))
             rewind = partial(self._rewound, videos)
 
+        known, is_first = rewind(self.stored.read()), self.stored.is_initial
+        if is_first:
+            # Planning and merging share these rows, as finding them takes a scan of the history.
+            suspect = might_be_in(arrived, _VIDEO)
+            known = checkpoint(known.where(suspect))
+
         def plan_with_refreshed_periods() -> tuple[DataFrame, list[str]]:
             homes = F.collect_set(F.when(F.col("latest").isNotNull(), F.col("stored_in")))
-            plan = plan_merge(rewind(self.stored.read()), applied)
+            plan = plan_merge(known, applied, prefiltered=is_first)
             return checkpoint_measured(plan, F.array_distinct(F.flatten(homes)))
 
         def journal() -> None:
@@ -111,8 +117,13 @@ class VideoTable:
 
         actions = (plan_with_refreshed_periods, journal, *alongside)
         (plan, refreshed), *_ = together(self._spark, *actions)
-        periods = sorted({*periods, *refreshed})
-        merged = apply_merge(rewind(self.stored.read(periods)), applied, plan)
+        periods = None if is_first else sorted({*periods, *refreshed})
+        rewritten = self.stored.read(periods)
+        if is_first:
+            merged = apply_merge(known, applied, plan)
+            merged = merged.unionByName(rewritten.where(~suspect), allowMissingColumns=True)
+        else:
+            merged = apply_merge(rewind(rewritten), applied, plan)
         marks = dict(batches.marks)
         for day, name in names.items():
             kept = earlier[day] if day in grown else []
@@ -167,18 +178,18 @@ def with_derived(videos: DataFrame) -> DataFrame:
     return videos.withColumns({"is_short": is_short(), **engagement_ratios()})
 
 
-def plan_merge(stored: DataFrame, readings: DataFrame) -> DataFrame:
+def plan_merge(stored: DataFrame, readings: DataFrame, prefiltered: bool = False) -> DataFrame:
     """Reduce any number of batches to what they change, in one row for each staged video.
 
     Merging the batches one by one would rewrite the table once for each. But only two of them
     matter to a video: its first (first_turn), which inserts it if it is unknown, and the last in
     which it is fresh, whose greatest reading (latest) gives its final counts. stored_in lists the
     periods that hold the video. Finding them reads three columns of the table, and a Bloom filter
-    of the batches drops the rest of the history at the scan.
+    of the batches drops the rest of the history at the scan, unless ``stored`` is ``prefiltered``.
     """
     fresh = in_window(F.col("published_at"), F.col("run_date"))
     reading = F.when(fresh, F.struct("turn", "run_date", *COUNTS)).alias("reading")
-    suspects = stored.where(might_be_in(readings, _VIDEO))
+    suspects = stored if prefiltered else stored.where(might_be_in(readings, _VIDEO))
     homes = suspects.select("video_id", VIDEO_STATS.period().alias("period"))
     return (
         readings.select("video_id", "turn", reading)

@@ -26,6 +26,7 @@ from viewledger.functions.engagement import COUNTS, engagement_ratios
 from viewledger.functions.parsing import parse_instant
 from viewledger.operators.joins import lookup
 from viewledger.plans.batches import Batches, Source, absorbed_batches, fingerprint
+from viewledger.scratch import checkpoint
 from viewledger.session import together
 from viewledger.settings import DEFAULT_RUN_DAY, EPOCH
 from viewledger.sources.inputs import STAGED_TABLES, read_input
@@ -117,6 +118,14 @@ class LandedDay:
         snapshots = self._channels.withColumn("snapshot_day", F.lit(self._run_day.isoformat()))
         self._warehouse.table(SUBSCRIBERS_STG).replace(snapshots, marks=marks)
 
+    def store_all(self, marks: Marks) -> None:
+        """Write the reports and both staging tables, which share one pass over the channels."""
+        self._channels = checkpoint(self._channels)
+        writes = (partial(self.store_videos, marks), self.quarantine, self.report_unfetched)
+        together(self._warehouse.spark, *writes)
+        # Written last, so that its mark vouches for the reports above as well.
+        self.store_subscribers(marks)
+
 
 class Landed:
     """The fingerprints of what staging reads: the tracked list, and the responses of some days."""
@@ -153,10 +162,7 @@ def stage_day(warehouse: Warehouse, data_dir: str, batch: Batches) -> None:
     ((run_day, digest),) = batch.fingerprints.items()
     spark, marks = warehouse.spark, _holding(digest)
     if not all(warehouse.table(spec).has(marks) for spec in HISTORIES):
-        day = LandedDay(warehouse, data_dir, run_day)
-        together(spark, partial(day.store_videos, marks), day.quarantine, day.report_unfetched)
-        # Written last, so that its mark vouches for the reports above as well.
-        day.store_subscribers(marks)
+        LandedDay(warehouse, data_dir, run_day).store_all(marks)
 
     def keep(staging: TableSpec) -> None:
         rows = warehouse.table(staging).read().withColumn("run_date", F.lit(run_day))

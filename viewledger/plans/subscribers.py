@@ -60,10 +60,11 @@ def append_snapshots(warehouse: Warehouse, log: Table, staged: DataFrame, batche
         return
     snapshots = valid_snapshots(staged)
     quarantine = warehouse.table(REJECTED_SNAPSHOTS)
-    months, _ = together(
+    months, *_ = together(
         warehouse.spark,
         partial(SUBSCRIBER_LOG.periods_of, snapshots),
         partial(quarantine.replace_days, rejected_snapshots(staged), batches.days),
+        log.copy_initial,
     )
     logged = log.read(months).select(*SNAPSHOT_KEY)
     writers = snapshots.unionByName(logged, allowMissingColumns=True)

@@ -104,6 +104,11 @@ class Table:
         """The periods that have been written."""
         return {_period(name) for name in self._state["folders"]}
 
+    @property
+    def is_initial(self) -> bool:
+        """Whether every read still scans all the ``initial`` rows, whichever periods it is for."""
+        return self._initial is not None
+
     def has(self, marks: Marks | None) -> bool:
         """Tell whether a write with these marks has already taken effect."""
         return bool(marks) and marks.items() <= self.marks.items()
@@ -134,6 +139,15 @@ class Table:
         is_later = F.unix_millis("_metadata.file_modification_time") >= published
         return rows.where(folder.isin(self._state["folders"]) | is_later)
 
+    def copy_initial(self) -> None:
+        """Copy the initial rows ahead of the first write, so that a period can be read alone.
+
+        The copy is published with that write.
+        """
+        if self._initial is not None:
+            folders = self._write(self.read(), gather=True)
+            self._state, self._initial = {**self._state, "folders": folders}, None
+
     def append(self, rows: DataFrame, marks: Marks | None = None, gather: bool = True) -> None:
         """Add rows, unless the table already has these marks."""
         self.replace(rows, periods=(), marks=marks, gather=gather)
