@@ -1,8 +1,11 @@
 """How often the jobs read their tables, and that odd rows survive the passes that they share."""
 
+import pytest
+
 from tests.hand_made import assert_rows, day, landed, moment, reading, snapshot, video
 from tests.support import rows_read, write_inputs
 from viewledger.plans.daily import daily_run_catch_up
+from viewledger.plans.repairs import recover_quarantined_videos
 from viewledger.plans.staging import keep_staged_batches
 from viewledger.plans.videos import replay_video_batches
 
@@ -21,6 +24,10 @@ def old_videos():
     return [video("a", str(n), -50, n) for n in range(ROWS)]
 
 
+def many_readings(run):
+    return [reading("a", "often", run, n, published=-3) for n in range(ROWS)]
+
+
 def test_a_first_run_reads_the_starting_videos_twice(spark, tmp_path):
     tables = landed((1, "a", {"v": "10"})) | {"tracked_channels": [{"channel_id": "a"}]}
     data_dir = write_inputs(tmp_path, video_stats=[*old_videos(), video("a", "v", 0)], **tables)
@@ -54,3 +61,29 @@ def test_a_first_merge_keeps_repeated_undated_and_nameless_rows(run):
         ),
         *[("", moment(0), 5)] * 2,
     )
+
+
+# The readings are scanned six times as staged and twice in the journal; the videos twice as
+# given and three times as stored.
+@pytest.mark.parametrize(("large", "expected"), [("staged_videos", 8), ("video_stats", 5)])
+def test_a_recovery_gathers_the_rows_of_its_videos_once(spark, tmp_path, large, expected):
+    staged = [reading("a", "often", 1, published=-3), reading("a", "v", 3, 3)]
+    tables = {"staged_videos": [*staged, reading("a", "v", 2, 9, published_at=None)]}
+    many = {"staged_videos": many_readings(2), "video_stats": old_videos()}
+    tables[large] = tables.get(large, []) + many[large]
+    data_dir = write_inputs(tmp_path, **tables)
+    replay_video_batches(spark, data_dir, data_dir)
+    assert passes(spark, recover_quarantined_videos, data_dir) == expected
+
+
+def test_a_grown_batch_neither_doubles_nor_drops_the_rows_that_it_leaves_alone(spark, tmp_path):
+    stored = [video("a", "frozen", -50, 1), video("a", None, -2, 1), video("a", "idle", -1, 1)] * 2
+    stored += [video("a", "fresh", -1, 1), video("a", "fresh", None, 1)]
+    timely = [reading("a", "v", 1, 1), reading("a", "v", 2, 2), reading("a", None, 2, 2)]
+    late = [reading("a", name, 1, 7) for name in ("v", "fresh", None)]
+    late += [reading("a", "frozen", 1, 7, published=-50)]
+    for staged in (timely, timely + late):
+        data_dir = write_inputs(tmp_path, video_stats=stored, staged_videos=staged)
+        merged = replay_video_batches(spark, data_dir, data_dir)
+    once = [("frozen", 1), ("idle", 1), ("fresh", 7), ("v", 2), (None, 7)]
+    assert_rows(merged, "video_id view_count", *once * 2)

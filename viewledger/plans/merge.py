recover_quarantined_videos: gather the repaired videos' rows once

Symptom: Merging a few repaired readings read far more than loading the whole backlog, because every step searched the full tables again for the same videos.
Evidence: At ten times sf0.1, merging 3,030 repairs scanned the staged batches ten times, the journal four times, and the stored and the starting videos three times each: 19,554,183 of 31,483,712 rows read.
Fix: The mended rows, the changed videos' readings and their stored rows are each found once and shared by the later steps. Facts about a video come from one aggregate instead of a chain of joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1375 -> 1235 s, shuffle 2.83 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 13.52 -> 8.30 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4570 -> 4256 s, shuffle 17.35 -> 17.38 GB, spill 0.00 -> 0.00 GB, read 79.99 -> 49.08 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1422 -> 1264 s, shuffle 2.79 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 13.60 -> 8.34 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -13,10 +13,10 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import in_window
@@ -83,28 +83,34 @@ class VideoTable:
 
         added, grown = arrived, []
         applied, rewind, periods = arrived, _unchanged, []
+        suspect, homes = None, None
         if recent := self._periods_merged_from(batches.days[0]):
             before = _labelled(self._journalled(batches.periods).where(outdated), labels)
             changes, shrunk = _differences(arrived, before)
             grown = [day for day in labels if earlier[day] and JOURNAL.period_of(day) not in shrunk]
             suspect = might_be_in(changes, _VIDEO)
-            added = checkpoint(arrived.where(suspect).exceptAll(before.where(suspect)))
+            new, old = arrived.where(suspect), self._journalled().where(suspect)
             merged_since = self._journalled(recent).where(suspect)
-            videos, periods = self._with_changed_past(changes, merged_since)
-            history = self._journalled().where(~outdated).unionByName(arrived)
+            if any(earlier.values()):
+                new = checkpoint(new)
+                old = merged_since = checkpoint(old)
+            added = checkpoint(new.exceptAll(_labelled(old.where(outdated), labels)))
+            videos, periods, homes = self._with_changed_past(changes, merged_since, suspect)
+            history = old.where(~outdated).unionByName(new)
             applied = checkpoint(videos.others(added).union(videos.members(history)))
             rewind = partial(self._rewound, videos)
+        elif self.stored.is_initial:
+            suspect = might_be_in(arrived, _VIDEO)
 
-        known, is_first = rewind(self.stored.read()), self.stored.is_initial
-        if is_first:
+        known = self.stored.read(homes)
+        if suspect is not None:
             # Planning and merging share these rows, as finding them takes a scan of the history.
-            suspect = might_be_in(arrived, _VIDEO)
-            known = checkpoint(known.where(suspect))
+            known = known.where(suspect).withColumn("home", VIDEO_STATS.period())
+            known = checkpoint(rewind(known))
 
         def plan_with_refreshed_periods() -> tuple[DataFrame, list[str]]:
-            homes = F.collect_set(F.when(F.col("latest").isNotNull(), F.col("stored_in")))
-            plan = plan_merge(known, applied, prefiltered=is_first)
-            return checkpoint_measured(plan, F.array_distinct(F.flatten(homes)))
+            plan = plan_merge(known, applied, prefiltered=suspect is not None)
+            return checkpoint_measured(plan, _periods_holding(F.col("latest").isNotNull()))
 
         def journal() -> None:
             if whole := [day for day in batches.days if day not in grown]:
@@ -117,13 +123,13 @@ class VideoTable:
 
         actions = (plan_with_refreshed_periods, journal, *alongside)
         (plan, refreshed), *_ = together(self._spark, *actions)
-        periods = None if is_first else sorted({*periods, *refreshed})
+        periods = None if self.stored.is_initial else sorted({*periods, *refreshed})
         rewritten = self.stored.read(periods)
-        if is_first:
-            merged = apply_merge(known, applied, plan)
-            merged = merged.unionByName(rewritten.where(~suspect), allowMissingColumns=True)
+        if suspect is None:
+            merged = apply_merge(rewritten, applied, plan)
         else:
-            merged = apply_merge(rewind(rewritten), applied, plan)
+            merged = apply_merge(_to_rewrite(known, periods), applied, plan)
+            merged = merged.unionByName(rewritten.where(~suspect), allowMissingColumns=True)
         marks = dict(batches.marks)
         for day, name in names.items():
             kept = earlier[day] if day in grown else []
@@ -159,18 +165,37 @@ class VideoTable:
         in_effect = list(chain.from_iterable(map(self._parts, names)))
         return self._journal.read(periods).where(F.col("batch").isin(in_effect))
 
-    def _with_changed_past(self, changes: DataFrame, recent: DataFrame) -> tuple[KeySet, list[str]]:
-        """Return the stored videos with a change in or before their last batch, and their days."""
-        first_change = changes.groupBy("video_id").agg(F.min("turn").alias("changed"))
-        last_merge = recent.groupBy("video_id").agg(F.max("turn").alias("merged"))
-        affected = checkpoint(first_change.join(last_merge, "video_id").where("changed <= merged"))
-        homes = self.stored.read().select("video_id", VIDEO_STATS.period().alias("period"))
-        homes = KeySet(affected, _VIDEO).members(homes).distinct()
-        homes, periods = checkpoint_measured(homes, F.collect_set("period"))
-        return KeySet(homes, _VIDEO), periods
+    def _with_changed_past(
+        self, changes: DataFrame, merged: DataFrame, suspect: Column
+    ) -> tuple[KeySet, list[str], list[str]]:
+        """Return the stored videos with a change in or before their last batch, and their days.
+
+        The third result names the days of all stored videos that have a change, however recent.
+        """
+        stored = self.stored.read().where(suspect)
+        facts = (
+            changes.select("video_id", F.col("turn").alias("changed")),
+            merged.select("video_id", F.col("turn").alias("merged")),
+            stored.select("video_id", VIDEO_STATS.period().alias("period")),
+        )
+        videos = (
+            reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts)
+            .groupBy("video_id")
+            .agg(
+                F.min("changed").alias("changed"),
+                F.max("merged").alias("merged"),
+                F.collect_set("period").alias("stored_in"),
+            )
+            .where(F.col("changed").isNotNull() & (F.size("stored_in") > 0))
+        )
+        affected = F.col("video_id").isNotNull() & (F.col("changed") <= F.col("merged"))
+        days = F.array(_periods_holding(affected), _periods_holding(F.lit(True)))
+        videos, (periods, homes) = checkpoint_measured(videos, days)
+        return KeySet(videos.where(affected), _VIDEO), periods, homes
 
     def _rewound(self, videos: KeySet, rows: DataFrame) -> DataFrame:
-        return videos.others(rows).unionByName(videos.members(self._initial))
+        initial = videos.members(self._initial)
+        return videos.others(rows).unionByName(initial, allowMissingColumns=True)
 
 
 def with_derived(videos: DataFrame) -> DataFrame:
@@ -248,6 +273,17 @@ def _differences(arrived: DataFrame, before: DataFrame) -> tuple[DataFrame, list
     return checkpoint_measured(gains.where(F.col("gain") != 0), shrunk)
 
 
+def _periods_holding(videos: Column) -> Column:
+    """Return an aggregate that unites stored_in over the videos for which a condition holds."""
+    return F.array_distinct(F.flatten(F.collect_set(F.when(videos, F.col("stored_in")))))
+
+
+def _to_rewrite(known: DataFrame, periods: list[str] | None) -> DataFrame:
+    """Keep the rows whose home is one of some periods, and the rewound ones, which have none."""
+    home = F.col("home")
+    return known if periods is None else known.where(home.isNull() | home.isin(periods))
+
+
 def _labelled(readings: DataFrame, labels: Mapping[date, str]) -> DataFrame:
     """Return readings with the columns of the journal, each with the label of its run day."""
     by_day = F.create_map(*map(F.lit, chain.from_iterable(labels.items())))

@@ -35,14 +35,16 @@ def recover_quarantined_videos(
         named = (value.alias(name) for name, value in aggregate.items())
         return rows.where(suspect).groupBy("video_id").agg(*named)
 
-    earliest, most_views = F.min("published_at"), F.max("view_count")
-    for known in (
-        by_video(read_given(spark, data_dir, "video_stats"), warehouse=earliest),
-        by_video(valid_readings(staged), staging=earliest),
-        by_video(before, views_before=most_views),
-    ):
-        rejected = lookup(rejected, known, ["video_id"])
-    sources = ("warehouse", "staging")
+    sources = {
+        "warehouse": read_given(spark, data_dir, "video_stats"),
+        "staging": valid_readings(staged),
+    }
+    facts, most_views = before.select("video_id", "view_count"), F.max("view_count")
+    for name, rows in sources.items():
+        times = rows.select("video_id", F.col("published_at").alias(name))
+        facts = facts.unionByName(times, allowMissingColumns=True)
+    known = by_video(facts, views_before=most_views, **{name: F.min(name) for name in sources})
+    rejected = lookup(rejected, known, ["video_id"])
     source = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in sources), F.lit("none"))
     examined = rejected.withColumns({"published_at": F.coalesce(*sources), "time_source": source})
     examined = examined.select(*REPAIRS.columns)

@@ -15,6 +15,7 @@ from viewledger.operators.bloom import might_be_in
 from viewledger.operators.joins import lookup
 from viewledger.plans.batches import pending_batches
 from viewledger.plans.merge import VideoTable
+from viewledger.scratch import checkpoint
 from viewledger.settings import DEFAULT_RUN_DAY
 from viewledger.sources.inputs import SCHEMAS, read_given, read_input
 from viewledger.sources.warehouse import TableSpec, Warehouse
@@ -48,14 +49,15 @@ def rejected_readings(staged: DataFrame) -> DataFrame:
 def merge_staged(warehouse: Warehouse, data_dir: str, staged: DataFrame) -> VideoTable:
     """Merge those of some whole batches that are new or changed, and quarantine invalid rows."""
     videos, repairs = VideoTable(warehouse, data_dir), warehouse.table(REPAIRS)
+    doubtful = staged
     if repairs.periods:
-        staged = _repaired(staged, repairs.read())
+        staged, doubtful = _repaired(staged, repairs.read())
     batches = pending_batches(videos.stored, staged)
     if batches.days:
-        pending = staged.where(F.col("run_date").isin(batches.days))
-        rejects = warehouse.table(REJECTED_VIDEOS)
-        quarantine = partial(rejects.replace_days, rejected_readings(pending), batches.days)
-        videos.merge(valid_readings(pending), batches, quarantine)
+        is_pending = F.col("run_date").isin(batches.days)
+        rejected = rejected_readings(doubtful.where(is_pending))
+        quarantine = partial(warehouse.table(REJECTED_VIDEOS).replace_days, rejected, batches.days)
+        videos.merge(valid_readings(staged.where(is_pending)), batches, quarantine)
     return videos
 
 
@@ -149,10 +151,14 @@ def upsert_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _repaired(staged: DataFrame, repairs: DataFrame) -> DataFrame:
-    """Write the stored repairs into the rows that still need them. Only those rows are joined."""
+def _repaired(staged: DataFrame, repairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the stored repairs into the rows that still need them; return all rows, and those.
+
+    Only those rows are joined, and only once, however often the results are read.
+    """
     instant = F.concat(F.translate(F.col("published_at").cast("string"), " ", "T"), F.lit("Z"))
     is_valid = parse_instant(F.col("published_at")).isNotNull()
     mended = lookup(staged.where(~is_valid), repairs.select(*ROW, instant.alias("repair")), ROW)
     mended = mended.withColumn("published_at", F.coalesce("repair", "published_at")).drop("repair")
-    return staged.where(is_valid).union(mended)
+    mended = checkpoint(mended)
+    return staged.where(is_valid).union(mended), mended
