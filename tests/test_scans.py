@@ -3,11 +3,11 @@
 import pytest
 
 from tests.hand_made import assert_rows, day, landed, moment, reading, snapshot, video
-from tests.support import rows_read, write_inputs
+from tests.support import rows_read, shuffled_rows, write_inputs
 from viewledger.plans.daily import daily_run_catch_up
 from viewledger.plans.repairs import recover_quarantined_videos
 from viewledger.plans.staging import keep_staged_batches
-from viewledger.plans.videos import replay_video_batches
+from viewledger.plans.videos import merge_belated_batch, replay_video_batches, upsert_video_stats
 
 # One table of each test has so many rows that the others hardly count.
 ROWS = 2_000
@@ -87,3 +87,40 @@ def test_a_grown_batch_neither_doubles_nor_drops_the_rows_that_it_leaves_alone(s
         merged = replay_video_batches(spark, data_dir, data_dir)
     once = [("frozen", 1), ("idle", 1), ("fresh", 7), ("v", 2), (None, 7)]
     assert_rows(merged, "video_id view_count", *once * 2)
+
+
+def test_a_belated_batch_is_read_once_for_all_steps_of_its_merge(spark, tmp_path):
+    write_inputs(tmp_path, staged_videos=[reading("a", "v", 2, 1)])
+    replay_video_batches(spark, str(tmp_path), str(tmp_path))
+    write_inputs(tmp_path, staged_videos=many_readings(1))
+    # The other three are for the fingerprint, the quarantine and the returned table.
+    assert passes(spark, upsert_video_stats, str(tmp_path)) == 4
+
+
+def test_days_that_a_belated_batch_leaves_alone_are_neither_compared_nor_joined(spark, run):
+    staged = [reading("a", "v", on, on) for on in (1, 2)]
+    tables = {"video_stats": old_videos(), "staged_videos": staged}
+    merged = run(merge_belated_batch, belated_day=day(1), **tables)
+    read, shuffled = rows_read(spark), shuffled_rows(spark)
+    assert sorted(row.effect for row in merged.collect()) == ["revised", *["unchanged"] * ROWS]
+    assert rows_read(spark) - read < ROWS + 50 and shuffled_rows(spark) - shuffled < 50
+
+
+@pytest.mark.parametrize("runs", [(), (1,), (2,), (1, 2)])
+def test_an_effect_covers_all_copies_whichever_batches_are_empty(run, runs):
+    stored = [video("a", name, on, 1) for name in ("spread", None) for on in (0, 0, -50, None)]
+    stored += [video("a", "frozen", on, 1) for on in (-50, -90)]
+    batches = {
+        1: [reading("a", name, 1, 5) for name in ("spread", None, "new", "new")],
+        2: [reading("a", "frozen", 2, 5, published=-50)],
+    }
+    staged = [row for number in runs for row in batches[number]]
+    effect = "revised" if 1 in runs else "unchanged"
+    assert_rows(
+        run(merge_belated_batch, video_stats=stored, staged_videos=staged, belated_day=day(1)),
+        "video_id effect",
+        # Rows without an id are no video, and so have no effect of their own.
+        *[("spread", effect), (None, "unchanged")] * 4,
+        *[("frozen", "unchanged")] * 2,
+        *[("new", "inserted")] * (2 if 1 in runs else 0),
+    )

@@ -85,16 +85,19 @@ class VideoTable:
         applied, rewind, periods = arrived, _unchanged, []
         suspect, homes = None, None
         if recent := self._periods_merged_from(batches.days[0]):
+            is_revision = any(earlier.values())
+            if not is_revision:
+                added = arrived = checkpoint(arrived)
             before = _labelled(self._journalled(batches.periods).where(outdated), labels)
             changes, shrunk = _differences(arrived, before)
             grown = [day for day in labels if earlier[day] and JOURNAL.period_of(day) not in shrunk]
             suspect = might_be_in(changes, _VIDEO)
             new, old = arrived.where(suspect), self._journalled().where(suspect)
             merged_since = self._journalled(recent).where(suspect)
-            if any(earlier.values()):
+            if is_revision:
                 new = checkpoint(new)
                 old = merged_since = checkpoint(old)
-            added = checkpoint(new.exceptAll(_labelled(old.where(outdated), labels)))
+                added = checkpoint(new.exceptAll(_labelled(old.where(outdated), labels)))
             videos, periods, homes = self._with_changed_past(changes, merged_since, suspect)
             history = old.where(~outdated).unionByName(new)
             applied = checkpoint(videos.others(added).union(videos.members(history)))

@@ -102,9 +102,11 @@ def merge_belated_batch(
     warehouse = Warehouse(spark, warehouse_dir)
     others = read_given(spark, data_dir, "staged_videos").where(F.col("run_date") != belated_day)
     belated = read_given(spark, data_dir, "staged_videos", belated_day)
-    before = merge_staged(warehouse, data_dir, others).stored.read()
-    after = merge_staged(warehouse, data_dir, belated).stored.read()
+    earlier = merge_staged(warehouse, data_dir, others).stored
+    later = merge_staged(warehouse, data_dir, belated).stored
 
+    # A merge rewrites every day that holds a row of a changed video, so only these are compared.
+    before, after = earlier.read_apart_from(later), later.read_apart_from(earlier)
     both = before.withColumn("is_new", F.lit(False)).union(after.withColumn("is_new", F.lit(True)))
     old, new = F.col("old"), F.col("new")
     effect = F.when(F.sum(old) == 0, "inserted").when(F.bool_or(old != new), "revised")
@@ -115,7 +117,11 @@ def merge_belated_batch(
         .groupBy("video_id")
         .agg(effect.alias("effect"))
     )
-    return lookup(after, effects.dropna(), ["video_id"]).fillna({"effect": "unchanged"})
+    return (
+        lookup(after, effects.dropna(), ["video_id"])
+        .unionByName(later.read_shared_with(earlier), allowMissingColumns=True)
+        .fillna({"effect": "unchanged"})
+    )
 
 
 def upsert_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,6 +128,18 @@ class Table:
         start = F.lit(day).cast(self._schema[self.spec.dated_by].dataType)
         return rows.where(F.col(self.spec.dated_by) >= start)
 
+    def read_shared_with(self, other: "Table") -> DataFrame:
+        """Return the rows of the folders that another version of this table has too."""
+        theirs = set(other._state["folders"])
+        return self._scan([name for name in self._state["folders"] if name in theirs])
+
+    def read_apart_from(self, other: "Table") -> DataFrame:
+        """Return all other rows: those that the writes between the two versions touched."""
+        if self._initial is not None:
+            return self.read()
+        theirs = set(other._state["folders"])
+        return self._scan([name for name in self._state["folders"] if name not in theirs])
+
     def follow(self, files_per_batch: int) -> DataFrame:
         """Stream the rows that a table split by period holds now, and all that it gains later."""
         reader = self._folder.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
